@@ -1,0 +1,38 @@
+"""Broadcasts behind a check of size."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+_BYTES_PER_VALUE = 16
+
+
+class Size(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def measure(rows: DataFrame) -> Size:
+    """Count the rows of a flat table and the memory they take, which the size of compressed files cannot tell."""
+    row_bytes = F.lit(_BYTES_PER_VALUE * (len(rows.schema) + 1)).cast("bigint")
+    for column in rows.schema:
+        if isinstance(column.dataType, (BinaryType, StringType)):
+            row_bytes += F.coalesce(F.octet_length(rows[column.name]), F.lit(0))
+        elif not isinstance(column.dataType, AtomicType):
+            raise ValueError(f"cannot measure the nested column {column.name}")
+    count, total = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return Size(count, total or 0)
+
+
+def broadcast_if_small(rows: DataFrame, size: Size | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if they are within the limit. A join with larger ones is left to shuffle."""
+    return F.broadcast(rows) if is_small(size or measure(rows)) else rows
+
+
+def is_small(size: Size) -> bool:
+    return size.bytes <= BROADCAST_LIMIT_BYTES
