@@ -1,0 +1,154 @@
+"""The jobs as commands, for ``spark-submit`` or ``python -m rillworks``. Option values are never printed."""
+
+from __future__ import annotations
+
+import argparse
+import dataclasses
+import inspect
+from collections.abc import Sequence
+from typing import get_args, get_type_hints
+
+from pyspark.sql import SparkSession
+
+from rillworks import connectors
+from rillworks.arguments import one_of
+from rillworks.operators.load import DEFAULT_SEED, read_corpus
+from rillworks.sinks import Catalog
+from rillworks.sinks.base import OUTPUT_MODES
+from rillworks.sinks.time_folders import HOURLY_FOLDERS
+from rillworks.streaming.core import copy, word_count
+from rillworks.streaming.generators import generate_files, generate_messages
+from rillworks.streaming.job import StreamJob
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "connectors":
+        print(describe_connectors())
+        return
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"rillworks {args.command}").getOrCreate()
+    try:
+        job = args.build(spark, args)
+        if args.drain:
+            job.drain()
+        elif args.seconds is not None:
+            job.run_for(args.seconds)
+        else:
+            job.run()
+    except ValueError as error:
+        parser.exit(2, f"{parser.prog}: {error}\n")
+
+
+def describe_connectors() -> str:
+    """Every source and sink with its purpose and its options."""
+    lines = []
+    for role, known in (("source", connectors.SOURCES), ("sink", connectors.SINKS)):
+        for name, connector in known.items():
+            lines.append(f"{role} {name}: {inspect.getdoc(connector).splitlines()[0]}")
+            lines.extend(f"    {_describe_option(option)}" for option in dataclasses.fields(connector))
+    return "\n".join(lines)
+
+
+def parse_options(connector: type, settings: Sequence[str]) -> dict[str, object]:
+    """``KEY=VALUE`` texts as a connector's options. ``KEY.NAME=VALUE`` sets one entry of an option that has several."""
+    types, options = get_type_hints(connector), {}
+    for setting in settings:
+        key, has_value, value = setting.partition("=")
+        if not has_value:
+            raise ValueError("options are written as KEY=VALUE")
+        name, _, entry = key.partition(".")
+        name = name.replace("-", "_")
+        if entry:
+            options.setdefault(name, {})[entry] = value
+        else:
+            options[name] = _typed(name, value, types.get(name))
+    if isinstance(options.get("catalog"), dict):
+        options["catalog"] = connectors.build(Catalog, "catalog", options["catalog"])
+    return options
+
+
+def _typed(name: str, value: str, annotation: object) -> object:
+    if annotation is bool:
+        return one_of(name, value, ("true", "false")) == "true"
+    is_number = annotation is int or int in get_args(annotation)
+    return int(value) if is_number and value.isdecimal() else value
+
+
+def _describe_option(option: dataclasses.Field) -> str:
+    name = option.name.replace("_", "-")
+    if option.default_factory is dict:
+        return f"{name}.NAME"
+    if option.default is dataclasses.MISSING:
+        return f"{name} (required)"
+    return name if option.default is None or option.default == () else f"{name} (default: {option.default})"
+
+
+def _source(args: argparse.Namespace):
+    options = parse_options(connectors.connector_class(args.source, "source"), args.source_option)
+    return connectors.source(args.source, **options)
+
+
+def _sink(args: argparse.Namespace):
+    options = parse_options(connectors.connector_class(args.sink, "sink"), args.sink_option)
+    return connectors.sink(args.sink, **options)
+
+
+def _given(args: argparse.Namespace, *names: str) -> dict[str, object]:
+    return {name: getattr(args, name) for name in ("checkpoint", *names)}
+
+
+def _copy(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    return copy(spark, _source(args), _sink(args), **_given(args, "output_mode", "trigger_seconds"))
+
+
+def _word_count(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    options = _given(args, "text_expression", "output_mode", "trigger_seconds")
+    return word_count(spark, _source(args), _sink(args), **options)
+
+
+def _generate_files(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    options = _given(args, "lines_per_file", "seconds_per_file", "folder_pattern", "seed")
+    return generate_files(spark, read_corpus(spark, args.corpus), args.path, **options)
+
+
+def _generate_messages(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    options = _given(args, "records_per_second", "seed")
+    return generate_messages(spark, read_corpus(spark, args.corpus), _sink(args), **options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rillworks", description="Streaming copies, word counts and test load.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("connectors", help="list the sources and sinks with their options")
+
+    def job_command(name: str, purpose: str, build, roles: Sequence[str]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(build=build)
+        for role in roles:
+            command.add_argument(f"--{role}", required=True, metavar="NAME", help="see the connectors command")
+            command.add_argument(f"--{role}-option", action="append", default=[], metavar="KEY=VALUE")
+        command.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
+        end = command.add_mutually_exclusive_group()
+        end.add_argument("--drain", action="store_true", help="stop once the input that exists now is taken in")
+        end.add_argument("--seconds", type=float, help="stop after this long")
+        return command
+
+    copier = job_command("copy", "move a source's rows to a sink", _copy, ["source", "sink"])
+    counter = job_command("word-count", "keep a running count of a source's words", _word_count, ["source", "sink"])
+    counter.add_argument("--text-expression", required=True, help="SQL that gives each row's text")
+    for command, mode in ((copier, "append"), (counter, "complete")):
+        command.add_argument("--output-mode", type=str.lower, choices=OUTPUT_MODES, default=mode)
+        command.add_argument("--trigger-seconds", type=int, default=0, help="time between batches; 0 for no pause")
+
+    files = job_command("generate-files", "land corpus lines as text files in time folders", _generate_files, [])
+    files.add_argument("--path", required=True, help="folder below which the time folders are made")
+    files.add_argument("--folder-pattern", default=HOURLY_FOLDERS, help="Spark datetime pattern, in UTC")
+    files.add_argument("--seconds-per-file", type=float, required=True)
+    files.add_argument("--lines-per-file", type=int, required=True)
+    messages = job_command("generate-messages", "publish corpus lines as raw messages", _generate_messages, ["sink"])
+    messages.add_argument("--records-per-second", type=int, required=True)
+    for command in (files, messages):
+        command.add_argument("--corpus", required=True, help="text file from which the lines are drawn")
+        command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    return parser

@@ -28,12 +28,12 @@ SINKS: dict[str, type[sinks.Sink]] = {
 
 def source(name: str, /, **options: object) -> sources.Source:
     """The source of that name, in any case, with its options."""
-    return _build(connector_class(name, "source"), f"{name} source", options)
+    return build(connector_class(name, "source"), f"{name} source", options)
 
 
 def sink(name: str, /, **options: object) -> sinks.Sink:
     """The sink of that name, in any case, with its options."""
-    return _build(connector_class(name, "sink"), f"{name} sink", options)
+    return build(connector_class(name, "sink"), f"{name} sink", options)
 
 
 def connector_class(name: str, role: str) -> type:
@@ -45,7 +45,8 @@ def connector_class(name: str, role: str) -> type:
     raise ValueError(f"{problem}; the {role}s are {', '.join(known)}")
 
 
-def _build(connector: type, label: str, options: dict[str, object]):
+def build(connector: type, label: str, options: dict[str, object]):
+    """Make a connector, naming any option that is missing or unknown."""
     try:
         inspect.signature(connector).bind(**options)
     except TypeError as error:

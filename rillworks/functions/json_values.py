@@ -20,7 +20,20 @@ def json_object(text: Column, values: Sequence[str], texts: Sequence[str] = ())
     Fields in ``values`` are variants, which keep their JSON type. Fields in ``texts`` are strings: JSON strings
     unescaped, and other values as their JSON text.
 
-    Spark's parser stops after the first value and overlooks what follows. The text is therefore parsed as the
+    A variant cannot hold an object that repeats a name, and Spark then gives up on the whole text. Such a text is
+    read again one field at a time, with an empty object standing for the value at fault.
+    """
+
+    def field_by_field(strings: Column) -> Column:
+        stand_in = F.parse_json(F.lit("{}"))
+        alone = [let(_parse(text, [name], []), lambda o: F.nvl2(o, o[name], stand_in)).alias(name) for name in values]
+        return F.when(strings.isNotNull(), F.struct(*alone, *(strings[name].alias(name) for name in (*texts, _END))))
+
+    return F.coalesce(_parse(text, values, texts), let(_parse(text, [], texts), field_by_field))
+
+
+def _parse(text: Column, values: Sequence[str], texts: Sequence[str]) -> Column:
+    """Spark's parser stops after the first value and overlooks what follows. The text is therefore parsed as the
     first of two list items: the second, an end mark, is reached only if nothing trails the object.
     """
     item = StructType(

@@ -9,7 +9,7 @@ from rillworks.functions.binding import computed_once, let
 from rillworks.functions.json_values import json_integer, json_object, json_string
 from rillworks.functions.text import valid_utf8_text
 from rillworks.functions.times import utc_day, zoned_time
-from rillworks.operators.groups import Totals
+from rillworks.operators.groups import Totals, one
 from rillworks.operators.messages import RECORD_ID
 from rillworks.operators.sequences import with_preceding
 from rillworks.workspace import materialize
@@ -94,7 +94,7 @@ def event_sightings(lines: DataFrame, records: DataFrame) -> DataFrame:
     """
     by_file = lines.select(
         computed_once(_integer_field(F.col("line_text"), "event_id")).alias("event_id"),
-        F.lit(1).cast("bigint").alias("lines"),
+        one().alias("lines"),
         F.col("landed_at").alias("first_landed"),
     )
     by_topic = records.select(

@@ -24,6 +24,11 @@ class Totals:
         return rows.groupBy(*self.keys).agg(*totals).select(*rows.columns)
 
 
+def one() -> Column:
+    """A count of one, in the type that its sums will have."""
+    return F.lit(1).cast("bigint")
+
+
 def running_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``count`` per key. On a stream it covers the stream's whole life, and no key expires."""
     return rows.groupBy(*keys).count()
@@ -47,7 +52,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     every distinct row; a watermark on one of the columns bounds it, at the price of dropping late rows.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+    first_and_last = F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last")
+    seen = stamped.groupBy(*stream.columns).agg(*first_and_last)
     return seen.where(F.col("_first") == F.col("_last")).drop("_first", "_last")
 
 

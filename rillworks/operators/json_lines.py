@@ -22,11 +22,10 @@ def parse_json_lines(lines: DataFrame, text: str, schema: StructType) -> DataFra
     strings = [field.name for field in schema if isinstance(field.dataType, StringType)]
     others = [name for name in schema.names if name not in strings]
     objects = lines.where(~is_blank(text)).select(json_object(F.col(text), others, strings).alias("fields"))
-    return objects.select([typed_value(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema])
+    return objects.select([_typed(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema])
 
 
-def typed_value(value: Column, data_type: DataType) -> Column:
-    """A field of :func:`~rillworks.functions.json_values.json_object` as ``data_type``, or null if it does not fit."""
+def _typed(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return json_integer(value).try_cast(data_type)
     if isinstance(data_type, TimestampType):

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import strip_white_space
-from rillworks.operators.joins import broadcast_if_small, is_small, measure
+from rillworks.operators.groups import one
 from rillworks.operators.sequences import with_preceding
+from rillworks.operators.small_tables import broadcast_if_small, measure
 
 DEFAULT_SEED = 42
 NUMBERED_COLUMNS = "line_index bigint, line string"
@@ -17,12 +18,12 @@ _DRAW_DIGITS = 8
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Text files as a corpus. Line numbers rise with the order in which the lines are read, with gaps."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line_text"))
+    return spark.read.text(path).select(F.monotonically_increasing_id(), "value").toDF("line_no", "line_text")
 
 
 def number_corpus(corpus: DataFrame) -> DataFrame:
     """Each ``line`` without white space at its ends, and its ``line_index`` from 0. Blank and repeated lines stay."""
-    lines = corpus.select("line_no", strip_white_space("line_text").alias("line"), F.lit(1).cast("bigint").alias("lines"))
+    lines = corpus.select("line_no", strip_white_space("line_text").alias("line"), one().alias("lines"))
     counted = with_preceding(lines, [], "line_no", F.sum, ["lines"])
     return counted.select(F.coalesce("lines_before", F.lit(0)).alias("line_index"), "line")
 
@@ -56,7 +57,7 @@ def count_corpus_payloads(records: DataFrame, payloads: DataFrame) -> DataFrame:
     a larger one, all payloads are counted and matched later, so that a hot payload never crosses a shuffle row by row.
     """
     known = payloads.select("msg_value")
-    if is_small(measure(known)):
+    if measure(known).fits_broadcast:
         records = records.join(F.broadcast(known), "msg_value", "left_semi")
     return records.groupBy("msg_value").agg(F.count("*").alias("received"))
 

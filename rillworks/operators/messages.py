@@ -23,6 +23,10 @@ ARCHIVE_NAMES = {
     "timestampType": "ts_type",
 }
 
+ARCHIVE_COLUMNS = (
+    "msg_key binary, msg_value binary, topic string, partition_no int, msg_offset bigint, msg_ts timestamp, ts_type int"
+)
+
 # Rows that are equal in these columns are deliveries of the same record.
 RECORD_ID = ("topic", "partition_no", "msg_offset")
 

@@ -8,6 +8,9 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.functions.text import nonempty_words
+from rillworks.workspace import materialize
+
 
 def train_router(examples: DataFrame, features: int = 2**16, smoothing: float = 0.1) -> PipelineModel | None:
     """Learn each example's ``topic`` from its ``text``. Without examples there is no model.
@@ -15,20 +18,27 @@ def train_router(examples: DataFrame, features: int = 2**16, smoothing: float =
     Words are hashed to a fixed number of ``features``, so the model's size does not depend on the vocabulary, and
     training is one pass of sums that every task forms for its own rows.
     """
+    examples = materialize(examples.select("topic", "text"))
     if examples.isEmpty():
         return None
     labels = StringIndexer(inputCol="topic", outputCol="label").fit(examples)
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
+        RegexTokenizer(inputCol="terms", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=features),
         NaiveBayes(smoothing=smoothing, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labelsArray[0]),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(examples.select("topic", "text")))
+    return Pipeline(stages=stages).fit(labels.transform(_with_terms(examples)))
 
 
 def route(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the topic ``predicted`` from each message's ``text``; null without a model. It needs no shuffle."""
     if model is None:
         return messages.withColumn("predicted", F.lit(None).cast("string"))
-    return model.transform(messages).select(*messages.columns, "predicted")
+    return model.transform(_with_terms(messages)).select(*messages.columns, "predicted")
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Topics differ in how long their texts are, so the rough length joins the words as one more term."""
+    length_class = F.floor(2 * F.log2(F.size(nonempty_words("text"))))
+    return rows.withColumn("terms", F.concat_ws(" length", "text", length_class))

@@ -1,46 +1,56 @@
-"""Sessions of senders, built so that a late record can still extend one or join two."""
+"""Sessions of activity, built so that a late row can still extend one or join two."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import utf8_text, word_total
 from rillworks.functions.times import floor_time
-from rillworks.operators.groups import Totals
+from rillworks.operators.groups import Totals, one
 from rillworks.operators.messages import RECORD_ID
 
-SLOT_TOTALS = Totals(["msg_key", "slot"], sums=["messages", "words"], minima=["first_ts"], maxima=["last_ts"])
 
+@dataclass(frozen=True)
+class Sessions:
+    """Sessions of a ``key``, set apart by more than ``gap_seconds`` of silence: ``first_ts``, ``last_ts`` and ``sums``.
 
-def sender_activity(records: DataFrame) -> DataFrame:
-    """The records that have a key, with their number of ``words`` in place of the payload."""
-    words = word_total(utf8_text(F.col("msg_value"))).alias("words")
-    return records.where(F.col("msg_key").isNotNull()).select(*RECORD_ID, "msg_key", "msg_ts", words)
+    Rows are first reduced to time slots as long as the gap. Those of one slot are less than a gap apart, so they
+    share a session whatever comes later. A key has one row per slot however busy it is, which leaves even the
+    hottest key a short list to put in order.
+    """
 
+    key: str
+    sums: Sequence[str]
+    gap_seconds: int
 
-def activity_slots(activity: DataFrame, gap_seconds: int) -> DataFrame:
-    """Put each record into a time ``slot`` as long as the gap, ready for :data:`SLOT_TOTALS`.
+    def as_slots(self, rows: DataFrame, time: str) -> DataFrame:
+        """Each row in the shape that :meth:`total_slots` reduces."""
+        slot = floor_time(time, self.gap_seconds).alias("slot")
+        return rows.select(self.key, slot, F.col(time).alias("first_ts"), F.col(time).alias("last_ts"), *self.sums)
 
-    The records of one slot are less than a gap apart, so they share a session whatever comes later.
-    """
-    return activity.select(
-        "msg_key",
-        floor_time("msg_ts", gap_seconds).alias("slot"),
-        F.col("msg_ts").alias("first_ts"),
-        F.col("msg_ts").alias("last_ts"),
-        F.lit(1).cast("bigint").alias("messages"),
-        "words",
-    )
+    def total_slots(self, slots: DataFrame) -> DataFrame:
+        return Totals([self.key, "slot"], self.sums, minima=["first_ts"], maxima=["last_ts"])(slots)
 
+    def join_slots(self, totals: DataFrame) -> DataFrame:
+        """Join the results of :meth:`total_slots` into sessions."""
+        in_order = Window.partitionBy(self.key).orderBy("slot")
+        silence = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
+        marked = totals.withColumn("starts_session", silence > self.gap_seconds * 1_000_000)
+        numbered = marked.withColumn("slot", F.count_if("starts_session").over(in_order))
+        return self.total_slots(numbered.drop("starts_session")).drop("slot")
 
-def join_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join the totals of slots into sessions, which more than ``gap_seconds`` of silence set apart.
 
-    A sender has one row per slot however much it sends, so even the busiest one makes a short window.
-    """
-    in_order = Window.partitionBy("msg_key").orderBy("slot")
-    silence = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
-    marked = slots.withColumn("starts_session", silence > gap_seconds * 1_000_000)
-    numbered = marked.withColumn("slot", F.count_if("starts_session").over(in_order))
-    return SLOT_TOTALS(numbered.drop("starts_session")).drop("slot")
+def sessions_of_senders(gap_seconds: int) -> Sessions:
+    """The sessions of :func:`sender_activity`."""
+    return Sessions("msg_key", ["messages", "words"], gap_seconds)
+
+
+def sender_activity(records: DataFrame) -> DataFrame:
+    """The records that have a key, each as one of ``messages``, with its number of ``words`` for the payload."""
+    words = word_total(utf8_text(F.col("msg_value"))).alias("words")
+    keyed = records.where(F.col("msg_key").isNotNull())
+    return keyed.select(*RECORD_ID, "msg_key", "msg_ts", one().alias("messages"), words)

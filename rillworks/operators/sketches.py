@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.text import words
 from rillworks.operators.groups import Totals
-from rillworks.operators.joins import broadcast_if_small
+from rillworks.operators.small_tables import broadcast_if_small
 from rillworks.operators.words import count_words, tokenize, words_and_totals
 
 # 2^14 registers give a standard error of 0.8%.
@@ -115,5 +115,6 @@ class WordFrequencies:
 
     def _cells(self) -> Column:
         """One row for each cell of ``word``."""
-        cells = [row * self.width + F.pmod(F.xxhash64(F.lit(row), "word"), F.lit(self.width)) for row in range(self.depth)]
+        places = [F.pmod(F.xxhash64(F.lit(row), "word"), F.lit(self.width)) for row in range(self.depth)]
+        cells = [row * self.width + place for row, place in enumerate(places)]
         return F.explode(F.array(*cells)).alias("cell")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import HOUR, MINUTE, SECOND, floor_time, midnight
-from rillworks.operators.groups import Totals
+from rillworks.operators.groups import Totals, one
 from rillworks.operators.messages import RECORD_ID
-from rillworks.operators.offsets import LOG, count_records
+from rillworks.operators.offsets import EARLIEST, LATEST, LOG, count_records
 from rillworks.operators.sequences import with_preceding
+from rillworks.operators.small_tables import broadcast_if_small
 
 SECOND_TOTALS = Totals([*LOG, "second"], sums=["records", "payload_bytes"])
 
@@ -21,8 +22,8 @@ def traffic_by_second(records: DataFrame) -> DataFrame:
     return records.select(
         *LOG,
         floor_time("msg_ts", SECOND).alias("second"),
-        F.lit(1).cast("bigint").alias("records"),
-        (_byte_count("msg_key") + _byte_count("msg_value")).alias("payload_bytes"),
+        one().alias("records"),
+        _payload_bytes().alias("payload_bytes"),
     )
 
 
@@ -43,7 +44,9 @@ def throughput_by_minute(seconds: DataFrame) -> DataFrame:
     )
 
 
-def score_hours(records: DataFrame, first_day: date, history_days: int, scored_days: int, factor: float = 2.0) -> DataFrame:
+def score_hours(
+    records: DataFrame, first_day: date, history_days: int, scored_days: int, factor: float = 2.0
+) -> DataFrame:
     """Compare every hour of the scored days with the same hour of the day in the history days before them.
 
     ``expected`` is the median of the history's counts, the upper one if their number is even. ``ratio`` is
@@ -92,6 +95,19 @@ def lateness_by_log(records: DataFrame) -> DataFrame:
     )
 
 
+def backlog_by_log(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """What a subscriber still has to read in each log that it is behind on, given its starting offsets.
+
+    ``records`` and their ``payload_bytes`` count a redelivered record once; ``oldest_ts`` is their least time.
+    """
+    sized = records.select(*RECORD_ID, "msg_ts", _payload_bytes().alias("bytes"))
+    start = F.coalesce("start_offset", F.lit(EARLIEST))
+    is_unread = (start == EARLIEST) | ((start != LATEST) & (F.col("msg_offset") >= start))
+    unread = sized.join(broadcast_if_small(starts), list(LOG), "left").where(is_unread).select(*sized.columns)
+    totals = F.count("*").alias("records"), F.sum("bytes").alias("payload_bytes"), F.min("msg_ts").alias("oldest_ts")
+    return unread.distinct().groupBy(*LOG).agg(*totals)
+
+
 def daily_manifest(records: DataFrame) -> DataFrame:
     """What an archive holds per ``topic`` and ``msg_day``."""
     return records.groupBy("topic", "msg_day").agg(
@@ -103,5 +119,9 @@ def daily_manifest(records: DataFrame) -> DataFrame:
     )
 
 
+def _payload_bytes() -> Column:
+    return _byte_count("msg_key") + _byte_count("msg_value")
+
+
 def _byte_count(column: str) -> Column:
     return F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint")

@@ -57,13 +57,13 @@ def classify_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     line, fields = F.col("line_text"), F.col("fields")
     is_well_formed = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == line)
-    values_fit = reduce(and_, (is_value_of(unquote(F.get(fields, i)), column.dataType) for i, column in enumerate(schema)))
+    fits = [is_value_of(unquote(F.get(fields, index)), column.dataType) for index, column in enumerate(schema)]
     blank, header, bad_shape, bad_value, good = CSV_CLASSES
     line_class = (
         F.when(is_blank(line), blank)
         .when(line == ",".join(schema.names), header)
         .when(~is_well_formed, bad_shape)
-        .when(~values_fit, bad_value)
+        .when(~reduce(and_, fits), bad_value)
         .otherwise(good)
     )
     return lines.withColumn("fields", raw_fields(line)).select(*lines.columns, line_class.alias("line_class"))

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.functions.times import floor_time
+from rillworks.operators.groups import one
+from rillworks.operators.sessions import Sessions
 from rillworks.operators.words import tokenize
 
+REMEMBERED_COLUMNS = "word string, count bigint, counted_since timestamp, last_seen timestamp"
+
 
 def count_words_in_closing_windows(
     rows: DataFrame, text: Column | str, time: str, window_seconds: int, wait_seconds: int
@@ -22,27 +27,15 @@ def count_words_in_closing_windows(
     return counts.select(F.col("window.start").alias("window_start"), "word", "count")
 
 
-def count_word_spells(rows: DataFrame, text: Column | str, time: str, idle_seconds: int) -> DataFrame:
-    """``count``, ``counted_since`` and ``last_seen`` per spell of a word, for rows that come in time order.
+def update_remembered_words(remembered: DataFrame, batch: DataFrame, time: str, idle_seconds: int) -> DataFrame:
+    """The :data:`REMEMBERED_COLUMNS` after a batch's ``text``. No row may be older than an earlier batch's.
 
-    A spell ends when more than ``idle_seconds`` pass without the word. In append mode it is then emitted and
-    leaves the state.
+    A word is forgotten when more than ``idle_seconds`` pass without it, and its next occurrence starts a new count.
     """
-    # Spark ends a session when the watermark reaches its end, but a word may still come at that very time.
-    watched = rows.withWatermark(time, "1 millisecond")
-    spell = F.session_window(time, f"{idle_seconds} seconds")
-    return _spells(tokenize(watched, text, [time]).groupBy("word", spell).count(), idle_seconds)
-
-
-def open_word_spells(state: DataFrame, idle_seconds: int) -> DataFrame:
-    """The spells in the state of :func:`count_word_spells` that are still going on at the stream's greatest time."""
-    spells = _spells(state.select("value.*"), idle_seconds)
-    now = spells.agg(F.max(F.unix_micros("last_seen"))).scalar()
-    return spells.where(now - F.unix_micros("last_seen") <= idle_seconds * 1_000_000)
-
-
-def _spells(sessions: DataFrame, idle_seconds: int) -> DataFrame:
-    last_seen = F.timestamp_micros(F.unix_micros("session_window.end") - idle_seconds * 1_000_000)
-    return sessions.select(
-        "word", "count", F.col("session_window.start").alias("counted_since"), last_seen.alias("last_seen")
-    )
+    spells = Sessions("word", ["count"], idle_seconds)
+    carried = remembered.select("word", floor_time("last_seen", idle_seconds), "counted_since", "last_seen", "count")
+    arrived = spells.as_slots(tokenize(batch, "text", [time]).withColumn("count", one()), time)
+    joined = spells.join_slots(spells.total_slots(arrived.union(carried)))
+    now = batch.select(time).union(remembered.select("last_seen")).agg(F.max(F.unix_micros(time))).scalar()
+    ongoing = joined.where(now - F.unix_micros("last_ts") <= idle_seconds * 1_000_000)
+    return ongoing.select("word", "count", "first_ts", "last_ts").toDF(*remembered.columns)

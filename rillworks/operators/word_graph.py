@@ -2,45 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.operators.joins import broadcast_if_small
+from rillworks.operators.small_tables import broadcast_if_small
 from rillworks.operators.words import word_pairs
 from rillworks.workspace import materialize
 
 
 def word_links(rows: DataFrame, text: Column | str) -> DataFrame:
-    """How often two different words are adjacent, as ``weight``, once for each of them as ``word`` and ``neighbour``."""
+    """The ``weight`` of each pair of different words, ``low`` and ``high``: how often they are adjacent."""
     first, second = F.col("first_word"), F.col("second_word")
     pairs = word_pairs(rows, text).where(first != second)
-    links = pairs.groupBy(F.least(first, second).alias("low"), F.greatest(first, second).alias("high")).count()
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour")
-    return links.select(both_ways, F.col("count").alias("weight"))
+    ends = F.least(first, second).alias("low"), F.greatest(first, second).alias("high")
+    return pairs.groupBy(*ends).agg(F.count("*").alias("weight"))
 
 
-def rank_words(links: DataFrame, iterations: int = 10, damping: float = 0.85, shard_links: int = 50_000) -> DataFrame:
+def rank_words(
+    links: DataFrame,
+    iterations: int = 10,
+    damping: float = 0.85,
+    shard_links: int = 50_000,
+    node_id: Callable[[str], Column] = F.xxhash64,
+) -> DataFrame:
     """Each linked word's number of ``neighbours`` and its weighted PageRank ``score``. The scores average 1.
 
-    In every iteration, each word passes its score on to its neighbours in proportion to the links' weights. A
-    common word is adjacent to much of the vocabulary, so its links are split into shards of about ``shard_links``,
-    and its score is sent to each shard. The links are shuffled once, and all iterations read that shuffle.
+    In every iteration, each word passes its score on to its neighbours in proportion to the links' weights. The
+    links are shuffled once, and all iterations read that shuffle. A common word is adjacent to much of the
+    vocabulary, so its links are split into shards of about ``shard_links``, and its score goes to each shard.
+    Words travel as ``node_id`` numbers, unless two of them get the same one.
     """
     links = materialize(links)
-    totals = F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")
-    scores = materialize(links.groupBy("word").agg(*totals)).withColumn("score", F.lit(1.0))
+    words = materialize(_node_totals(_both_ways(links, F.col)).withColumnRenamed("node", "word"))
+    word_total, id_total = words.agg(F.count("*"), F.count_distinct(node_id("word"))).first()
+    if id_total < word_total:
+        node_id = F.col
+    nodes = words.withColumn("node", node_id("word"))
 
     shards = F.ceil(F.col("neighbours") / shard_links)
-    hubs = scores.where(F.col("neighbours") > shard_links).select("word", shards.alias("shards"))
-    shard = F.pmod(F.xxhash64("neighbour"), F.coalesce("shards", F.lit(1)))
-    sharded = links.join(broadcast_if_small(hubs), "word", "left").select(*links.columns, shard.alias("shard"))
+    hubs = nodes.where(F.col("neighbours") > shard_links).select("node", shards.alias("shards"))
+    sharded = _with_shard(_both_ways(links, node_id), hubs)
 
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     per_weight = (F.col("score") / F.col("total_weight")).alias("per_weight")
     new_score = (1 - damping + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias("score")
+    scores = nodes.drop("word").withColumn("score", F.lit(1.0))
     for _ in range(iterations):
-        offers = scores.select("word", every_shard, per_weight)
-        received = sharded.join(offers.hint("shuffle_hash"), ["word", "shard"])
-        # Links go both ways, so the totals of a word's incoming links are those of its outgoing ones.
-        scores = received.groupBy(F.col("neighbour").alias("word")).agg(*totals, new_score)
-    return scores.select("word", "neighbours", "score")
+        offers = scores.select("node", every_shard, per_weight).hint("shuffle_hash")
+        scores = _node_totals(sharded.join(offers, ["node", "shard"]), new_score)
+    names = nodes.select("node", "word").hint("shuffle_hash")
+    return scores.join(names, "node").select("word", "neighbours", "score")
+
+
+def _both_ways(links: DataFrame, node_id: Callable[[str], Column]) -> DataFrame:
+    ends = links.select(node_id("low").alias("low"), node_id("high").alias("high"), "weight")
+    return ends.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)", "weight")
+
+
+def _with_shard(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    shard = F.pmod(F.xxhash64("neighbour"), F.coalesce("shards", F.lit(1)))
+    return links.join(broadcast_if_small(hubs), "node", "left").select(*links.columns, shard.alias("shard"))
+
+
+def _node_totals(links: DataFrame, *more: Column) -> DataFrame:
+    """Links go both ways, so the totals of those that reach a node are also the totals of those that leave it."""
+    arriving = links.groupBy(F.col("neighbour").alias("node"))
+    return arriving.agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight"), *more)

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 from rillworks.arguments import require
 from rillworks.functions.text import nonempty_words, utf8_text, words
 from rillworks.functions.times import floor_time
-from rillworks.operators.groups import running_count
+from rillworks.operators.groups import one, running_count
 
 
 def text_column(rows: DataFrame, expression: str) -> Column:
@@ -59,7 +59,7 @@ def words_by_period(
 ) -> DataFrame:
     """One row per word, with the ``window_start`` of its UTC period and a ``count`` of 1, ready to be summed."""
     timed = rows.withColumn("window_start", floor_time(time, seconds))
-    return tokenize(timed, text, [*keep, "window_start"]).withColumn("count", F.lit(1).cast("bigint"))
+    return tokenize(timed, text, [*keep, "window_start"]).withColumn("count", one())
 
 
 def words_and_totals(rows: DataFrame, word_list: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +68,8 @@ def words_and_totals(rows: DataFrame, word_list: Column, keep: Sequence[str] = (
     Summing by word then gives the total of all words as well, in the same pass and the same state.
     """
     listed = rows.select(*keep, word_list.alias("words")).withColumn("length", F.size("words").cast("bigint"))
-    spread = listed.select(*keep, "length", F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word"))
+    words_then_null = F.array_append("words", F.lit(None).cast("string"))
+    spread = listed.select(*keep, "length", F.explode(words_then_null).alias("word"))
     return spread.select(*keep, "word", F.when(F.col("word").isNull(), F.col("length")).otherwise(1).alias("count"))
 
 

@@ -15,6 +15,7 @@ from rillworks.sinks.files import LOSSLESS_CSV, MICROSECOND_TIMES
 from rillworks.sources import FileSource, MessageFolderSource, RateSource
 from rillworks.streaming.core import copy
 from rillworks.streaming.job import StreamJob
+from rillworks.streaming.progress import batch_table
 
 TYPED_RECORDS_SQL = "SELECT * FROM typed_records"
 
@@ -170,7 +171,9 @@ def copy_rate_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 TICKS_SQL = "SELECT tick_ts AS timestamp, tick AS value FROM rate_ticks"
 
 
-def copy_rate_to_table(spark: SparkSession, data_dir: str, commits: int = 5, table_format: str = "parquet") -> DataFrame:
+def copy_rate_to_table(
+    spark: SparkSession, data_dir: str, commits: int = 5, table_format: str = "parquet"
+) -> DataFrame:
     """Try out a table that is addressed by its path, with a series of small commits from a rate source."""
     with Replay(spark, data_dir) as replay:
         table = TableSink(replay.output("table"), table_format)
@@ -191,9 +194,9 @@ def copy_live_rate_to_files(spark: SparkSession, data_dir: str, seconds: int = 3
 
 
 def copy_stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the first rows of each batch of all topics. Returns each batch's ``records`` and how many were ``shown``."""
+    """Print the first rows of each batch of all topics. Returns each batch's ``records`` and those ``shown``."""
     with Replay(spark, data_dir) as replay:
         console = ConsoleSink()
         batches = copy(spark, replay.topics(batches=SEVERAL_BATCHES), console, checkpoint=replay.checkpoint()).drain()
         shown = F.least("input_rows", F.lit(console.rows_shown)).alias("shown")
-        return batches.to_frame(spark).select("batch_id", F.col("input_rows").alias("records"), shown)
+        return batch_table(spark, batches).select("batch_id", F.col("input_rows").alias("records"), shown)

@@ -31,8 +31,8 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.001)
 def approx_word_lookup(spark: SparkSession, data_dir: str, error: float = 0.0001) -> DataFrame:
     """Summarise the landed lines, then tell from the summary alone how often each word of the corpus occurred."""
     with Replay(spark, data_dir) as replay:
-        sketch = WordFrequencies(error)
-        job = sketched_word_count(replay.stream_lines(), sketch, replay.output("summary"), checkpoint=replay.checkpoint())
+        sketch, lines = WordFrequencies(error), replay.stream_lines()
+        job = sketched_word_count(lines, sketch, replay.output("summary"), checkpoint=replay.checkpoint())
         return sketch.look_up(job.result(), tokenize(replay.read("corpus_lines"), "line_text"))
 
 

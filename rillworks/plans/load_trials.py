@@ -37,7 +37,7 @@ def generate_text_files(spark: SparkSession, data_dir: str, lines_per_file: int
             replay.read("corpus_lines"),
             replay.output("load"),
             lines_per_file=lines_per_file,
-            ticks=replay.rate(),
+            ticks=replay.rate(spread=True),
             checkpoint=replay.checkpoint(),
         ).result()
 
@@ -49,7 +49,7 @@ def generate_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one drawn corpus line per tick as a raw message, and return each with its tick and time."""
     with Replay(spark, data_dir) as replay:
         corpus, topic = replay.read("corpus_lines"), MessageFolderSink(replay.output("topic"))
-        job = generate_messages(spark, corpus, topic, ticks=replay.rate(), checkpoint=replay.checkpoint())
+        job = generate_messages(spark, corpus, topic, ticks=replay.rate(spread=True), checkpoint=replay.checkpoint())
         return job.result().withColumnRenamed("timestamp", "sent_at")
 
 
@@ -65,7 +65,7 @@ def generated_files_word_count(spark: SparkSession, data_dir: str, lines_per_fil
             replay.read("corpus_lines"),
             load,
             lines_per_file=lines_per_file,
-            ticks=replay.rate(),
+            ticks=replay.rate(spread=True),
             checkpoint=replay.checkpoint("generator"),
         )
         counter = word_count(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.times import HOUR, MINUTE, SECOND
 from rillworks.operators.delivery import audit_counters, reconcile_events
 from rillworks.operators.offsets import check_starts, log_ranges
-from rillworks.operators.traffic import lateness_by_log, score_hours, throughput_by_minute
+from rillworks.operators.traffic import backlog_by_log, lateness_by_log, score_hours, throughput_by_minute
 from rillworks.plans import sql_parts as sql
 from rillworks.plans.recordings import Replay
 from rillworks.streaming.topics import track_events, track_throughput
@@ -33,14 +33,31 @@ FROM logs FULL JOIN start_offsets USING (topic, partition_no)
 
 
 def topic_data_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the partitions whose starting offsets are no longer, or not yet, in the log, before a job fails on them."""
+    """Report the partitions whose starting offsets are no longer, or not yet, in the log, before a job fails."""
     replay = Replay(spark, data_dir)
     return check_starts(log_ranges(replay.read("topic_records")), replay.read("start_offsets"), fail_on_data_loss=False)
 
 
+BACKLOG_SQL = f"""
+SELECT topic, partition_no, count(*) AS records,
+       sum(coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0))::BIGINT AS payload_bytes,
+       min(msg_ts) AS oldest_ts
+FROM {sql.DISTINCT_RECORDS} LEFT JOIN start_offsets USING (topic, partition_no)
+WHERE {sql.IS_FROM_START}
+GROUP BY ALL
+"""
+
+
+def topic_backlog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size what a job would have to catch up on from its starting offsets, to choose its limit per batch."""
+    replay = Replay(spark, data_dir)
+    return backlog_by_log(replay.read("topic_records"), replay.read("start_offsets"))
+
+
 LATENESS_SQL = f"""
 WITH lags AS (
-    SELECT topic, partition_no, greatest(max({sql.millis("msg_ts")}) OVER earlier - {sql.millis("msg_ts")}, 0) AS late_ms
+    SELECT topic, partition_no,
+           greatest(max({sql.millis("msg_ts")}) OVER earlier - {sql.millis("msg_ts")}, 0) AS late_ms
     FROM {sql.DISTINCT_RECORDS}
     WINDOW earlier AS (
         PARTITION BY topic, partition_no ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
@@ -92,7 +109,8 @@ WITH counts AS (
     SELECT topic, hour, TIMESTAMPTZ '2025-03-03 00:00:00+00' + to_hours(hour) AS hour_start
     FROM (SELECT topic, unnest(range(168)) AS hour FROM (SELECT DISTINCT topic FROM counts))
 ), hours AS (
-    SELECT topic, hour, hour_start, coalesce(count, 0) AS records FROM calendar LEFT JOIN counts USING (topic, hour_start)
+    SELECT topic, hour, hour_start, coalesce(count, 0) AS records
+    FROM calendar LEFT JOIN counts USING (topic, hour_start)
 ), baseline AS (
     SELECT topic, hour % 24 AS hour_of_day, median(records)::BIGINT AS expected
     FROM hours

@@ -8,12 +8,38 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.functions.times import midnight
-from rillworks.operators.messages import as_archived, with_text
+from rillworks.operators.messages import ARCHIVE_COLUMNS, as_archived, with_text
+from rillworks.operators.offsets import START_COLUMNS
 from rillworks.sinks import TableSink
 from rillworks.sources import RecordedRate, RecordedTable, RecordedTopics, Source
+from rillworks.sources.recorded import TICK_COLUMNS
 from rillworks.streaming.job import StreamJob
 from rillworks.workspace import Workspace
 
+_LANDED_LINES = "file_path string, line_no bigint, landed_at timestamp, line_text string"
+
+# The declared schema of each table.
+TABLES = {
+    "topic_records": ARCHIVE_COLUMNS,
+    "start_offsets": START_COLUMNS,
+    "rate_ticks": TICK_COLUMNS,
+    "file_lines": _LANDED_LINES,
+    "json_lines": _LANDED_LINES,
+    "csv_lines": _LANDED_LINES,
+    "corpus_lines": "line_no bigint, line_text string",
+    "typed_records": (
+        "record_id bigint, created_at timestamp, due_date date, amount decimal(18,2), score double, is_urgent boolean, "
+        "digest binary, remark string, tag_list array<string>, origin struct<host:string,rack:int>"
+    ),
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "orders": (
+        "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz, "
+        "o_orderpriority string"
+    ),
+}
+
 # The topics whose payloads are plain text.
 TEXT_TOPICS = ("lines", "chat", "reviews", "alerts")
 
@@ -34,13 +60,13 @@ class Replay(Workspace):
 
     def read(self, name: str) -> DataFrame:
         """A whole table as a batch."""
-        return self._spark.read.parquet(self._path(name))
+        return self.table(name).snapshot(self._spark)
 
-    def table(self, name: str, batches: int = 1) -> RecordedTable:
-        return RecordedTable(self._path(name), batches)
+    def table(self, name: str, batches: int = 1, spread: bool = False) -> RecordedTable:
+        return RecordedTable(self._path(name), batches, columns=TABLES[name], spread=spread)
 
-    def rate(self, batches: int = 1) -> RecordedRate:
-        return RecordedRate(self._path("rate_ticks"), batches)
+    def rate(self, batches: int = 1, spread: bool = False) -> RecordedRate:
+        return RecordedRate(self._path("rate_ticks"), batches, spread)
 
     def topics(self, subscribe: Sequence[str] | None = None, batches: int = 1) -> RecordedTopics:
         """A subscription from the earliest offsets, to all topics unless some are named."""

@@ -12,7 +12,7 @@ from rillworks.functions.times import MINUTE, midnight
 from rillworks.operators.envelopes import unwrap_records
 from rillworks.operators.messages import RECORD_ID, with_text
 from rillworks.operators.routing import train_router
-from rillworks.operators.sessions import join_slots
+from rillworks.operators.sessions import sessions_of_senders
 from rillworks.operators.traffic import daily_manifest
 from rillworks.plans import sql_parts as sql
 from rillworks.plans.recordings import SEVERAL_BATCHES, Replay
@@ -75,9 +75,9 @@ GROUP BY msg_key, session
 def sender_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 30 * MINUTE) -> DataFrame:
     """Group each sender's chat messages and reviews into sessions, with the messages and words of each."""
     with Replay(spark, data_dir) as replay:
-        records, path = replay.stream_records(["chat", "reviews"]), replay.output("slots")
-        job = jobs.track_senders(records, path, checkpoint=replay.checkpoint(), gap_seconds=gap_seconds)
-        return join_slots(job.result(), gap_seconds)
+        records, sessions = replay.stream_records(["chat", "reviews"]), sessions_of_senders(gap_seconds)
+        job = jobs.track_senders(records, sessions, replay.output("slots"), checkpoint=replay.checkpoint())
+        return sessions.join_slots(job.result())
 
 
 UNWRAPPED_RECORDS_SQL = f"""

@@ -1,10 +1,11 @@
-"""Checking landed JSON and CSV lines."""
+"""Checking landed files and their lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rillworks.operators.landed_files import lateness_by_day, resent_files
 from rillworks.operators.validation import csv_file_report
 from rillworks.plans import sql_parts as sql
 from rillworks.plans.recordings import Replay
@@ -14,7 +15,8 @@ ENTRY_COLUMNS = "entry_id bigint, entry_date date, author string, amount decimal
 
 LOG_LINE_OUTCOMES_SQL = rf"""
 WITH parsed AS (
-    SELECT *, {sql.json_integer("document", "event_id")} AS id, {sql.zoned_time(sql.json_string("document", "ts"))} AS time
+    SELECT *, {sql.json_integer("document", "event_id")} AS id,
+           {sql.zoned_time(sql.json_string("document", "ts"))} AS time
     FROM (SELECT *, {sql.json_object("line_text")} AS document FROM json_lines)
 )
 SELECT file_path, line_no,
@@ -33,7 +35,8 @@ def json_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load good log events into a table and set the other lines aside with a reason. Returns both together."""
     with Replay(spark, data_dir) as replay:
         lines = replay.stream(replay.table("json_lines"))
-        job = ingest_log_lines(lines, replay.output("events"), replay.output("quarantine"), checkpoint=replay.checkpoint())
+        events, quarantine = replay.output("events"), replay.output("quarantine")
+        job = ingest_log_lines(lines, events, quarantine, checkpoint=replay.checkpoint())
         return job.result().select("file_path", "line_no", "outcome", "event_id", "ts")
 
 
@@ -71,3 +74,43 @@ GROUP BY file_path
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for each landed CSV file, how many lines fit the declared schema and why the others do not."""
     return csv_file_report(Replay(spark, data_dir).read("csv_lines"), StructType.fromDDL(ENTRY_COLUMNS))
+
+
+LATE_FILES_SQL = rf"""
+WITH files AS (
+    SELECT count(*) AS lines, max(landed_at) AS landed_at,
+           timezone('UTC', try_strptime(regexp_extract(file_path, '^\d{{4}}(/\d\d){{3}}/'), '%Y/%m/%d/%H/')) AS hour
+    FROM file_lines
+    GROUP BY file_path
+), delays AS (
+    SELECT *, greatest({sql.millis("landed_at")} - {sql.millis("hour")} - 3600000, 0) AS late_ms FROM files
+)
+SELECT {sql.utc_day("hour")} AS folder_day, count(*) AS files, count(*) FILTER (late_ms > 0) AS late_files,
+       sum(if(late_ms > 0, lines, 0))::BIGINT AS late_lines, max(late_ms) AS max_late_ms
+FROM delays
+GROUP BY ALL
+"""
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after their folder's hour text files land, to know when a time folder is complete."""
+    return lateness_by_day(Replay(spark, data_dir).read("file_lines"))
+
+
+RESENT_FILES_SQL = """
+WITH files AS (
+    SELECT file_path, max(landed_at) AS landed_at, list((line_no, line_text) ORDER BY line_no) AS content
+    FROM file_lines
+    GROUP BY file_path
+)
+SELECT first(file_path ORDER BY landed_at, file_path) AS first_file, len(content) AS lines, count(*) AS copies,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM files
+GROUP BY content
+HAVING copies > 1
+"""
+
+
+def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find text files that landed again under another name, whose lines a file stream copies and counts twice."""
+    return resent_files(Replay(spark, data_dir).read("file_lines"))

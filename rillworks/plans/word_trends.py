@@ -26,8 +26,8 @@ SELECT {sql.floor_time("msg_ts", HOUR)} AS window_start, word, count(*) AS count
 def word_count_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the text topics per hour of message time, correcting past hours as late messages come."""
     with Replay(spark, data_dir) as replay:
-        messages = replay.stream_messages(SEVERAL_BATCHES)
-        return jobs.windowed_word_count(messages, "msg_ts", replay.result_table(), checkpoint=replay.checkpoint()).result()
+        messages, table = replay.stream_messages(SEVERAL_BATCHES), replay.result_table()
+        return jobs.windowed_word_count(messages, "msg_ts", table, checkpoint=replay.checkpoint()).result()
 
 
 CLOSED_HOUR_WORD_COUNTS_SQL = f"""
@@ -41,7 +41,7 @@ GROUP BY ALL
 def word_count_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each hour's word counts to files once the landed lines are half an hour past it. Open hours give none."""
     with Replay(spark, data_dir) as replay:
-        lines, files = _lines_in_time_order(replay), FileSink(replay.output("closed"), "parquet")
+        lines, files = _lines_in_time_order(spark, replay), FileSink(replay.output("closed"), "parquet")
         job = jobs.closing_word_count(replay.stream(lines), "landed_at", files, checkpoint=replay.checkpoint())
         lines.feed(job)
         return job.output()
@@ -66,18 +66,18 @@ HAVING last_seen + INTERVAL 12 HOURS >= (SELECT max(landed_at) FROM file_lines)
 def word_count_idle_expiry(spark: SparkSession, data_dir: str, idle_seconds: int = 12 * HOUR) -> DataFrame:
     """Count landed words in bounded state, forgetting those unseen for twelve hours. Returns the remembered ones."""
     with Replay(spark, data_dir) as replay:
-        lines, forgotten = _lines_in_time_order(replay), FileSink(replay.output("forgotten"), "parquet")
-        checkpoint = replay.output("checkpoint")
-        job = jobs.expiring_word_count(
-            lines.read(spark, checkpoint), "landed_at", forgotten, checkpoint=checkpoint, idle_seconds=idle_seconds
-        )
+        lines, checkpoint = _lines_in_time_order(spark, replay), replay.output("checkpoint")
+        stream = lines.read(spark, checkpoint)
+        job = jobs.expiring_word_count(stream, "landed_at", checkpoint=checkpoint, idle_seconds=idle_seconds)
         lines.feed(job)
-        return jobs.remembered_words(job, idle_seconds)
+        return job.output()
 
 
-def _lines_in_time_order(replay: Replay) -> Deliveries:
-    lines = replay.read("file_lines").select(F.col("line_text").alias("text"), "landed_at")
-    return Deliveries.by_share(lines, F.unix_micros("landed_at"), [1] * SEVERAL_BATCHES, replay.scratch("lines"))
+def _lines_in_time_order(spark: SparkSession, replay: Replay) -> Deliveries:
+    table = replay.table("file_lines", batches=2)
+    lines = table.snapshot(spark).select(F.col("line_text").alias("text"), "landed_at")
+    shares = [1] * table.batch_count(spark)
+    return Deliveries.by_share(lines, F.unix_micros("landed_at"), shares, replay.scratch("lines"))
 
 
 TOP_WORDS_SQL = f"""

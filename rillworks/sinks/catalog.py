@@ -42,3 +42,5 @@ class Catalog:
             raise ValueError(f"the session already defines {', '.join(differing)} otherwise")
         for key, value in settings.items():
             spark.conf.set(key, value)
+        # A first lookup loads the catalog, so that a missing implementation is reported here, by its name.
+        spark.catalog.databaseExists(f"`{self.name}`.default")

@@ -117,11 +117,14 @@ class TableSink(Sink):
             raise ValueError(f"a named {self.format} table needs a location in {run.output_mode} mode")
         spark = rows.sparkSession
         folder = self._merged_folder(spark, rows.schema).claim(run)
+        if not self._is_path:
+            self._declare(spark, rows.schema)
 
         def replace(contents: DataFrame, batch_id: int) -> None:
             files = folder.replace(contents, batch_id)
             if not self._is_path:
-                self._point_at(spark, files, rows.schema)
+                # One catalog update switches readers to the finished files, so none sees a half-written table.
+                spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self.table, files])
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             changes = _mark_deletions(batch, self.delete_when).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
@@ -140,12 +143,12 @@ class TableSink(Sink):
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes.fillna({_VERSION: BEFORE_FIRST_BATCH}), name_list(self.keys), [_VERSION])
 
-    def _point_at(self, spark: SparkSession, files: str, schema: StructType) -> None:
-        """Switch the named table to finished files in one catalog update, so that it is never seen half written."""
-        if spark.catalog.tableExists(self.table):
-            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self.table, files])
-        else:
-            spark.catalog.createTable(self.table, files, self.format, schema)
+    def _declare(self, spark: SparkSession, schema: StructType) -> None:
+        if not spark.catalog.tableExists(self.table):
+            no_files = (Folder(spark, self.location) / "empty").create()
+            spark.catalog.createTable(self.table, no_files.path, self.format, schema)
+        elif spark.table(self.table).schema.simpleString() != schema.simpleString():
+            raise ValueError(f"the table {self.table} has other columns than the stream, so it is not replaced")
 
 
 def merge_into(table: str, batch: DataFrame, keys: Sequence[str], delete_when: str | None = None) -> None:

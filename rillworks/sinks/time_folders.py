@@ -17,6 +17,8 @@ from rillworks.functions.times import format_utc
 from rillworks.sinks.base import RunOptions, Sink
 from rillworks.storage import Folder
 
+HOURLY_FOLDERS = "yyyy-MM-dd-HH"
+
 
 @dataclass(frozen=True)
 class TimeFolderSink(Sink):
@@ -29,7 +31,7 @@ class TimeFolderSink(Sink):
 
     path: str
     lines_per_file: int
-    folder_pattern: str = "yyyy-MM-dd-HH"
+    folder_pattern: str = HOURLY_FOLDERS
 
     def __post_init__(self) -> None:
         require(path=self.path, folder_pattern=self.folder_pattern)

@@ -12,50 +12,72 @@ from pyspark.sql import functions as F
 
 from rillworks.arguments import name_list, require, require_whole_number
 from rillworks.operators import offsets
-from rillworks.operators.joins import broadcast_if_small
-from rillworks.operators.messages import as_consumed
+from rillworks.operators.messages import ARCHIVE_COLUMNS, as_consumed
+from rillworks.operators.small_tables import broadcast_if_small, small_table
 from rillworks.sources.base import Source
-from rillworks.sources.files import FileSource
 from rillworks.sources.kafka import PartitionOffsets, parse_starting_offsets
 from rillworks.storage import Folder
 
+TICK_COLUMNS = "tick bigint, tick_ts timestamp"
+
 _BATCH_BYTES_PER_CORE = 512 * 2**20
-_LEAST_ROWS_PER_TASK = 10_000
+_LEAST_ROWS_PER_SLICE = 20_000
+# By default, Spark gives a core a task of its own only for this many bytes of files.
+_SPLIT_BYTES = 4 * 2**20
+_LEAST_BYTES_PER_SPREAD_TASK = 64 * 2**10
 
 
 @dataclass(frozen=True)
 class RecordedTable(Source):
-    """Streams a Parquet file or folder, or its rows that meet ``where``, over at least ``batches`` batches.
+    """Streams a Parquet file or folder, or its rows that meet ``where``, over about ``batches`` batches or more.
+
+    ``columns`` declares the schema in DDL; without it, the files' own is used. The table is read where it lies, in
+    batches that give each core a few tasks. Only a table with fewer files than ``batches`` is first cut into
+    smaller ones, which are kept with the checkpoint.
 
-    The table is read where it lies, in as many batches as it takes to give each core a few tasks per batch. Only
-    a table with fewer files than ``batches`` is first cut into smaller ones, which are kept with the checkpoint.
+    ``spread`` is for jobs that work hard on each row. It shuffles a table that is too small to occupy all cores,
+    and does nothing to a larger one.
     """
 
     path: str
     batches: int = 1
     where: Column | str | None = None
+    columns: str | None = None
+    spread: bool = False
 
     def __post_init__(self) -> None:
         require(path=self.path)
         require_whole_number("batches", self.batches, minimum=1)
 
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        table, files = spark.read.parquet(self.path), Folder(spark, self.path)
-        file_count = len(table.inputFiles())
+        table, files = self._whole(spark), Folder(spark, self.path)
         slices = _kept_with(spark, checkpoint, self.path, self.where) / "slices"
-        if file_count < self.batches or slices.exists():
+        if slices.exists() or (self.batches > 1 and len(table.inputFiles()) < self.batches):
             files = slices.write_once(lambda path: self._write_slices(self._selected(table), path))
-            file_count = len(files.glob("part-*"))
-        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        batches = max(self.batches, math.ceil(files.total_bytes() / batch_bytes))
+
+        total_bytes, cores = files.total_bytes(), spark.sparkContext.defaultParallelism
+        # Files are not split between batches; half a batch of slack keeps their remainders from adding one more.
+        share = math.ceil(total_bytes / (self.batches - 0.5)) if self.batches > 1 else math.inf
+        reader = spark.readStream.schema(table.schema)
+        reader.option("maxBytesPerTrigger", min(share, _BATCH_BYTES_PER_CORE * cores))
         # Spark streams a single file only if its path is written as a pattern.
-        path = (files.parent / f"{{{files.name}}}").path if files.is_file() else files.path
-        source = FileSource(path, table.schema.json(), max(file_count // batches, 1), "parquet")
-        return self._selected(source.read(spark, checkpoint))
+        rows = self._selected(reader.parquet((files.parent / f"{{{files.name}}}" if files.is_file() else files).path))
+
+        tasks = min(cores, total_bytes // self.batches // _LEAST_BYTES_PER_SPREAD_TASK)
+        is_small = total_bytes / self.batches < _SPLIT_BYTES * cores
+        return rows.repartition(tasks) if self.spread and is_small and tasks > 1 else rows
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The same rows as a batch DataFrame."""
-        return self._selected(spark.read.parquet(self.path))
+        return self._selected(self._whole(spark))
+
+    def batch_count(self, spark: SparkSession) -> int:
+        """About how many batches the table takes on this cluster."""
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return max(self.batches, math.ceil(Folder(spark, self.path).total_bytes() / batch_bytes))
+
+    def _whole(self, spark: SparkSession) -> DataFrame:
+        return (spark.read.schema(self.columns) if self.columns else spark.read).parquet(self.path)
 
     def _selected(self, rows: DataFrame) -> DataFrame:
         return rows if self.where is None else rows.where(self.where)
@@ -63,8 +85,8 @@ class RecordedTable(Source):
     def _write_slices(self, rows: DataFrame, path: str) -> None:
         rows_per_batch = max(math.ceil(rows.count() / self.batches), 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, math.ceil(rows_per_batch / _LEAST_ROWS_PER_TASK))
-        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
+        files_per_batch = min(cores, math.ceil(rows_per_batch / _LEAST_ROWS_PER_SLICE))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -73,17 +95,22 @@ class RecordedRate(Source):
 
     path: str
     batches: int = 1
+    spread: bool = False
 
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return self._renamed(RecordedTable(self.path, self.batches).read(spark, checkpoint))
+        return self._renamed(self._table.read(spark, checkpoint))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The same rows as a batch DataFrame."""
-        return self._renamed(spark.read.parquet(self.path))
+        return self._renamed(self._table.snapshot(spark))
+
+    @property
+    def _table(self) -> RecordedTable:
+        return RecordedTable(self.path, self.batches, columns=TICK_COLUMNS, spread=self.spread)
 
     @staticmethod
     def _renamed(ticks: DataFrame) -> DataFrame:
-        return ticks.select(F.col("tick_ts").alias("timestamp"), F.col("tick").alias("value"))
+        return ticks.select("tick_ts", "tick").toDF("timestamp", "value")
 
 
 @dataclass(frozen=True)
@@ -126,7 +153,7 @@ class RecordedTopics(Source):
 
     @property
     def _table(self) -> RecordedTable:
-        return RecordedTable(self.path, self.batches, self._subscribed)
+        return RecordedTable(self.path, self.batches, self._subscribed, ARCHIVE_COLUMNS)
 
     def _start_positions(self, spark: SparkSession, checkpoint: str) -> DataFrame | None:
         """Where the first run started in each partition, or None if it took everything."""
@@ -147,7 +174,7 @@ class RecordedTopics(Source):
             starts = logs.select(*offsets.LOG, F.lit(offsets.LATEST).alias("start_offset"))
         elif isinstance(starts, dict):
             entries = [(topic, no, start) for topic, by_no in starts.items() for no, start in by_no.items()]
-            starts = spark.createDataFrame(entries, offsets.START_COLUMNS)
+            starts = small_table(spark, entries, offsets.START_COLUMNS)
         report = offsets.check_starts(logs, starts.where(self._subscribed), self.fail_on_data_loss)
         offsets.fixed_starts(report).write.parquet(path)
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillworks.arguments import require, require_whole_number
 from rillworks.functions.times import utc_day
-from rillworks.operators.joins import broadcast_if_small
+from rillworks.operators.groups import Totals
+from rillworks.operators.small_tables import broadcast_if_small, small_table
 from rillworks.storage import Folder
 
 _FILE = "_source_file"
+_COUNTS = ("rows", "files_before", "files_after")
 _NEIGHBOURING_ROWS = 1024
 
 
@@ -23,7 +27,8 @@ class Compaction:
 
     A day gets as many files as its share of the source's bytes needs at ``target_file_bytes`` each, and never more
     than it had, so a large day is written by many tasks. The new files are published only after their rows have
-    been counted against the source's, day by day. The source is left as it is.
+    been counted against the source's, day by day. The source is left as it is. ``columns`` declares the schema in
+    DDL; without it, the files' own is used.
 
     Each run records the source files that it took, and later runs take only others. Running again therefore
     doubles nothing, picks up late files, and finishes a run that was interrupted while it was publishing.
@@ -34,6 +39,7 @@ class Compaction:
     time: str
     day: str
     target_file_bytes: int = 128 * 2**20
+    columns: str | None = None
 
     def __post_init__(self) -> None:
         require(source=self.source, target=self.target, time=self.time, day=self.day)
@@ -44,69 +50,74 @@ class Compaction:
         target = Folder(spark, self.target)
         earlier = list((target / "_runs").finished("*").values())
         latest = (target / "_runs" / str(len(earlier))).write_once(lambda draft: self._draft(spark, draft, earlier))
-        for run in (*earlier, latest):
+        runs = [*earlier, latest]
+        for run in runs:
             for folder in run.glob(f"rows/{self.day}=*"):
                 folder.move_files_into(target / folder.name)
-        reports = _read_from(spark, [*earlier, latest], "report")
-        return reports.groupBy(self.day).agg(*(F.sum(name).alias(name) for name in reports.columns[1:]))
+        reports = spark.read.schema(self._report_columns).parquet(*((run / "report").path for run in runs))
+        return Totals([self.day], sums=_COUNTS)(reports)
 
     def output(self, spark: SparkSession) -> DataFrame:
         """The published rows, with their ``day``."""
-        return spark.read.parquet(self.target)
+        schema = f"{self.columns}, `{self.day}` date" if self.columns else self._source_rows(spark).schema
+        return spark.read.schema(schema).parquet(self.target)
+
+    @property
+    def _report_columns(self) -> str:
+        return ", ".join([f"`{self.day}` date", *(f"`{name}` bigint" for name in _COUNTS)])
+
+    def _source_rows(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(self.columns) if self.columns else spark.read
+        return reader.parquet(self.source).withColumn(self.day, utc_day(self.time))
 
     def _draft(self, spark: SparkSession, draft: str, earlier: Sequence[Folder]) -> None:
-        rows = spark.read.parquet(self.source).withColumn(self.day, utc_day(self.time))
+        rows = self._source_rows(spark)
         shares = self._file_shares(rows)
         if earlier:
-            shares = shares.join(_read_from(spark, earlier, "sources"), _FILE, "left_anti")
-        shares = _saved(shares, f"{draft}/sources")
-        days = shares.groupBy(self.day).agg(
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("files_before"),
-            F.least(F.count("*"), F.ceil(F.sum("bytes") / self.target_file_bytes)).alias("files_planned"),
-        )
-        self._rewrite(rows, shares if earlier else None, days, f"{draft}/rows")
-        self._verify(spark.read.schema(rows.schema).parquet(f"{draft}/rows"), days, f"{draft}/report")
+            taken = spark.read.schema(shares.schema).parquet(*((run / "sources").path for run in earlier))
+            shares = shares.join(taken, _FILE, "left_anti")
+        shares.write.parquet(f"{draft}/sources")
+        shares = spark.read.schema(shares.schema).parquet(f"{draft}/sources")
+        totals = F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+        days = shares.groupBy(F.col(self.day).alias("day")).agg(*totals).collect()
+
+        placed = self._place(_with_origin(rows, only_files=shares if earlier else None), days)
+        placed.select(*rows.columns).write.partitionBy(self.day).parquet(f"{draft}/rows")
+
+        written = spark.read.schema(rows.schema).parquet(f"{draft}/rows").groupBy(self.day)
+        found = written.agg(F.count("*"), F.count_if(F.col("_metadata.row_index") == 0)).collect()
+        if {day: count for day, count, _ in found} != {planned.day: planned.rows for planned in days}:
+            raise RuntimeError(f"the rows in {draft} do not add up to the source's, so they were not published")
+        files_after = {day: files for day, _, files in found}
+        report = [(planned.day, planned.rows, planned.files, files_after[planned.day]) for planned in days]
+        small_table(spark, report, self._report_columns).write.parquet(f"{draft}/report")
 
     def _file_shares(self, rows: DataFrame) -> DataFrame:
         """How many ``rows`` and ``bytes`` each source file has of each day."""
         file = F.col("_metadata.file_path").alias(_FILE)
-        counts = rows.groupBy(file, "_metadata.file_size", "_metadata.file_modification_time", self.day).count()
+        changed = F.unix_micros("_metadata.file_modification_time").alias("changed")
+        counts = rows.groupBy(file, changed, F.col("_metadata.file_size").alias("size"), self.day).count()
         share = F.col("count") / F.sum("count").over(Window.partitionBy(_FILE))
-        size = (share * F.col("file_size")).alias("bytes")
-        return counts.select(_FILE, "file_modification_time", self.day, F.col("count").alias("rows"), size)
-
-    def _rewrite(self, rows: DataFrame, only_files: DataFrame | None, days: DataFrame, path: str) -> None:
-        """Give every planned file a task of its own. Neighbouring rows stay together, as they compress better."""
-        stretch = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _NEIGHBOURING_ROWS))
-        taken = rows.withColumns({_FILE: F.col("_metadata.file_path"), "_stretch": stretch})
-        if only_files is not None:
-            # Spark applies this filter to the list of files, so most of the old ones are not opened again.
-            oldest = only_files.agg(F.min(F.unix_micros("file_modification_time"))).first()[0]
-            recent = taken.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-            taken = recent.join(broadcast_if_small(only_files.select(_FILE)), _FILE, "left_semi")
-        files = F.col("files_planned")
-        first_task = F.sum(files).over(Window.orderBy(self.day)) - files
-        tasks = days.select(F.col(self.day).alias("_day"), first_task.alias("_first_task"), files.alias("_tasks"))
+        size = (share * F.col("size")).alias("bytes")
+        return counts.select(_FILE, "changed", self.day, F.col("count").alias("rows"), size)
+
+    def _place(self, rows: DataFrame, days: Sequence[Row]) -> DataFrame:
+        """Give every file to be written a task of its own."""
+        counts = [min(day.files, math.ceil(day.bytes / self.target_file_bytes)) for day in days]
+        plan = zip((day.day for day in days), counts, accumulate(counts, initial=0))
+        tasks = small_table(rows.sparkSession, plan, "_day date, _tasks int, _first_task int")
         task = F.col("_first_task") + F.pmod("_stretch", "_tasks")
-        placed = taken.join(broadcast_if_small(tasks), F.col(self.day).eqNullSafe(F.col("_day")))
-        task_count = days.agg(F.sum(files)).first()[0] or 1
-        placed.repartitionById(task_count, task.cast("int")).select(*rows.columns).write.partitionBy(self.day).parquet(path)
-
-    def _verify(self, written: DataFrame, days: DataFrame, report_path: str) -> None:
-        counted = written.groupBy(F.col(self.day).alias("_day")).agg(
-            F.count("*").alias("rows_written"), F.count_distinct("_metadata.file_path").alias("files_after")
-        )
-        compared = days.join(counted, F.col(self.day).eqNullSafe(F.col("_day")), "full")
-        mismatch = F.raise_error("compaction changed the number of rows of a day, so nothing was published")
-        checked_rows = F.when(F.col("rows") == F.col("rows_written"), F.col("rows")).otherwise(mismatch)
-        compared.select(self.day, checked_rows.alias("rows"), "files_before", "files_after").write.parquet(report_path)
-
-
-def _saved(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _read_from(spark: SparkSession, runs: Sequence[Folder], name: str) -> DataFrame:
-    return spark.read.parquet(*((run / name).path for run in runs))
+        planned = rows.join(F.broadcast(tasks), F.col(self.day).eqNullSafe(F.col("_day")))
+        return planned.repartitionById(max(sum(counts), 1), task.cast("int"))
+
+
+def _with_origin(rows: DataFrame, only_files: DataFrame | None) -> DataFrame:
+    """Add a hash of each row's stretch of its file. Stretches stay together, as neighbouring rows compress well."""
+    stretch = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _NEIGHBOURING_ROWS))
+    traced = rows.withColumns({_FILE: F.col("_metadata.file_path"), "_stretch": stretch})
+    if only_files is None:
+        return traced
+    # Spark applies this filter to the list of files, so most of the old ones are not opened again.
+    oldest = F.timestamp_micros(F.lit(only_files.agg(F.min("changed")).first()[0]).cast("bigint"))
+    recent = traced.where(F.col("_metadata.file_modification_time") >= oldest)
+    return recent.join(broadcast_if_small(only_files.select(_FILE)), _FILE, "left_semi")

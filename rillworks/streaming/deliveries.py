@@ -51,22 +51,14 @@ class Deliveries(Source):
         if number in self.numbers:
             (self._waiting / f"{_NUMBER}={number}").move_to(self._inbox / f"delivery-{number}")
 
-    def deliver(self, number: int, query: StreamingQuery) -> None:
-        """Land a delivery, and wait until the running query has committed it."""
-        last_batch = _last_batch_with_input(query)
-        self.land(number)
-        query.processAllAvailable()
-        if _last_batch_with_input(query) == last_batch:
-            # That wait was ended by a listing of the inbox that began before the delivery landed.
-            query.processAllAvailable()
-
     def feed(self, job: StreamJob) -> BatchLog:
         """Run a job that reads this source, landing each delivery once the previous one is committed."""
-        log = BatchLog()
         with job.running() as query:
+            log = BatchLog(query)
             for number in self.numbers:
-                self.deliver(number, query)
-                log.update(query)
+                self.land(number)
+                await_landed_files(query)
+                log.refresh()
         return log
 
     def number_of(self, batch_id: Column) -> Column:
@@ -79,7 +71,3 @@ def await_landed_files(query: StreamingQuery) -> None:
     # The first wait can be ended by a listing of the folder that began before the files landed.
     query.processAllAvailable()
     query.processAllAvailable()
-
-
-def _last_batch_with_input(query: StreamingQuery) -> int:
-    return max((batch.batch_id for batch in BatchLog().update(query) if batch.input_rows), default=-1)

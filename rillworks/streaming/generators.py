@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillworks.arguments import require
 from rillworks.operators.load import DEFAULT_SEED, NUMBERED_COLUMNS, draw_lines, number_corpus
 from rillworks.sinks import TimeFolderSink, TopicSink
+from rillworks.sinks.time_folders import HOURLY_FOLDERS
 from rillworks.sources import BurstSource, RateSource, Source
 from rillworks.storage import Folder
 from rillworks.streaming.core import copy
@@ -43,7 +44,7 @@ def generate_files(
     checkpoint: str,
     seconds_per_file: float | None = None,
     ticks: Source | None = None,
-    folder_pattern: str = "yyyy-MM-dd-HH",
+    folder_pattern: str = HOURLY_FOLDERS,
     seed: int = DEFAULT_SEED,
 ) -> StreamJob:
     """A job that lands drawn lines as text files, in folders below ``path`` that are named after the UTC time.
@@ -70,6 +71,8 @@ def generate_messages(
 
     Set the pace with ``records_per_second``, or give ``ticks``, a rate source with one row per message.
     """
+    if not isinstance(topic, TopicSink):
+        raise ValueError("messages need a topic or a folder of messages as their sink")
     _require_one_pace(ticks, records_per_second=records_per_second)
     lines = DrawnLines(corpus, ticks or RateSource(records_per_second), seed)
     return copy(spark, lines, replace(topic, encoding="raw"), checkpoint=checkpoint)

@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rillworks.arguments import one_of, require, require_whole_number
-from rillworks.sinks.base import OUTPUT_MODES, RunOptions, Sink, logged_batches
-from rillworks.storage import Folder
+from rillworks.sinks.base import OUTPUT_MODES, RunOptions, Sink
 from rillworks.streaming.progress import BatchLog
 from rillworks.streaming.settings import stream_defaults
 
-_POLL_SECONDS = 0.1
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -46,13 +43,14 @@ class StreamJob:
 
     @contextmanager
     def running(self) -> Iterator[StreamingQuery]:
-        """Run in the background for the length of a ``with`` block."""
+        """Run in the background during a ``with`` block. A batch that its end cuts short is redone by the next run."""
         query = self.start()
         try:
             yield query
+            if failure := query.exception():
+                raise failure
         finally:
             query.stop()
-        query.awaitTermination()
 
     def run(self) -> None:
         """Run until the stream is stopped from outside."""
@@ -61,11 +59,8 @@ class StreamJob:
 
     def run_until(self, done: Callable[[BatchLog], bool]) -> BatchLog:
         """Run until ``done`` accepts the batches that this run has committed."""
-        log = BatchLog()
         with self.running() as query:
-            while not query.awaitTermination(_POLL_SECONDS) and not done(log.update(query)):
-                pass
-        return log.update(query)
+            return _follow(query, done, poll_seconds=0.1)
 
     def run_for(self, seconds: float) -> BatchLog:
         deadline = time.monotonic() + seconds
@@ -76,10 +71,9 @@ class StreamJob:
         with stream_defaults(self.rows.sparkSession, self.checkpoint):
             query = self._start(availableNow=True)
             try:
-                query.awaitTermination()
+                return _follow(query, lambda _: False, poll_seconds=5)
             finally:
                 query.stop()
-        return BatchLog().update(query)
 
     def output(self) -> DataFrame:
         """What the sink holds now."""
@@ -90,10 +84,6 @@ class StreamJob:
         self.drain()
         return self.output()
 
-    def has_committed(self) -> bool:
-        """Whether any run has completed a batch."""
-        return bool(logged_batches(Folder(self.rows.sparkSession, self.checkpoint) / "commits"))
-
     def state(self) -> DataFrame:
         """The rows that the job's aggregation keeps in the checkpoint, as the structs ``key`` and ``value``."""
         spark = self.rows.sparkSession
@@ -101,3 +91,10 @@ class StreamJob:
 
     def _start(self, **trigger: object) -> StreamingQuery:
         return self.sink.start(self.rows, RunOptions(self.checkpoint, self.output_mode.lower(), trigger))
+
+
+def _follow(query: StreamingQuery, done: Callable[[BatchLog], bool], poll_seconds: float) -> BatchLog:
+    log = BatchLog(query)
+    while not query.awaitTermination(poll_seconds) and not done(log):
+        log.refresh()
+    return log

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rillworks.functions.text import utf8_text, words
-from rillworks.operators.groups import Totals, latest_per_key
+from rillworks.operators.versions import keyed_records, latest_versions, total_word_changes, word_changes
 from rillworks.sinks import Sink, TableSink
 from rillworks.sinks.base import RunOptions
 from rillworks.sinks.merged_folder import MergedFolder
 from rillworks.streaming.job import StreamJob
 
-_VERSION = ("msg_ts", "partition_no", "msg_offset")
-
 
 def upsert_latest(records: DataFrame, table: TableSink, *, checkpoint: str) -> StreamJob:
     """Keeps a table of each live key's latest record: the one with the greatest time, then partition, then offset.
@@ -25,12 +21,12 @@ def upsert_latest(records: DataFrame, table: TableSink, *, checkpoint: str) -> S
     A deletion stays in the job's state, so an older record that arrives later does not bring its key back.
     """
     sink = replace(table, keys=["msg_key"], delete_when="msg_value IS NULL")
-    return StreamJob(_latest(_keyed(records)), sink, checkpoint, "update")
+    return StreamJob(latest_versions(keyed_records(records)), sink, checkpoint, "update")
 
 
 def count_latest_words(records: DataFrame, path: str, *, checkpoint: str) -> StreamJob:
     """Keeps each ``word``'s ``count`` in the latest texts of all keys, and the number of those ``notes`` it is in."""
-    return StreamJob(_keyed(records), _RetractingCounts(path), checkpoint)
+    return StreamJob(keyed_records(records), _RetractingCounts(path), checkpoint)
 
 
 @dataclass(frozen=True)
@@ -40,17 +36,18 @@ class _RetractingCounts(Sink):
     path: str
 
     def start(self, rows: DataFrame, run: RunOptions) -> StreamingQuery:
-        texts = MergedFolder(rows.sparkSession, f"{self.path}/texts", rows.schema, _latest).claim(run)
+        texts = MergedFolder(rows.sparkSession, f"{self.path}/texts", rows.schema, latest_versions).claim(run)
         counts = self._counts(rows.sparkSession).claim(run)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            arrived = _latest(batch).persist()
+            batch.persist()
             try:
-                texts.add(arrived, batch_id)
-                stored = texts.read_unmerged(before=batch_id).join(arrived, "msg_key", "left_semi")
-                counts.add(_nonzero_totals(_word_changes(_latest(stored), arrived)), batch_id)
+                texts.add(latest_versions(batch), batch_id)
+                keys = batch.select("msg_key").distinct()
+                stored = texts.read_unmerged(before=batch_id).join(keys, "msg_key", "left_semi")
+                counts.add(total_word_changes(word_changes(stored, batch)), batch_id)
             finally:
-                arrived.unpersist()
+                batch.unpersist()
 
         return run.writer(rows).foreachBatch(write).start()
 
@@ -59,34 +56,4 @@ class _RetractingCounts(Sink):
 
     def _counts(self, spark: SparkSession) -> MergedFolder:
         schema = StructType.fromDDL("word string, count bigint, notes bigint")
-        return MergedFolder(spark, f"{self.path}/counts", schema, _nonzero_totals)
-
-
-def _keyed(records: DataFrame) -> DataFrame:
-    return records.where(F.col("msg_key").isNotNull()).select("msg_key", "msg_value", *_VERSION)
-
-
-def _latest(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, ["msg_key"], _VERSION)
-
-
-def _nonzero_totals(changes: DataFrame) -> DataFrame:
-    totals = Totals(["word"], sums=["count", "notes"])(changes)
-    return totals.where((F.col("count") != 0) | (F.col("notes") != 0))
-
-
-def _word_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Add the words of each arrived text that is newer than the stored one, and take back those of the stored one."""
-
-    def versions(records: DataFrame, name: str) -> DataFrame:
-        return records.select("msg_key", F.struct(F.struct(*_VERSION).alias("version"), "msg_value").alias(name))
-
-    def words_of(name: str) -> Column:
-        return words(utf8_text(F.col(f"{name}.msg_value")))
-
-    pairs = versions(arrived, "new").join(versions(stored, "old"), "msg_key", "left")
-    edits = pairs.where(F.col("old").isNull() | (F.col("new.version") > F.col("old.version")))
-    signed = edits.select(F.stack(F.lit(2), words_of("new"), F.lit(1), words_of("old"), F.lit(-1)).alias("all", "sign"))
-    sign, zero = F.col("sign").cast("bigint"), F.lit(0).cast("bigint")
-    lists = F.stack(F.lit(2), F.col("all"), sign, zero, F.array_distinct("all"), zero, sign)
-    return signed.select(lists.alias("words", "count", "notes")).select(F.explode("words").alias("word"), "count", "notes")
+        return MergedFolder(spark, f"{self.path}/counts", schema, total_word_changes)

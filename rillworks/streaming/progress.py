@@ -2,51 +2,54 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillworks.operators.small_tables import small_table
+
 
 class Batch(NamedTuple):
     batch_id: int
     input_rows: int
     seconds: float
-    state_rows: int
 
 
 class BatchLog:
-    """The committed batches of one run. Spark remembers only its latest ones, so long runs update as they go."""
+    """The batches that one run has committed so far.
+
+    Spark remembers only the latest hundred by default, so a longer run has to :meth:`refresh` the log as it goes.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, query: StreamingQuery) -> None:
+        self._query = query
         self._batches: dict[int, Batch] = {}
 
     def __iter__(self) -> Iterator[Batch]:
-        return iter(self._batches.values())
+        self.refresh()
+        return iter(list(self._batches.values()))
 
     def __len__(self) -> int:
+        self.refresh()
         return len(self._batches)
 
     @property
     def input_rows(self) -> int:
         return sum(batch.input_rows for batch in self)
 
-    def update(self, query: StreamingQuery) -> BatchLog:
-        for progress in query.recentProgress:
+    def refresh(self) -> None:
+        latest = self._query.lastProgress
+        if latest is None or latest.batchId in self._batches:
+            return
+        missed_some = latest.batchId - 1 not in self._batches
+        for progress in self._query.recentProgress if missed_some else [latest]:
+            # An idle stream reports progress too, but adds no batch to its sink.
             if "addBatch" in progress.durationMs:
-                self._batches[progress.batchId] = Batch(
-                    progress.batchId,
-                    progress.numInputRows,
-                    progress.durationMs["triggerExecution"] / 1000,
-                    sum(operator.numRowsTotal for operator in progress.stateOperators),
-                )
-        return self
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per batch, with the fields of :class:`Batch`."""
-        schema = "array<struct<batch_id bigint, input_rows bigint, seconds double, state_rows bigint>>"
-        batches = F.from_json(F.lit(json.dumps([batch._asdict() for batch in self])), schema)
-        return spark.tvf.inline(batches)
+                seconds = progress.durationMs["triggerExecution"] / 1000
+                self._batches[progress.batchId] = Batch(progress.batchId, progress.numInputRows, seconds)
+
+
+def batch_table(spark: SparkSession, batches: Iterable[Batch]) -> DataFrame:
+    return small_table(spark, batches, "batch_id bigint, input_rows bigint, seconds double")

@@ -15,8 +15,8 @@ _DEFAULTS = {
     # A vocabulary outgrows any heap. RocksDB keeps it on disk, and uploads only each batch's changes.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merging sessions before the shuffle keeps the rows of a hot key from all going to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Counting the state's rows for the progress report costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a mounted disk, Spark's default manager starts several shell commands for every file it commits.

@@ -11,7 +11,7 @@ from rillworks.operators.delivery import SIGHTING_TOTALS, event_sightings
 from rillworks.operators.groups import first_sightings
 from rillworks.operators.messages import RECORD_ID, with_text
 from rillworks.operators.routing import route
-from rillworks.operators.sessions import SLOT_TOTALS, activity_slots, sender_activity
+from rillworks.operators.sessions import Sessions, sender_activity
 from rillworks.operators.traffic import SECOND_TOTALS, traffic_by_second
 from rillworks.sinks import FileSink, RollupSink, Sink
 from rillworks.streaming.job import StreamJob
@@ -37,10 +37,10 @@ def track_throughput(records: DataFrame, path: str, *, checkpoint: str) -> Strea
     return StreamJob(traffic_by_second(records), RollupSink(path, SECOND_TOTALS), checkpoint)
 
 
-def track_senders(records: DataFrame, path: str, *, checkpoint: str, gap_seconds: int) -> StreamJob:
-    """Keeps the totals that :func:`~rillworks.operators.sessions.join_slots` makes sessions of."""
-    slots = activity_slots(first_sightings(sender_activity(records)), gap_seconds)
-    return StreamJob(slots, RollupSink(path, SLOT_TOTALS), checkpoint, "update")
+def track_senders(records: DataFrame, sessions: Sessions, path: str, *, checkpoint: str) -> StreamJob:
+    """Keeps the totals that ``sessions.join_slots`` makes sessions of. A redelivered record counts once."""
+    slots = sessions.as_slots(first_sightings(sender_activity(records)), "msg_ts")
+    return StreamJob(slots, RollupSink(path, sessions.total_slots), checkpoint, "update")
 
 
 def track_events(lines: DataFrame, records: DataFrame, path: str, *, checkpoint: str) -> StreamJob:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.streaming.progress import BatchLog
+from rillworks.streaming.progress import Batch, batch_table
 
 
-def load_report(spark: SparkSession, batches: BatchLog, interval_seconds: float) -> DataFrame:
+def load_report(spark: SparkSession, batches: Iterable[Batch], interval_seconds: float) -> DataFrame:
     """Judge a run under rising load, in which every batch stands for ``interval_seconds`` of input.
 
     A batch ``kept_up`` if it was done within the interval; otherwise a backlog would build. ``sustained_per_second``
     is the highest rate that was offered to such a batch, and null if there was none.
     """
+    batches = list(batches)
     rates = [batch.input_rows / interval_seconds for batch in batches if batch.seconds <= interval_seconds]
-    return batches.to_frame(spark).withColumns(
+    return batch_table(spark, batches).withColumns(
         {
             "offered_per_second": F.col("input_rows") / interval_seconds,
             "processed_per_second": F.try_divide("input_rows", "seconds"),

@@ -6,18 +6,16 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillworks.functions.times import HOUR, MINUTE
-from rillworks.operators.groups import Totals, running_count
+from rillworks.operators.groups import Totals, one, running_count
 from rillworks.operators.messages import decode_json
 from rillworks.operators.rankings import LEADERBOARD_COLUMNS, count_topic_words, update_leaderboard
 from rillworks.operators.sketches import HeavyWords, WordFrequencies
-from rillworks.operators.windows import count_word_spells, count_words_in_closing_windows, open_word_spells
+from rillworks.operators.windows import REMEMBERED_COLUMNS, count_words_in_closing_windows, update_remembered_words
 from rillworks.operators.words import tokenize, words_by_period
 from rillworks.sinks import RollupSink, Sink, SummarySink, TableSink
-from rillworks.sinks.base import no_rows
 from rillworks.streaming.job import StreamJob
 
 _PERIOD_KEYS = ("window_start", "word")
@@ -53,27 +51,21 @@ def closing_word_count(
     return StreamJob(counts, sink, checkpoint)
 
 
-def expiring_word_count(rows: DataFrame, time: str, forgotten: Sink, *, checkpoint: str, idle_seconds: int) -> StreamJob:
+def expiring_word_count(rows: DataFrame, time: str, *, checkpoint: str, idle_seconds: int) -> StreamJob:
     """Counts words that come in time order, and forgets those that stay unseen for more than ``idle_seconds``.
 
-    The last count of each forgotten word is appended to ``forgotten``. :func:`remembered_words` gives the others.
+    The remembered words are both the job's state, which it keeps in the checkpoint, and its output.
     """
-    return StreamJob(count_word_spells(rows, "text", time, idle_seconds), forgotten, checkpoint)
-
-
-def remembered_words(job: StreamJob, idle_seconds: int) -> DataFrame:
-    """The words that an :func:`expiring_word_count` holds in its checkpoint."""
-    if not job.has_committed():
-        return no_rows(job.rows.sparkSession, job.rows.schema)
-    return open_word_spells(job.state(), idle_seconds)
+    update = partial(update_remembered_words, time=time, idle_seconds=idle_seconds)
+    sink = SummarySink(f"{checkpoint}/remembered", REMEMBERED_COLUMNS, update)
+    return StreamJob(rows.select("text", time), sink, checkpoint)
 
 
 def backfilled_word_count(archive: DataFrame, live: DataFrame, path: str, *, checkpoint: str) -> StreamJob:
     """Counts the batch ``archive`` once, then adds the stream ``live``: ``archive_count`` and ``count`` per word."""
 
     def occurrences(rows: DataFrame, archived: int) -> DataFrame:
-        ones = {"archive_count": F.lit(archived).cast("bigint"), "count": F.lit(1).cast("bigint")}
-        return tokenize(rows, "text").withColumns(ones)
+        return tokenize(rows, "text").withColumns({"archive_count": one() * archived, "count": one()})
 
     sink = RollupSink(path, Totals(["word"], sums=["archive_count", "count"]), initial=occurrences(archive, 1))
     return StreamJob(occurrences(live, 0), sink, checkpoint)
