@@ -36,11 +36,13 @@ def count_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def log_ranges(records: DataFrame) -> DataFrame:
-    return count_records(records, LOG)
+    """Each log's ``first_offset`` and ``last_offset``."""
+    ends = F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+    return records.groupBy(*LOG).agg(*ends)
 
 
 def check_starts(logs: DataFrame, starts: DataFrame, fail_on_data_loss: bool = True) -> DataFrame:
-    """Compare starting offsets with :func:`log_ranges`, giving one row per partition that either of them names.
+    """Compare starting offsets with the ranges of the ``logs``, giving one row per partition that either names.
 
     ``lost`` is the number of offsets between the start and the first record that is left. ``status`` is empty for
     a log without records, expired if offsets are lost, ahead if the start lies beyond the log's end, and else ok.
@@ -54,15 +56,8 @@ def check_starts(logs: DataFrame, starts: DataFrame, fail_on_data_loss: bool = T
         .when((start >= 0) & (start > F.try_add(last, F.lit(1))), "ahead")
         .otherwise("ok")
     )
-    report = logs.join(starts, list(LOG), "full").select(
-        *LOG,
-        start,
-        first,
-        last,
-        F.coalesce("records", F.lit(0)).alias("records"),
-        F.when(expired, first - start).otherwise(0).alias("lost"),
-        status.alias("status"),
-    )
+    lost = F.when(expired, first - start).otherwise(0)
+    report = starts.join(logs, list(LOG), "full").withColumns({"lost": lost, "status": status})
     if fail_on_data_loss:
         unreadable = report.where(F.col("status").isin("expired", "ahead")).orderBy(*LOG).take(_PARTITIONS_NAMED)
         if unreadable:

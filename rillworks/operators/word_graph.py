@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.operators.small_tables import broadcast_if_small
 from rillworks.operators.words import word_pairs
 from rillworks.workspace import materialize
 
+_HASHED_NODES_PER_TASK = 500_000
+
 
 def word_links(rows: DataFrame, text: Column | str) -> DataFrame:
     """The ``weight`` of each pair of different words, ``low`` and ``high``: how often they are adjacent."""
@@ -48,14 +50,21 @@ def rank_words(
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     per_weight = (F.col("score") / F.col("total_weight")).alias("per_weight")
     new_score = (1 - damping + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias("score")
+    strategy = _join_strategy(links.sparkSession, word_total)
     scores = nodes.drop("word").withColumn("score", F.lit(1.0))
     for _ in range(iterations):
-        offers = scores.select("node", every_shard, per_weight).hint("shuffle_hash")
+        offers = scores.select("node", every_shard, per_weight).hint(strategy)
         scores = _node_totals(sharded.join(offers, ["node", "shard"]), new_score)
-    names = nodes.select("node", "word").hint("shuffle_hash")
+    names = nodes.select("node", "word").hint(strategy)
     return scores.join(names, "node").select("word", "neighbours", "score")
 
 
+def _join_strategy(spark: SparkSession, nodes: int) -> str:
+    """A hash join spares the links a sort in every iteration, but it cannot spill, so its table must be small."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if nodes <= tasks * _HASHED_NODES_PER_TASK else "merge"
+
+
 def _both_ways(links: DataFrame, node_id: Callable[[str], Column]) -> DataFrame:
     ends = links.select(node_id("low").alias("low"), node_id("high").alias("high"), "weight")
     return ends.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)", "weight")

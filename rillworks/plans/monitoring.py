@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.times import HOUR, MINUTE, SECOND
 from rillworks.operators.delivery import audit_counters, reconcile_events
-from rillworks.operators.offsets import check_starts, log_ranges
+from rillworks.operators.offsets import LOG, check_starts, count_records
 from rillworks.operators.traffic import backlog_by_log, lateness_by_log, score_hours, throughput_by_minute
 from rillworks.plans import sql_parts as sql
 from rillworks.plans.recordings import Replay
@@ -35,7 +35,8 @@ FROM logs FULL JOIN start_offsets USING (topic, partition_no)
 def topic_data_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the partitions whose starting offsets are no longer, or not yet, in the log, before a job fails."""
     replay = Replay(spark, data_dir)
-    return check_starts(log_ranges(replay.read("topic_records")), replay.read("start_offsets"), fail_on_data_loss=False)
+    logs = count_records(replay.read("topic_records"), LOG)
+    return check_starts(logs, replay.read("start_offsets"), fail_on_data_loss=False).fillna({"records": 0})
 
 
 BACKLOG_SQL = f"""

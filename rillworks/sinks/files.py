@@ -124,7 +124,9 @@ def is_appended_folder(folder: Folder) -> bool:
 
 
 def claim_appended_folder(folder: Folder, run: RunOptions) -> None:
-    """Refuse to append to a folder that was filled under another checkpoint."""
+    """Refuse to append to a folder that was filled under another checkpoint, or by a batch job."""
+    if not is_appended_folder(folder) and folder.glob("{part-*,*=*}"):
+        raise ValueError(f"{folder.path} already holds files, which a stream's commit log would hide from readers")
     run.require_own_output(folder, logged_batches(folder / _COMMIT_LOG))
 
 

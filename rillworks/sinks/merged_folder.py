@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +45,14 @@ class MergedFolder:
         merge: Merge = lambda rows: rows,
         *,
         file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
         fan_in: int = 16,
         kept_batches: int = 4,
     ) -> None:
         self._root = Folder(spark, path)
         self._schema = schema
         self._merge = merge
-        self._format = file_format
+        self._file_settings = {**(options or {}), "format": file_format}
         self._fan_in = fan_in
         self._kept_batches = kept_batches
         self._own_parts: list[_Part] = []
@@ -105,14 +106,14 @@ class MergedFolder:
         spark = self._root.spark
         if not parts:
             return no_rows(spark, self._schema)
-        return spark.read.format(self._format).schema(self._schema).load([part.files.path for part in parts])
+        return spark.read.schema(self._schema).load([part.files.path for part in parts], **self._file_settings)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> Folder:
         folder = self._root / f"batches_{first}_to_{last}"
         is_new = not folder.exists()
         if not is_new and self._root.finished(folder.name):
             consume(rows)
-        files = folder.write_once(rows.write.format(self._format).save)
+        files = folder.write_once(lambda path: rows.write.save(path, **self._file_settings))
         if is_new:
             self._own_parts.append(_Part(first, last, files))
         self._remove_replaced_parts(last - self._kept_batches)

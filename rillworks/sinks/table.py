@@ -87,7 +87,7 @@ class TableSink(Sink):
         if self._is_plain:
             require_writable(rows.schema, self.format)
             if folder := self._known_folder(rows.sparkSession):
-                claim_appended_folder(Folder(rows.sparkSession, folder), run)
+                claim_appended_folder(Folder(rows.sparkSession, folder).create(), run)
         writer = run.writer(rows).format(self.format).options(**self.options)
         if self._is_path:
             return writer.start(self.table)
@@ -138,7 +138,8 @@ class TableSink(Sink):
 
     def _merged_folder(self, spark: SparkSession, schema: StructType) -> MergedFolder:
         stored = StructType([*schema, StructField(_DELETED, BooleanType()), StructField(_VERSION, LongType())])
-        return MergedFolder(spark, self.location or self.table, stored, self._latest, file_format=self.format)
+        path = self.location or self.table
+        return MergedFolder(spark, path, stored, self._latest, file_format=self.format, options=self.options)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes.fillna({_VERSION: BEFORE_FIRST_BATCH}), name_list(self.keys), [_VERSION])

@@ -102,7 +102,7 @@ class Compaction:
         return counts.select(_FILE, "changed", self.day, F.col("count").alias("rows"), size)
 
     def _place(self, rows: DataFrame, days: Sequence[Row]) -> DataFrame:
-        """Give every file to be written a task of its own."""
+        """Give every file to be written a task of its own, by a plan that has one row per calendar day."""
         counts = [min(day.files, math.ceil(day.bytes / self.target_file_bytes)) for day in days]
         plan = zip((day.day for day in days), counts, accumulate(counts, initial=0))
         tasks = small_table(rows.sparkSession, plan, "_day date, _tasks int, _first_task int")

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rillworks-"))
         path = context.getCheckpointDir()

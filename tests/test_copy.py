@@ -59,6 +59,12 @@ def test_a_new_checkpoint_on_a_used_output_is_refused(spark, tmp_path, checkpoin
         copy(spark, inbox.source(), make_sink(output), checkpoint=f"{checkpoint}-new").drain()
 
 
+def test_a_folder_that_a_batch_job_filled_is_refused(spark, tmp_path, checkpoint, output):
+    spark.sql("SELECT 'already here'").write.text(output)
+    with pytest.raises(ValueError, match="would hide"):
+        copy(spark, Inbox(tmp_path).source(), FileSink(output), checkpoint=checkpoint).drain()
+
+
 def test_a_running_job_takes_up_new_files_within_its_limit(spark, tmp_path, checkpoint, output):
     inbox = Inbox(tmp_path)
     job = copy(spark, inbox.source(), FileSink(output), checkpoint=checkpoint, trigger_seconds=1)
