@@ -52,7 +52,8 @@ def describe_connectors() -> str:
 
 def parse_options(connector: type, settings: Sequence[str]) -> dict[str, object]:
     """``KEY=VALUE`` texts as a connector's options. ``KEY.NAME=VALUE`` sets one entry of an option that has several."""
-    types, options = get_type_hints(connector), {}
+    types = get_type_hints(connector)
+    options = {}
     for setting in settings:
         key, has_value, value = setting.partition("=")
         if not has_value:

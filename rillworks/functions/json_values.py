@@ -10,7 +10,9 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 
 from rillworks.functions.binding import let
 
-_ITEMS, _END, _ERROR = "__rillworks_items", "__rillworks_end", "__rillworks_error"
+_ITEMS = "__rillworks_items"
+_END = "__rillworks_end"
+_ERROR = "__rillworks_error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 

@@ -37,7 +37,8 @@ def audit_counters(records: DataFrame, field: str = "value") -> DataFrame:
             first.alias("first_counter"), last.alias("last_counter"), status.alias("status"), count.alias("records")
         )
 
-    first, after_previous = F.col("first"), F.try_add("last_before", F.lit(1))
+    first = F.col("first")
+    after_previous = F.try_add("last_before", F.lit(1))
     gap = F.when(after_previous < first, run(after_previous, first - 1, F.lit("missing"), F.lit(0).cast("bigint")))
     present = run(first, F.col("last"), F.col("status"), F.col("records"))
     return runs.select(F.inline(F.array_compact(F.array(gap, present))))

@@ -38,7 +38,8 @@ def _open_envelope(step: Column) -> Column:
     """The step after ``step``, or null if its payload is no envelope."""
 
     def contents(fields: Column) -> Column:
-        topic, encoded = json_string(fields["topic"]), json_string(fields["value"])
+        topic = json_string(fields["topic"])
+        encoded = json_string(fields["value"])
         is_envelope = topic.isNotNull() & (is_absent(fields["value"]) | let(encoded, _is_padded_base64))
         return F.when(is_envelope, _step(F.unbase64(encoded), step["hops"] + 1, topic))
 

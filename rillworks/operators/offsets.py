@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EARLIEST, LATEST = -2, -1
+EARLIEST = -2
+LATEST = -1
 LOG = ("topic", "partition_no")
 START_COLUMNS = "topic string, partition_no int, start_offset bigint"
 

@@ -53,8 +53,10 @@ def score_hours(
     (records + 1) / (expected + 1): a surge from ``factor`` up, a stall from 1 / ``factor`` down. Silent hours count 0
     on both sides, redelivered records count once, and topics without any history are not scored.
     """
-    start, end = midnight(first_day), midnight(first_day + timedelta(history_days + scored_days))
-    start_seconds, history_hours = int(start.timestamp()), 24 * history_days
+    start = midnight(first_day)
+    end = midnight(first_day + timedelta(history_days + scored_days))
+    start_seconds = int(start.timestamp())
+    history_hours = 24 * history_days
     hour = F.floor((F.unix_seconds("msg_ts") - start_seconds) / HOUR).cast("int")
     watched = records.where((F.col("msg_ts") >= start) & (F.col("msg_ts") < end)).withColumn("hour", hour)
     # A topic's map has at most one entry for each hour that is watched.

@@ -77,5 +77,6 @@ def word_pairs(rows: DataFrame, text: Column | str) -> DataFrame:
     """One row per two adjacent non-empty words of a text: ``first_word`` and ``second_word``."""
     listed = rows.select(nonempty_words(text).alias("words"))
     pair_count = F.greatest(F.size("words") - 1, F.lit(0))
-    firsts, seconds = F.slice("words", 1, pair_count), F.slice("words", 2, pair_count)
+    firsts = F.slice("words", 1, pair_count)
+    seconds = F.slice("words", 2, pair_count)
     return listed.select(F.inline(F.arrays_zip(firsts, seconds)).alias("first_word", "second_word"))

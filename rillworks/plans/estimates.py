@@ -15,7 +15,8 @@ from rillworks.streaming.word_counts import sketched_word_count
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each text topic's number of different words, per day and so far, without keeping the words."""
     with Replay(spark, data_dir) as replay:
-        messages, keys = replay.stream_messages().withColumn("msg_day", utc_day("msg_ts")), ("topic", "msg_day")
+        messages = replay.stream_messages().withColumn("msg_day", utc_day("msg_ts"))
+        keys = ("topic", "msg_day")
         sketches = replay.final_result(sketch_vocabulary(messages, "text", keys), *keys)
         return estimate_vocabulary(sketches, ["topic"], "msg_day").withColumnRenamed("period_words", "day_words")
 
@@ -23,7 +24,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the words that make up more than a thousandth of the text topics, from two thousand counters."""
     with Replay(spark, data_dir) as replay:
-        sketch, messages = HeavyWords(share), replay.stream_messages(SEVERAL_BATCHES)
+        sketch = HeavyWords(share)
+        messages = replay.stream_messages(SEVERAL_BATCHES)
         job = sketched_word_count(messages, sketch, replay.output("summary"), checkpoint=replay.checkpoint())
         return sketch.report(job.result())
 
@@ -31,7 +33,8 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.001)
 def approx_word_lookup(spark: SparkSession, data_dir: str, error: float = 0.0001) -> DataFrame:
     """Summarise the landed lines, then tell from the summary alone how often each word of the corpus occurred."""
     with Replay(spark, data_dir) as replay:
-        sketch, lines = WordFrequencies(error), replay.stream_lines()
+        sketch = WordFrequencies(error)
+        lines = replay.stream_lines()
         job = sketched_word_count(lines, sketch, replay.output("summary"), checkpoint=replay.checkpoint())
         return sketch.look_up(job.result(), tokenize(replay.read("corpus_lines"), "line_text"))
 

@@ -48,7 +48,8 @@ DRAWN_MESSAGES_SQL = f"SELECT tick, tick_ts AS sent_at, value FROM {_DRAWN_LINES
 def generate_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one drawn corpus line per tick as a raw message, and return each with its tick and time."""
     with Replay(spark, data_dir) as replay:
-        corpus, topic = replay.read("corpus_lines"), MessageFolderSink(replay.output("topic"))
+        corpus = replay.read("corpus_lines")
+        topic = MessageFolderSink(replay.output("topic"))
         job = generate_messages(spark, corpus, topic, ticks=replay.rate(spread=True), checkpoint=replay.checkpoint())
         return job.result().withColumnRenamed("timestamp", "sent_at")
 

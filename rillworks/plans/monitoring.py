@@ -179,6 +179,7 @@ WHERE event_id IS NOT NULL
 def log_paths_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the log events that came by file with those that came by topic, to find losses, repeats and delay."""
     with Replay(spark, data_dir) as replay:
-        lines, records = replay.stream(replay.table("json_lines")), replay.stream_records(["applog"])
+        lines = replay.stream(replay.table("json_lines"))
+        records = replay.stream_records(["applog"])
         job = track_events(lines, records, replay.output("sightings"), checkpoint=replay.checkpoint())
         return reconcile_events(job.result())

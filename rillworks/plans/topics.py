@@ -41,7 +41,8 @@ DISTINCT_MESSAGES_SQL = "SELECT DISTINCT topic, msg_key, msg_value, msg_ts FROM
 def topic_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy topics that were delivered at least once into files that hold each message exactly once."""
     with Replay(spark, data_dir) as replay:
-        records, files = replay.stream_records(batches=SEVERAL_BATCHES), BatchFolderSink(replay.output("messages"))
+        records = replay.stream_records(batches=SEVERAL_BATCHES)
+        files = BatchFolderSink(replay.output("messages"))
         return jobs.drop_repeats(records, files, checkpoint=replay.checkpoint()).result().drop("batch_id")
 
 
@@ -75,7 +76,8 @@ GROUP BY msg_key, session
 def sender_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 30 * MINUTE) -> DataFrame:
     """Group each sender's chat messages and reviews into sessions, with the messages and words of each."""
     with Replay(spark, data_dir) as replay:
-        records, sessions = replay.stream_records(["chat", "reviews"]), sessions_of_senders(gap_seconds)
+        records = replay.stream_records(["chat", "reviews"])
+        sessions = sessions_of_senders(gap_seconds)
         job = jobs.track_senders(records, sessions, replay.output("slots"), checkpoint=replay.checkpoint())
         return sessions.join_slots(job.result())
 

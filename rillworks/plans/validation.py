@@ -34,8 +34,9 @@ FROM parsed
 def json_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load good log events into a table and set the other lines aside with a reason. Returns both together."""
     with Replay(spark, data_dir) as replay:
-        lines = replay.stream(replay.table("json_lines"))
-        events, quarantine = replay.output("events"), replay.output("quarantine")
+        lines = replay.stream(replay.table("json_lines", spread=True))
+        events = replay.output("events")
+        quarantine = replay.output("quarantine")
         job = ingest_log_lines(lines, events, quarantine, checkpoint=replay.checkpoint())
         return job.result().select("file_path", "line_no", "outcome", "event_id", "ts")
 

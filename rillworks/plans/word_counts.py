@@ -63,7 +63,8 @@ DOCUMENT_WORD_COUNTS_SQL = sql.word_counts("documents", "text")
 def word_count_documents_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of long documents, writing the full result to a new folder after each batch."""
     with Replay(spark, data_dir) as replay:
-        documents, folders = replay.table("documents", spread=True), BatchFolderSink(replay.output("counts"))
+        documents = replay.table("documents", spread=True)
+        folders = BatchFolderSink(replay.output("counts"))
         job = word_count(spark, documents, folders, text_expression="text", checkpoint=replay.checkpoint())
         job.drain()
         return folders.read_last(spark, job.rows.schema)
@@ -115,7 +116,8 @@ def word_count_rate_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     The console shows only a few rows, so the full result is read from the checkpoint.
     """
     with Replay(spark, data_dir) as replay:
-        ticks, checkpoint = replay.rate(), replay.output("checkpoint")
+        ticks = replay.rate()
+        checkpoint = replay.output("checkpoint")
         job = word_count(spark, ticks, ConsoleSink(), text_expression=_UTC_DATE_AND_MINUTE, checkpoint=checkpoint)
         job.drain()
         return job.state().select("key.word", "value.count")

@@ -26,7 +26,8 @@ SELECT {sql.floor_time("msg_ts", HOUR)} AS window_start, word, count(*) AS count
 def word_count_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the text topics per hour of message time, correcting past hours as late messages come."""
     with Replay(spark, data_dir) as replay:
-        messages, table = replay.stream_messages(SEVERAL_BATCHES), replay.result_table()
+        messages = replay.stream_messages(SEVERAL_BATCHES)
+        table = replay.result_table()
         return jobs.windowed_word_count(messages, "msg_ts", table, checkpoint=replay.checkpoint()).result()
 
 
@@ -41,7 +42,8 @@ GROUP BY ALL
 def word_count_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each hour's word counts to files once the landed lines are half an hour past it. Open hours give none."""
     with Replay(spark, data_dir) as replay:
-        lines, files = _lines_in_time_order(spark, replay), FileSink(replay.output("closed"), "parquet")
+        lines = _lines_in_time_order(spark, replay)
+        files = FileSink(replay.output("closed"), "parquet")
         job = jobs.closing_word_count(replay.stream(lines), "landed_at", files, checkpoint=replay.checkpoint())
         lines.feed(job)
         return job.output()
@@ -66,7 +68,8 @@ HAVING last_seen + INTERVAL 12 HOURS >= (SELECT max(landed_at) FROM file_lines)
 def word_count_idle_expiry(spark: SparkSession, data_dir: str, idle_seconds: int = 12 * HOUR) -> DataFrame:
     """Count landed words in bounded state, forgetting those unseen for twelve hours. Returns the remembered ones."""
     with Replay(spark, data_dir) as replay:
-        lines, checkpoint = _lines_in_time_order(spark, replay), replay.output("checkpoint")
+        lines = _lines_in_time_order(spark, replay)
+        checkpoint = replay.output("checkpoint")
         stream = lines.read(spark, checkpoint)
         job = jobs.expiring_word_count(stream, "landed_at", checkpoint=checkpoint, idle_seconds=idle_seconds)
         lines.feed(job)
@@ -144,7 +147,8 @@ SELECT *, (sum(new_words) OVER (ORDER BY hour_start))::BIGINT AS vocabulary FROM
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many new words each hour of landed lines brings, which is how a word count's state grows."""
     with Replay(spark, data_dir) as replay:
-        lines, path = replay.stream_lines(), replay.output("counts")
+        lines = replay.stream_lines()
+        path = replay.output("counts")
         counts = jobs.period_word_totals(lines, "landed_at", path, checkpoint=replay.checkpoint()).result()
         return growth_by_period(counts).withColumnRenamed("window_start", "hour_start")
 

@@ -31,7 +31,8 @@ class Catalog:
     def settings(self) -> dict[str, str]:
         """The Spark settings that define the catalog."""
         kind = self.type.lower()
-        prefix, address = f"spark.sql.catalog.{self.name}", _ADDRESS_SETTING[kind]
+        prefix = f"spark.sql.catalog.{self.name}"
+        address = _ADDRESS_SETTING[kind]
         return {prefix: self.implementation, f"{prefix}.type": kind, f"{prefix}.{address}": getattr(self, address)}
 
     def register(self, spark: SparkSession) -> None:

@@ -23,7 +23,8 @@ from rillworks.storage import Folder
 
 _COLUMNAR_FORMATS = ("parquet", "orc")
 _PLAIN_FORMATS = (*_COLUMNAR_FORMATS, "avro", "json", "csv", "text")
-_VERSION, _DELETED = "_batch_id", "_deleted"
+_VERSION = "_batch_id"
+_DELETED = "_deleted"
 
 _BatchWriter = Callable[[DataFrame, int], object]
 

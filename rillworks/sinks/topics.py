@@ -14,7 +14,7 @@ from rillworks.arguments import one_of, require
 from rillworks.operators.messages import encode_json
 from rillworks.sinks.base import RunOptions, Sink, no_rows
 from rillworks.sinks.files import FileSink
-from rillworks.sources.kafka import client_settings
+from rillworks.sources.kafka import KAFKA_FORMAT, client_settings
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class KafkaSink(TopicSink):
 
     def start(self, rows: DataFrame, run: RunOptions) -> StreamingQuery:
         writer = run.writer(self.messages(rows).select("value"))
-        return writer.format("kafka").options(**self.writer_options()).start()
+        return writer.format(KAFKA_FORMAT).options(**self.writer_options()).start()
 
 
 @dataclass(frozen=True)

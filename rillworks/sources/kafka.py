@@ -12,6 +12,8 @@ from rillworks.arguments import name_list, require, require_whole_number
 from rillworks.operators.offsets import EARLIEST
 from rillworks.sources.base import Source
 
+KAFKA_FORMAT = "kafka"
+
 PartitionOffsets = Mapping[str, Mapping[int, int]]
 
 
@@ -52,7 +54,7 @@ class KafkaSource(Source):
         }
 
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return spark.readStream.format("kafka").options(**self.reader_options()).load()
+        return spark.readStream.format(KAFKA_FORMAT).options(**self.reader_options()).load()
 
 
 def client_settings(bootstrap_servers: str, client_options: Mapping[str, str]) -> dict[str, str]:

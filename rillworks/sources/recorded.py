@@ -22,9 +22,8 @@ TICK_COLUMNS = "tick bigint, tick_ts timestamp"
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 _LEAST_ROWS_PER_SLICE = 20_000
-# By default, Spark gives a core a task of its own only for this many bytes of files.
-_SPLIT_BYTES = 4 * 2**20
-_LEAST_BYTES_PER_SPREAD_TASK = 64 * 2**10
+_LEAST_BYTES_PER_SPREAD_TASK = 128 * 2**10
+_LARGE_ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,8 +34,8 @@ class RecordedTable(Source):
     batches that give each core a few tasks. Only a table with fewer files than ``batches`` is first cut into
     smaller ones, which are kept with the checkpoint.
 
-    ``spread`` is for jobs that work hard on each row. It shuffles a table that is too small to occupy all cores,
-    and does nothing to a larger one.
+    ``spread`` is for jobs that work hard on each row. It shuffles a table that has too few row groups to occupy
+    the cores, and does nothing to any other.
     """
 
     path: str
@@ -50,22 +49,16 @@ class RecordedTable(Source):
         require_whole_number("batches", self.batches, minimum=1)
 
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        table, files = self._whole(spark), Folder(spark, self.path)
-        slices = _kept_with(spark, checkpoint, self.path, self.where) / "slices"
-        if slices.exists() or (self.batches > 1 and len(table.inputFiles()) < self.batches):
-            files = slices.write_once(lambda path: self._write_slices(self._selected(table), path))
-
-        total_bytes, cores = files.total_bytes(), spark.sparkContext.defaultParallelism
+        table = self._whole(spark)
+        files = self._files_to_stream(table, checkpoint)
+        total_bytes = files.total_bytes()
         # Files are not split between batches; half a batch of slack keeps their remainders from adding one more.
         share = math.ceil(total_bytes / (self.batches - 0.5)) if self.batches > 1 else math.inf
-        reader = spark.readStream.schema(table.schema)
-        reader.option("maxBytesPerTrigger", min(share, _BATCH_BYTES_PER_CORE * cores))
+        reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", min(share, _batch_bytes(spark)))
         # Spark streams a single file only if its path is written as a pattern.
-        rows = self._selected(reader.parquet((files.parent / f"{{{files.name}}}" if files.is_file() else files).path))
-
-        tasks = min(cores, total_bytes // self.batches // _LEAST_BYTES_PER_SPREAD_TASK)
-        is_small = total_bytes / self.batches < _SPLIT_BYTES * cores
-        return rows.repartition(tasks) if self.spread and is_small and tasks > 1 else rows
+        pattern = files.parent / f"{{{files.name}}}" if files.is_file() else files
+        rows = self._selected(reader.parquet(pattern.path))
+        return _spread(rows, table, total_bytes) if self.spread else rows
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The same rows as a batch DataFrame."""
@@ -73,8 +66,7 @@ class RecordedTable(Source):
 
     def batch_count(self, spark: SparkSession) -> int:
         """About how many batches the table takes on this cluster."""
-        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        return max(self.batches, math.ceil(Folder(spark, self.path).total_bytes() / batch_bytes))
+        return max(self.batches, math.ceil(Folder(spark, self.path).total_bytes() / _batch_bytes(spark)))
 
     def _whole(self, spark: SparkSession) -> DataFrame:
         return (spark.read.schema(self.columns) if self.columns else spark.read).parquet(self.path)
@@ -82,6 +74,12 @@ class RecordedTable(Source):
     def _selected(self, rows: DataFrame) -> DataFrame:
         return rows if self.where is None else rows.where(self.where)
 
+    def _files_to_stream(self, table: DataFrame, checkpoint: str) -> Folder:
+        slices = _kept_with(table.sparkSession, checkpoint, self.path, self.where) / "slices"
+        if slices.exists() or (self.batches > 1 and len(table.inputFiles()) < self.batches):
+            return slices.write_once(lambda path: self._write_slices(self._selected(table), path))
+        return Folder(table.sparkSession, self.path)
+
     def _write_slices(self, rows: DataFrame, path: str) -> None:
         rows_per_batch = max(math.ceil(rows.count() / self.batches), 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -179,6 +177,19 @@ class RecordedTopics(Source):
         offsets.fixed_starts(report).write.parquet(path)
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _spread(stream: DataFrame, table: DataFrame, total_bytes: int) -> DataFrame:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, total_bytes // _LEAST_BYTES_PER_SPREAD_TASK)
+    if tasks < 2 or total_bytes > cores * _LARGE_ROW_GROUP_BYTES:
+        return stream
+    tasks_with_rows = table.select(F.spark_partition_id()).distinct().count()
+    return stream.repartition(tasks) if tasks >= 2 * tasks_with_rows else stream
+
+
 def _kept_with(spark: SparkSession, checkpoint: str, path: str, where: Column | str | None) -> Folder:
     """The folder in a job's checkpoint that belongs to one selection from one recording."""
     return Folder(spark, checkpoint) / "recordings" / uuid5(NAMESPACE_URL, f"{path} {where}").hex

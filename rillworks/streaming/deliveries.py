@@ -28,7 +28,8 @@ class Deliveries(Source):
     def __init__(self, rows: DataFrame, position: Column, cuts: Sequence[object], path: str) -> None:
         passed = [F.coalesce(position >= F.lit(cut), F.lit(True)).cast("int") for cut in cuts]
         root = Folder(rows.sparkSession, path)
-        self._waiting, self._inbox = root / "waiting", (root / "inbox").create()
+        self._waiting = root / "waiting"
+        self._inbox = (root / "inbox").create()
         rows.withColumn(_NUMBER, sum(passed, F.lit(1))).write.partitionBy(_NUMBER).parquet(self._waiting.path)
         self.schema = rows.schema
         self.numbers = sorted(int(part.name.partition("=")[2]) for part in self._waiting.glob(f"{_NUMBER}=*"))

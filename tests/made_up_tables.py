@@ -192,7 +192,9 @@ def _topic_records(rng: random.Random) -> list[tuple]:
 
 
 def _file_lines(rng: random.Random) -> list[tuple]:
-    end, twelve_hours, tick = at(days=7, minutes=30), timedelta(hours=12), timedelta(microseconds=1)
+    end = at(days=7, minutes=30)
+    twelve_hours = timedelta(hours=12)
+    tick = timedelta(microseconds=1)
     on_the_edge = [
         (end, "last"),
         (end - twelve_hours, "just-kept carried restarted"),

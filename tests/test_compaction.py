@@ -10,7 +10,8 @@ from rillworks.streaming import compaction as module
 from rillworks.streaming.compaction import Compaction
 from tests.support import Inbox, at, in_order, tuples
 
-MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
+MONDAY = date(2025, 3, 3)
+TUESDAY = date(2025, 3, 4)
 FILES = [[(at(hours=n), "same"), (at(hours=n), "same")] for n in range(8)]
 FILES.append([(at(days=1, microseconds=-1), ""), (at(days=1), None), (None, "undated")])
 
@@ -28,7 +29,8 @@ def published(spark, compaction: Compaction) -> list[tuple]:
 
 
 def test_each_day_gets_one_file_and_later_runs_add_only_new_files(spark, small_files, output):
-    compaction, rows = Compaction(str(small_files.folder), output, "time", "day"), sum(FILES, [])
+    compaction = Compaction(str(small_files.folder), output, "time", "day")
+    rows = sum(FILES, [])
     for _ in range(2):
         assert tuples(compaction.run(spark)) == in_order([(MONDAY, 17, 9, 1), (TUESDAY, 1, 1, 1), (None, 1, 1, 1)])
         assert published(spark, compaction) == in_order(rows)
@@ -49,7 +51,8 @@ def test_a_day_beyond_the_target_size_is_split_but_never_gains_files(spark, smal
 
 
 def test_nothing_is_published_if_rows_go_missing(spark, small_files, output, monkeypatch):
-    compaction, trace = Compaction(str(small_files.folder), output, "time", "day"), module._with_origin
+    compaction = Compaction(str(small_files.folder), output, "time", "day")
+    trace = module._with_origin
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="not published"):
         patch.setattr(module, "_with_origin", lambda rows, only_files: trace(rows, only_files).where("text = 'same'"))
         compaction.run(spark)
@@ -59,7 +62,8 @@ def test_nothing_is_published_if_rows_go_missing(spark, small_files, output, mon
 
 
 def test_an_interrupted_run_is_finished_by_the_next(spark, small_files, output, monkeypatch):
-    compaction, move = Compaction(str(small_files.folder), output, "time", "day"), Folder.move_to
+    compaction = Compaction(str(small_files.folder), output, "time", "day")
+    move = Folder.move_to
 
     def fail_after_one_move(folder, target):
         move(folder, target)

@@ -106,7 +106,8 @@ def test_bad_starting_offsets_are_refused(offsets):
 
 
 def test_client_options_are_never_shown(spark, tmp_path, checkpoint, capfd):
-    subscription, topic = KafkaSource("b:1", "a", "latest", client_options=LOGIN), KafkaSink("b:1", "a", LOGIN)
+    subscription = KafkaSource("b:1", "a", "latest", client_options=LOGIN)
+    topic = KafkaSink("b:1", "a", LOGIN)
     with pytest.raises(ValueError) as refused:
         source("kafka", client_options=LOGIN)
     shown = [repr(subscription), repr(copy(spark, Inbox(tmp_path).source(), topic, checkpoint=checkpoint))]

@@ -28,7 +28,8 @@ def records_of(data_dir: str, *topic_names: str) -> list[dict]:
 
 
 def assert_heavy_words(reported: list[tuple], counts: Counter, share: float) -> None:
-    total, slack = counts.total(), counts.total() * share / 2
+    total = counts.total()
+    slack = counts.total() * share / 2
     words = [word for word, _, _ in reported]
     assert len(words) == len(set(words))
     assert {word for word in counts if counts[word] > total * share} <= set(words)
@@ -90,7 +91,9 @@ def test_latency_percentiles_are_within_half_a_percent_in_rank(spark, tables):
 @pytest.fixture
 def shifting_text(spark, tmp_path) -> tuple[Inbox, Counter]:
     """Batches that each bring their own frequent words and many rare ones, and one word that is never prominent."""
-    rng, inbox, texts = random.Random(2), Inbox(tmp_path, "text string"), []
+    rng = random.Random(2)
+    inbox = Inbox(tmp_path, "text string")
+    texts = []
     for batch in range(5):
         words = [f"fad{batch}-{n % 10}" for n in range(400)] + [f"rare{rng.random()}" for _ in range(70)]
         words += ["steady"] * 30
@@ -107,7 +110,8 @@ def sketch_after_replay(spark, inbox, sketch, output, checkpoint):
 
 
 def test_a_small_summary_finds_a_word_that_no_batch_favours(spark, shifting_text, output, checkpoint):
-    (inbox, counts), sketch = shifting_text, HeavyWords(share=0.05)
+    (inbox, counts) = shifting_text
+    sketch = HeavyWords(share=0.05)
     summary = sketch_after_replay(spark, inbox, sketch, output, checkpoint)
     assert summary.count() <= sketch.counters + 1 < len(counts)
     assert counts["steady"] > 0.05 * counts.total()
@@ -115,7 +119,8 @@ def test_a_small_summary_finds_a_word_that_no_batch_favours(spark, shifting_text
 
 
 def test_a_small_sketch_never_underestimates(spark, shifting_text, output, checkpoint):
-    (inbox, counts), sketch = shifting_text, WordFrequencies(error=0.05)
+    (inbox, counts) = shifting_text
+    sketch = WordFrequencies(error=0.05)
     cells = sketch_after_replay(spark, inbox, sketch, output, checkpoint)
     assert cells.count() <= sketch.width * sketch.depth < len(counts)
     asked = {*counts, "", "never seen"}

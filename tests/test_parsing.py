@@ -49,7 +49,8 @@ def test_json_objects_and_their_field_types_agree_with_python(spark):
     wanted = []
     for text in texts:
         fields = strict_object(text)
-        a, b = (fields or {}).get("a"), (fields or {}).get("b")
+        a = (fields or {}).get("a")
+        b = (fields or {}).get("b")
         is_integer = type(a) is int and -(2**63) <= a < 2**63
         wanted.append((text, fields is not None, a if is_integer else None, b if isinstance(b, str) else None))
     parsed = frame(spark, zip(texts), "text string").withColumn("o", json_object(F.col("text"), ["a", "b"]))

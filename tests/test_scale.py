@@ -53,7 +53,9 @@ def test_a_broadcast_depends_on_the_size_in_memory(no_broadcasts, capsys):
 @pytest.mark.parametrize("block_bits", [(), (2, 3), (16, 24)])
 @pytest.mark.parametrize(("aggregate", "combine"), [(F.sum, int.__add__), (F.max, max)])
 def test_running_aggregates_cross_blocks_and_gaps(spark, block_bits, aggregate, combine):
-    rng, rows, wanted = random.Random(8), [], []
+    rng = random.Random(8)
+    rows = []
+    wanted = []
     for key in ("a", None):
         scattered = (rng.randrange(-(2**bits), 2**bits) for bits in (7, 20, 45, 63) for _ in range(60))
         positions = sorted({-(2**63), 2**63 - 1, *scattered})
@@ -68,7 +70,8 @@ def test_runs_of_counters_are_joined_across_many_blocks(spark):
     def arrivals(counter: int) -> int:
         return 0 if counter in (2**16 - 1, 2**16) else 2 if -70_000 < counter < 9 or counter == 3 * 2**16 else 1
 
-    counters, wanted = range(-80_000, 270_000), []
+    counters = range(-80_000, 270_000)
+    wanted = []
     for count, run in groupby(counters, arrivals):
         members = list(run)
         wanted.append((members[0], members[-1], ("missing", "once", "repeated")[count], count * len(members)))

@@ -63,7 +63,8 @@ def test_repeats_are_recognised_across_batches_and_restarts(spark, records, chec
     first = [record("t", 1, "a"), record("t", 1, "a"), record("t", 2, None), record("t", 3, "")]
     kept = [("t", None, value, at(), 0) for value in (b"a", None, b"")]
     assert after(job, records, *first) == in_order(kept)
-    resent, new_time = record("t", 9, "a", partition=4), record("t", 10, "a", ts=at(microseconds=1))
+    resent = record("t", 9, "a", partition=4)
+    new_time = record("t", 10, "a", ts=at(microseconds=1))
     assert after(job, records, *first, resent, new_time) == in_order([*kept, ("t", None, b"a", at(microseconds=1), 1)])
 
 
@@ -107,7 +108,8 @@ def test_an_hour_is_appended_once_it_closes_and_then_leaves_the_state(spark, lin
 def test_idle_words_leave_the_state_and_start_anew(spark, lines, checkpoint):
     stream = lines.stream(spark, checkpoint)
     job = word_counts.expiring_word_count(stream, "time", checkpoint=checkpoint, idle_seconds=12 * HOUR)
-    noon, just_after = at(hours=12), at(hours=12, microseconds=1)
+    noon = at(hours=12)
+    just_after = at(hours=12, microseconds=1)
     after(job, lines, (at(), "kept idle back"))
     at_noon = [("back", 1, at(), at()), ("idle", 1, at(), at()), ("kept", 2, at(), noon)]
     assert after(job, lines, (noon, "kept")) == at_noon
@@ -122,7 +124,8 @@ def test_the_archive_is_counted_once_and_live_batches_are_added_once(spark, line
 
 
 def test_the_leaderboard_equals_a_full_ranking_after_every_batch(spark, tmp_path, checkpoint, output):
-    rng, inbox = random.Random(5), Inbox(tmp_path, "topic string, text string")
+    rng = random.Random(5)
+    inbox = Inbox(tmp_path, "topic string, text string")
     job = word_counts.leaderboard(inbox.stream(spark, checkpoint), output, checkpoint=checkpoint, places=3)
     vocabulary = {"busy": [*"abcdeéZ", ""], "quiet": [*"abcdeéZ", ""], "blank": [""]}
     counts = {topic: Counter() for topic in vocabulary}
@@ -140,10 +143,13 @@ def test_the_leaderboard_equals_a_full_ranking_after_every_batch(spark, tmp_path
 
 
 def test_every_line_is_in_the_table_or_in_quarantine_but_never_both(spark, tmp_path, checkpoint):
-    inbox, events, quarantine = Inbox(tmp_path, TABLES["json_lines"]), str(tmp_path / "events"), str(tmp_path / "bad")
+    inbox = Inbox(tmp_path, TABLES["json_lines"])
+    events = str(tmp_path / "events")
+    quarantine = str(tmp_path / "bad")
     job = ingest_log_lines(inbox.stream(spark, checkpoint), events, quarantine, checkpoint=checkpoint)
     # Both log lines are made up for the test, and the second is cut off on purpose.
-    good, cut_off = '{"event_id":1,"ts":"2025-03-03T05:30:00+05:30","status":"n/a","message":"hi"}', '{"event_id":2,"ts'
+    good = '{"event_id":1,"ts":"2025-03-03T05:30:00+05:30","status":"n/a","message":"hi"}'
+    cut_off = '{"event_id":2,"ts'
     assert len(after(job, inbox, ("a.json", 1, at(), good), ("a.json", 2, at(), cut_off))) == 2
     loaded = spark.read.parquet(events).select("line_no", "event_id", "ts", "status", "message")
     assert tuples(loaded) == [(1, 1, at(), None, "hi")]

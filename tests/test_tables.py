@@ -26,7 +26,8 @@ def table_at(path: str, addressed_by: str, **settings) -> TableSink:
 @pytest.mark.parametrize("mode", ["complete", "update"])
 @pytest.mark.parametrize("addressed_by", ["path", "name"])
 def test_a_table_is_current_after_every_run_and_replay(spark, tmp_path, checkpoint, output, addressed_by, mode):
-    inbox, table = Inbox(tmp_path), table_at(output, addressed_by, keys="word")
+    inbox = Inbox(tmp_path)
+    table = table_at(output, addressed_by, keys="word")
     job = word_count(spark, inbox.source(), table, text_expression="value", checkpoint=checkpoint, output_mode=mode)
     assert tuples(job.result()) == []
     inbox.land_text("a b a\n")
@@ -92,7 +93,9 @@ def summing_folder(spark, path: str, **settings) -> MergedFolder:
 
 
 def test_a_merged_folder_stays_right_and_small_over_many_batches(spark, output):
-    rng, totals, history = random.Random(1), Counter(), []
+    rng = random.Random(1)
+    totals = Counter()
+    history = []
     folder = summing_folder(spark, output, fan_in=2, kept_batches=1)
     for batch_id in range(11):
         changes = {word: rng.randrange(1, 9) for word in rng.sample("abcde", 3)}
