@@ -51,6 +51,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     It emits the rows that the batch touched, and those touched by no other batch are the new ones. The state holds
     every distinct row; a watermark on one of the columns bounds it, at the price of dropping late rows.
     """
+    # In a stream this is the time at which the batch was planned, which a retry or a replay gets again.
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     first_and_last = F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last")
     seen = stamped.groupBy(*stream.columns).agg(*first_and_last)

@@ -12,7 +12,7 @@ from rillworks.operators.delivery import audit_counters, reconcile_events
 from rillworks.operators.offsets import LOG, check_starts, count_records
 from rillworks.operators.traffic import backlog_by_log, lateness_by_log, score_hours, throughput_by_minute
 from rillworks.plans import sql_parts as sql
-from rillworks.plans.recordings import Replay
+from rillworks.plans.recordings import Replay, read_table
 from rillworks.streaming.topics import track_events, track_throughput
 
 START_CHECK_SQL = """
@@ -34,9 +34,9 @@ FROM logs FULL JOIN start_offsets USING (topic, partition_no)
 
 def topic_data_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the partitions whose starting offsets are no longer, or not yet, in the log, before a job fails."""
-    replay = Replay(spark, data_dir)
-    logs = count_records(replay.read("topic_records"), LOG)
-    return check_starts(logs, replay.read("start_offsets"), fail_on_data_loss=False).fillna({"records": 0})
+    starts = read_table(spark, data_dir, "start_offsets")
+    logs = count_records(read_table(spark, data_dir, "topic_records"), LOG)
+    return check_starts(logs, starts, fail_on_data_loss=False).fillna({"records": 0})
 
 
 BACKLOG_SQL = f"""
@@ -51,8 +51,8 @@ GROUP BY ALL
 
 def topic_backlog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size what a job would have to catch up on from its starting offsets, to choose its limit per batch."""
-    replay = Replay(spark, data_dir)
-    return backlog_by_log(replay.read("topic_records"), replay.read("start_offsets"))
+    starts = read_table(spark, data_dir, "start_offsets")
+    return backlog_by_log(read_table(spark, data_dir, "topic_records"), starts)
 
 
 LATENESS_SQL = f"""
@@ -74,7 +74,7 @@ GROUP BY ALL
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of time order each partition's records arrive, to choose how long windows should wait."""
-    return lateness_by_log(Replay(spark, data_dir).read("topic_records"))
+    return lateness_by_log(read_table(spark, data_dir, "topic_records"))
 
 
 THROUGHPUT_SQL = f"""
@@ -128,7 +128,7 @@ WHERE hour >= 120
 
 def throughput_anomalies(spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 3)) -> DataFrame:
     """Learn each topic's daily rhythm from five days, and flag the hours of the next two that stalled or surged."""
-    return score_hours(Replay(spark, data_dir).read("topic_records"), first_day, history_days=5, scored_days=2)
+    return score_hours(read_table(spark, data_dir, "topic_records"), first_day, history_days=5, scored_days=2)
 
 
 _PAYLOAD_OBJECT = sql.json_object("try(decode(msg_value))")
@@ -156,7 +156,7 @@ SELECT (counter + 1)::BIGINT, (next_counter - 1)::BIGINT, 'missing', 0 FROM plac
 
 def sink_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check what a rate-to-topic trial delivered: the ranges of counters that arrived once, repeatedly or never."""
-    return audit_counters(Replay(spark, data_dir).read("topic_records").where(F.col("topic") == "ticks"))
+    return audit_counters(read_table(spark, data_dir, "topic_records").where(F.col("topic") == "ticks"))
 
 
 RECONCILED_EVENTS_SQL = f"""

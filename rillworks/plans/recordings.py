@@ -50,17 +50,21 @@ WEEK_CUTS = (midnight(date(2025, 3, 5)), midnight(date(2025, 3, 8)))
 SEVERAL_BATCHES = 3
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole table as a batch."""
+    return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
+
+
 class Replay(Workspace):
     """One run of a plan: the recordings that it reads, and a workspace for what it writes."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         super().__init__(spark)
         self._spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
+        self._data_dir = data_dir
 
     def read(self, name: str) -> DataFrame:
-        """A whole table as a batch."""
-        return self.table(name).snapshot(self._spark)
+        return read_table(self._spark, self._data_dir, name)
 
     def table(self, name: str, batches: int = 1, spread: bool = False) -> RecordedTable:
         return RecordedTable(self._path(name), batches, columns=TABLES[name], spread=spread)
@@ -100,4 +104,8 @@ class Replay(Workspace):
         return StreamJob(aggregate, self.result_table(*keys), self.checkpoint(), "update").result()
 
     def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        return _table_path(self._data_dir, name)
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"

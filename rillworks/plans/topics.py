@@ -15,7 +15,7 @@ from rillworks.operators.routing import train_router
 from rillworks.operators.sessions import sessions_of_senders
 from rillworks.operators.traffic import daily_manifest
 from rillworks.plans import sql_parts as sql
-from rillworks.plans.recordings import SEVERAL_BATCHES, Replay
+from rillworks.plans.recordings import SEVERAL_BATCHES, Replay, read_table
 from rillworks.sinks import BatchFolderSink
 from rillworks.streaming import topics as jobs
 from rillworks.streaming.keyed_topics import upsert_latest
@@ -102,7 +102,7 @@ SELECT * FROM steps QUALIFY hops = max(hops) OVER (PARTITION BY partition_no, ms
 
 def unwrap_relayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the original payloads of the topic relay, whose records passed through any number of topic copies."""
-    relayed = Replay(spark, data_dir).read("topic_records").where(F.col("topic") == "relay")
+    relayed = read_table(spark, data_dir, "topic_records").where(F.col("topic") == "relay")
     return unwrap_records(relayed).drop("topic")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from rillworks.operators.landed_files import lateness_by_day, resent_files
 from rillworks.operators.validation import csv_file_report
 from rillworks.plans import sql_parts as sql
-from rillworks.plans.recordings import Replay
+from rillworks.plans.recordings import Replay, read_table
 from rillworks.streaming.quarantine import ingest_log_lines
 
 ENTRY_COLUMNS = "entry_id bigint, entry_date date, author string, amount decimal(12,2), remark string"
@@ -74,7 +74,7 @@ GROUP BY file_path
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for each landed CSV file, how many lines fit the declared schema and why the others do not."""
-    return csv_file_report(Replay(spark, data_dir).read("csv_lines"), StructType.fromDDL(ENTRY_COLUMNS))
+    return csv_file_report(read_table(spark, data_dir, "csv_lines"), StructType.fromDDL(ENTRY_COLUMNS))
 
 
 LATE_FILES_SQL = rf"""
@@ -95,7 +95,7 @@ GROUP BY ALL
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long after their folder's hour text files land, to know when a time folder is complete."""
-    return lateness_by_day(Replay(spark, data_dir).read("file_lines"))
+    return lateness_by_day(read_table(spark, data_dir, "file_lines"))
 
 
 RESENT_FILES_SQL = """
@@ -114,4 +114,4 @@ HAVING copies > 1
 
 def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find text files that landed again under another name, whose lines a file stream copies and counts twice."""
-    return resent_files(Replay(spark, data_dir).read("file_lines"))
+    return resent_files(read_table(spark, data_dir, "file_lines"))

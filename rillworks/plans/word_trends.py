@@ -13,7 +13,7 @@ from rillworks.operators.vocabulary import forecast_vocabulary, growth_by_period
 from rillworks.operators.word_graph import rank_words, word_links
 from rillworks.operators.words import words_by_period
 from rillworks.plans import sql_parts as sql
-from rillworks.plans.recordings import SEVERAL_BATCHES, TEXT_TOPICS, Replay
+from rillworks.plans.recordings import SEVERAL_BATCHES, TEXT_TOPICS, Replay, read_table
 from rillworks.sinks import FileSink
 from rillworks.streaming import word_counts as jobs
 from rillworks.streaming.deliveries import Deliveries
@@ -175,7 +175,7 @@ GROUP BY topic
 
 def vocabulary_growth_forecast(spark: SparkSession, data_dir: str, volume_factor: float = 10) -> DataFrame:
     """Fit each text topic's vocabulary growth, to size a word count's state for ten times the volume."""
-    messages = with_text(Replay(spark, data_dir).read("topic_records").where(F.col("topic").isin(*TEXT_TOPICS)))
+    messages = with_text(read_table(spark, data_dir, "topic_records").where(F.col("topic").isin(*TEXT_TOPICS)))
     words = words_by_period(messages, "text", "msg_ts", HOUR, keep=["topic"])
     counts = running_count(words, ["topic", "window_start", "word"])
     return forecast_vocabulary(growth_by_period(counts, ["topic"]), ["topic"], volume_factor)
@@ -202,4 +202,4 @@ SELECT word, neighbours, score FROM scores WHERE step = 10
 
 def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the landed words by how central they are among their neighbours: a keyword score beside the count."""
-    return rank_words(word_links(Replay(spark, data_dir).read("file_lines"), "line_text"))
+    return rank_words(word_links(read_table(spark, data_dir, "file_lines"), "line_text"))

@@ -89,7 +89,7 @@ class RecordedTable(Source):
 
 @dataclass(frozen=True)
 class RecordedRate(Source):
-    """Stands for :class:`~rillworks.sources.rate.RateSource`: replays a table of ``tick`` and ``tick_ts``."""
+    """Stands for a rate source: replays a table of ``tick`` and ``tick_ts``."""
 
     path: str
     batches: int = 1
@@ -113,7 +113,7 @@ class RecordedRate(Source):
 
 @dataclass(frozen=True)
 class RecordedTopics(Source):
-    """Stands for :class:`~rillworks.sources.kafka.KafkaSource`: replays archived records under the same columns.
+    """Stands for a Kafka source: replays archived records under the same columns.
 
     ``subscribe`` names topics exactly; None takes all. ``starting_offsets`` and ``fail_on_data_loss`` mean what
     they do for a broker, and the offsets may also be a DataFrame of ``topic``, ``partition_no`` and

@@ -83,8 +83,8 @@ class Folder:
         Every attempt has a folder of its own, and counts only once it is marked. A crash therefore leaves
         nothing that a reader could see or that the next attempt has to clear.
         """
-        for marker in self.glob(f"*/{_FINISHED}"):
-            return marker.parent
+        if markers := self.glob(f"*/{_FINISHED}"):
+            return markers[0].parent
         attempt = self / uuid4().hex
         write(attempt.path)
         self._file_system.create((attempt / _FINISHED)._hadoop_path).close()

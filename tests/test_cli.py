@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from rillworks.cli import main, parse_options
+from rillworks.cli import main
+from rillworks.cli.options import parse_options
+from rillworks.plans.monitoring import LATENESS_SQL
 from rillworks.sinks import Catalog, TableSink
 from rillworks.sources import KafkaSource
 from rillworks.sources.files import TEXT_SCHEMA
-from tests.support import Inbox, tuples
+from tests.support import Inbox, assert_matches_sql, at, tuples
 
 
 def run(command: str) -> None:
@@ -58,6 +60,22 @@ def test_generate_messages(spark, corpus, checkpoint, output):
     assert set(tuples(spark.read.parquet(output).select("value"))) == {(b"only line",)}
 
 
+def test_compact(spark, tmp_path, output, capsys):
+    inbox = Inbox(tmp_path, "seen timestamp")
+    for hour in range(3):
+        inbox.land_rows((at(hours=hour),))
+    run(f"compact --source {inbox.folder} --target {output} --time seen")
+    assert len(list(Path(output).glob("day=2025-03-03/*.parquet"))) == 1
+    assert "|2025-03-03|3|3|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_plans_are_listed_and_run(spark, odd_tables, output, capsys):
+    run("plans")
+    assert "late_record_report\n    Measure how far" in capsys.readouterr().out
+    run(f"plan late_record_report --data-dir {odd_tables} --output {output}")
+    assert_matches_sql(spark.read.parquet(output), LATENESS_SQL, odd_tables)
+
+
 def test_options_get_their_types_and_entries():
     settings = ["subscribe=7", "fail-on-data-loss=False", "min-partitions=64", "client-options.ssl.protocol=a=b"]
     assert parse_options(KafkaSource, settings) == {
