@@ -36,8 +36,13 @@ def broadcast_if_small(rows: DataFrame, size: Size | None = None) -> DataFrame:
     return F.broadcast(rows) if (size or measure(rows)).fits_broadcast else rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str | StructType) -> DataFrame:
     """A table of a few Python rows. Unlike ``createDataFrame``, it starts no Python workers on the executors."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     objects = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
     return spark.tvf.inline(F.from_json(F.lit(objects), ArrayType(schema)))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return small_table(spark, [], schema).limit(0)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillworks.operators.load import corpus_coverage, corpus_payloads, count_corpus_payloads
 from rillworks.plans import sql_parts as sql
@@ -13,9 +14,9 @@ from rillworks.sources import FileSource
 from rillworks.sources.files import TEXT_SCHEMA
 from rillworks.storage import Folder
 from rillworks.streaming.core import word_count
-from rillworks.streaming.deliveries import Deliveries, await_landed_files
-from rillworks.streaming.generators import DrawnLines, generate_files, generate_messages
-from rillworks.streaming.trial import load_report
+from rillworks.streaming.deliveries import await_landed_files
+from rillworks.streaming.generators import generate_files, generate_messages
+from rillworks.streaming.trial import recorded_trial
 
 _DRAWN_LINES = f"""(
     WITH corpus AS (
@@ -110,14 +111,14 @@ def sink_load_trial(spark: SparkSession, data_dir: str, steps: int = 5, interval
     row per batch with its rates and whether it kept up; the times differ from run to run.
     """
     with Replay(spark, data_dir) as replay:
-        doubling = [2**step for step in range(steps)]
-        ticks = Deliveries.by_share(replay.rate().snapshot(spark), F.col("value"), doubling, replay.scratch("ticks"))
-        job = word_count(
+        counting = partial(
+            word_count,
             spark,
-            DrawnLines(replay.read("corpus_lines"), ticks),
-            replay.result_table("word"),
+            sink=replay.result_table("word"),
             text_expression="value",
             checkpoint=replay.checkpoint(),
             output_mode="update",
         )
-        return load_report(spark, ticks.feed(job), interval_seconds)
+        corpus = replay.read("corpus_lines")
+        ticks = replay.rate().snapshot(spark)
+        return recorded_trial(corpus, counting, ticks, steps=steps, interval_seconds=interval_seconds)

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -60,10 +59,6 @@ def logged_batches(log: Folder) -> list[int]:
     return [int(name) for name in names if name.isdigit()]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-
-
 def consume(batch: DataFrame) -> None:
     """Compute a batch and keep nothing. A stateful stream saves its state only when its batch is read."""
     batch.write.format("noop").mode("append").save()

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BinaryType, LongType, MapType, StringType, StructField, StructType
 
 from rillworks.arguments import name_list, require
-from rillworks.sinks.base import RunOptions, Sink, logged_batches, no_rows
+from rillworks.operators.small_tables import no_rows
+from rillworks.sinks.base import RunOptions, Sink, logged_batches
 from rillworks.storage import Folder
 
 # Options for JSON and CSV, which by default cut times to milliseconds.

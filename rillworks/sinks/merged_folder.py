@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rillworks.sinks.base import RunOptions, consume, no_rows
+from rillworks.operators.small_tables import no_rows
+from rillworks.sinks.base import RunOptions, consume
 from rillworks.storage import Folder
 
 Merge = Callable[[DataFrame], DataFrame]

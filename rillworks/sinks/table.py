@@ -15,7 +15,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rillworks.arguments import name_list, require
 from rillworks.operators.groups import latest_per_key
-from rillworks.sinks.base import RunOptions, Sink, no_rows
+from rillworks.operators.small_tables import no_rows
+from rillworks.sinks.base import RunOptions, Sink
 from rillworks.sinks.catalog import Catalog
 from rillworks.sinks.files import claim_appended_folder, is_appended_folder, require_writable
 from rillworks.sinks.merged_folder import BEFORE_FIRST_BATCH, MergedFolder

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from rillworks.arguments import one_of, require
 from rillworks.operators.messages import encode_json
-from rillworks.sinks.base import RunOptions, Sink, no_rows
+from rillworks.operators.small_tables import no_rows
+from rillworks.sinks.base import RunOptions, Sink
 from rillworks.sinks.files import FileSink
 from rillworks.sources.kafka import KAFKA_FORMAT, client_settings
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rillworks.operators.small_tables import no_rows
 from rillworks.operators.validation import ACCEPTED, EVENT_FIELDS, judge_log_lines
 from rillworks.sinks import BatchFolderSink, Sink
-from rillworks.sinks.base import RunOptions, no_rows
+from rillworks.sinks.base import RunOptions
 from rillworks.streaming.job import StreamJob
 
 

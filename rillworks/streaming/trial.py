@@ -1,20 +1,56 @@
-"""Finding the rate that a job sustains."""
+"""Finding the rate that a job and its sink sustain, by running them on corpus lines under rising load.
+
+A trial takes ``job_for``, which builds the job from its source, such as
+``partial(copy, spark, sink=sink, checkpoint=checkpoint)`` or the same for ``word_count``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillworks.arguments import require_whole_number
+from rillworks.sources import RateSource, Source
+from rillworks.streaming.deliveries import Deliveries
+from rillworks.streaming.generators import DrawnLines
+from rillworks.streaming.job import StreamJob
 from rillworks.streaming.progress import Batch, batch_table
+from rillworks.workspace import Workspace
+
+JobBuilder = Callable[[Source], StreamJob]
+
+
+def live_trial(
+    corpus: DataFrame, job_for: JobBuilder, *, peak_rows_per_second: int, seconds: int, interval_seconds: int = 1
+) -> DataFrame:
+    """The :func:`load_report` of a run by the clock, whose rate climbs evenly to the peak over ``seconds``."""
+    require_whole_number("interval_seconds", interval_seconds, minimum=1)
+    job = job_for(DrawnLines(corpus, RateSource(peak_rows_per_second, ramp_up_seconds=seconds)))
+    batches = replace(job, trigger_seconds=interval_seconds).run_for(seconds)
+    return load_report(corpus.sparkSession, batches, interval_seconds)
+
+
+def recorded_trial(
+    corpus: DataFrame, job_for: JobBuilder, ticks: DataFrame, *, steps: int, interval_seconds: float = 1
+) -> DataFrame:
+    """The :func:`load_report` of a repeatable run, which takes all ``ticks`` in ``steps`` batches of doubling size."""
+    require_whole_number("steps", steps, minimum=1)
+    with Workspace(corpus.sparkSession) as work:
+        doubling = [2**step for step in range(steps)]
+        load = Deliveries.by_share(ticks, F.col("value"), doubling, work.scratch("ticks"))
+        batches = load.feed(job_for(DrawnLines(corpus, load)))
+    return load_report(corpus.sparkSession, batches, interval_seconds)
 
 
 def load_report(spark: SparkSession, batches: Iterable[Batch], interval_seconds: float) -> DataFrame:
-    """Judge a run under rising load, in which every batch stands for ``interval_seconds`` of input.
+    """Judge a run in which every batch stands for ``interval_seconds`` of input.
 
     A batch ``kept_up`` if it was done within the interval; otherwise a backlog would build. ``sustained_per_second``
-    is the highest rate that was offered to such a batch, and null if there was none.
+    is the highest rate that was offered to such a batch, and null if there was none. If the last batch kept up, the
+    job's limit lies higher than the trial went.
     """
     batches = list(batches)
     rates = [batch.input_rows / interval_seconds for batch in batches if batch.seconds <= interval_seconds]

@@ -2,19 +2,20 @@
 
 import hashlib
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from rillworks import generate_files, generate_messages
+from rillworks import copy, generate_files, generate_messages
 from rillworks.operators.load import draw_lines, number_corpus, read_corpus
 from rillworks.plans import load_trials
-from rillworks.sinks import MessageFolderSink
+from rillworks.sinks import FileSink, MessageFolderSink
 from rillworks.sources import BurstSource, RateSource
 from rillworks.storage import Folder
 from rillworks.streaming.progress import Batch
-from rillworks.streaming.trial import load_report
+from rillworks.streaming.trial import live_trial, load_report
 from tests.support import Inbox, at, forget_last_commit, frame, in_order, tuples
 
 LINES = ["first", "", "third line", "first"]
@@ -140,3 +141,12 @@ def test_the_load_trial_doubles_its_load_over_all_ticks(spark, odd_tables):
     rows = [step.input_rows for step in load_trials.sink_load_trial(spark, odd_tables).orderBy("batch_id").collect()]
     assert sum(rows) == 400
     assert rows == pytest.approx([400 * 2**step / 31 for step in range(5)], abs=2)
+
+
+def test_a_live_trial_raises_the_load_on_a_copy(spark, corpus, checkpoint, output):
+    copying = partial(copy, spark, sink=FileSink(output, "parquet"), checkpoint=checkpoint)
+    report = live_trial(corpus, copying, peak_rows_per_second=900, seconds=8)
+    ticks = spark.read.parquet(output).orderBy("tick").collect()
+    per_second = Counter(int((tick.timestamp - ticks[0].timestamp).total_seconds()) for tick in ticks)
+    assert [per_second[second] for second in range(3)] == [100, 200, 300]
+    assert 600 <= sum(batch.input_rows for batch in report.collect()) <= len(ticks)
