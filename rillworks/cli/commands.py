@@ -24,7 +24,9 @@ from rillworks.streaming.job import StreamJob
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
-    args = parser.parse_args(argv)
+    args, unknown = parser.parse_known_args(argv)
+    if unknown:
+        parser.error(f"unrecognized arguments: {' '.join(argument.partition('=')[0] for argument in unknown)}")
     try:
         args.action(args)
     except ValueError as error:

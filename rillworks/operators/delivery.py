@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.binding import computed_once, let
@@ -12,11 +12,9 @@ from rillworks.functions.times import utc_day, zoned_time
 from rillworks.operators.groups import Totals, one
 from rillworks.operators.messages import RECORD_ID
 from rillworks.operators.sequences import with_preceding
-from rillworks.workspace import materialize
 
 SIGHTING_TOTALS = Totals(["event_id", *RECORD_ID], sums=["lines"], minima=["first_landed", "first_sent"])
 
-_PIECE_BITS = 16
 _PERCENTILES = (50, 90, 99)
 _PERCENTILE_ACCURACY = 10_000
 
@@ -30,7 +28,6 @@ def audit_counters(records: DataFrame, field: str = "value") -> DataFrame:
     """
     counter = computed_once(_integer_field(valid_utf8_text(F.col("msg_value")), field)).alias("counter")
     arrivals = records.select(*RECORD_ID, counter).dropna().distinct().groupBy("counter").count()
-    runs = _join_pieces(materialize(_pieces(arrivals)))
 
     def run(first: Column, last: Column, status: Column, count: Column) -> Column:
         return F.struct(
@@ -38,35 +35,26 @@ def audit_counters(records: DataFrame, field: str = "value") -> DataFrame:
         )
 
     first = F.col("first")
-    after_previous = F.try_add("last_before", F.lit(1))
+    after_previous = F.try_add("previous", F.lit(1))
     gap = F.when(after_previous < first, run(after_previous, first - 1, F.lit("missing"), F.lit(0).cast("bigint")))
     present = run(first, F.col("last"), F.col("status"), F.col("records"))
-    return runs.select(F.inline(F.array_compact(F.array(gap, present))))
-
-
-def _pieces(arrivals: DataFrame) -> DataFrame:
-    """Runs of equal status within blocks of counters, so that no task holds more than one block of a run."""
-    status = F.when(F.col("count") == 1, "once").otherwise("repeated")
-    blocked = arrivals.withColumns({"status": status, "block": F.shiftright("counter", _PIECE_BITS)})
-    # Along a run, a counter and its rank rise together, so their difference names the run.
-    rank = F.row_number().over(Window.partitionBy("block", "status").orderBy("counter"))
-    named = blocked.withColumn("piece", F.col("counter").bitwiseAND(2**_PIECE_BITS - 1) - rank)
-    pieces = named.groupBy("block", "status", "piece").agg(
-        F.min("counter").alias("first"), F.max("counter").alias("last"), F.sum("count").alias("records")
-    )
-    return pieces.drop("block", "piece")
-
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Join the pieces that meet at the edge of a block, and note where the previous run ended as ``last_before``."""
-    ends = pieces.select("status", F.try_add("last", F.lit(1)).alias("first"), F.lit(True).alias("continues"))
-    edges = ends.where(F.col("first").bitwiseAND(2**_PIECE_BITS - 1) == 0)
-    marked = pieces.join(edges, ["status", "first"], "left").withColumn(
-        "start", F.when(F.col("continues").isNull(), F.col("first"))
-    )
-    ordered = with_preceding(marked, [], "first", F.max, ["start", "last"])
-    return ordered.groupBy(F.coalesce("start", "start_before").alias("first"), "status").agg(
-        F.max("last").alias("last"), F.sum("records").alias("records"), F.min("last_before").alias("last_before")
+    return _runs_of_arrivals(arrivals).select(F.inline(F.array_compact(F.array(gap, present))))
+
+
+def _runs_of_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The runs of counters that arrived, each with the ``previous`` counter that did."""
+    is_once = F.col("count") == 1
+    marks = {"once": is_once.cast("bigint"), "repeated": (~is_once).cast("bigint"), "arrived": F.col("counter")}
+    running = {"once": F.sum, "repeated": F.sum, "arrived": F.max}
+    ordered = with_preceding(arrivals.withColumns(marks), [], "counter", running)
+    # Along a run, a counter and its rank among those of its status rise together, so their difference names the run.
+    rank = F.coalesce(F.when(is_once, F.col("once_before")).otherwise(F.col("repeated_before")), F.lit(0))
+    status = F.when(is_once, "once").otherwise("repeated")
+    return ordered.groupBy(status.alias("status"), F.col("counter") - rank).agg(
+        F.min("counter").alias("first"),
+        F.max("counter").alias("last"),
+        F.sum("count").alias("records"),
+        F.min_by("arrived_before", "counter").alias("previous"),
     )
 
 

@@ -24,7 +24,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 def number_corpus(corpus: DataFrame) -> DataFrame:
     """Each ``line`` without white space at its ends, and its ``line_index`` from 0. Blank and repeated lines stay."""
     lines = corpus.select("line_no", strip_white_space("line_text").alias("line"), one().alias("lines"))
-    counted = with_preceding(lines, [], "line_no", F.sum, ["lines"])
+    counted = with_preceding(lines, [], "line_no", {"lines": F.sum})
     return counted.select(F.coalesce("lines_before", F.lit(0)).alias("line_index"), "line")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import nonempty_words
-from rillworks.workspace import materialize
+from rillworks.workspace import checkpointed
 
 
 def train_router(examples: DataFrame, features: int = 2**16, smoothing: float = 0.1) -> PipelineModel | None:
@@ -18,7 +18,7 @@ def train_router(examples: DataFrame, features: int = 2**16, smoothing: float =
     Words are hashed to a fixed number of ``features``, so the model's size does not depend on the vocabulary, and
     training is one pass of sums that every task forms for its own rows.
     """
-    examples = materialize(examples.select("topic", "text"))
+    examples = checkpointed(examples.select("topic", "text"))
     if examples.isEmpty():
         return None
     labels = StringIndexer(inputCol="topic", outputCol="label").fit(examples)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,32 +14,31 @@ def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    aggregate: Callable[[str], Column],
-    values: Sequence[str],
+    aggregates: Mapping[str, Callable[[str], Column]],
     block_bits: Sequence[int] = _BLOCK_BITS,
 ) -> DataFrame:
-    """Add ``<value>_before``: the ``aggregate`` of each value over the key's rows with a lower ``position``.
+    """Add ``<column>_before`` for each of the ``aggregates``, over the key's rows with a lower ``position``.
 
-    ``aggregate`` is one that can be applied to its own results, such as ``F.sum`` or ``F.max``. ``position`` is a
-    bigint that is never null and occurs once per key; it may have any gaps.
+    An aggregate must be one that can be applied to its own results, such as ``F.sum`` or ``F.max``. ``position`` is
+    a bigint that is never null and occurs once per key; it may have any gaps.
 
     One window per key would put a whole sequence into one task. Instead, positions are cut into blocks by their
     leading bits, and each block starts from one extra row that carries the aggregate of all earlier blocks. These
-    carries are the same problem on far fewer rows. With the default bits, a task sees at most 2^16 rows of a
+    carries are the same problem on far fewer rows. With the default bits, a window holds at most 2^16 rows of a
     sequence, or 2^24 block totals, however the positions are spread.
     """
 
     def running(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
         earlier = Window.partitionBy(*groups).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({f"{name}_before": aggregate(name).over(earlier) for name in values})
+        return frame.withColumns({f"{name}_before": total(name).over(earlier) for name, total in aggregates.items()})
 
     if not block_bits:
         return running(rows, keys)
     block = f"_block_{len(block_bits)}"
     blocked = rows.withColumn(block, F.shiftright(position, block_bits[0]))
-    totals = blocked.groupBy(*keys, block).agg(*(aggregate(name).alias(name) for name in values))
-    carries = with_preceding(totals, keys, block, aggregate, values, block_bits[1:]).select(
-        *keys, block, *(F.col(f"{name}_before").alias(name) for name in values)
+    totals = blocked.groupBy(*keys, block).agg(*(total(name).alias(name) for name, total in aggregates.items()))
+    carries = with_preceding(totals, keys, block, aggregates, block_bits[1:]).select(
+        *keys, block, *(F.col(f"{name}_before").alias(name) for name in aggregates)
     )
     # A carry has no position, and null sorts first.
     seeded = blocked.unionByName(carries, allowMissingColumns=True)

@@ -86,7 +86,7 @@ def lateness_by_log(records: DataFrame) -> DataFrame:
     That lag is how long a window would have had to wait for the record. Redelivered records count once.
     """
     times = records.select(*RECORD_ID, F.unix_millis("msg_ts").alias("millis")).distinct()
-    ordered = with_preceding(times, LOG, "msg_offset", F.max, ["millis"])
+    ordered = with_preceding(times, LOG, "msg_offset", {"millis": F.max})
     late_ms = F.greatest(F.col("millis_before") - F.col("millis"), F.lit(0))
     return ordered.groupBy(*LOG).agg(
         F.count("*").alias("records"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rillworks.operators.small_tables import broadcast_if_small
 from rillworks.operators.words import word_pairs
-from rillworks.workspace import materialize
+from rillworks.workspace import cached, checkpointed
 
 _HASHED_NODES_PER_TASK = 500_000
 
@@ -32,29 +32,29 @@ def rank_words(
     """Each linked word's number of ``neighbours`` and its weighted PageRank ``score``. The scores average 1.
 
     In every iteration, each word passes its score on to its neighbours in proportion to the links' weights. The
-    links are shuffled once, and all iterations read that shuffle. A common word is adjacent to much of the
+    links are shuffled once and stay where they are; only scores move. A common word is adjacent to much of the
     vocabulary, so its links are split into shards of about ``shard_links``, and its score goes to each shard.
     Words travel as ``node_id`` numbers, unless two of them get the same one.
     """
-    links = materialize(links)
-    words = materialize(_node_totals(_both_ways(links, F.col)).withColumnRenamed("node", "word"))
+    links = checkpointed(links)
+    words = checkpointed(_node_totals(_both_ways(links, F.col)).withColumnRenamed("node", "word"))
     word_total, id_total = words.agg(F.count("*"), F.count_distinct(node_id("word"))).first()
     if id_total < word_total:
         node_id = F.col
     nodes = words.withColumn("node", node_id("word"))
+    strategy = _join_strategy(links.sparkSession, word_total)
 
     shards = F.ceil(F.col("neighbours") / shard_links)
     hubs = nodes.where(F.col("neighbours") > shard_links).select("node", shards.alias("shards"))
-    sharded = _with_shard(_both_ways(links, node_id), hubs)
-
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     per_weight = (F.col("score") / F.col("total_weight")).alias("per_weight")
     new_score = (1 - damping + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias("score")
-    strategy = _join_strategy(links.sparkSession, word_total)
+
     scores = nodes.drop("word").withColumn("score", F.lit(1.0))
-    for _ in range(iterations):
-        offers = scores.select("node", every_shard, per_weight).hint(strategy)
-        scores = _node_totals(sharded.join(offers, ["node", "shard"]), new_score)
+    with cached(_with_shard(_both_ways(links, node_id), hubs).repartition("node", "shard")) as sharded:
+        for _ in range(iterations):
+            offers = scores.select("node", every_shard, per_weight).hint(strategy)
+            scores = checkpointed(_node_totals(sharded.join(offers, ["node", "shard"]), new_score))
     names = nodes.select("node", "word").hint(strategy)
     return scores.join(names, "node").select("word", "neighbours", "score")
 

@@ -21,8 +21,8 @@ PartitionOffsets = Mapping[str, Mapping[int, int]]
 class KafkaSource(Source):
     """Subscribes to topics and streams their records undecoded. It needs Spark's Kafka connector on the class path.
 
-    ``starting_offsets`` is earliest, latest, or offsets by topic and partition, as a mapping or as JSON, where -2
-    means earliest and -1 latest. It applies to the first run only; a restart follows the checkpoint.
+    ``starting_offsets`` is earliest, latest, or an offset for every partition by topic, as a mapping or as JSON,
+    where -2 means earliest and -1 latest. It applies to the first run only; a restart follows the checkpoint.
     ``client_options`` are consumer settings such as ``security.protocol``. They are never shown or logged.
     ``min_partitions`` spreads a batch over that many tasks, which splits a partition that carries most of the load.
     """

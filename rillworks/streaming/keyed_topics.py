@@ -13,6 +13,7 @@ from rillworks.sinks import Sink, TableSink
 from rillworks.sinks.base import RunOptions
 from rillworks.sinks.merged_folder import MergedFolder
 from rillworks.streaming.job import StreamJob
+from rillworks.workspace import cached
 
 
 def upsert_latest(records: DataFrame, table: TableSink, *, checkpoint: str) -> StreamJob:
@@ -40,14 +41,11 @@ class _RetractingCounts(Sink):
         counts = self._counts(rows.sparkSession).claim(run)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
+            with cached(batch):
                 texts.add(latest_versions(batch), batch_id)
                 keys = batch.select("msg_key").distinct()
                 stored = texts.read_unmerged(before=batch_id).join(keys, "msg_key", "left_semi")
                 counts.add(total_word_changes(word_changes(stored, batch)), batch_id)
-            finally:
-                batch.unpersist()
 
         return run.writer(rows).foreachBatch(write).start()
 

@@ -14,6 +14,7 @@ from rillworks.operators.validation import ACCEPTED, EVENT_FIELDS, judge_log_lin
 from rillworks.sinks import BatchFolderSink, Sink
 from rillworks.sinks.base import RunOptions
 from rillworks.streaming.job import StreamJob
+from rillworks.workspace import cached
 
 
 def ingest_log_lines(lines: DataFrame, events_path: str, quarantine_path: str, *, checkpoint: str) -> StreamJob:
@@ -42,12 +43,9 @@ class _QuarantiningSink(Sink):
         return events.unionByName(self.quarantine.read(spark, _refused(judged).schema), allowMissingColumns=True)
 
     def _write(self, judged: DataFrame, batch_id: int) -> None:
-        judged.persist()
-        try:
+        with cached(judged):
             self.events.write(_accepted(judged), batch_id)
             self.quarantine.write(_refused(judged), batch_id)
-        finally:
-            judged.unpersist()
 
 
 def _accepted(judged: DataFrame) -> DataFrame:

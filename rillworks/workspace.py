@@ -1,9 +1,11 @@
-"""Working folders below the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Where runs keep their work: below the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +58,20 @@ class Workspace:
         return f"{name}_{self._id}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives any executor."""
-    path = Workspace(rows.sparkSession).output("rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage with files in the shared folder, which outlive any executor."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder.path)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a ``with`` block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

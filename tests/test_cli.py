@@ -104,6 +104,15 @@ def test_a_mistake_ends_the_command_with_its_explanation(spark, corpus, checkpoi
     assert message in capsys.readouterr().err
 
 
+def test_a_mistyped_flag_does_not_reveal_its_value(capsys):
+    # The password is made up for the test.
+    with pytest.raises(SystemExit):
+        run("copy --source rate --sink kafka --checkpoint c --snk-option client-options.password=made-up-secret")
+    complaint = capsys.readouterr().err
+    assert "--snk-option" in complaint
+    assert "made-up-secret" not in complaint
+
+
 def test_connectors_are_listed_with_their_options(capsys):
     run("connectors")
     listing = capsys.readouterr().out

@@ -63,7 +63,7 @@ def test_running_aggregates_cross_blocks_and_gaps(spark, block_bits, aggregate,
         rows += [(key, *pair) for pair in zip(positions, values)]
         wanted += [(key, *triple) for triple in zip(positions, values, [None, *accumulate(values, combine)])]
     sequences = frame(spark, rng.sample(rows, len(rows)), "key string, position bigint, value bigint")
-    assert tuples(with_preceding(sequences, ["key"], "position", aggregate, ["value"], block_bits)) == in_order(wanted)
+    assert tuples(with_preceding(sequences, ["key"], "position", {"value": aggregate}, block_bits)) == in_order(wanted)
 
 
 def test_runs_of_counters_are_joined_across_many_blocks(spark):
