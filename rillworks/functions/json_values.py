@@ -26,17 +26,23 @@ def json_object(text: Column, values: Sequence[str], texts: Sequence[str] = ())
     read again one field at a time, with an empty object standing for the value at fault.
     """
 
-    def field_by_field(strings: Column) -> Column:
+    def on_its_own(name: str) -> Column:
         stand_in = F.parse_json(F.lit("{}"))
-        alone = [let(_parse(text, [name], []), lambda o: F.nvl2(o, o[name], stand_in)).alias(name) for name in values]
-        return F.when(strings.isNotNull(), F.struct(*alone, *(strings[name].alias(name) for name in (*texts, _END))))
+        return let(_parse(text, [name], []), lambda fields: F.nvl2(fields, fields[name], stand_in)).alias(name)
+
+    def field_by_field(strings: Column) -> Column:
+        fields = [*map(on_its_own, values), *(strings[name].alias(name) for name in (*texts, _END))]
+        return F.when(strings.isNotNull(), F.struct(*fields))
 
-    return F.coalesce(_parse(text, values, texts), let(_parse(text, [], texts), field_by_field))
+    at_once = _parse(text, values, texts)
+    return F.coalesce(at_once, let(_parse(text, [], texts), field_by_field)) if values else at_once
 
 
 def _parse(text: Column, values: Sequence[str], texts: Sequence[str]) -> Column:
-    """Spark's parser stops after the first value and overlooks what follows. The text is therefore parsed as the
-    first of two list items: the second, an end mark, is reached only if nothing trails the object.
+    """One pass of Spark's parser over the text, giving null on any error.
+
+    The parser stops after the first value and overlooks what follows. The text is therefore parsed as the first of
+    two list items: the second, an end mark, is reached only if nothing trails the object.
     """
     item = StructType(
         [StructField(name, VariantType()) for name in values]

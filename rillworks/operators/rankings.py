@@ -28,6 +28,7 @@ def update_leaderboard(board: DataFrame, changed: DataFrame, places: int) -> Dat
     old_words = board.select("topic", "word", "count")
     old_totals = board.where(F.col("place") == 1).select("topic", F.lit(None), "topic_words")
     leading = top_per_group(changed, ["topic"], order, places + 1).select("topic", "word", "count")
+    # At most two boards' worth of rows per topic are left, so one task per topic can take all further steps.
     candidates = leading.union(old_words).union(old_totals).repartition("topic")
     ranked = top_per_group(Totals(["topic", "word"], maxima=["count"])(candidates), ["topic"], order, places + 1)
     with_total = ranked.withColumn("topic_words", F.max("count").over(Window.partitionBy("topic")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -44,12 +45,10 @@ def count_words(rows: DataFrame, text: Column | str, keys: Sequence[str] = ()) -
     return running_count(tokenize(rows, text, keys), [*keys, "word"])
 
 
-def count_words_by_origin(texts: dict[str, DataFrame]) -> DataFrame:
+def count_words_by_origin(texts: Mapping[str, DataFrame]) -> DataFrame:
     """One count over several named inputs with a ``text`` column: ``<name>_count`` for each, and ``count``."""
     tagged = [rows.select(F.lit(index).alias("origin"), "text") for index, rows in enumerate(texts.values())]
-    together = tagged[0]
-    for more in tagged[1:]:
-        together = together.union(more)
+    together = reduce(lambda left, right: left.union(right), tagged)
     shares = [F.count_if(F.col("origin") == index).alias(f"{name}_count") for index, name in enumerate(texts)]
     return tokenize(together, "text", ["origin"]).groupBy("word").agg(*shares, F.count("*").alias("count"))
 

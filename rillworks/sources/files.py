@@ -16,6 +16,15 @@ from rillworks.sources.base import Source
 
 TEXT_SCHEMA = StructType([StructField("value", StringType())]).json()
 
+# Options for CSV from outside: quotes are doubled rather than escaped, a date in any other form is null, and a line
+# with a mass of surplus fields does not stop the stream.
+STANDARD_CSV = {
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "enableDateTimeParsingFallback": "false",
+    "maxColumns": "1000000",
+}
+
 
 @dataclass(frozen=True)
 class FileSource(Source):

@@ -1,6 +1,8 @@
 """The copy job: what it writes, and how it stops, fails and resumes."""
 
 import random
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -11,8 +13,7 @@ from rillworks.plans import copies
 from rillworks.sinks import BatchFolderSink, ConsoleSink, FileSink, MessageFolderSink, TableSink
 from rillworks.sinks.files import LOSSLESS_CSV
 from rillworks.sources import FileSource, RateSource
-from rillworks.sources.files import TEXT_SCHEMA
-from rillworks.streaming.deliveries import await_landed_files
+from rillworks.sources.files import STANDARD_CSV, TEXT_SCHEMA
 from rillworks.streaming.progress import BatchLog
 from tests.support import Inbox, at, forget_last_commit, in_order, run_sql, tuples
 
@@ -71,7 +72,7 @@ def test_a_running_job_takes_up_new_files_within_its_limit(spark, tmp_path, chec
     with job.running() as query:
         inbox.land_text("a\nb\n")
         inbox.land_text("c\n")
-        await_landed_files(query)
+        query.processAllAvailable()
     assert [batch.input_rows for batch in BatchLog(query)] == [2, 1]
     assert not query.isActive
     assert len(job.drain()) == 0
@@ -131,6 +132,14 @@ def test_lossless_csv_keeps_every_character(spark, tmp_path, checkpoint, output)
     assert tuples(job.result()) == in_order(rows)
 
 
+def test_bad_csv_fields_become_null_and_surplus_ones_are_dropped(spark, tmp_path, checkpoint, output):
+    inbox = Inbox(tmp_path, "day date, amount decimal(3,2), remark string")
+    inbox.land_text('2025-03-03,1.005,"a,""b\\"\n \t\n2025-3-3,10\n,,wide' + ",x" * 30_000)
+    source = inbox.source("csv", options=STANDARD_CSV)
+    rows = copy(spark, source, FileSink(output, "parquet"), checkpoint=checkpoint).result()
+    assert tuples(rows) == in_order([(date(2025, 3, 3), Decimal("1.01"), 'a,"b\\'), (None,) * 3, (None, None, "wide")])
+
+
 def test_a_row_becomes_one_compact_json_message(spark, tmp_path, checkpoint, output):
     inbox = Inbox(tmp_path, "ts timestamp, b binary, z int, d double")
     inbox.land_rows((at(seconds=5.678912), b"hi", None, 1e7))
