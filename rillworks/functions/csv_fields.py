@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Str
 
 # One field and its comma, right after the previous one. Possessive loops keep long lines off the stack.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\z"
 
 
 def raw_fields(line: Column) -> Column:
@@ -27,6 +28,11 @@ def is_value_of(text: Column, data_type: DataType) -> Column:
     return (text == "") | (text.rlike(rf"\A(?:{_notation(data_type)})\z") & text.try_cast(data_type).isNotNull())
 
 
+def plain_number(text: Column, data_type: DataType) -> Column:
+    """``text`` as a number of the type, rounded half up, or null if it holds anything but ASCII number notation."""
+    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+
+
 def _notation(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType):
         return r"-?\d+"

@@ -20,7 +20,7 @@ EVENT_FIELDS = ("event_id", "ts", "level", "service", "status", "message")
 CSV_CLASSES = ("blank_lines", "header_lines", "bad_shape", "bad_value", "good_lines")
 
 
-def judge_log_lines(lines: DataFrame) -> DataFrame:
+def classify_log_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line_text``'s ``outcome`` and the :data:`EVENT_FIELDS` that could be read from it.
 
     The outcome is the first that applies: blank; malformed unless it is exactly one JSON object; bad_id unless

@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import BinaryType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from rillworks.arguments import require, require_whole_number
+from rillworks.functions.csv_fields import plain_number
 from rillworks.operators.json_lines import parse_json_lines
 from rillworks.sources.base import Source
 
@@ -31,9 +33,11 @@ class FileSource(Source):
     """Streams the files that appear in a folder, at most ``max_files_per_trigger`` in one batch.
 
     ``schema`` is never inferred; give it as Spark's schema JSON or as a StructType. ``options`` go to the format.
-    Spark overlooks subfolders that are not named ``key=value`` unless ``recursive`` is on. With ``strict_json``,
-    JSON files are read by the rules of :func:`~rillworks.operators.json_lines.parse_json_lines` instead of Spark's
-    more lenient ones.
+    Spark overlooks subfolders that are not named ``key=value`` unless ``recursive`` is on.
+
+    ``strict`` gives null where Spark's readers would guess. JSON is then read by the rules of
+    :func:`~rillworks.operators.json_lines.parse_json_lines`. In CSV, integers and decimals must be plain numbers;
+    Spark alone drops their commas, and so reads "12,50" as 1250.
     """
 
     path: str
@@ -42,23 +46,31 @@ class FileSource(Source):
     format: str = "text"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     recursive: bool = False
-    strict_json: bool = False
+    strict: bool = False
 
     def __post_init__(self) -> None:
         require(path=self.path, schema=self.schema, format=self.format)
         require_whole_number("max_files_per_trigger", self.max_files_per_trigger, minimum=1)
         declared_schema(self.schema)
-        if self.strict_json and self.format.lower() != "json":
-            raise ValueError("strict_json applies to the json format only")
+        if self.strict and self.format.lower() not in ("json", "csv"):
+            raise ValueError("strict applies to the json and csv formats only")
 
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         schema = declared_schema(self.schema)
         reader = spark.readStream.options(
             maxFilesPerTrigger=self.max_files_per_trigger, recursiveFileLookup=self.recursive
         ).options(**self.options)
-        if self.strict_json:
+        if not self.strict:
+            return reader.format(self.format).schema(schema).load(self.path)
+        if self.format.lower() == "json":
             return parse_json_lines(reader.text(self.path), "value", schema)
-        return reader.format(self.format).schema(schema).load(self.path)
+        return self._read_strict_csv(reader, schema)
+
+    def _read_strict_csv(self, reader: DataStreamReader, schema: StructType) -> DataFrame:
+        numbers = [column for column in schema if isinstance(column.dataType, (DecimalType, IntegralType))]
+        as_text = [StructField(column.name, StringType()) if column in numbers else column for column in schema]
+        rows = reader.schema(StructType(as_text)).csv(self.path)
+        return rows.withColumns({column.name: plain_number(rows[column.name], column.dataType) for column in numbers})
 
 
 @dataclass(frozen=True)

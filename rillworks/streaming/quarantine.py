@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillworks.operators.small_tables import no_rows
-from rillworks.operators.validation import ACCEPTED, EVENT_FIELDS, judge_log_lines
+from rillworks.operators.validation import ACCEPTED, EVENT_FIELDS, classify_log_lines
 from rillworks.sinks import BatchFolderSink, Sink
 from rillworks.sinks.base import RunOptions
 from rillworks.streaming.job import StreamJob
@@ -24,7 +24,7 @@ def ingest_log_lines(lines: DataFrame, events_path: str, quarantine_path: str, *
     exactly one of them wherever the job was interrupted. The job's output is the two tables together.
     """
     sink = _QuarantiningSink(BatchFolderSink(events_path), BatchFolderSink(quarantine_path))
-    return StreamJob(judge_log_lines(lines), sink, checkpoint)
+    return StreamJob(classify_log_lines(lines), sink, checkpoint)
 
 
 @dataclass(frozen=True)
@@ -38,19 +38,19 @@ class _QuarantiningSink(Sink):
         return run.writer(rows).foreachBatch(self._write).start()
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        judged = no_rows(spark, schema)
-        events = self.events.read(spark, _accepted(judged).schema).withColumn("outcome", F.lit(ACCEPTED))
-        return events.unionByName(self.quarantine.read(spark, _refused(judged).schema), allowMissingColumns=True)
+        classified = no_rows(spark, schema)
+        events = self.events.read(spark, _accepted(classified).schema).withColumn("outcome", F.lit(ACCEPTED))
+        return events.unionByName(self.quarantine.read(spark, _refused(classified).schema), allowMissingColumns=True)
 
-    def _write(self, judged: DataFrame, batch_id: int) -> None:
-        with cached(judged):
-            self.events.write(_accepted(judged), batch_id)
-            self.quarantine.write(_refused(judged), batch_id)
+    def _write(self, classified: DataFrame, batch_id: int) -> None:
+        with cached(classified):
+            self.events.write(_accepted(classified), batch_id)
+            self.quarantine.write(_refused(classified), batch_id)
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == ACCEPTED).drop("line_text", "outcome")
+def _accepted(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("outcome") == ACCEPTED).drop("line_text", "outcome")
 
 
-def _refused(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") != ACCEPTED).drop(*EVENT_FIELDS)
+def _refused(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("outcome") != ACCEPTED).drop(*EVENT_FIELDS)

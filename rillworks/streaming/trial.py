@@ -46,7 +46,7 @@ def recorded_trial(
 
 
 def load_report(spark: SparkSession, batches: Iterable[Batch], interval_seconds: float) -> DataFrame:
-    """Judge a run in which every batch stands for ``interval_seconds`` of input.
+    """Rate a run in which every batch stands for ``interval_seconds`` of input.
 
     A batch ``kept_up`` if it was done within the interval; otherwise a backlog would build. ``sustained_per_second``
     is the highest rate that was offered to such a batch, and null if there was none. If the last batch kept up, the

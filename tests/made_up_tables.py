@@ -71,6 +71,9 @@ CSV_LINES = [
     "9223372036854775807,2024-02-29,ed,9999999999.99,largest",
     "9223372036854775808,2025-3-3,flo,99999999999,too large",
     "-5,07.03.2025,gus,n/a,words",
+    '٣,2025-03-03,jo,"12,50",foreign digit and decimal comma',
+    "1.0,2025-03-03,kim, 1.5,point in the id and padded amount",
+    "+9,2025-03-03,lu,-1.25e1,signs and exponent",
     "6,2025-03-03",
     "7,2025-03-03,hal,2.00,surplus,field",
     '8,2025-03-03,ivy,3,"' + 'long ""text"", ' * 3000 + '"',

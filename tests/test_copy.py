@@ -140,6 +140,22 @@ def test_bad_csv_fields_become_null_and_surplus_ones_are_dropped(spark, tmp_path
     assert tuples(rows) == in_order([(date(2025, 3, 3), Decimal("1.01"), 'a,"b\\'), (None,) * 3, (None, None, "wide")])
 
 
+def test_strict_csv_takes_only_plain_numbers(spark, tmp_path, checkpoint, output):
+    inbox = Inbox(tmp_path, "id tinyint, amount decimal(6,2), remark string")
+    inbox.land_text('+1,-1.005,a\n128,"12,50",b\n٣, 1,c\n1.0,1e2,d\n,1e99,e')
+    source = inbox.source("csv", options=STANDARD_CSV, strict=True)
+    rows = copy(spark, source, FileSink(output, "parquet"), checkpoint=checkpoint).result()
+    unreadable = [(None, None, remark) for remark in "bce"]
+    assert tuples(rows) == in_order([(1, Decimal("-1.01"), "a"), (None, Decimal("100.00"), "d"), *unreadable])
+
+
+def test_strict_json_gives_one_row_for_each_line_that_is_not_blank(spark, tmp_path, checkpoint, output):
+    inbox = Inbox(tmp_path, "id int, ts timestamp")
+    inbox.land_text('{"id":1,"ts":"2025-03-03T00:00:00"}\n\n[{"id":2},{"id":3}]\n{"id":4} x\n{"id":5,"ts":5}')
+    job = copy(spark, inbox.source("json", strict=True), FileSink(output, "parquet"), checkpoint=checkpoint)
+    assert tuples(job.result()) == in_order([(1, at()), (None, None), (None, None), (5, None)])
+
+
 def test_a_row_becomes_one_compact_json_message(spark, tmp_path, checkpoint, output):
     inbox = Inbox(tmp_path, "ts timestamp, b binary, z int, d double")
     inbox.land_rows((at(seconds=5.678912), b"hi", None, 1e7))
