@@ -116,9 +116,9 @@ def word_count_rate_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     The console shows only a few rows, so the full result is read from the checkpoint.
     """
     with Replay(spark, data_dir) as replay:
-        ticks = replay.rate()
-        checkpoint = replay.output("checkpoint")
-        job = word_count(spark, ticks, ConsoleSink(), text_expression=_UTC_DATE_AND_MINUTE, checkpoint=checkpoint)
+        job = word_count(
+            spark, replay.rate(), ConsoleSink(), text_expression=_UTC_DATE_AND_MINUTE, checkpoint=replay.checkpoint()
+        )
         job.drain()
         return job.state().select("key.word", "value.count")
 

@@ -69,9 +69,8 @@ def word_count_idle_expiry(spark: SparkSession, data_dir: str, idle_seconds: int
     """Count landed words in bounded state, forgetting those unseen for twelve hours. Returns the remembered ones."""
     with Replay(spark, data_dir) as replay:
         lines = _lines_in_time_order(spark, replay)
-        checkpoint = replay.output("checkpoint")
-        stream = lines.read(spark, checkpoint)
-        job = jobs.expiring_word_count(stream, "landed_at", checkpoint=checkpoint, idle_seconds=idle_seconds)
+        stream = replay.stream(lines)
+        job = jobs.expiring_word_count(stream, "landed_at", checkpoint=replay.checkpoint(), idle_seconds=idle_seconds)
         lines.feed(job)
         return job.output()
 

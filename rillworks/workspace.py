@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> Folder:
 class Workspace:
     """A new folder for one run.
 
-    Outputs stay, because the DataFrames that a run returns read them. Scratch folders and checkpoints are
-    removed when the ``with`` block ends well, and kept for inspection when it does not.
+    Outputs stay, because the DataFrames that a run returns read them, and so do the checkpoints that belong to them.
+    Scratch folders are removed when the ``with`` block ends well, and kept for inspection when it does not.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -51,7 +51,7 @@ class Workspace:
         return (self._scratch / name).path
 
     def checkpoint(self, job: str = "job") -> str:
-        return self.scratch(f"{job}-checkpoint")
+        return (self._root / "checkpoints" / job).path
 
     def table_name(self, name: str) -> str:
         """A catalog name that no other run uses."""

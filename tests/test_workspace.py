@@ -28,14 +28,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(session_on(master))
 
 
-def test_scratch_goes_after_success_and_stays_after_failure(spark):
+def test_only_scratch_goes_and_only_after_success(spark):
     with Workspace(spark) as work:
-        kept, scratch = (Folder(spark, path).create() for path in (work.output("a"), work.scratch("a")))
-    assert kept.path.startswith(shared_folder(spark).path)
-    assert (kept.exists(), scratch.exists()) == (True, False)
+        folders = [Folder(spark, path).create() for path in (work.output("a"), work.checkpoint(), work.scratch("a"))]
+    assert all(folder.path.startswith(shared_folder(spark).path) for folder in folders)
+    assert [folder.exists() for folder in folders] == [True, True, False]
 
     with pytest.raises(RuntimeError), Workspace(spark) as work:
-        scratch = Folder(spark, work.checkpoint()).create()
+        scratch = Folder(spark, work.scratch("a")).create()
         raise RuntimeError("made to fail")
     assert scratch.exists()
 
