@@ -43,6 +43,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns:
     return spark.tvf.inline(F.from_json(F.lit(objects), ArrayType(schema)))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return small_table(spark, [], schema).limit(0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
 
@@ -12,7 +13,7 @@ _FINISHED = "_FINISHED"
 
 
 class Folder:
-    """A path on a Hadoop file system. It handles names and markers only; rows always go through Spark."""
+    """A path on a Hadoop file system. It handles names and small files only; rows always go through Spark."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -55,6 +56,16 @@ class Folder:
         found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return [Folder(self.spark, path) for path in sorted(entry.getPath().toString() for entry in found)]
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file at this path."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must be new."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(content)
+
     def create(self) -> Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -87,7 +98,7 @@ class Folder:
             return markers[0].parent
         attempt = self / uuid4().hex
         write(attempt.path)
-        self._file_system.create((attempt / _FINISHED)._hadoop_path).close()
+        (attempt / _FINISHED).write_bytes(b"")
         return attempt
 
     def finished(self, pattern: str) -> dict[str, Folder]:
