@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,9 @@ def mix(values: np.ndarray, seed: int | np.ndarray = 0) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def string_hashes(strings: pa.Array) -> np.ndarray:
+def string_hashes(strings: pa.Array, seed: int = 0) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded, repeat(seed)), np.uint64, len(encoded))
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

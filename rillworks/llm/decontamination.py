@@ -11,15 +11,13 @@ nothing, and an empty table of documents gives no rows.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.arguments import require_whole_number
 from rillworks.functions.binding import let
-from rillworks.llm.joins import split_by_keys
-from rillworks.llm.tables import Steps, id_and_text, repeated, row_key, whole_text
+from rillworks.llm.joins import split_by_keys, split_documents
+from rillworks.llm.tables import Steps, ascii_lower, id_and_text, repeated, row_key, whole_text
 from rillworks.operators.small_tables import broadcast_if_small, measure
 
 WINDOW_WORDS = 10
@@ -72,7 +70,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which no window of the benchmark occurs."""
     suspects, clean = _with_spans(documents, benchmark, window_words)
-    return clean.select("row.*").union(suspects.where(F.col("spans").isNull()).select("row.*"))
+    return clean.union(suspects.where(F.col("spans").isNull()).select("row.*"))
 
 
 def remove_contaminated_spans(
@@ -81,12 +79,11 @@ def remove_contaminated_spans(
     """All rows, with each hit word and the separators after it cut out of ``text``. Nothing else changes."""
     suspects, clean = _with_spans(documents, benchmark, window_words)
     rest = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_cut(whole_text("row.text"), F.col("spans")))
-    return clean.select("row.*").union(suspects.withColumn("row", F.col("row").withField("text", rest)).select("row.*"))
+    return clean.union(suspects.withColumn("row", F.col("row").withField("text", rest)).select("row.*"))
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
 def _window() -> Column:
@@ -129,10 +126,9 @@ def _cut(text: Column, spans: Column) -> Column:
 
 
 def _with_spans(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
-    """Each document as a ``row``: those that may be hit with their ``spans``, and the others without a shuffle."""
+    """The documents that may be hit, as a ``row`` with its ``spans``, and the others, which need no shuffle."""
     found = find_contamination(documents, benchmark, window_words).where(F.col("n_hit") > 0)
     with Steps(documents.sparkSession) as steps:
         hit = steps.keep(found.select("row_key", "spans").distinct())
-    packed = documents.select(F.struct("*").alias("row"))
-    suspects, clean = split_by_keys(packed, F.col("row.doc_id").cast("bigint"), hit.select("row_key.doc_id"))
-    return suspects.withColumn("row_key", row_key("row.doc_id", "row.text")).join(hit, "row_key", "left"), clean
+    suspects, clean = split_documents(documents, hit)
+    return suspects.join(hit, "row_key", "left"), clean

@@ -66,19 +66,27 @@ def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     return likely.join(wanted.hint("shuffle_hash"), "doc_id")
 
 
+def split_documents(documents: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a ``row_key`` of ``marked``, as (row, row_key), and all others as they are.
+
+    Packed into ``row``, the caller's columns cannot clash with those of a join.
+    """
+    packed = documents.select(F.struct("*").alias("row"))
+    likely, others = split_by_keys(packed, F.col("row.doc_id").cast("bigint"), marked.select("row_key.doc_id"))
+    return likely.withColumn("row_key", row_key("row.doc_id", "row.text")), others.select("row.*")
+
+
 def keep_one_per_group(documents: DataFrame, grouped: DataFrame) -> DataFrame:
     """``documents``, with all their columns, less the rows that lost in their group.
 
     ``grouped`` has ``row_key`` and ``kept`` for every row that is not alone in its group. Of a kept row that is
     repeated, one copy stays. Rows that are alone pass without a shuffle.
     """
-    packed = documents.select(F.struct("*").alias("row"))
-    contested, alone = split_by_keys(packed, F.col("row.doc_id").cast("bigint"), grouped.select("row_key.doc_id"))
+    contested, alone = split_documents(documents, grouped)
     losers = grouped.where(~F.col("kept")).select("row_key")
     winners = (
-        contested.withColumn("row_key", row_key("row.doc_id", "row.text"))
-        .join(losers, "row_key", "left_anti")
+        contested.join(losers, "row_key", "left_anti")
         .withColumn("copy_no", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
         .where(F.col("copy_no") == 1)
     )
-    return alone.select("row.*").union(winners.select("row.*"))
+    return alone.union(winners.select("row.*"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,10 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
