@@ -6,20 +6,30 @@ toxic). Where SQL can state a plan's result, it stands next to the plan, in Duck
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.llm import pieces
+from rillworks.llm import language_model, pieces, pii, toxicity
 from rillworks.llm.decontamination import find_contamination
 from rillworks.llm.exact_dedup import exact_duplicates, without_white_space
+from rillworks.llm.html_text import extract_main_text
 from rillworks.llm.near_dedup import Likeness, near_duplicates
+from rillworks.llm.pii_patterns import PATTERN_KINDS
 from rillworks.llm.tables import whole_text
 from rillworks.llm.token_counts import CountCache, count_tokens
+from rillworks.llm.url_filter import UNWANTED_HOST_WORDS, Rule, hosts_named_with, judge_urls
 from rillworks.llm.vocabularies import Vocabulary
 from rillworks.workspace import Workspace
 
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 _LOWERED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -113,6 +123,24 @@ FROM hashed
 """
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts and a digest of what the patterns found."""
+    documents = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.find_personal_data(documents, pii.train_on_corpus(documents)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     return encoded_and_checked(read_table(spark, data_dir, "documents"))
@@ -127,3 +155,61 @@ def encoded_and_checked(documents: DataFrame) -> DataFrame:
         "token_ids",
         (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or else by a list of the hosts with unwanted words in their names."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, hosts_named_with(pages), URL_RULES)
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, domain, prefix) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}),
+cut AS (SELECT page_id, unnest(regexp_extract(url, '://([^/?#]*)([^?#]*)', ['text', 'rest'])) FROM pages),
+parts AS (SELECT page_id, {_LOWERED_SQL} AS host, coalesce(rest, '') AS path FROM cut),
+ruled AS (
+    SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule,
+           arg_max(verdict, length(domain || prefix)) AS ruling,
+           list_has_any(regexp_split_to_array(host, '[^a-z]+'), {list(UNWANTED_HOST_WORDS)}) AS listed
+    FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    GROUP BY page_id, host, path)
+SELECT page_id, host, path, rule, coalesce(ruling, if(listed, 'block', 'allow')) AS verdict, listed FROM ruled
+"""
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model of six sevenths of them, and under their word counts."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = language_model.train(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of them are held out, for measuring the classifier."""
+    documents = read_table(spark, data_dir, "documents")
+    return toxicity.score(documents, trained_toxicity_model(documents, data_dir)).select(
+        "doc_id", _in_fold(0, 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def trained_toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier for these documents, from the labels that are not held out."""
+    return toxicity.train(documents, read_table(documents.sparkSession, data_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, with its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -1,17 +1,82 @@
-"""The corpus plans on the recorded tables, against their SQL in DuckDB."""
+"""The corpus plans on the recorded tables, against their SQL in DuckDB or a plain computation."""
+
+import hashlib
+import html
+import os
+import re
+import zlib
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from rillworks.llm import plans
-from tests.support import assert_matches_sql
+from tests.llm.support import plain_words
+from tests.llm.test_pii import by_plain_patterns
+from tests.support import assert_matches_sql, in_order, run_sql, tuples
 
 DEFINITIONS = {
     plans.near_duplicate_components: plans.NEAR_DUPLICATE_COMPONENTS_SQL,
     plans.benchmark_overlap: plans.BENCHMARK_OVERLAP_SQL,
     plans.exact_duplicate_groups: plans.EXACT_DUPLICATE_GROUPS_SQL,
+    plans.url_verdicts: plans.URL_VERDICTS_SQL,
 }
 
 
+@pytest.fixture(scope="module")
+def texts(larger_recorded_tables):
+    return dict(tuples(run_sql("SELECT doc_id, coalesce(text, '') FROM documents", larger_recorded_tables)))
+
+
 @pytest.mark.parametrize("plan", DEFINITIONS, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_definition(spark, larger_recorded_tables, plan):
     assert_matches_sql(plan(spark, larger_recorded_tables), DEFINITIONS[plan], larger_recorded_tables)
+
+
+def test_counts_and_ids_are_those_of_the_tokenizer(spark, larger_recorded_tables, texts):
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], plans.PIECE_MODEL))
+    encoded = {doc_id: library.encode(text) for doc_id, text in texts.items()}
+    assert tuples(plans.document_token_counts(spark, larger_recorded_tables)) == in_order(
+        (doc_id, len(texts[doc_id].encode()), len(ids), len(ids) > 4096) for doc_id, ids in encoded.items()
+    )
+    assert tuples(plans.piece_round_trip(spark, larger_recorded_tables)) == in_order(
+        (doc_id, len(ids), ids, True) for doc_id, ids in encoded.items()
+    )
+
+
+def test_pattern_spans_stay_and_clean_documents_get_none(spark, larger_recorded_tables, texts):
+    found = plans.personal_data_spans(spark, larger_recorded_tables).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        base = by_plain_patterns(texts[row.doc_id])
+        listed = ",".join(":".join(map(str, span)) for span in base)
+        assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone"))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert row.spans.startswith(listed)
+        assert re.search("[0-9@]", texts[row.doc_id]) or not row.spans
+
+
+def test_the_bigram_model_beats_word_counts_on_held_out_documents(spark, larger_recorded_tables, texts):
+    found = plans.language_model_scores(spark, larger_recorded_tables).collect()
+    assert {row.doc_id: (row.held_out, row.n_tokens) for row in found} == {
+        doc_id: (zlib.crc32(str(doc_id).encode()) % 7 == 2, len(plain_words(text)) + 1)
+        for doc_id, text in texts.items()
+    }
+    assert {row.train_tokens for row in found} == {sum(row.n_known for row in found if not row.held_out)}
+    assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+
+
+def test_toxicity_on_held_out_labels(spark, larger_recorded_tables):
+    labels = plans.read_table(spark, larger_recorded_tables, "labels")
+    held_out = plans.toxicity_scores(spark, larger_recorded_tables).where("held_out").join(labels, "doc_id").collect()
+    caught = sum(row.toxic and row.predicted for row in held_out)
+    assert caught >= 0.8 * sum(row.toxic for row in held_out) > 0
+    assert caught >= 0.9 * sum(row.predicted for row in held_out)
+
+
+def test_main_texts_are_the_articles(spark, larger_recorded_tables):
+    expected = []
+    for page_id, url, page in tuples(run_sql("SELECT page_id, url, html FROM pages", larger_recorded_tables)):
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        expected.append((page_id, url, text, len(text)))
+    assert tuples(plans.page_main_texts(spark, larger_recorded_tables)) == in_order(expected)
