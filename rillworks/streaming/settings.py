@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -11,12 +11,15 @@ from rillworks.storage import Folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 _DEFAULTS = {
     # A vocabulary outgrows any heap. RocksDB keeps it on disk, and uploads only each batch's changes.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report costs a lookup with every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    COUNT_STATE_ROWS: "false",
 }
 
 # On a mounted disk, Spark's default manager starts several shell commands for every file it commits.
@@ -28,16 +31,27 @@ _MOUNTED_DISK_DEFAULTS = {
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Fill in the defaults for the length of the block. A stream keeps the settings it was started with."""
-    defaults = {**_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def stream_defaults(spark: SparkSession, checkpoint: str, required: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Fill in the defaults and set what is ``required`` during the block. A stream keeps what it was started with."""
+    defaults = {**_DEFAULTS, STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     if Folder(spark, checkpoint).scheme == "file":
         defaults |= _MOUNTED_DISK_DEFAULTS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+    with session_settings(spark, {**unset, **(required or {})}):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` during the block, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
