@@ -8,10 +8,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillworks.streaming.settings import session_settings
 from rillworks.workspace import Workspace
 
 ROW_KEY = "row_key struct<doc_id:bigint,text_hash:bigint>"
 
+# Once a table is written, the shuffle files behind it are dead, and need not wait for a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def whole_text(column: str = "text") -> Column:
     """A text in which null is the empty string and each invalid UTF-8 sequence is U+FFFD."""
@@ -53,6 +57,7 @@ class Steps(Workspace):
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    # Small row groups keep the writers' buffers small and let readers split the files finely.
-    rows.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
+    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        # Small row groups keep the writers' buffers small and let readers split the files finely.
+        rows.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
