@@ -46,7 +46,8 @@ _WITHOUT_JOINERS = str.maketrans("", "", _JOINERS)
 _LENGTH_CLASSES = (3, 7, 11, 22)
 _N_SHAPES = 8 * (len(_LENGTH_CLASSES) + 1)
 _SLOT_SIZE = _N_SHAPES * 2 * (len(_CUES) + 1)
-_CHAIN, _PLAIN_SKIP, _CUED_SKIP = range(3)
+# The first two kinds of edges. The third are the skip edges whose anchor has a cue.
+_CHAIN, _PLAIN_SKIP = 0, 1
 
 
 def train(examples: Sequence[Example]) -> Crf:

@@ -54,7 +54,8 @@ def test_the_fast_searches_equal_the_plain_patterns(text):
 
 
 def test_endless_runs_take_no_time(model):
-    assert [kind for kind, _ in found_in("a" * 10**6 + " @x.y " + "1" * 10**6 + " " + "@a" * 10**5, model)] == ["number"]
+    text = "a" * 10**6 + " @x.y " + "1" * 10**6 + " " + "@a" * 10**5
+    assert [kind for kind, _ in found_in(text, model)] == ["number"]
 
 
 def test_beliefs_are_the_exact_marginals_on_a_tree_and_close_to_them_on_a_loop():

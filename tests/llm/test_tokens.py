@@ -1,10 +1,10 @@
 """Token counts and SentencePiece ids, against the tokenizer libraries."""
 
+import hashlib
 import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -46,7 +46,7 @@ def test_each_distinct_text_is_encoded_once_per_tokenizer(spark, vocabulary, lib
 
 def test_stored_counts_are_used_and_unfinished_appends_are_not(spark, vocabulary, output):
     def entry(text, n_tokens):
-        return spark.range(1).select(F.unhex(F.sha2(F.lit(text), 256)), F.col("id") + n_tokens).toDF("digest", "n_tokens")
+        return frame(spark, [(hashlib.sha256(text.encode()).digest(), n_tokens)], "digest binary, n_tokens bigint")
 
     cache = CountCache(spark, output)
     cache.append(vocabulary, entry("stored", 77))
