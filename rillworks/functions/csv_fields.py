@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, StructField, StructType
 
 # One field and its comma, right after the previous one. Possessive loops keep long lines off the stack.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\z"
+# Rounding takes time that grows with the exponent, so it may have four digits after any leading zeros.
+_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\z"
+
+
+def parse_line(line: Column, schema: StructType, options: Mapping[str, str]) -> Column:
+    """Spark's reading of one line. An empty field goes first, as the parser would drop a leading U+FEFF."""
+    separator = options.get("sep", options.get("delimiter", ",")).replace("\\t", "\t")
+    padded = StructType([StructField("_before_line", StringType()), *schema])
+    return F.from_csv(F.concat(F.lit(separator), line), padded.toNullable().toDDL(), options)
 
 
 def raw_fields(line: Column) -> Column:
@@ -28,8 +38,10 @@ def is_value_of(text: Column, data_type: DataType) -> Column:
     return (text == "") | (text.rlike(rf"\A(?:{_notation(data_type)})\z") & text.try_cast(data_type).isNotNull())
 
 
-def plain_number(text: Column, data_type: DataType) -> Column:
-    """``text`` as a number of the type, rounded half up, or null if it holds anything but ASCII number notation."""
+def plain_value(text: Column, data_type: DataType) -> Column:
+    """``text`` as a date from yyyy-MM-dd, or as a number from ASCII notation, rounded half up; else null."""
+    if isinstance(data_type, DateType):
+        return F.when(is_value_of(text, data_type), text.try_cast(data_type))
     return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
 
 

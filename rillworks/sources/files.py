@@ -8,11 +8,13 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import BinaryType, DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from rillworks.arguments import require, require_whole_number
-from rillworks.functions.csv_fields import plain_number
+from rillworks.functions.csv_fields import parse_line, plain_value
+from rillworks.functions.text import is_blank
 from rillworks.operators.json_lines import parse_json_lines
 from rillworks.sources.base import Source
 
@@ -27,6 +29,10 @@ STANDARD_CSV = {
     "maxColumns": "1000000",
 }
 
+# CSV options under which a row is not simply a line of UTF-8, so that Spark's reader has to find the rows.
+_WHOLE_FILE_OPTIONS = {"header", "multiline", "comment", "encoding", "charset"}
+_ANY_AGE_SECONDS = 2**50
+
 
 @dataclass(frozen=True)
 class FileSource(Source):
@@ -37,7 +43,11 @@ class FileSource(Source):
 
     ``strict`` gives null where Spark's readers would guess. JSON is then read by the rules of
     :func:`~rillworks.operators.json_lines.parse_json_lines`. In CSV, integers and decimals must be plain numbers;
-    Spark alone drops their commas, and so reads "12,50" as 1250.
+    Spark alone drops their commas, and so reads "12,50" as 1250. Years have four digits, and only lines of spaces
+    and tabs count as blank.
+
+    A file is taken however old it is, as one that is moved in keeps its time. The price is that Spark remembers the
+    name of every file. ``max_file_age_seconds`` bounds that memory, and skips files so much older than the newest.
     """
 
     path: str
@@ -47,10 +57,13 @@ class FileSource(Source):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     recursive: bool = False
     strict: bool = False
+    max_file_age_seconds: int | None = None
 
     def __post_init__(self) -> None:
         require(path=self.path, schema=self.schema, format=self.format)
         require_whole_number("max_files_per_trigger", self.max_files_per_trigger, minimum=1)
+        if self.max_file_age_seconds is not None:
+            require_whole_number("max_file_age_seconds", self.max_file_age_seconds, minimum=1)
         declared_schema(self.schema)
         if self.strict and self.format.lower() not in ("json", "csv"):
             raise ValueError("strict applies to the json and csv formats only")
@@ -58,7 +71,9 @@ class FileSource(Source):
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         schema = declared_schema(self.schema)
         reader = spark.readStream.options(
-            maxFilesPerTrigger=self.max_files_per_trigger, recursiveFileLookup=self.recursive
+            maxFilesPerTrigger=self.max_files_per_trigger,
+            maxFileAge=f"{self.max_file_age_seconds or _ANY_AGE_SECONDS}s",
+            recursiveFileLookup=self.recursive,
         ).options(**self.options)
         if not self.strict:
             return reader.format(self.format).schema(schema).load(self.path)
@@ -67,10 +82,18 @@ class FileSource(Source):
         return self._read_strict_csv(reader, schema)
 
     def _read_strict_csv(self, reader: DataStreamReader, schema: StructType) -> DataFrame:
-        numbers = [column for column in schema if isinstance(column.dataType, (DecimalType, IntegralType))]
-        as_text = [StructField(column.name, StringType()) if column in numbers else column for column in schema]
-        rows = reader.schema(StructType(as_text)).csv(self.path)
-        return rows.withColumns({column.name: plain_number(rows[column.name], column.dataType) for column in numbers})
+        options = {name.lower(): value for name, value in self.options.items()}
+        has_iso_dates = options.get("dateformat") in (None, STANDARD_CSV["dateFormat"])
+        kinds = (DecimalType, IntegralType, DateType) if has_iso_dates else (DecimalType, IntegralType)
+        checked = [column for column in schema if isinstance(column.dataType, kinds)]
+        as_text = StructType([StructField(col.name, StringType()) if col in checked else col for col in schema])
+        if _WHOLE_FILE_OPTIONS.isdisjoint(options):
+            lines = reader.text(self.path).where(~is_blank("value"))
+            rows = lines.select(parse_line(F.col("value"), as_text, options).alias("row"))
+            rows = rows.select([rows["row"][name].alias(name) for name in schema.names])
+        else:
+            rows = reader.schema(as_text).csv(self.path)
+        return rows.withColumns({column.name: plain_value(rows[column.name], column.dataType) for column in checked})
 
 
 @dataclass(frozen=True)

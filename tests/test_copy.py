@@ -1,6 +1,8 @@
 """The copy job: what it writes, and how it stops, fails and resumes."""
 
+import os
 import random
+import time
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -149,6 +151,36 @@ def test_strict_csv_takes_only_plain_numbers(spark, tmp_path, checkpoint, output
     assert tuples(rows) == in_order([(1, Decimal("-1.01"), "a"), (None, Decimal("100.00"), "d"), *unreadable])
 
 
+def test_strict_csv_keeps_lines_of_control_characters_and_checks_dates(spark, tmp_path, checkpoint, output):
+    inbox = Inbox(tmp_path, "remark string, day date, amount decimal(6,2)")
+    inbox.land_text('\f\n\x1f\n \t\n\ufeffa,+12025-03-03,1e0001\n"b""",2025-03-03\n')
+    source = inbox.source("csv", options=STANDARD_CSV, strict=True)
+    rows = copy(spark, source, FileSink(output, "parquet"), checkpoint=checkpoint).result()
+    assert tuples(rows) == in_order(
+        [("\f", None, None), ("\x1f", None, None), ("\ufeffa", None, Decimal("10.00")), ('b"', date(2025, 3, 3), None)]
+    )
+
+
+@pytest.mark.parametrize(("content", "options"), [("1;03.03.2025", {}), ("n;day\n1;03.03.2025", {"header": "true"})])
+def test_strict_csv_follows_the_callers_options(spark, tmp_path, checkpoint, output, content, options):
+    inbox = Inbox(tmp_path, "n int, day date")
+    inbox.land_text(content)
+    source = inbox.source("csv", options={"sep": ";", "dateFormat": "dd.MM.yyyy", **options}, strict=True)
+    rows = copy(spark, source, FileSink(output, "parquet"), checkpoint=checkpoint).result()
+    assert tuples(rows) == [(1, date(2025, 3, 3))]
+
+
+@pytest.mark.parametrize(("max_age", "copied"), [(None, [("new",), ("old",)]), (86_400, [("new",)])])
+def test_a_month_old_file_is_copied_unless_an_age_limit_is_set(spark, tmp_path, checkpoint, output, max_age, copied):
+    inbox = Inbox(tmp_path)
+    job = copy(spark, inbox.source(max_file_age_seconds=max_age), FileSink(output), checkpoint=checkpoint)
+    inbox.land_text("new\n")
+    job.drain()
+    os.utime(inbox.land_text("old\n"), (time.time() - 30 * 86_400,) * 2)
+    job.drain()
+    assert tuples(job.result()) == copied
+
+
 def test_strict_json_gives_one_row_for_each_line_that_is_not_blank(spark, tmp_path, checkpoint, output):
     inbox = Inbox(tmp_path, "id int, ts timestamp")
     inbox.land_text('{"id":1,"ts":"2025-03-03T00:00:00"}\n\n[{"id":2},{"id":3}]\n{"id":4} x\n{"id":5,"ts":5}')
