@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 
 from rillworks.functions.binding import let
 
-_ITEMS = "__rillworks_items"
-_END = "__rillworks_end"
-_ERROR = "__rillworks_error"
+# Marks that are put around and into a text. They are drawn anew in every process, so no data can imitate them.
+_ITEMS, _END, _ERROR, _NUMBER = (f"_{uuid4().hex}" for _ in range(4))
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
@@ -20,7 +21,7 @@ def json_object(text: Column, values: Sequence[str], texts: Sequence[str] = ())
     """Top-level fields of ``text`` as a struct, or null unless the text is exactly one JSON object.
 
     Fields in ``values`` are variants, which keep their JSON type. Fields in ``texts`` are strings: JSON strings
-    unescaped, and other values as their JSON text.
+    unescaped, and other values as their JSON text, with numbers as they were written.
 
     A variant cannot hold an object that repeats a name, and Spark then gives up on the whole text. Such a text is
     read again one field at a time, with an empty object standing for the value at fault.
@@ -34,8 +35,30 @@ def json_object(text: Column, values: Sequence[str], texts: Sequence[str] = ())
         fields = [*map(on_its_own, values), *(strings[name].alias(name) for name in (*texts, _END))]
         return F.when(strings.isNotNull(), F.struct(*fields))
 
-    at_once = _parse(text, values, texts)
-    return F.coalesce(at_once, let(_parse(text, [], texts), field_by_field)) if values else at_once
+    parsed = _parse(text, values, texts)
+    if values:
+        parsed = F.coalesce(parsed, let(_parse(text, [], texts), field_by_field))
+    return let(parsed, lambda fields: _with_written_numbers(text, fields, texts)) if texts else parsed
+
+
+def without_string_values(text: Column) -> Column:
+    """Valid JSON with every string emptied that is a value and not a name."""
+    return F.regexp_replace(text, rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', '$1""')
+
+
+def _with_written_numbers(text: Column, fields: Column, texts: Sequence[str]) -> Column:
+    """Spark writes numbers anew from doubles. Where that could show, parse again with them as marked strings."""
+    marked = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)([\d-][\d.eE+-]*+)', f'$1"{_NUMBER}$2"')
+
+    def restored(again: Column) -> Column:
+        result = fields
+        for name in texts:
+            unmarked = F.regexp_replace(again[name], rf'\A{_NUMBER}|"{_NUMBER}([^"]*)"', "$1")
+            result = result.withField(f"`{name.replace('`', '``')}`", unmarked)
+        return result
+
+    is_at_risk = text.rlike(r"[:,\[]\s*+(-?\d++[.eE]|-0)")
+    return F.when(is_at_risk, let(_parse(marked, [], texts), restored)).otherwise(fields)
 
 
 def _parse(text: Column, values: Sequence[str], texts: Sequence[str]) -> Column:
@@ -54,7 +77,7 @@ def _parse(text: Column, values: Sequence[str], texts: Sequence[str]) -> Column:
 
     def sole_object(parsed: Column) -> Column:
         items = parsed[_ITEMS]
-        return F.when(parsed[_ERROR].isNull() & F.get(items, 1)[_END], F.get(items, 0))
+        return F.when(parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END], F.get(items, 0))
 
     return let(F.from_json(framed, schema, _STRICT), sole_object)
 

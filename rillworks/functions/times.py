@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillworks.functions.binding import let
+
 SECOND = 1
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -16,6 +19,32 @@ _DATE_AND_MINUTE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"
 _ZONED_TIME = rf"\A{_DATE_AND_MINUTE}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})\z"
 _ISO_TIME = rf"\A{_DATE_AND_MINUTE}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}(:?\d{{2}})?)?\z"
 
+# From ISO 8601's basic format and its decimal comma to the extended format with a point.
+_ISO_REWRITES = (
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)", "$1-$2-$3T$4:$5"),
+    (",", "."),
+)
+
+# The codes of percent notation, each with its Spark datetime pattern.
+_PERCENT_CODES = {
+    "%Y": "yyyy",
+    "%y": "yy",
+    "%m": "MM",
+    "%b": "MMM",
+    "%B": "MMMM",
+    "%d": "dd",
+    "%j": "DDD",
+    "%a": "EEE",
+    "%A": "EEEE",
+    "%F": "yyyy-MM-dd",
+    "%H": "HH",
+    "%I": "hh",
+    "%p": "a",
+    "%M": "mm",
+    "%S": "ss",
+}
+
 
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day starts."""
@@ -37,6 +66,24 @@ def format_utc(instant: Column | str, pattern: str) -> Column:
     return F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"})
 
 
+def format_percent(instant: Column | str, pattern: str) -> Column:
+    """Write an instant in UTC by a pattern such as %Y/%m/%d, in which other characters stand for themselves."""
+    parts = (
+        format_utc(instant, _PERCENT_CODES[part]) if part in _PERCENT_CODES else F.lit(part.replace("%%", "%"))
+        for part in percent_parts(pattern)
+    )
+    return F.concat(*parts)
+
+
+def percent_parts(pattern: str) -> list[str]:
+    """The codes of a pattern in percent notation and the text between them. Unknown codes are refused."""
+    parts = re.findall("%.?|[^%]+", pattern, re.DOTALL)
+    for part in parts:
+        if part.startswith("%") and part not in (*_PERCENT_CODES, "%%"):
+            raise ValueError(f"the code {part} is not supported; use {' '.join(_PERCENT_CODES)}, or %% for a % sign")
+    return parts
+
+
 def zoned_time(text: Column) -> Column:
     """Read yyyy-MM-ddTHH:mm:ss, up to six decimals and Z or an offset like +05:30. Anything else is null."""
     return F.when(text.rlike(_ZONED_TIME), text.try_cast("timestamp"))
@@ -44,6 +91,12 @@ def zoned_time(text: Column) -> Column:
 
 def iso_time(text: Column) -> Column:
     """Read an ISO 8601 date and time, taken as UTC unless it has an offset. Anything else is null."""
+    for pattern, replacement in _ISO_REWRITES:
+        text = F.regexp_replace(text, pattern, replacement)
+    return let(text, _extended_iso_time)
+
+
+def _extended_iso_time(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, rf"\A({_DATE_AND_MINUTE})(?!:)", "$1:00")
     zone = F.when(text.rlike(r"T[^Z+-]*\z"), "Z").otherwise("")
     return F.when(text.rlike(_ISO_TIME), F.concat(with_seconds, zone).try_cast("timestamp"))

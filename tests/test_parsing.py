@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rillworks.functions.json_values import json_integer, json_object, json_string
 from rillworks.functions.text import strip_white_space, utf8_text, word_total
-from rillworks.functions.times import HOUR, floor_time, format_utc, iso_time, utc_day, zoned_time
+from rillworks.functions.times import HOUR, floor_time, format_percent, format_utc, iso_time, utc_day, zoned_time
 from rillworks.operators.envelopes import unwrap_records
 from rillworks.operators.json_lines import parse_json_lines
 from rillworks.operators.messages import ARCHIVE_COLUMNS, as_consumed, encode_json
@@ -65,6 +65,26 @@ def test_a_value_that_does_not_fit_makes_only_its_own_field_null(spark):
     assert tuples(parsed) == in_order([(1, 1.5, ["a"], '{"k":1}'), (None, None, None, "2"), (None,) * 4])
 
 
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    texts = ["1.10", "12345678901234567890.123456789", "1e999", "-0", '{"2.50":[1.50,"\\"3.0",-2E+1,7]}']
+    lines = [f'{{"n":{n},"s": {text}}}' for n, text in enumerate(texts)]
+    lines += ['{"n":9,"x":0.5,"s":"a: 1.10"}', "{1.5:2.0}"]
+    parsed = parse_json_lines(frame(spark, zip(lines), "value string"), "value", StructType.fromDDL("n int, s string"))
+    assert tuples(parsed) == in_order([*enumerate(texts), (9, "a: 1.10"), (None, None)])
+
+
+def test_no_field_name_can_pass_for_the_end_of_a_text(spark):
+    lines = {'{"a":1},{"__rillworks_end":true}': None, '{"a":1,"__rillworks_end":"x"}': 1, '{"a":1},{}]}': None}
+    parsed = frame(spark, zip(lines), "text string").withColumn("o", json_object(F.col("text"), ["a"]))
+    assert dict(tuples(parsed.select("text", json_integer(F.col("o.a"))))) == lines
+
+
+def test_percent_patterns_agree_with_python(spark):
+    pattern, times = " %Y/%y %m%b%B '%d' %j%a%A\"%F/%Hh%I%p%M%S %%d ", [at(seconds=-1), at(days=200, seconds=3723)]
+    found = frame(spark, zip(times), "t timestamp").select(format_percent("t", pattern))
+    assert tuples(found) == in_order((time.strftime(pattern),) for time in times)
+
+
 @pytest.mark.parametrize(
     ("read", "times"),
     [
@@ -72,6 +92,8 @@ def test_a_value_that_does_not_fit_makes_only_its_own_field_null(spark):
         (zoned_time, dict.fromkeys(["2025-03-03T00:00:00.1234567Z", "2025-03-03T00:00:00Z\n", "2025-03-03T00:00:60Z"])),
         (iso_time, {"2025-03-03T01:00": at(hours=1), "2025-03-03T01:00-01": at(hours=2), "2025-02-29T00:00:00Z": None}),
         (iso_time, {"2025-03-03T00:00:00.1234567+0000": at(microseconds=123456), "2025": None, "now": None}),
+        (iso_time, {"20250303T040506Z": at(seconds=14_706), "2025-03-03T04:05:06,5Z": at(seconds=14_706.5)}),
+        (iso_time, {"20250303T0405+0100": at(minutes=185), "20250303T04050Z": None, "20250303T0405:06": None}),
     ],
 )
 def test_times_are_read_strictly(spark, read, times):
