@@ -1,7 +1,8 @@
 """Copies between files, topics, tables and the console.
 
 Recorded topics and folders of messages stand for a broker here. ``KafkaSource`` and ``KafkaSink`` take their places
-with no other change, and so does an Iceberg ``TableSink`` for the Parquet tables.
+with the same subscriptions and offsets, except that a broker needs a starting offset for every partition or for none.
+An Iceberg ``TableSink`` takes the place of the Parquet tables.
 """
 
 from __future__ import annotations

@@ -21,33 +21,38 @@ PartitionOffsets = Mapping[str, Mapping[int, int]]
 class KafkaSource(Source):
     """Subscribes to topics and streams their records undecoded. It needs Spark's Kafka connector on the class path.
 
-    ``starting_offsets`` is earliest, latest, or an offset for every partition by topic, as a mapping or as JSON,
-    where -2 means earliest and -1 latest. It applies to the first run only; a restart follows the checkpoint.
+    ``subscribe`` names topics exactly; None takes all. ``starting_offsets`` is earliest, latest, or an offset for
+    every partition, where -2 means earliest and -1 latest: by topic as a mapping or as JSON, or as a DataFrame of
+    ``topic``, ``partition_no`` and ``start_offset``. It applies to the first run; a restart follows the checkpoint.
     ``client_options`` are consumer settings such as ``security.protocol``. They are never shown or logged.
     ``min_partitions`` spreads a batch over that many tasks, which splits a partition that carries most of the load.
     """
 
     bootstrap_servers: str
-    subscribe: str | Sequence[str]
-    starting_offsets: str | PartitionOffsets
+    subscribe: str | Sequence[str] | None
+    starting_offsets: str | PartitionOffsets | DataFrame
     fail_on_data_loss: bool = True
     max_offsets_per_trigger: int | None = None
     min_partitions: int | None = None
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
-        require(bootstrap_servers=self.bootstrap_servers, subscribe=self.subscribe)
-        parse_starting_offsets(self.starting_offsets)
+        require(bootstrap_servers=self.bootstrap_servers)
+        if self.subscribe is not None:
+            require(subscribe=name_list(self.subscribe))
+        if not isinstance(self.starting_offsets, DataFrame):
+            parse_starting_offsets(self.starting_offsets)
         for name in ("max_offsets_per_trigger", "min_partitions"):
             if getattr(self, name) is not None:
                 require_whole_number(name, getattr(self, name), minimum=1)
 
     def reader_options(self) -> dict[str, str]:
         offsets = parse_starting_offsets(self.starting_offsets)
+        topics = {"subscribe": ",".join(name_list(self.subscribe))} if self.subscribe else {"subscribePattern": ".*"}
         limits = {"maxOffsetsPerTrigger": self.max_offsets_per_trigger, "minPartitions": self.min_partitions}
         return {
             **client_settings(self.bootstrap_servers, self.client_options),
-            "subscribe": ",".join(name_list(self.subscribe)),
+            **topics,
             "startingOffsets": offsets if isinstance(offsets, str) else json.dumps(offsets),
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
             **{name: str(limit) for name, limit in limits.items() if limit is not None},
@@ -63,9 +68,14 @@ def client_settings(bootstrap_servers: str, client_options: Mapping[str, str]) -
     return {f"kafka.{name}": value for name, value in settings.items()}
 
 
-def parse_starting_offsets(offsets: str | PartitionOffsets) -> str | dict[str, dict[int, int]]:
+def parse_starting_offsets(offsets: str | PartitionOffsets | DataFrame) -> str | dict[str, dict[int, int]]:
     """The word earliest or latest, or checked offsets by topic and partition."""
     require(starting_offsets=offsets)
+    if isinstance(offsets, DataFrame):
+        # A broker's partitions bound these rows, and Spark lists them all for every batch anyway.
+        starts, offsets = offsets.select("topic", "partition_no", "start_offset").collect(), {}
+        for topic, partition_no, start in starts:
+            offsets.setdefault(topic, {})[partition_no] = start
     if isinstance(offsets, str) and offsets.strip().lower() in ("earliest", "latest"):
         return offsets.strip().lower()
     try:

@@ -155,3 +155,10 @@ def test_a_catalog_is_defined_before_its_table_is_written(spark, tmp_path, check
         copy(session, Inbox(tmp_path).source(), table, checkpoint=checkpoint).drain()
     with pytest.raises(ValueError, match="already defines spark.sql.catalog.lake.warehouse"):
         Catalog("lake", "hadoop", warehouse="/elsewhere", implementation="no.such.Catalog").register(session)
+
+
+def test_a_broker_takes_the_subscriptions_that_a_recording_takes(spark):
+    starts = spark.sql("VALUES ('a', 0, 5L), ('a', 1, -2L) AS starts(topic, partition_no, start_offset)")
+    options = KafkaSource("b:1", None, starts).reader_options()
+    assert "subscribe" not in options
+    assert (options["subscribePattern"], options["startingOffsets"]) == (".*", '{"a": {"0": 5, "1": -2}}')
