@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,35 +13,42 @@ from rillworks.storage import Folder
 from rillworks.streaming.job import StreamJob
 from rillworks.streaming.progress import BatchLog
 
+ANY_NUMBER_OF_FILES = 2**31 - 1
+
 _NUMBER = "delivery_no"
-_ANY_NUMBER_OF_FILES = 2**31 - 1
+_FILES_PER_TASK = 4
 
 
 class Deliveries(Source):
     """Splits ``rows`` at the ascending values ``cuts`` of ``position``, and lands the parts in an inbox one by one.
 
     Delivery 1 holds the rows before the first cut; the last one holds the rest, null positions included. Jobs with
-    a watermark need their history in time order like this, or they would drop the older part as late. The split
-    takes no shuffle, and a delivery lands in one rename, so ``path`` needs a file system that renames atomically.
+    a watermark need their history in time order like this, or they would drop the older part as late. A few
+    deliveries are split off without a shuffle; more are gathered first, so that no task writes a file for each. A
+    delivery lands in one rename, so ``path`` needs a file system that renames atomically.
     """
 
     def __init__(self, rows: DataFrame, position: Column, cuts: Sequence[object], path: str) -> None:
-        passed = [F.coalesce(position >= F.lit(cut), F.lit(True)).cast("int") for cut in cuts]
         root = Folder(rows.sparkSession, path)
         self._waiting = root / "waiting"
         self._inbox = (root / "inbox").create()
-        rows.withColumn(_NUMBER, sum(passed, F.lit(1))).write.partitionBy(_NUMBER).parquet(self._waiting.path)
+        numbered = rows.withColumn(_NUMBER, _cuts_passed(position, cuts) + 1)
+        if len(cuts) >= _FILES_PER_TASK:
+            numbered = numbered.hint("rebalance", _NUMBER)
+        numbered.write.partitionBy(_NUMBER).parquet(self._waiting.path)
         self.schema = rows.schema
         self.numbers = sorted(int(part.name.partition("=")[2]) for part in self._waiting.glob(f"{_NUMBER}=*"))
 
     @classmethod
     def by_share(cls, rows: DataFrame, position: Column, shares: Sequence[float], path: str) -> Deliveries:
         """Deliveries in order of a numeric ``position``, whose sizes are roughly in the proportions of ``shares``."""
-        quantiles = [sum(shares[:count]) / sum(shares) for count in range(1, len(shares))]
-        cuts = rows.agg(F.percentile_approx(position, quantiles, 1000)).first()[0] if quantiles else None
+        *parts, total = accumulate(shares)
+        quantiles = [so_far / total for so_far in parts]
+        accuracy = max(1000, 20 * len(shares))
+        cuts = rows.agg(F.percentile_approx(position, quantiles, accuracy)).first()[0] if quantiles else None
         return cls(rows, position, cuts or [], path)
 
-    def inbox(self, max_files_per_trigger: int = _ANY_NUMBER_OF_FILES) -> FileSource:
+    def inbox(self, max_files_per_trigger: int = ANY_NUMBER_OF_FILES) -> FileSource:
         return FileSource(self._inbox.path, self.schema.json(), max_files_per_trigger, "parquet", recursive=True)
 
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -51,11 +59,11 @@ class Deliveries(Source):
         if number in self.numbers:
             (self._waiting / f"{_NUMBER}={number}").move_to(self._inbox / f"delivery-{number}")
 
-    def feed(self, job: StreamJob) -> BatchLog:
-        """Run a job that reads this source, landing each delivery once the previous one is committed."""
+    def feed(self, job: StreamJob, numbers: Sequence[int] | None = None) -> BatchLog:
+        """Run a job that reads this source, landing all deliveries or some, each once the one before is committed."""
         with job.running() as query:
             log = BatchLog(query)
-            for number in self.numbers:
+            for number in self.numbers if numbers is None else numbers:
                 self.land(number)
                 query.processAllAvailable()
                 log.refresh()
@@ -64,3 +72,16 @@ class Deliveries(Source):
     def number_of(self, batch_id: Column) -> Column:
         """The delivery that a batch of :meth:`feed` took, in a job that runs no batches without input."""
         return F.get(F.lit(self.numbers).cast("array<int>"), batch_id.cast("int"))
+
+
+def _cuts_passed(position: Column, cuts: Sequence[object]) -> Column:
+    """How many of the ascending ``cuts`` a position has reached, by binary search. Null has reached them all."""
+    if not cuts:
+        return F.lit(0)
+    ordered = F.array(*map(F.lit, cuts))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(position >= F.get(ordered, passed + stride - 1), passed + stride).otherwise(passed)
+
+    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+    return F.when(position.isNull(), len(cuts)).otherwise(F.aggregate(strides, F.lit(0), advance))

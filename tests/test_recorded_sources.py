@@ -82,3 +82,12 @@ def test_each_delivery_is_one_batch_and_empty_ones_are_skipped(spark, tmp_path,
     assert [batch.input_rows for batch in deliveries.feed(job)] == [2, 1, 3]
     numbered = job.output().select("n", deliveries.number_of(F.col("batch_id")))
     assert dict(tuples(numbered)) == {1: 1, 9: 1, 20: 3, 30: 4, 35: 4, None: 4}
+
+
+def test_thousands_of_cuts_give_one_file_per_delivery(spark, tmp_path):
+    positions = [-1, 0, 1, 2, 4094, 4095, 4096, 8191, 8192, 9997, 9998, 9999]
+    rows = frame(spark, zip(positions * 40), "n int").repartition(8)
+    deliveries = Deliveries(rows, F.col("n"), range(0, 10_000, 2), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "waiting"))
+    assert dict(tuples(stored)) == {n: n // 2 + 2 for n in positions}
+    assert len(stored.inputFiles()) == len(deliveries.numbers)
