@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillworks.arguments import require, require_whole_number
-from rillworks.functions.times import format_utc
+from rillworks.functions.times import format_percent, format_utc, percent_parts
+from rillworks.publishing import COMMIT_IN_TASKS, publish_files
 from rillworks.sinks.base import RunOptions, Sink
 from rillworks.storage import Folder
 
@@ -24,9 +25,9 @@ HOURLY_FOLDERS = "yyyy-MM-dd-HH"
 class TimeFolderSink(Sink):
     """Writes the ``value`` of each row as a line, in the folder that its ``timestamp`` gives in UTC.
 
-    ``folder_pattern`` is a Spark datetime pattern, in which ``/`` nests folders. Files are written out of sight
-    and then renamed into place, so that no reader, Spark or not, meets an unfinished one. A replayed batch moves
-    only the files that were not moved yet, so no line lands twice.
+    ``folder_pattern`` is in percent notation if it has a ``%``, and else a Spark datetime pattern; ``/`` nests
+    folders. Files are written out of sight and then renamed into place by the executors, so that no reader, Spark or
+    not, meets an unfinished one. A replayed batch moves only the files that were not moved yet, so no line lands twice.
     """
 
     path: str
@@ -36,6 +37,7 @@ class TimeFolderSink(Sink):
     def __post_init__(self) -> None:
         require(path=self.path, folder_pattern=self.folder_pattern)
         require_whole_number("lines_per_file", self.lines_per_file, minimum=1)
+        percent_parts(self.folder_pattern)
 
     def start(self, rows: DataFrame, run: RunOptions) -> StreamingQuery:
         root = Folder(rows.sparkSession, self.path).create()
@@ -55,11 +57,12 @@ class TimeFolderSink(Sink):
 
     def land(self, lines: DataFrame, draft: Folder) -> None:
         """Land a batch of lines by way of ``draft``, a folder on the same file system."""
-        placed = lines.select(format_utc("timestamp", self.folder_pattern).alias("folder"), "value")
-        writer = placed.write.partitionBy("folder").option("maxRecordsPerFile", self.lines_per_file)
+        name_of = format_percent if "%" in self.folder_pattern else format_utc
+        placed = lines.select(name_of("timestamp", self.folder_pattern).alias("folder"), "value")
+        writer = placed.write.partitionBy("folder").options(maxRecordsPerFile=self.lines_per_file, **COMMIT_IN_TASKS)
         root = Folder(draft.spark, self.path)
-        for written in draft.write_once(writer.text).glob("folder=*"):
-            written.move_files_into(root / unquote(written.name.removeprefix("folder=")))
+        written = draft.write_once(writer.text).glob("folder=*")
+        publish_files([(folder, root / unquote(folder.name.removeprefix("folder="))) for folder in written])
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """One row per line: its ``folder`` below the root, and its ``value``."""

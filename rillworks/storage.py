@@ -42,6 +42,10 @@ class Folder:
     def scheme(self) -> str:
         return self._file_system.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -79,15 +83,6 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def move_files_into(self, target: Folder) -> None:
-        """Hand the data files that Spark wrote here over to ``target``, in one rename if it is new."""
-        if target.exists():
-            for file in self.glob("part-*"):
-                file.move_to(target / file.name)
-        else:
-            target.parent.create()
-            self.move_to(target)
-
     def write_once(self, write: Callable[[str], object]) -> Folder:
         """Call ``write`` with a new subfolder unless an earlier call finished, and return the finished one.
 

@@ -14,6 +14,7 @@ from rillworks.arguments import require, require_whole_number
 from rillworks.functions.times import utc_day
 from rillworks.operators.groups import Totals
 from rillworks.operators.small_tables import broadcast_if_small, small_table
+from rillworks.publishing import publish_files
 from rillworks.storage import Folder
 
 _FILE = "_source_file"
@@ -52,8 +53,7 @@ class Compaction:
         latest = (target / "_runs" / str(len(earlier))).write_once(lambda draft: self._draft(spark, draft, earlier))
         runs = [*earlier, latest]
         for run in runs:
-            for folder in run.glob(f"rows/{self.day}=*"):
-                folder.move_files_into(target / folder.name)
+            publish_files([(folder, target / folder.name) for folder in run.glob(f"rows/{self.day}=*")])
         reports = spark.read.schema(self._report_columns).parquet(*((run / "report").path for run in runs))
         return Totals([self.day], sums=_COUNTS)(reports)
 
@@ -107,7 +107,7 @@ class Compaction:
         plan = zip((day.day for day in days), counts, accumulate(counts, initial=0))
         tasks = small_table(rows.sparkSession, plan, "_day date, _tasks int, _first_task int")
         task = F.col("_first_task") + F.pmod("_stretch", "_tasks")
-        planned = rows.join(F.broadcast(tasks), F.col(self.day).eqNullSafe(F.col("_day")))
+        planned = rows.join(broadcast_if_small(tasks), F.col(self.day).eqNullSafe(F.col("_day")))
         return planned.repartitionById(max(sum(counts), 1), task.cast("int"))
 
 
