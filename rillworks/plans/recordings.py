@@ -99,6 +99,10 @@ class Replay(Workspace):
     def result_table(self, *keys: str) -> TableSink:
         return TableSink(self.output("table"), "parquet", keys=keys)
 
+    def named_table(self, name: str, *keys: str) -> TableSink:
+        """A result table that other readers find in the catalog."""
+        return TableSink(self.table_name(name), "parquet", location=self.output("table"), keys=keys)
+
     def final_result(self, aggregate: DataFrame, *keys: str) -> DataFrame:
         """Run a streaming aggregate to the end, upserting each batch's changes into a table, and read that table."""
         return StreamJob(aggregate, self.result_table(*keys), self.checkpoint(), "update").result()

@@ -98,7 +98,7 @@ def word_count_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         return word_count(
             spark,
             replay.topics_from_start_offsets(TEXT_TOPICS, SEVERAL_BATCHES),
-            replay.result_table("word"),
+            replay.named_table("word_counts", "word"),
             text_expression="value",
             checkpoint=replay.checkpoint(),
             output_mode="update",

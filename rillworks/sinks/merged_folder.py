@@ -91,6 +91,11 @@ class MergedFolder:
         """The rows behind :meth:`read`, for callers that pick a few keys before they merge."""
         return self._load(self._current_parts(before))
 
+    def current_paths(self) -> str | None:
+        """A glob pattern for the folders behind :meth:`read`, if there are any."""
+        parts = [f"{part.files.parent.name}/{part.files.name}" for part in self._current_parts()]
+        return f"{self._root.path}/{{{','.join(parts)}}}" if parts else None
+
     def _current_parts(self, before: float = math.inf) -> list[_Part]:
         parts = []
         for name, files in self._root.finished("batches_*").items():

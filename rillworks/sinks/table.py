@@ -39,7 +39,10 @@ class TableSink(Sink):
 
     ``format`` is a table format such as iceberg, or a plain file format such as parquet. One that is not
     installed is reported, never replaced by another. A named table is created if it is missing, at ``location``
-    if one is given. Plain files that are replaced or upserted by path are read with :meth:`read`.
+    if one is given.
+
+    Upserts into plain files write only each batch's changes. The catalog name is then a view that gives any Spark
+    reader one current row per key. Plain files that are replaced or upserted by path are read with :meth:`read`.
     """
 
     table: str
@@ -120,7 +123,7 @@ class TableSink(Sink):
         spark = rows.sparkSession
         folder = self._merged_folder(spark, rows.schema).claim(run)
         if not self._is_path:
-            self._declare(spark, rows.schema)
+            self._declare(spark, rows.schema, folder, as_view=run.output_mode == "update")
 
         def replace(contents: DataFrame, batch_id: int) -> None:
             files = folder.replace(contents, batch_id)
@@ -130,11 +133,9 @@ class TableSink(Sink):
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             changes = _mark_deletions(batch, self.delete_when).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
-            if self._is_path:
-                folder.add(changes, batch_id)
-            else:
-                # Readers that come through the catalog cannot merge, so they get the table rewritten.
-                replace(_live_rows(self._latest(changes.unionByName(folder.read(before=batch_id)))), batch_id)
+            folder.add(changes, batch_id)
+            if not self._is_path:
+                self._define_view(spark, rows.schema, folder)
 
         return replace if run.output_mode == "complete" else upsert
 
@@ -146,12 +147,28 @@ class TableSink(Sink):
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes.fillna({_VERSION: BEFORE_FIRST_BATCH}), name_list(self.keys), [_VERSION])
 
-    def _declare(self, spark: SparkSession, schema: StructType) -> None:
-        if not spark.catalog.tableExists(self.table):
+    def _declare(self, spark: SparkSession, schema: StructType, folder: MergedFolder, as_view: bool) -> None:
+        if spark.catalog.tableExists(self.table):
+            if spark.table(self.table).schema.simpleString() != schema.simpleString():
+                raise ValueError(f"the table {self.table} has other columns than the stream, so it is not replaced")
+            if (spark.catalog.getTable(self.table).tableType == "VIEW") != as_view:
+                raise ValueError(f"the table {self.table} was not made in this output mode, so it is not replaced")
+        elif as_view:
+            self._define_view(spark, schema, folder)
+        else:
             no_files = (Folder(spark, self.location) / "empty").create()
             spark.catalog.createTable(self.table, no_files.path, self.format, schema)
-        elif spark.table(self.table).schema.simpleString() != schema.simpleString():
-            raise ValueError(f"the table {self.table} has other columns than the stream, so it is not replaced")
+
+    def _define_view(self, spark: SparkSession, schema: StructType, folder: MergedFolder) -> None:
+        """Point the name at the current folders of changes, each of which holds a key once at most."""
+        if paths := folder.current_paths():
+            keys, columns = (", ".join(map(_quoted, names)) for names in (name_list(self.keys), schema.names))
+            place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {_VERSION} DESC) AS _place"
+            versions = f"SELECT *, {place} FROM {self.format}.{_quoted(paths)}"
+            query = f"SELECT {columns} FROM ({versions}) WHERE _place = 1 AND NOT {_DELETED}"
+        else:
+            query = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toNullable().toDDL()}>>))"
+        spark.sql(f"CREATE OR REPLACE VIEW {self.table} AS {query}")
 
 
 def merge_into(table: str, batch: DataFrame, keys: Sequence[str], delete_when: str | None = None) -> None:
@@ -164,6 +181,10 @@ def merge_into(table: str, batch: DataFrame, keys: Sequence[str], delete_when: s
     merge.whenMatched(deleted).delete().whenMatched().update(values).whenNotMatched(~deleted).insert(values).merge()
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _mark_deletions(batch: DataFrame, delete_when: str | None) -> DataFrame:
     return batch.withColumn(_DELETED, F.expr(delete_when or "false").eqNullSafe(True))
 

@@ -50,6 +50,18 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, checkpoint, output, a
     assert tuples(job.result()) == in_order([(1, None), (3, "back"), (None, "changed")])
 
 
+def test_a_named_table_takes_only_the_changes_and_plain_spark_reads_it(spark, tmp_path, checkpoint, output):
+    inbox = Inbox(tmp_path, "id int, `the state` string")
+    table = table_at(output, "name", keys="id")
+    job = copy(spark, inbox.source("parquet"), table, checkpoint=checkpoint, output_mode="update")
+    inbox.land_rows(*((n, "new") for n in range(500)))
+    inbox.land_rows((7, "changed"))
+    job.drain()
+    assert spark.read.option("recursiveFileLookup", "true").parquet(output).count() == 501
+    current = spark.newSession().sql(f"SELECT * FROM {table.table}")
+    assert tuples(current) == in_order((n, "changed" if n == 7 else "new") for n in range(500))
+
+
 @pytest.mark.parametrize(
     ("table", "mode", "message"),
     [
