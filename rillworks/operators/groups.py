@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LANES = 1024
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -58,6 +60,17 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.where(F.col("_first") == F.col("_last")).drop("_first", "_last")
 
 
+def first_by_digest(stream: DataFrame, digest: Column) -> DataFrame:
+    """The first row of a stream for each ``digest``. The state holds digests only, so rows may be of any size.
+
+    Copies are first thinned out among those of one input task, so a row that floods the stream reaches the task that
+    owns its digest a bounded number of times.
+    """
+    lane = F.spark_partition_id() % _LANES
+    marked = stream.withColumns({"_digest": digest, "_lane": lane})
+    return marked.dropDuplicates(["_digest", "_lane"]).dropDuplicates(["_digest"]).drop("_digest", "_lane")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, with their ``place`` from 1.
 

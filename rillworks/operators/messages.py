@@ -6,7 +6,7 @@ library use longer ones, because several of the consumer's are SQL keywords.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,14 @@ def with_text(records: DataFrame) -> DataFrame:
     return records.withColumn("text", utf8_text(F.col("msg_value")))
 
 
+def message_digest() -> Column:
+    """The SHA-256 of a record's topic, key, payload and time. Lengths go first, and null has the length -1."""
+    parts = [F.col(name).cast("binary") for name in ("topic", "msg_key", "msg_value")]
+    lengths = (F.coalesce(F.octet_length(part), F.lit(-1)) for part in parts)
+    header = F.concat_ws(":", F.unix_micros("msg_ts"), *lengths, F.lit("")).cast("binary")
+    return F.unhex(F.sha2(F.concat(header, *(F.coalesce(part, F.lit(b"")) for part in parts)), 256))
+
+
 def encode_json(rows: DataFrame) -> DataFrame:
     """Each row as one JSON object in ``value``.
 

@@ -5,26 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.functions.times import floor_time
+from rillworks.functions.times import DAY, floor_time
 from rillworks.operators.groups import one
 from rillworks.operators.sessions import Sessions
 from rillworks.operators.words import tokenize
 
 REMEMBERED_COLUMNS = "word string, count bigint, counted_since timestamp, last_seen timestamp"
 
+_BEFORE_ANY_DATE_SECONDS = 2000 * 365 * DAY
+
 
 def count_words_in_closing_windows(
-    rows: DataFrame, text: Column | str, time: str, window_seconds: int, wait_seconds: int
+    rows: DataFrame, text: str, time: str, window_seconds: int, wait_seconds: int
 ) -> DataFrame:
     """``count`` per ``window_start`` and ``word``, for append mode.
 
     A window closes once the stream's greatest time is ``wait_seconds`` past its end. Its counts are then emitted
     and leave the state, and rows that come for it later are dropped.
+
+    Spark's watermark starts at 1970 and would drop earlier rows. The stream therefore runs about 2000 years ahead, by
+    a whole number of windows, which shows only in its progress reports and its state.
     """
-    watched = rows.withWatermark(time, f"{wait_seconds} seconds")
+    ahead = (_BEFORE_ANY_DATE_SECONDS // window_seconds + 1) * window_seconds * 1_000_000
+    shifted = rows.withColumn(time, _moved(time, ahead))
+    watched = shifted.withWatermark(time, f"{wait_seconds} seconds")
     windowed = watched.withColumn("window", F.window(time, f"{window_seconds} seconds"))
     counts = tokenize(windowed, text, ["window"]).groupBy("window", "word").count()
-    return counts.select(F.col("window.start").alias("window_start"), "word", "count")
+    return counts.select(_moved("window.start", -ahead).alias("window_start"), "word", "count")
+
+
+def _moved(time: str, micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros)
 
 
 def update_remembered_words(remembered: DataFrame, batch: DataFrame, time: str, idle_seconds: int) -> DataFrame:

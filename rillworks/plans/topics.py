@@ -16,7 +16,7 @@ from rillworks.operators.sessions import sessions_of_senders
 from rillworks.operators.traffic import daily_manifest
 from rillworks.plans import sql_parts as sql
 from rillworks.plans.recordings import SEVERAL_BATCHES, Replay, read_table
-from rillworks.sinks import BatchFolderSink
+from rillworks.sinks import BatchFolderSink, FileSink
 from rillworks.streaming import topics as jobs
 from rillworks.streaming.keyed_topics import upsert_latest
 
@@ -42,8 +42,8 @@ def topic_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy topics that were delivered at least once into files that hold each message exactly once."""
     with Replay(spark, data_dir) as replay:
         records = replay.stream_records(batches=SEVERAL_BATCHES)
-        files = BatchFolderSink(replay.output("messages"))
-        return jobs.drop_repeats(records, files, checkpoint=replay.checkpoint()).result().drop("batch_id")
+        files = FileSink(replay.output("messages"), "parquet")
+        return jobs.drop_repeats(records, files, checkpoint=replay.checkpoint()).result()
 
 
 LIVE_NOTES_SQL = f"""
@@ -55,7 +55,7 @@ def topic_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every note's latest text, applying edits and deletions in whatever order they arrive."""
     with Replay(spark, data_dir) as replay:
         notes = replay.stream_records(["notes"], SEVERAL_BATCHES)
-        return upsert_latest(notes, replay.result_table(), checkpoint=replay.checkpoint()).result()
+        return upsert_latest(notes, replay.named_table("notes"), checkpoint=replay.checkpoint()).result()
 
 
 SENDER_SESSIONS_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,8 @@ from rillworks.sinks.merged_folder import MergedFolder
 from rillworks.streaming.job import StreamJob
 from rillworks.workspace import cached
 
+_KEY_BUCKETS = 4096
+
 
 def upsert_latest(records: DataFrame, table: TableSink, *, checkpoint: str) -> StreamJob:
     """Keeps a table of each live key's latest record: the one with the greatest time, then partition, then offset.
@@ -30,21 +33,40 @@ def count_latest_words(records: DataFrame, path: str, *, checkpoint: str) -> Str
     return StreamJob(keyed_records(records), _RetractingCounts(path), checkpoint)
 
 
+def with_key_bucket(records: DataFrame) -> DataFrame:
+    return records.withColumn("bucket", F.pmod(F.xxhash64("msg_key"), _KEY_BUCKETS).cast("int"))
+
+
+def latest_by_bucket(records: DataFrame) -> DataFrame:
+    """Each key's latest record, laid out so that a ``bucket`` is one stretch of one file."""
+    return with_key_bucket(latest_versions(records)).repartition("bucket").sortWithinPartitions("bucket")
+
+
+def versions_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records in files of :func:`latest_by_bucket` that have one of the batch's keys."""
+    buckets = with_key_bucket(batch).agg(F.concat_ws(",", F.collect_set("bucket").cast("array<string>"))).first()[0]
+    touched = stored.where(f"bucket IN ({buckets or 'NULL'})").drop("bucket")
+    return touched.join(batch.select("msg_key").distinct(), "msg_key", "left_semi")
+
+
 @dataclass(frozen=True)
 class _RetractingCounts(Sink):
-    """Stores the latest texts and their word counts. A batch splits only the texts that it brings or replaces."""
+    """Stores the latest texts and their word counts. A batch splits only the texts that it brings or replaces.
+
+    Texts are stored in order of their keys' hash buckets, so Parquet's indexes skip those that a batch leaves alone.
+    """
 
     path: str
 
     def start(self, rows: DataFrame, run: RunOptions) -> StreamingQuery:
-        texts = MergedFolder(rows.sparkSession, f"{self.path}/texts", rows.schema, latest_versions).claim(run)
+        schema = with_key_bucket(rows).schema
+        texts = MergedFolder(rows.sparkSession, f"{self.path}/texts", schema, latest_by_bucket).claim(run)
         counts = self._counts(rows.sparkSession).claim(run)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                texts.add(latest_versions(batch), batch_id)
-                keys = batch.select("msg_key").distinct()
-                stored = texts.read_unmerged(before=batch_id).join(keys, "msg_key", "left_semi")
+                texts.add(latest_by_bucket(batch), batch_id)
+                stored = versions_of(batch, texts.read_unmerged(before=batch_id))
                 counts.add(total_word_changes(word_changes(stored, batch)), batch_id)
 
         return run.writer(rows).foreachBatch(write).start()

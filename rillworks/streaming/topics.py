@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.times import utc_day
 from rillworks.operators.delivery import SIGHTING_TOTALS, event_sightings
-from rillworks.operators.groups import first_sightings
-from rillworks.operators.messages import RECORD_ID, with_text
+from rillworks.operators.groups import first_by_digest, first_sightings
+from rillworks.operators.messages import RECORD_ID, message_digest, with_text
 from rillworks.operators.routing import route
 from rillworks.operators.sessions import Sessions, sender_activity
 from rillworks.operators.traffic import SECOND_TOTALS, traffic_by_second
@@ -29,7 +29,7 @@ def fan_out(records: DataFrame, path: str, *, checkpoint: str) -> StreamJob:
 def drop_repeats(records: DataFrame, sink: Sink, *, checkpoint: str) -> StreamJob:
     """Passes on each message once, whether it is redelivered or resent at another offset, and however late."""
     messages = records.select("topic", "msg_key", "msg_value", "msg_ts")
-    return StreamJob(first_sightings(messages), sink, checkpoint, "update")
+    return StreamJob(first_by_digest(messages, message_digest()), sink, checkpoint)
 
 
 def track_throughput(records: DataFrame, path: str, *, checkpoint: str) -> StreamJob:

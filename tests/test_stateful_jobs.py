@@ -68,6 +68,27 @@ def test_repeats_are_recognised_across_batches_and_restarts(spark, records, chec
     assert after(job, records, *first, resent, new_time) == in_order([*kept, ("t", None, b"a", at(microseconds=1), 1)])
 
 
+def test_what_is_remembered_of_a_message_does_not_grow_with_it(spark, records, checkpoint, output):
+    job = topics.drop_repeats(records.stream(spark, checkpoint), FileSink(output, "parquet"), checkpoint=checkpoint)
+    payload = random.Random(0).randbytes(2_000_000)
+    look_alikes = record("t", 2, b"b", key=b"a"), record("t", 3, b"ab", key=b""), record("ta", 4, b"b", key=b"")
+    assert len(after(job, records, record("t", 0, payload), record("t", 1, payload), *look_alikes)) == 4
+    assert sum(file.stat().st_size for file in Path(checkpoint).rglob("*") if file.is_file()) < 200_000
+
+
+def test_a_batch_of_one_key_reads_few_of_the_stored_texts(spark, output):
+    def notes(count: int):
+        columns = "CAST(CAST(id AS STRING) AS BINARY) msg_key", "unhex(md5(msg_key)) msg_value", "id msg_offset"
+        return spark.range(count).selectExpr(*columns, "timestamp_seconds(0) msg_ts", "0 partition_no")
+
+    keyed_topics.latest_by_bucket(notes(300_000)).write.parquet(output)
+    found = keyed_topics.versions_of(notes(1), spark.read.parquet(output))
+    assert [row.msg_offset for row in found.collect()] == [0]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert "parquet" in scan.nodeName()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 300_000 / 10
+
+
 def test_a_late_record_joins_two_sessions_and_a_redelivered_one_counts_once(spark, records, checkpoint, output):
     sessions = sessions_of_senders(30 * MINUTE)
     job = topics.track_senders(records.stream(spark, checkpoint), sessions, output, checkpoint=checkpoint)
@@ -105,6 +126,15 @@ def test_an_hour_is_appended_once_it_closes_and_then_leaves_the_state(spark, lin
     assert after(job, lines, (at(days=1), "next")) == [(at(), "old", 2), (at(hours=1), "new", 2)]
 
 
+def test_hours_before_1970_close_like_any_other(spark, lines, checkpoint, output):
+    files, early = FileSink(output, "parquet"), [at(days=-40_000), at(days=-20_151)]
+    job = word_counts.closing_word_count(lines.stream(spark, checkpoint), "time", files, checkpoint=checkpoint)
+    assert early[1].year == 1969
+    for time in early:
+        lines.land_rows((time, "old"))
+    assert after(job, lines, (at(), "new")) == [(time, "old", 1) for time in early]
+
+
 def test_idle_words_leave_the_state_and_start_anew(spark, lines, checkpoint):
     stream = lines.stream(spark, checkpoint)
     job = word_counts.expiring_word_count(stream, "time", checkpoint=checkpoint, idle_seconds=12 * HOUR)
