@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import strip_white_space
-from rillworks.operators.groups import one
+from rillworks.operators.groups import Totals, one
 from rillworks.operators.sequences import with_preceding
-from rillworks.operators.small_tables import broadcast_if_small, measure
+from rillworks.operators.small_tables import broadcast_if_small, measure, small_table
 
 DEFAULT_SEED = 42
 NUMBERED_COLUMNS = "line_index bigint, line string"
 
 _DRAW_DIGITS = 8
 
+# The three parts of a line of the built-in corpus, all made up for it.
+_WHO = (
+    "The lock keeper", "A grey heron", "Our ferryman", "The miller's niece", "An early otter", "The surveyor",
+    "A barge cook", "The night warden", "Some tired angler", "The reed cutter", "A stray duck", "The map maker",
+)
+_WHAT = (
+    "counts the boats", "mends a net", "waits by the weir", "measures the current", "follows the towpath",
+    "opens the lower gate", "watches the water rise", "naps under a willow", "hauls in the rope",
+    "wades across the ford", "listens to the mill wheel",
+)
+_WHEN = ("before dawn.", "at noon, as always.", "while it rains!", "until the lamps are lit.")
+
+
+def built_in_corpus(spark: SparkSession) -> DataFrame:
+    """528 different short sentences, for load whose wording does not matter."""
+    lines = enumerate(map(" ".join, product(_WHO, _WHAT, _WHEN)))
+    return small_table(spark, lines, "line_no bigint, line_text string")
+
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Text files as a corpus. Line numbers rise with the order in which the lines are read, with gaps."""
@@ -50,16 +71,13 @@ def corpus_payloads(corpus: DataFrame) -> DataFrame:
     return corpus.groupBy(payload).agg(F.count("*").alias("copies"))
 
 
-def count_corpus_payloads(records: DataFrame, payloads: DataFrame) -> DataFrame:
-    """How often each of :func:`corpus_payloads` was ``received``.
+def received_totals(payloads: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The step that sums ``received`` per ``msg_value`` and keeps the sums of :func:`corpus_payloads` only.
 
-    A small corpus is broadcast to drop other payloads at once, which keeps the state as small as the corpus. With
-    a larger one, all payloads are counted and matched later, so that a hot payload never crosses a shuffle row by row.
+    Summing comes first, so a hot payload never meets the join row by row, and no more than the corpus is ever stored.
     """
-    known = payloads.select("msg_value")
-    if measure(known).fits_broadcast:
-        records = records.join(F.broadcast(known), "msg_value", "left_semi")
-    return records.groupBy("msg_value").agg(F.count("*").alias("received"))
+    known = broadcast_if_small(payloads.select("msg_value"))
+    return lambda rows: Totals(["msg_value"], sums=["received"])(rows).join(known, "msg_value", "left_semi")
 
 
 def corpus_coverage(payloads: DataFrame, received: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillworks.operators.load import corpus_coverage, corpus_payloads, count_corpus_payloads
+from rillworks.operators.groups import one
+from rillworks.operators.load import corpus_coverage, corpus_payloads, received_totals
 from rillworks.plans import sql_parts as sql
 from rillworks.plans.recordings import Replay
-from rillworks.sinks import MessageFolderSink
+from rillworks.sinks import MessageFolderSink, RollupSink
 from rillworks.sources import FileSource
 from rillworks.sources.files import TEXT_SCHEMA
 from rillworks.storage import Folder
 from rillworks.streaming.core import word_count
 from rillworks.streaming.generators import generate_files, generate_messages
+from rillworks.streaming.job import StreamJob
 from rillworks.streaming.trial import recorded_trial
 
 _DRAWN_LINES = f"""(
@@ -34,23 +36,36 @@ def generate_text_files(spark: SparkSession, data_dir: str, lines_per_file: int
     with Replay(spark, data_dir) as replay:
         return generate_files(
             spark,
-            replay.read("corpus_lines"),
             replay.output("load"),
+            corpus=replay.read("corpus_lines"),
             lines_per_file=lines_per_file,
             ticks=replay.rate(spread=True),
             checkpoint=replay.checkpoint(),
         ).result()
 
 
+def generate_default_load(spark: SparkSession, data_dir: str, folder_pattern: str = "%Y/%m/%d/%Hh") -> DataFrame:
+    """Land one line of the built-in corpus per tick, in folders named by a percent pattern, and return them."""
+    with Replay(spark, data_dir) as replay:
+        return generate_files(
+            spark,
+            replay.output("load"),
+            lines_per_file=10_000,
+            folder_pattern=folder_pattern,
+            ticks=replay.rate(spread=True),
+            checkpoint=replay.checkpoint(),
+        ).result()
+
+
 DRAWN_MESSAGES_SQL = f"SELECT tick, tick_ts AS sent_at, value FROM {_DRAWN_LINES}"
 
 
 def generate_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one drawn corpus line per tick as a raw message, and return each with its tick and time."""
     with Replay(spark, data_dir) as replay:
-        corpus = replay.read("corpus_lines")
+        corpus, ticks = replay.read("corpus_lines"), replay.rate(spread=True)
         topic = MessageFolderSink(replay.output("topic"))
-        job = generate_messages(spark, corpus, topic, ticks=replay.rate(spread=True), checkpoint=replay.checkpoint())
+        job = generate_messages(spark, topic, corpus=corpus, ticks=ticks, checkpoint=replay.checkpoint())
         return job.result().withColumnRenamed("timestamp", "sent_at")
 
 
@@ -63,8 +78,8 @@ def generated_files_word_count(spark: SparkSession, data_dir: str, lines_per_fil
         load = Folder(spark, replay.scratch("load")).create().path
         generator = generate_files(
             spark,
-            replay.read("corpus_lines"),
             load,
+            corpus=replay.read("corpus_lines"),
             lines_per_file=lines_per_file,
             ticks=replay.rate(spread=True),
             checkpoint=replay.checkpoint("generator"),
@@ -99,15 +114,16 @@ def load_corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the load on the topic lines covers the corpus evenly: each line's arrivals against its fair share."""
     with Replay(spark, data_dir) as replay:
         payloads = corpus_payloads(replay.read("corpus_lines"))
-        received = count_corpus_payloads(replay.stream_records(["lines"]), payloads)
-        return corpus_coverage(payloads, replay.final_result(received, "msg_value"))
+        arrivals = replay.stream_records(["lines"]).select("msg_value", one().alias("received"))
+        totals = RollupSink(replay.output("received"), received_totals(payloads))
+        return corpus_coverage(payloads, StreamJob(arrivals, totals, replay.checkpoint()).result())
 
 
-def sink_load_trial(spark: SparkSession, data_dir: str, steps: int = 5, interval_seconds: float = 1.0) -> DataFrame:
-    """Find the rate at which a word count can upsert into a table, by doubling its load from batch to batch.
+def sink_load_trial(spark: SparkSession, data_dir: str, seconds: float = 60, interval_seconds: float = 2) -> DataFrame:
+    """Find the rate at which a word count can upsert into a table, by raising its load until it falls behind.
 
-    The recorded ticks are split into ``steps`` batches, each standing for one interval of drawn lines. Returns one
-    row per batch with its rates and whether it kept up; the times differ from run to run.
+    Each batch stands for one interval of drawn lines, and the search takes about ``seconds`` at most. Returns one row
+    per batch with its rates, and whether the limit was found; the times differ from run to run.
     """
     with Replay(spark, data_dir) as replay:
         counting = partial(
@@ -120,4 +136,4 @@ def sink_load_trial(spark: SparkSession, data_dir: str, steps: int = 5, interval
         )
         corpus = replay.read("corpus_lines")
         ticks = replay.rate().snapshot(spark)
-        return recorded_trial(corpus, counting, ticks, steps=steps, interval_seconds=interval_seconds)
+        return recorded_trial(corpus, counting, ticks, seconds=seconds, interval_seconds=interval_seconds)

@@ -1,4 +1,4 @@
-"""Jobs that make test load from the lines of a corpus."""
+"""Jobs that make test load from the lines of a corpus, which is a built-in one unless the caller has another."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.arguments import require
-from rillworks.operators.load import DEFAULT_SEED, NUMBERED_COLUMNS, draw_lines, number_corpus
+from rillworks.operators.load import DEFAULT_SEED, NUMBERED_COLUMNS, built_in_corpus, draw_lines, number_corpus
 from rillworks.sinks import TimeFolderSink, TopicSink
 from rillworks.sinks.time_folders import HOURLY_FOLDERS
 from rillworks.sources import BurstSource, RateSource, Source
@@ -24,24 +24,25 @@ class DrawnLines(Source):
     checkpoint, so that a replayed batch draws the same lines even if the corpus has changed since.
     """
 
-    corpus: DataFrame
+    corpus: DataFrame | None
     ticks: Source
     seed: int = DEFAULT_SEED
 
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        corpus = built_in_corpus(spark) if self.corpus is None else self.corpus
         folder = Folder(spark, checkpoint) / "corpus"
-        kept = folder.write_once(lambda path: number_corpus(self.corpus).write.parquet(path))
+        kept = folder.write_once(lambda path: number_corpus(corpus).write.parquet(path))
         numbered = spark.read.schema(NUMBERED_COLUMNS).parquet(kept.path)
         return draw_lines(self.ticks.read(spark, checkpoint), numbered, self.seed)
 
 
 def generate_files(
     spark: SparkSession,
-    corpus: DataFrame,
     path: str,
     *,
     lines_per_file: int,
     checkpoint: str,
+    corpus: DataFrame | None = None,
     seconds_per_file: float | None = None,
     ticks: Source | None = None,
     folder_pattern: str = HOURLY_FOLDERS,
@@ -59,10 +60,10 @@ def generate_files(
 
 def generate_messages(
     spark: SparkSession,
-    corpus: DataFrame,
     topic: TopicSink,
     *,
     checkpoint: str,
+    corpus: DataFrame | None = None,
     records_per_second: int | None = None,
     ticks: Source | None = None,
     seed: int = DEFAULT_SEED,

@@ -6,22 +6,26 @@ A trial takes ``job_for``, which builds the job from its source, such as
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import time
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.arguments import require_whole_number
-from rillworks.sources import RateSource, Source
-from rillworks.streaming.deliveries import Deliveries
+from rillworks.sources import FileSource, RateSource, Source
+from rillworks.storage import Folder
+from rillworks.streaming.deliveries import ANY_NUMBER_OF_FILES
 from rillworks.streaming.generators import DrawnLines
 from rillworks.streaming.job import StreamJob
-from rillworks.streaming.progress import Batch, batch_table
+from rillworks.streaming.progress import Batch, BatchLog, batch_table
 from rillworks.workspace import Workspace
 
 JobBuilder = Callable[[Source], StreamJob]
 
+_CLOSE_ENOUGH = 1.25
+
 
 def live_trial(
     corpus: DataFrame, job_for: JobBuilder, *, peak_rows_per_second: int, seconds: int, interval_seconds: int = 1
@@ -34,31 +38,80 @@ def live_trial(
 
 
 def recorded_trial(
-    corpus: DataFrame, job_for: JobBuilder, ticks: DataFrame, *, steps: int, interval_seconds: float = 1
+    corpus: DataFrame,
+    job_for: JobBuilder,
+    ticks: DataFrame,
+    *,
+    seconds: float,
+    interval_seconds: float = 1,
+    first_rows: int = 16_000,
 ) -> DataFrame:
-    """The :func:`load_report` of a repeatable run, which takes all ``ticks`` in ``steps`` batches of doubling size."""
-    require_whole_number("steps", steps, minimum=1)
-    with Workspace(corpus.sparkSession) as work:
-        doubling = [2**step for step in range(steps)]
-        load = Deliveries.by_share(ticks, F.col("value"), doubling, work.scratch("ticks"))
-        batches = load.feed(job_for(DrawnLines(corpus, load)))
-    return load_report(corpus.sparkSession, batches, interval_seconds)
+    """The :func:`load_report` of a search for the limit, which ends when it is found or ``seconds`` have passed.
+
+    A first batch of all ``ticks`` warms the job up. For each later one, Spark thins the ticks out or repeats them to
+    the wanted load, before the batch is timed, so the answer does not depend on how many there are.
+    """
+    require_whole_number("first_rows", first_rows, minimum=1)
+    spark, n_ticks = ticks.sparkSession, ticks.count()
+    with Workspace(spark) as work:
+        waiting, inbox = (Folder(spark, work.scratch(name)).create() for name in ("waiting", "inbox"))
+        source = FileSource(inbox.path, ticks.schema, ANY_NUMBER_OF_FILES, "parquet", recursive=True)
+        with job_for(DrawnLines(corpus, source)).running() as query:
+            log = BatchLog(query)
+
+            def keeps_up_with(load: DataFrame) -> bool:
+                done = len(log)
+                load.write.parquet((waiting / "load").path)
+                (waiting / "load").move_to(inbox / f"load-{done}")
+                while len(log) == done and query.isActive:
+                    query.processAllAvailable()
+                return list(log)[-1].seconds <= interval_seconds
+
+            keeps_up_with(ticks)
+            deadline, tried, rows = time.monotonic() + seconds, [], first_rows
+            while n_ticks and rows and time.monotonic() < deadline:
+                tried.append((rows, keeps_up_with(_scaled(ticks, rows / n_ticks))))
+                rows = _next_load(tried)
+    return load_report(spark, log, interval_seconds)
 
 
 def load_report(spark: SparkSession, batches: Iterable[Batch], interval_seconds: float) -> DataFrame:
     """Rate a run in which every batch stands for ``interval_seconds`` of input.
 
-    A batch ``kept_up`` if it was done within the interval; otherwise a backlog would build. ``sustained_per_second``
-    is the highest rate that was offered to such a batch, and null if there was none. If the last batch kept up, the
-    job's limit lies higher than the trial went.
+    A batch ``kept_up`` if it was done within the interval; otherwise a backlog would build. The first batch is a
+    warm-up and is left out of the rating. ``sustained_per_second`` is the highest rate that was offered to a batch
+    that kept up, and null if there was none. It is the job's limit only if ``limit_found``, which takes two batches
+    that fell behind at higher rates; otherwise it is a lower bound.
     """
     batches = list(batches)
-    rates = [batch.input_rows / interval_seconds for batch in batches if batch.seconds <= interval_seconds]
+    most_rows = max((batch.input_rows for batch in batches[1:] if batch.seconds <= interval_seconds), default=None)
+    beyond = [batch for batch in batches[1:] if batch.input_rows > (most_rows or 0)]
     return batch_table(spark, batches).withColumns(
         {
             "offered_per_second": F.col("input_rows") / interval_seconds,
             "processed_per_second": F.try_divide("input_rows", "seconds"),
             "kept_up": F.col("seconds") <= interval_seconds,
-            "sustained_per_second": F.lit(max(rates, default=None)).cast("double"),
+            "sustained_per_second": F.lit(most_rows).cast("double") / interval_seconds,
+            "limit_found": F.lit(len(beyond) >= 2),
         }
     )
+
+
+def _scaled(ticks: DataFrame, factor: float) -> DataFrame:
+    """Each tick ``factor`` times on average, each time with another counter."""
+    chance = F.pmod(F.xxhash64("value"), 2**52) / 2**52
+    counted = ticks.withColumn("copies", F.floor(chance + factor)).where(F.col("copies") > 0)
+    spread = counted.repartition(ticks.sparkSession.sparkContext.defaultParallelism, "value")
+    copies = spread.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.withColumn("value", F.xxhash64("value", "copy")).select(*ticks.columns)
+
+
+def _next_load(tried: Sequence[tuple[int, bool]]) -> int:
+    """Double the load while the job keeps up, try a first failure again, then close in. 0 ends the search."""
+    kept = max((rows for rows, kept_up in tried if kept_up), default=0)
+    beyond = sorted(rows for rows, _ in tried if rows > kept)
+    if len(beyond) < 2:
+        return beyond[0] if beyond else 2 * kept
+    if not kept:
+        return beyond[0] // 4
+    return (kept + beyond[0]) // 2 if beyond[0] > _CLOSE_ENOUGH * kept + 1 else 0

@@ -1,6 +1,7 @@
 """Test load: what is drawn, at which pace, and how it lands."""
 
 import hashlib
+import time
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -9,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillworks import copy, generate_files, generate_messages
-from rillworks.operators.load import draw_lines, number_corpus, read_corpus
+from rillworks.operators.load import built_in_corpus, draw_lines, number_corpus, read_corpus
 from rillworks.plans import load_trials
-from rillworks.sinks import FileSink, MessageFolderSink
+from rillworks.sinks import FileSink, MessageFolderSink, Sink, TimeFolderSink
 from rillworks.sources import BurstSource, RateSource
 from rillworks.storage import Folder
 from rillworks.streaming.progress import Batch
-from rillworks.streaming.trial import live_trial, load_report
+from rillworks.streaming.trial import live_trial, load_report, recorded_trial
 from tests.support import Inbox, at, forget_last_commit, frame, in_order, tuples
 
 LINES = ["first", "", "third line", "first"]
@@ -44,8 +45,8 @@ def landed_files(root: str) -> dict[Path, list[str]]:
 def test_files_land_in_nested_utc_folders_within_the_line_limit(spark, corpus, ticks, checkpoint, output):
     job = generate_files(
         spark,
-        corpus,
         output,
+        corpus=corpus,
         lines_per_file=4,
         folder_pattern="yyyy/MM-dd HH+",
         ticks=ticks.source("parquet"),
@@ -65,7 +66,8 @@ def test_files_land_in_nested_utc_folders_within_the_line_limit(spark, corpus, t
 
 
 def test_a_crash_while_files_are_moved_loses_and_doubles_nothing(spark, corpus, ticks, checkpoint, output, monkeypatch):
-    job = generate_files(spark, corpus, output, lines_per_file=9, ticks=ticks.source("parquet"), checkpoint=checkpoint)
+    source = ticks.source("parquet")
+    job = generate_files(spark, output, corpus=corpus, lines_per_file=9, ticks=source, checkpoint=checkpoint)
     ticks.land_rows(*((at(hours=n), n) for n in range(3)))
     move = Folder.move_to
 
@@ -80,8 +82,46 @@ def test_a_crash_while_files_are_moved_loses_and_doubles_nothing(spark, corpus,
     assert tuples(job.result()) == [(f"2025-03-03-{n:02}", drawn(n)) for n in range(3)]
 
 
+def test_thousands_of_files_join_an_existing_folder_without_a_call_for_each(spark, output, monkeypatch):
+    lines = spark.range(2000).select(F.lit(at()).alias("timestamp"), F.col("id").cast("string").alias("value"))
+    sink, drafts = TimeFolderSink(output, 1, "%F é+%%"), Folder(spark, output) / "_drafts"
+    sink.land(lines.limit(1), drafts / "0")
+    monkeypatch.delattr(Folder, "move_to")
+    sink.land(lines, drafts / "1")
+    landed = landed_files(output)
+    assert Counter(str(file.parent) for file in landed) == {"2025-03-03 é+%": 2001}
+
+    # Leave the files as an executor would that was lost halfway through its share.
+    (written,) = Path(output).glob("_drafts/1/*/folder=*")
+    for file in [file for file, (line,) in landed.items() if line.endswith("7")]:
+        Path(output, file).rename(written / file.name)
+    sink.land(lines, drafts / "1")
+    assert landed_files(output) == landed
+
+
+def test_both_generators_have_a_built_in_corpus(spark, ticks, larger_recorded_tables, checkpoint, output):
+    lines = {row.line_text for row in built_in_corpus(spark).collect()}
+    assert len(lines) == 528
+    assert all(line and line == line.strip() for line in lines)
+
+    landed = tuples(load_trials.generate_default_load(spark, larger_recorded_tables))
+    times = tuples(spark.read.parquet(f"{larger_recorded_tables}/rate_ticks.parquet").select("tick_ts"))
+    assert Counter(folder for folder, _ in landed) == Counter(f"{time:%Y/%m/%d/%Hh}" for (time,) in times)
+    assert 500 < len({line for _, line in landed}) == len({line for _, line in landed} & lines)
+
+    ticks.land_rows((at(), 0))
+    job = generate_messages(spark, MessageFolderSink(output), ticks=ticks.source("parquet"), checkpoint=checkpoint)
+    assert job.result().first().value in lines
+
+
+@pytest.mark.parametrize("pattern", ["%Y/%U", "%Y%"])
+def test_an_unknown_percent_code_is_refused(pattern):
+    with pytest.raises(ValueError, match="is not supported; use %Y"):
+        TimeFolderSink("/load", 1, pattern)
+
+
 def test_a_live_pace_fills_every_file(spark, corpus, checkpoint, output):
-    job = generate_files(spark, corpus, output, lines_per_file=7, seconds_per_file=0.4, checkpoint=checkpoint)
+    job = generate_files(spark, output, corpus=corpus, lines_per_file=7, seconds_per_file=0.4, checkpoint=checkpoint)
     job.run_until(lambda batches: batches.input_rows >= 6)
     sizes = [len(lines) for lines in landed_files(output).values()]
     assert len(sizes) >= 5
@@ -99,7 +139,7 @@ def test_bursts_keep_a_fractional_pace(spark, seconds_per_burst, ticks_per_minut
 
 def test_messages_are_raw_and_follow_the_seed(spark, corpus, checkpoint, output):
     topic = MessageFolderSink(output)
-    job = generate_messages(spark, corpus, topic, records_per_second=40, seed=7, checkpoint=checkpoint)
+    job = generate_messages(spark, topic, corpus=corpus, records_per_second=40, seed=7, checkpoint=checkpoint)
     job.run_until(lambda batches: batches.input_rows >= 40)
     messages = dict(tuples(job.output().select("tick", "value")))
     assert len(messages) >= 40
@@ -116,20 +156,21 @@ def test_draws_are_even(spark, tmp_path):
 
 
 def test_an_empty_corpus_is_refused(spark, corpus, checkpoint, output):
+    empty = corpus.limit(0)
     with pytest.raises(ValueError, match="corpus must have between 1 and"):
-        generate_files(spark, corpus.limit(0), output, lines_per_file=1, seconds_per_file=1, checkpoint=checkpoint)
+        generate_files(spark, output, corpus=empty, lines_per_file=1, seconds_per_file=1, checkpoint=checkpoint)
 
 
 @pytest.mark.parametrize("pace", [{}, {"records_per_second": 5, "ticks": RateSource(5)}])
 def test_exactly_one_pace_is_required(spark, corpus, checkpoint, output, pace):
     with pytest.raises(ValueError, match="records_per_second"):
-        generate_messages(spark, corpus, MessageFolderSink(output), checkpoint=checkpoint, **pace)
+        generate_messages(spark, MessageFolderSink(output), corpus=corpus, checkpoint=checkpoint, **pace)
 
 
 def test_the_sustained_rate_is_the_highest_that_was_done_in_time(spark):
     batches = [Batch(0, 100, 3.0), Batch(1, 200, 1.0), Batch(2, 400, 2.0), Batch(3, 800, 4.0)]
     report = load_report(spark, batches, interval_seconds=2)
-    assert tuples(report.drop("input_rows", "seconds")) == [
+    assert tuples(report.drop("input_rows", "seconds", "limit_found")) == [
         (0, 50.0, 100 / 3, False, 200.0),
         (1, 100.0, 200.0, True, 200.0),
         (2, 200.0, 200.0, True, 200.0),
@@ -137,10 +178,37 @@ def test_the_sustained_rate_is_the_highest_that_was_done_in_time(spark):
     ]
 
 
-def test_the_load_trial_doubles_its_load_over_all_ticks(spark, odd_tables):
-    rows = [step.input_rows for step in load_trials.sink_load_trial(spark, odd_tables).orderBy("batch_id").collect()]
-    assert sum(rows) == 400
-    assert rows == pytest.approx([400 * 2**step / 31 for step in range(5)], abs=2)
+def test_neither_the_warm_up_nor_one_slow_batch_sets_the_limit(spark):
+    batches = [Batch(0, 900, 0.5), Batch(1, 200, 1.0), Batch(2, 400, 3.0), Batch(3, 400, 3.0)]
+    ratings = [load_report(spark, batches[:n], 1).first()[-2:] for n in (1, 3, 4)]
+    assert ratings == [(None, False), (200, False), (200, True)]
+
+
+class SlowSink(Sink):
+    """Takes 10,000 rows a second."""
+
+    def start(self, rows, run):
+        def write(batch, _):
+            began = time.monotonic()
+            time.sleep(max(batch.count() / 10_000 + began - time.monotonic(), 0))
+
+        return run.writer(rows).foreachBatch(write).start()
+
+
+@pytest.mark.parametrize("n_ticks", [40, 40_000])
+def test_the_trial_finds_the_rate_of_a_slow_sink_from_any_number_of_ticks(spark, corpus, checkpoint, n_ticks):
+    ticks = spark.range(n_ticks).select(F.lit(at()).alias("timestamp"), F.col("id").alias("value"))
+    copying = partial(copy, spark, sink=SlowSink(), checkpoint=checkpoint)
+    first = recorded_trial(corpus, copying, ticks, seconds=120, interval_seconds=2).orderBy("batch_id").first()
+    assert first.input_rows == n_ticks
+    assert first.limit_found
+    assert 5_000 <= first.sustained_per_second <= 10_000
+
+
+@pytest.mark.parametrize(("tables", "seconds", "n_ticks"), [("odd_tables", 0, 400), ("empty_streams", 60, 0)])
+def test_a_trial_without_time_or_ticks_says_that_it_found_no_limit(spark, request, tables, seconds, n_ticks):
+    report = load_trials.sink_load_trial(spark, request.getfixturevalue(tables), seconds)
+    assert tuples(report.select("input_rows", "sustained_per_second", "limit_found")) == [(n_ticks, None, False)]
 
 
 def test_a_live_trial_raises_the_load_on_a_copy(spark, corpus, checkpoint, output):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rillworks.operators.delivery import audit_counters
 from rillworks.operators.groups import top_per_group
+from rillworks.operators.load import received_totals
 from rillworks.operators.messages import ARCHIVE_COLUMNS
 from rillworks.operators.sequences import with_preceding
 from rillworks.operators.small_tables import BROADCAST_LIMIT_SETTING, broadcast_if_small
@@ -42,6 +43,12 @@ def test_joins_give_the_same_rows_beyond_the_broadcast_limit(no_broadcasts, odd_
     assert_matches_sql(plan(no_broadcasts, odd_tables), definition, odd_tables)
 
 
+def test_only_corpus_lines_are_stored_on_either_side_of_the_broadcast_limit(spark, no_broadcasts):
+    for session in (spark, no_broadcasts):
+        arrivals = frame(session, [(b"a", 1), (b"a", 1), (b"other", 1), (None, 1)], "msg_value binary, received bigint")
+        assert tuples(received_totals(frame(session, [(b"a",), (b"b",)], "msg_value binary"))(arrivals)) == [(b"a", 2)]
+
+
 def test_a_broadcast_depends_on_the_size_in_memory(no_broadcasts, capsys):
     no_broadcasts.conf.set(BROADCAST_LIMIT_SETTING, "10000")
     for length, is_broadcast in ((10, True), (1000, False)):
