@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rillworks import connectors
 from rillworks.arguments import one_of
@@ -50,14 +51,14 @@ def _generate_files(args: Namespace) -> None:
     """Land corpus lines as text files in time folders."""
     spark = _session(args)
     settings = _given(args, "path", "lines_per_file", "seconds_per_file", "folder_pattern", "seed", "checkpoint")
-    _run(generate_files(spark, read_corpus(spark, args.corpus), **settings), args)
+    _run(generate_files(spark, corpus=_corpus(spark, args), **settings), args)
 
 
 def _generate_messages(args: Namespace) -> None:
     """Publish corpus lines as raw messages."""
     spark = _session(args)
     settings = _given(args, "records_per_second", "seed", "checkpoint")
-    _run(generate_messages(spark, read_corpus(spark, args.corpus), _sink(args), **settings), args)
+    _run(generate_messages(spark, _sink(args), corpus=_corpus(spark, args), **settings), args)
 
 
 def _compact(args: Namespace) -> None:
@@ -101,11 +102,16 @@ def _sink(args: Namespace) -> Sink:
     return connectors.sink(args.sink, **options)
 
 
+def _corpus(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_corpus(spark, args.corpus) if args.corpus else None
+
+
 def _given(args: Namespace, *names: str) -> dict[str, object]:
     return {name: getattr(args, name) for name in names}
 
 
 def _run(job: StreamJob, args: Namespace) -> None:
+    job = replace(job, progress_log=args.progress_log)
     if args.drain:
         job.drain()
     elif args.seconds is not None:
@@ -131,7 +137,7 @@ def _parser() -> ArgumentParser:
 
     files = command("generate-files", _generate_files)
     files.add_argument("--path", required=True, help="folder below which the time folders are made")
-    files.add_argument("--folder-pattern", default=HOURLY_FOLDERS, help="Spark datetime pattern, in UTC")
+    files.add_argument("--folder-pattern", default=HOURLY_FOLDERS, help="in UTC, like yyyy/MM/dd or %%Y/%%m/%%d")
     files.add_argument("--seconds-per-file", type=float, required=True)
     files.add_argument("--lines-per-file", type=int, required=True)
     _add_generator_arguments(files)
@@ -167,7 +173,7 @@ def _add_stream_arguments(command: ArgumentParser, default_mode: str) -> None:
 
 
 def _add_generator_arguments(command: ArgumentParser) -> None:
-    command.add_argument("--corpus", required=True, help="text file from which the lines are drawn")
+    command.add_argument("--corpus", help="text file from which the lines are drawn; by default, built-in text")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
     _add_run_arguments(command)
 
@@ -179,6 +185,7 @@ def _add_connector_arguments(command: ArgumentParser, role: str) -> None:
 
 def _add_run_arguments(command: ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
+    command.add_argument("--progress-log", help="folder of a Parquet table that gets a row for every batch")
     end = command.add_mutually_exclusive_group()
     end.add_argument("--drain", action="store_true", help="stop once the input that exists now is taken in")
     end.add_argument("--seconds", type=float, help="stop after this long")

@@ -3,6 +3,7 @@
 from rillworks.sinks.base import Sink
 from rillworks.sinks.catalog import Catalog
 from rillworks.sinks.console import ConsoleSink
+from rillworks.sinks.daily_archive import DailyArchive
 from rillworks.sinks.files import BatchFolderSink, FileSink
 from rillworks.sinks.summaries import RollupSink, SummarySink
 from rillworks.sinks.table import TableSink
@@ -13,6 +14,7 @@ __all__ = [
     "BatchFolderSink",
     "Catalog",
     "ConsoleSink",
+    "DailyArchive",
     "FileSink",
     "KafkaSink",
     "MessageFolderSink",

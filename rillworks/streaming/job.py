@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rillworks.arguments import one_of, require, require_whole_number
 from rillworks.sinks.base import OUTPUT_MODES, RunOptions, Sink
 from rillworks.streaming.progress import BatchLog
-from rillworks.streaming.settings import stream_defaults
+from rillworks.streaming.progress_log import ProgressLog
+from rillworks.streaming.settings import COUNT_STATE_ROWS, STATE_PARTITIONS, stream_defaults
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,9 @@ class StreamJob:
     ``output_mode`` says what each batch hands to the sink: new rows (append), changed rows (update) or the whole
     result (complete). ``trigger_seconds`` is the time between batches; 0 means as soon as possible.
     However the job is run, a failure of the stream is raised to the caller.
+
+    ``state_partitions`` applies to the first run; after it, the checkpoint fixes the number. ``progress_log`` is the
+    folder of a :class:`~rillworks.streaming.progress_log.ProgressLog`, which every way to run but :meth:`start` keeps.
     """
 
     rows: DataFrame
@@ -30,27 +34,28 @@ class StreamJob:
     checkpoint: str
     output_mode: str = "append"
     trigger_seconds: int = 0
+    state_partitions: int | None = None
+    progress_log: str | None = None
 
     def __post_init__(self) -> None:
         require(checkpoint=self.checkpoint)
         one_of("output_mode", self.output_mode, OUTPUT_MODES)
         require_whole_number("trigger_seconds", self.trigger_seconds, minimum=0)
+        if self.state_partitions is not None:
+            require_whole_number("state_partitions", self.state_partitions, minimum=1)
 
     def start(self) -> StreamingQuery:
         """Start in the background and hand the query to the caller."""
-        with stream_defaults(self.rows.sparkSession, self.checkpoint):
+        with self._settings():
             return self._start(processingTime=f"{self.trigger_seconds} seconds")
 
     @contextmanager
     def running(self) -> Iterator[StreamingQuery]:
         """Run in the background during a ``with`` block. A batch that its end cuts short is redone by the next run."""
-        query = self.start()
-        try:
+        with self._supervised(self.start()) as query:
             yield query
             if failure := query.exception():
                 raise failure
-        finally:
-            query.stop()
 
     def run(self) -> None:
         """Run until the stream is stopped from outside."""
@@ -68,12 +73,8 @@ class StreamJob:
 
     def drain(self) -> BatchLog:
         """Take in everything that the source holds now, within its limits per batch, and stop."""
-        with stream_defaults(self.rows.sparkSession, self.checkpoint):
-            query = self._start(availableNow=True)
-            try:
-                return _follow(query, lambda _: False, poll_seconds=5)
-            finally:
-                query.stop()
+        with self._settings(), self._supervised(self._start(availableNow=True)) as query:
+            return _follow(query, lambda _: False, poll_seconds=5)
 
     def output(self) -> DataFrame:
         """What the sink holds now."""
@@ -89,6 +90,22 @@ class StreamJob:
         spark = self.rows.sparkSession
         return spark.read.format("statestore").load(self.checkpoint).select("key", "value")
 
+    def _settings(self) -> AbstractContextManager[None]:
+        required = {COUNT_STATE_ROWS: "true"} if self.progress_log else {}
+        if self.state_partitions:
+            required[STATE_PARTITIONS] = str(self.state_partitions)
+        return stream_defaults(self.rows.sparkSession, self.checkpoint, required)
+
+    @contextmanager
+    def _supervised(self, query: StreamingQuery) -> Iterator[StreamingQuery]:
+        """Stop the query when the block ends, and only then close its log, so that the last batch is in it."""
+        log = ProgressLog(self.rows.sparkSession, self.progress_log) if self.progress_log else None
+        with log.following(query) if log else nullcontext():
+            try:
+                yield query
+            finally:
+                query.stop()
+
     def _start(self, **trigger: object) -> StreamingQuery:
         return self.sink.start(self.rows, RunOptions(self.checkpoint, self.output_mode.lower(), trigger))
 

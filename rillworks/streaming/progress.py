@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rillworks.operators.small_tables import small_table
 
@@ -45,11 +46,15 @@ class BatchLog:
             return
         missed_some = latest.batchId - 1 not in self._batches
         for progress in self._query.recentProgress if missed_some else [latest]:
-            # An idle stream reports progress too, but adds no batch to its sink.
-            if "addBatch" in progress.durationMs:
+            if ran_batch(progress):
                 seconds = progress.durationMs["triggerExecution"] / 1000
                 self._batches[progress.batchId] = Batch(progress.batchId, progress.numInputRows, seconds)
 
 
+def ran_batch(progress: StreamingQueryProgress) -> bool:
+    """An idle stream reports progress too, but adds no batch to its sink."""
+    return "addBatch" in progress.durationMs
+
+
 def batch_table(spark: SparkSession, batches: Iterable[Batch]) -> DataFrame:
     return small_table(spark, batches, "batch_id bigint, input_rows bigint, seconds double")
