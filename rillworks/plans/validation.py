@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rillworks.operators.json_schema import chosen_schema, field_report
 from rillworks.operators.landed_files import lateness_by_day, resent_files
 from rillworks.operators.validation import csv_file_report
 from rillworks.plans import sql_parts as sql
 from rillworks.plans.recordings import Replay, read_table
+from rillworks.storage import Folder
 from rillworks.streaming.quarantine import ingest_log_lines
+from rillworks.workspace import checkpointed
 
 ENTRY_COLUMNS = "entry_id bigint, entry_date date, author string, amount decimal(12,2), remark string"
 
@@ -115,3 +118,14 @@ HAVING copies > 1
 def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find text files that landed again under another name, whose lines a file stream copies and counts twice."""
     return resent_files(read_table(spark, data_dir, "file_lines"))
+
+
+def json_schema_discovery(spark: SparkSession, data_dir: str, schema_file: str | None = None) -> DataFrame:
+    """Show every field of the landed JSON files with its conflicting types, and write the schema to declare for them.
+
+    The schema goes, as the JSON that a file source takes, to the new file ``schema_file`` or to the run's output.
+    """
+    with Replay(spark, data_dir) as replay:
+        report = checkpointed(field_report(replay.read("json_lines")))
+        Folder(spark, schema_file or replay.output("schema.json")).write_bytes(chosen_schema(report).json().encode())
+        return report
