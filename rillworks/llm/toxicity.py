@@ -40,11 +40,15 @@ from rillworks.operators.small_tables import no_rows
 _SEED_TERMS = sorted(chain(*SEED_LEXICONS.values()))
 _LEARNT_LEXICONS = 4
 _CANDIDATES_PER_TERM = 5
-_TERMS_PER_TEXT = 3
+_HITS_TO_COVER = 2
+_MOST_HITS_COUNTED = 5
 _RIDGE = 0.1
 _NEWTON_STEPS = 15
 
-VOTERS = (*SEED_LEXICONS, *(f"learnt_{n}" for n in range(_LEARNT_LEXICONS)), "repeated_abuse", "courtesy", *PATTERNS)
+# Voters over all lexicons of abuse together. They need two hits, and this share of a text's words.
+_DENSITIES = {"repeated_abuse": 0, "frequent_abuse": 0.003, "dense_abuse": 0.01}
+
+VOTERS = (*_DENSITIES, *SEED_LEXICONS, *(f"learnt_{n}" for n in range(_LEARNT_LEXICONS)), "courtesy", *PATTERNS)
 
 
 @dataclass(frozen=True)
@@ -52,14 +56,14 @@ class Training:
     """The label model sees all documents. Terms and weights are fitted on a sample of distinct texts.
 
     The sample has at most ``sample_size`` labelled rows and as many others. A term must occur in ``min_texts`` toxic
-    texts, which make up ``min_precision`` of all that hold it. Hand labels and posteriors each add ``max_terms``
+    texts, which hold ``min_precision`` of all its occurrences. Hand labels and posteriors each add ``max_terms``
     terms at most.
     """
 
     sample_size: int = 10_000
     max_terms: int = 200
     min_texts: int = 3
-    min_precision: float = 0.8
+    min_precision: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -129,59 +133,62 @@ def _sample(texts: DataFrame, known: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_terms(sample: DataFrame, training: Training) -> list[str]:
-    """Precise terms, picked greedily until each toxic text of (text, label) has a few.
+    """Precise terms, picked greedily until each toxic text of (text, label) is hit twice.
 
     The cover keeps out the many chance words that a group of near copies shares.
     """
     candidates = (
-        map_blocks(sample, _term_statistics, "term string, texts bigint, toxic double")
+        map_blocks(sample, _term_statistics, "term string, toxic_texts double, toxic_hits double, hits double")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.round(F.sum("toxic"), 1).alias("toxic"))
-        .where((F.col("toxic") >= training.min_texts) & (F.col("toxic") >= training.min_precision * F.col("texts")))
-        .orderBy(F.col("texts") - 2 * F.col("toxic"), -F.length(F.rtrim("term", F.lit("*"))), "term")
+        .agg(*(F.round(F.sum(name), 1).alias(name) for name in ("toxic_texts", "toxic_hits", "hits")))
+        .withColumn("precision", F.col("toxic_hits") / F.col("hits"))
+        .where((F.col("toxic_texts") >= training.min_texts) & (F.col("precision") >= training.min_precision))
+        .orderBy(-F.col("toxic_texts") * F.col("precision"), -F.length(F.rtrim("term", F.lit("*"))), "term")
         .limit(_CANDIDATES_PER_TERM * training.max_terms)
     )
     terms = [row.term for row in candidates.collect()]
     if not terms:
         return []
     toxic = sample.where(F.col("label") >= 0.5)
-    holds, _ = _collect_rows(toxic, lambda texts: term_counts(bare_words(texts), terms) > 0)
+    hits, _ = _collect_rows(toxic, lambda texts: term_counts(bare_words(texts), terms))
     stems = np.strings.rstrip(terms, "*")
-    covered, chosen = np.zeros(len(holds)), []
+    covered, chosen = np.zeros(len(hits)), []
     while len(chosen) < training.max_terms:
-        gains = (covered < _TERMS_PER_TEXT).astype(np.float32) @ holds
+        gains = np.count_nonzero(hits[covered < _HITS_TO_COVER], axis=0)
         best = int(gains.argmax())
         if gains[best] < training.min_texts:
             break
         chosen.append(terms[best])
-        covered += holds[:, best]
+        covered += hits[:, best]
         # A word and its stems are one piece of evidence, so they do not cover the same text again.
         kin = np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems)
-        holds[np.ix_(holds[:, best] > 0, kin)] = 0
+        hits[np.ix_(hits[:, best] > 0, kin)] = 0
     return chosen
 
 
 def _term_statistics(block: pa.RecordBatch) -> Columns:
-    """For each term of a block, the texts that hold it and the sum of their labels."""
+    """For each term of a block, the toxic texts that hold it, its hits in those, and all its hits."""
     words, labels, parts = bare_words(block["text"]), block["label"].to_numpy(), []
     owners = owners_of(words.lengths)
     for forms in term_forms(words.vocabulary):
         terms = forms.dictionary_encode()
         term_no = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.ids]
-        term, text = np.divmod(pa.array((term_no * len(block) + owners)[term_no >= 0]).unique().to_numpy(), len(block))
-        parts.append((terms.dictionary, np.bincount(term), np.bincount(term, labels[text])))
-    terms, texts, toxic = zip(*parts, strict=True)
-    return pa.concat_arrays(terms), np.concatenate(texts), np.concatenate(toxic)
+        pairs, hits = np.unique((term_no * len(block) + owners)[term_no >= 0], return_counts=True)
+        (term, text), hits = np.divmod(pairs, len(block)), np.minimum(hits, _MOST_HITS_COUNTED)
+        sums = (np.bincount(term, weights) for weights in (labels[text], labels[text] * hits, hits))
+        parts.append((terms.dictionary, *sums))
+    terms, *sums = zip(*parts, strict=True)
+    return pa.concat_arrays(terms), *map(np.concatenate, sums)
 
 
 def _votes(learnt_terms: Sequence[str], texts: pa.Array) -> np.ndarray:
     """Which of ``VOTERS`` fire on each text."""
     learnt = [learnt_terms[n::_LEARNT_LEXICONS] for n in range(_LEARNT_LEXICONS)]
-    terms = sorted({*_SEED_TERMS, *learnt_terms, *COURTESY})
-    lexicons = [*SEED_LEXICONS.values(), *learnt, broadest_terms([*_SEED_TERMS, *learnt_terms]), COURTESY]
-    hits = lexicon_counts(term_counts(bare_words(texts), terms), terms, lexicons)
-    hits[:, VOTERS.index("repeated_abuse")] -= 1
-    return np.column_stack([hits > 0, pattern_votes(texts)]).astype(int)
+    words, terms = bare_words(texts), sorted({*_SEED_TERMS, *learnt_terms, *COURTESY})
+    lexicons = [broadest_terms([*_SEED_TERMS, *learnt_terms]), *SEED_LEXICONS.values(), *learnt, COURTESY]
+    abuse, hits = np.hsplit(lexicon_counts(term_counts(words, terms), terms, lexicons), [1])
+    is_dense = abuse >= np.maximum(np.outer(words.lengths, list(_DENSITIES.values())), 2)
+    return np.column_stack([is_dense, hits > 0, pattern_votes(texts)]).astype(int)
 
 
 def _fit_label_model(texts: DataFrame, known: DataFrame, learnt_terms: Sequence[str]) -> LabelModel:

@@ -1,6 +1,6 @@
 """The lexicons and patterns that vote on toxicity, and finding their terms in a block of texts.
 
-A term is a lower-case word, or a stem of four to six letters followed by ``*``.
+A term is a lower-case word, or a stem of four to seven letters followed by ``*``.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rillworks.llm.arrays import Words, owners_of, split_words
+from rillworks.llm.arrays import Words, split_words
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # Common English words of abuse, by kind. Those of other languages are learnt from the labelled rows.
 SEED_LEXICONS = {
@@ -65,9 +65,14 @@ def broadest_terms(terms: Iterable[str]) -> list[str]:
 
 def term_counts(words: Words, terms: Sequence[str]) -> np.ndarray:
     """How often each of the distinct ``terms`` occurs in each text."""
-    owners, counts = owners_of(words.lengths), np.zeros((len(words.lengths), len(terms)), np.float32)
-    for forms in term_forms(words.vocabulary):
-        term_no = pc.index_in(forms, pa.array(terms, forms.type)).fill_null(-1).to_numpy()[words.ids]
+    wanted = pa.array(terms, words.vocabulary.type)
+    # Few words even begin like a term, and only those are looked at further.
+    begins_alike = pc.is_in(*(pc.utf8_slice_codeunits(side, 0, STEM_LENGTHS[0]) for side in (words.vocabulary, wanted)))
+    places = np.flatnonzero(begins_alike.to_numpy(zero_copy_only=False)[words.ids])
+    owners = np.searchsorted(np.cumsum(words.lengths), places, side="right")
+    counts = np.zeros((len(words.lengths), len(terms)), np.float32)
+    for forms in term_forms(words.vocabulary.take(words.ids[places])):
+        term_no = pc.index_in(forms, wanted).fill_null(-1).to_numpy()
         found = term_no >= 0
         np.add.at(counts, (owners[found], term_no[found]), 1)
     return counts
