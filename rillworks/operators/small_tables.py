@@ -27,8 +27,11 @@ def measure(rows: DataFrame) -> Size:
     varying = [column.name for column in rows.schema if isinstance(column.dataType, (BinaryType, StringType))]
     count, *lengths = rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in varying)).first()
     total = count * _BYTES_PER_VALUE * (len(rows.schema) + 1) + sum(length or 0 for length in lengths)
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return Size(count, total <= int(limit))
+    return Size(count, total <= broadcast_limit(rows.sparkSession))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(rows: DataFrame, size: Size | None = None) -> DataFrame:

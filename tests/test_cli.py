@@ -54,6 +54,13 @@ def test_generate_files(spark, corpus, checkpoint, output):
     assert {file.read_text() for file in Path(output).glob("2*/*/*.txt")} == {"only line\n" * 3}
 
 
+def test_generate_files_from_built_in_text_with_a_progress_log(spark, tmp_path, checkpoint, output):
+    pace = "--seconds-per-file 0.5 --lines-per-file 3 --folder-pattern %Y/%mm --seconds 6"
+    run(f"generate-files --path {output} {pace} --checkpoint {checkpoint} --progress-log {tmp_path}/log")
+    assert {len(file.read_text().splitlines()) for file in Path(output).glob("2*/??m/*.txt")} == {3}
+    assert not spark.read.parquet(f"{tmp_path}/log").isEmpty()
+
+
 def test_generate_messages(spark, corpus, checkpoint, output):
     sink = f"--sink message-folder --sink-option path={output}"
     run(f"generate-messages --corpus {corpus} {sink} --records-per-second 5 --seconds 6 --checkpoint {checkpoint}")
