@@ -38,16 +38,15 @@ def exact_duplicates(
     ones. Rows that share an id are still judged by their own texts. Every copy of a repeated row counts in its group
     and gets the same result. Texts of any length are compared whole. An empty table gives no rows.
     """
-    texts = id_and_text(documents)
+    carried = [f"carried_{place}" for place in range(len(carry))]
+    texts = id_and_text(documents, *carry).toDF("doc_id", "text", *carried)
     with Steps(documents.sparkSession) as steps:
         grouped = _refined_groups(texts, normalise, prefix_bytes, steps)
-    keyed = documents.select(row_key().alias("row_key"), F.struct(*carry).alias("carried"))
-    return keyed.join(grouped.distinct(), "row_key", "left").select(
-        "row_key.doc_id",
-        F.when(F.col("kept").isNull(), F.col("row_key.doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce("kept", F.lit(True)).alias("kept"),
-        "carried.*",
+    alone = texts.join(grouped.select("row_key"), F.col("doc_id").eqNullSafe(F.col("row_key.doc_id")), "left_anti")
+    return (
+        grouped.select("row_key.doc_id", "keep_id", "group_size", "kept", *carried)
+        .union(alone.select("doc_id", "doc_id", F.lit(1), F.lit(True), *carried))
+        .toDF("doc_id", "keep_id", "group_size", "kept", *documents.select(*carry).columns)
     )
 
 
@@ -61,7 +60,7 @@ def drop_exact_duplicates(
 
 
 def _refined_groups(texts: DataFrame, normalise: Normaliser, prefix_bytes: int, steps: Steps) -> DataFrame:
-    """The result for all rows whose id has company after the two cheap groupings."""
+    """The result for all rows whose id has company after the two cheap groupings, with their further columns."""
     content = normalise(F.col("text")).cast("binary")
     sketches = steps.store(
         texts.select("doc_id", content.alias("content")).select(
@@ -76,7 +75,7 @@ def _refined_groups(texts: DataFrame, normalise: Normaliser, prefix_bytes: int,
     likely, _ = split_by_keys(texts, "doc_id", survivors)
     # The least rank of a group stays.
     rank = F.struct(-F.length("text"), F.col("doc_id").isNull(), row_key().alias("row_key"))
-    hashed = steps.store(likely.select("doc_id", rank.alias("rank"), F.unhex(F.sha2(content, 256)).alias("digest")))
+    hashed = steps.store(likely.withColumns({"rank": rank, "digest": F.unhex(F.sha2(content, 256))}).drop("text"))
     surviving = hashed.join(survivors, F.col("doc_id").eqNullSafe(F.col("survivor")), "left_semi")
     facts = F.count("*").alias("group_size"), F.min("rank").alias("best")
     return steps.keep(
@@ -85,6 +84,7 @@ def _refined_groups(texts: DataFrame, normalise: Normaliser, prefix_bytes: int,
             "group_size",
             (F.col("rank") == F.col("best")).alias("kept"),
             "rank.row_key",
+            *texts.drop("doc_id", "text").columns,
         )
     )
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.llm.tables import id_and_text, row_key, shuffle_partitions
+from rillworks.operators.small_tables import broadcast_limit
 
-# A key filter is a table of at most this many pairs of longs, whatever the number of keys.
-FILTER_WORDS = 2**20
+# More than a row of two longs takes in a broadcast table.
+_BYTES_PER_FILTER_WORD = 64
 _BITS_PER_KEY = 4
 
 
@@ -42,22 +43,24 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
 def split_by_keys(rows: DataFrame, key: Column | str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in the one column of ``wanted``, and those where it surely is not.
 
-    A Bloom filter of bounded size is broadcast as a table, so ``rows`` are not shuffled. Under 1% of the other keys
-    pass a filter of five million; a fuller one passes more, which costs the exact step after it time but no result.
+    A Bloom filter is broadcast as a table, so ``rows`` are not shuffled. It stays within the broadcast limit whatever
+    the number of keys. At the default limit, under 1% of the other keys pass a filter of five million; a fuller one
+    passes more, which costs the exact step after it time but changes no result.
     """
-    word, mask = _filter_position(wanted[0])
+    n_words = max(broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD, 1)
+    word, mask = _filter_position(wanted[0], n_words)
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
-    word, mask = _filter_position(key)
+    word, mask = _filter_position(key, n_words)
     probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
     passes = F.col("filter_bits").bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
 
 
-def _filter_position(key: Column | str) -> tuple[Column, Column]:
+def _filter_position(key: Column | str, n_words: int) -> tuple[Column, Column]:
     hashed = F.xxhash64(key)
     places = (F.shiftright(hashed, 32 + 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return F.pmod(hashed, FILTER_WORDS), reduce(lambda left, right: left.bitwiseOR(right), bits)
+    return F.pmod(hashed, n_words), reduce(lambda left, right: left.bitwiseOR(right), bits)
 
 
 def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:

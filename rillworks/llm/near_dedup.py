@@ -132,21 +132,17 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps: S
     buckets = likeness.index.shared_buckets(nodes, steps)
     housed = steps.store(_housed(nodes, buckets, likeness))
     # An id only has to lead to one copy of a text, so any number can stand for null.
-    fetched = with_texts(housed.select("node", "doc_id", "text_hash"), texts.fillna({"doc_id": 0}))
-    bodies = steps.store(fetched.where(F.xxhash64("text") == F.col("text_hash")).select("node", "text"))
+    fetched = with_texts(housed, texts.fillna({"doc_id": 0})).where(F.xxhash64("text") == F.col("text_hash"))
+    bodies = steps.store(fetched.select("doc_id", "node", "signature", "text").distinct().drop("doc_id"))
 
     def confirmed(visits: DataFrame) -> DataFrame:
-        """The links within each of the ``meetings`` that the rows (node, side, component) take part in."""
-        guests = visits.join(housed.select("node", "signature"), "node").join(bodies.dropDuplicates(["node"]), "node")
-        seated = guests.withColumn("meeting", F.explode("meetings")).drop("meetings")
-        return map_groups(seated, ["meeting"], partial(_spanning_links, likeness), "node bigint, component bigint")
-
-    at_home = (
-        housed.select(F.explode(F.array("node", "leader")).alias("node"), "home")
-        .groupBy("node")
-        .agg(F.collect_set("home").alias("meetings"))
-        .withColumns({"side": F.col("node"), "component": F.col("node")})
-    )
+        """The links between different sides within each meeting of the rows (meeting, node, side, component)."""
+        # A leader visits all its homes. Both inputs are stored, so adaptive execution splits such a hot node.
+        guests = visits.join(bodies, "node")
+        return map_groups(guests, ["meeting"], partial(_spanning_links, likeness), "node bigint, component bigint")
+
+    present = F.explode(F.array_distinct(F.array("node", "leader"))).alias("node")
+    at_home = housed.select(F.col("home").alias("meeting"), present).selectExpr("*", "node side", "node component")
     settled = connected_components(confirmed(at_home), steps)
 
     placed = steps.store(_with_components(housed.select("node", "home", "signature"), settled))
@@ -183,10 +179,9 @@ def _visits_abroad(buckets: DataFrame, placed: DataFrame, likeness: Likeness, st
     tiles = _open_tiles(buckets, placed, likeness, steps)
     found = map_blocks(tiles, partial(_partner_homes, likeness.index), "node bigint, homes array<bigint>")
     homes = found.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
-    meetings = F.transform("homes", lambda other: F.xxhash64(F.least("home", other), F.greatest("home", other)))
-    return homes.join(placed, "node").select(
-        "node", F.col("home").alias("side"), "component", meetings.alias("meetings")
-    )
+    visits = homes.join(placed, "node").withColumn("other", F.explode("homes"))
+    meeting = F.xxhash64(F.least("home", "other"), F.greatest("home", "other"))
+    return visits.select(meeting.alias("meeting"), "node", F.col("home").alias("side"), "component")
 
 
 def _open_tiles(buckets: DataFrame, placed: DataFrame, likeness: Likeness, steps: Steps) -> DataFrame:

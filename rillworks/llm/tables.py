@@ -26,8 +26,8 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def id_and_text(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+def id_and_text(documents: DataFrame, *more: Column | str) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *more)
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:

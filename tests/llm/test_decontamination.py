@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from rillworks.llm import joins
 from rillworks.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
 from rillworks.operators.small_tables import BROADCAST_LIMIT_SETTING
 from tests.llm.support import ascii_lower, assert_runs_no_python, documents, odd_documents, prose
@@ -41,11 +40,10 @@ def plain_search(doc_id, text):
 
 
 @pytest.mark.parametrize("fits_broadcast", [True, False])
-def test_hits_equal_a_plain_search(spark, monkeypatch, fits_broadcast):
+def test_hits_equal_a_plain_search(spark, fits_broadcast):
     session = spark.newSession()
     if not fits_broadcast:
         session.conf.set(BROADCAST_LIMIT_SETTING, "0")
-        monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     found = find_contamination(documents(session, ROWS), documents(session, ITEMS, BENCHMARK))
     assert tuples(found.drop("spans", "row_key")) == in_order(plain_search(*row) for row in ROWS)
     assert plain_search(*ROWS[0]) == (1, 27, 25, ["10", "2"])

@@ -17,8 +17,9 @@ from rillworks.llm.hamming import MultiIndex
 from rillworks.llm.minhash import shingle_sets, signatures
 from rillworks.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates
 from rillworks.llm.tables import Steps
+from rillworks.operators.small_tables import BROADCAST_LIMIT_SETTING
 from tests.llm.support import assert_runs_no_python, documents, odd_documents, plain_words, prose
-from tests.support import frame, in_order, tuples
+from tests.support import frame, in_order, physical_plan, tuples
 
 
 def id_order(doc_id):
@@ -70,10 +71,18 @@ def test_exact_groups_keep_the_longest_text_then_the_smallest_id(spark):
     assert_runs_no_python(kept)
 
 
-def test_a_full_key_filter_changes_no_result(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+def test_texts_without_company_are_not_read_again(spark, output, capsys):
+    documents(spark, [(1, "a"), (2, "a"), (3, "b")]).write.parquet(output)
+    found = exact_duplicates(spark.read.parquet(output), carry=["digest"])
+    assert tuples(found) == [(1, 1, 2, True, "digest"), (2, 1, 2, False, "digest"), (3, 3, 1, True, "digest")]
+    assert "text:string" not in physical_plan(found, capsys)
+
+
+def test_a_full_key_filter_changes_no_result(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
     rows = [(n, prose(n % 300, 5)) for n in range(400)]
-    assert tuples(drop_exact_duplicates(documents(spark, rows)).select("doc_id", "text")) == in_order(rows[:300])
+    assert tuples(drop_exact_duplicates(documents(session, rows)).select("doc_id", "text")) == in_order(rows[:300])
 
 
 def test_a_hot_group_is_spread_over_the_tasks(spark):
