@@ -53,10 +53,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、；：！？"
 
-# How much of a score passes through a plain container and through an article's edge.
-_CONTAINER_DECAY, _ARTICLE_DECAY = 0.5, 0.02
+# How much of a score passes the edge of a section, a plain container, a cell of a layout table, and an article.
+_SECTION_DECAY, _CONTAINER_DECAY, _LAYOUT_CELL_DECAY, _ARTICLE_DECAY = 0.7, 0.5, 0.25, 0.02
 # The weight of the paths that lie farthest from the headline.
-_FAR_FROM_HEADLINE = 0.25
+_FAR_FROM_HEADLINE = 0.1
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -99,6 +99,7 @@ class _Path:
     in_article: bool = False
     position: int = 0
     blocks: int = 0
+    blocks_below: int = 0
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
@@ -117,9 +118,16 @@ class _Path:
     @property
     def decay(self) -> float:
         """How much of a score passes between this path and its parent."""
-        if self.tag in _PROSE or self.parent.in_article:
-            return 1.0
-        return _ARTICLE_DECAY if self.in_article else _CONTAINER_DECAY
+        if self.in_article:
+            return 1.0 if self.parent.in_article else _ARTICLE_DECAY
+        if self.tag in _PROSE:
+            return _LAYOUT_CELL_DECAY if self.tag == "td" and self.blocks_below > 1 else 1.0
+        return _SECTION_DECAY if self.tag == "section" else _CONTAINER_DECAY
+
+    @property
+    def stands_for_paragraph(self) -> bool:
+        """A bare div around one block hands its whole score up, as a paragraph would."""
+        return self.tag == "div" and self.position > 0 and self.blocks + self.blocks_below == 1
 
 
 class _Page(HTMLParser):
@@ -176,7 +184,7 @@ class _Page(HTMLParser):
         self._end_block()
         parent = self._open[-1]
         self._children[-1] += 1
-        position = self._children[-1] if tag in ("div", "article") and not names else 0
+        position = self._children[-1] if tag in ("div", "article", "tr", "td") and not names else 0
         path = _Path(parent, tag, is_suspect, is_furniture, parent.in_article or tag == "article", position)
         self._open.append(self.paths.setdefault((parent, tag, names, position, is_furniture), path))
         self._children.append(0)
@@ -228,16 +236,15 @@ def _rule_out_furniture(paths: list[_Path]) -> None:
 
 def _scores(paths: list[_Path]) -> Counter[_Path]:
     """Fuse each path's ratios, weigh them by its nearness to the headline and the article, and smooth them."""
+    for path in reversed(paths[1:]):
+        path.parent.blocks_below += path.blocks + path.blocks_below
     candidates = [path for path in paths if path.may_be_content]
     has_article = any(path.in_article for path in candidates)
     nearness = _smoothed(paths, {path: 1.0 for path in candidates if path.tag == "h1"})
-    fused: Counter[_Path] = Counter()
+    fused = {}
     for path in candidates:
-        weight = max(nearness[path] ** 0.5, _FAR_FROM_HEADLINE)
+        weight = nearness[path] + _FAR_FROM_HEADLINE
         fused[path] = path.fused_ratios * weight * (_ARTICLE_DECAY if has_article and not path.in_article else 1)
-        # A bare div around text stands for a paragraph of its parent.
-        if path.tag == "div" and path.position:
-            fused[path.parent] = max(fused[path.parent], fused[path])
     return _smoothed(paths, fused)
 
 
@@ -245,7 +252,7 @@ def _smoothed(paths: list[_Path], own: Mapping[_Path, float]) -> Counter[_Path]:
     """For every path, the best value that reaches it through the tree."""
     reach = Counter(own)
     for path in reversed(paths[1:]):
-        reach[path.parent] = max(reach[path.parent], reach[path] * path.decay)
+        reach[path.parent] = max(reach[path.parent], reach[path] * (1 if path.stands_for_paragraph else path.decay))
     for path in paths[1:]:
         reach[path] = max(reach[path], reach[path.parent] * path.decay)
     return reach

@@ -69,8 +69,15 @@ REMARK = f"<p>{prose(5, 200)}, {prose(6, 90)}!</p>"
         f"<title>T</title><script>a='<p>{ONE}</p>'</script><style>p{{}}</style><!-- <p>{TWO} --><![odd]>{STORY}",
         "<article>" + STORY.replace("<h1>Title</h1>", "<header><h1>Title</h1><p>Filed under news</p></header>"),
         "<div>" * 20_000 + STORY + "</span>" * 20_000,
+        f"<table><tr><td>Site name</td><tr><td>{STORY}<td>{LINKS}<td>About us, briefly.<tr><td>All rights kept</table>",
+        f"<div id=q><h1>Title</h1><div><p>{ONE}</div><div><p>Yes.</div><ul><li>one<li>two</ul><div>{TWO}</div></div>",
+        f"<div><section id=a><h1>Title</h1><p>{ONE}</section><section id=b>Yes. one two</section><section>{TWO}",
+        f"<div class=a>{STORY}</div><div class=b><h3>2 so far</h3>" + f"<div class=c><b>Al</b><p>{ONE}</div>" * 2,
     ],
-    ids="semantic plain_divs named_divs inner_furniture forms wrapped scripts article_header deep".split(),
+    ids=(
+        "semantic plain_divs named_divs inner_furniture forms wrapped scripts article_header deep layout_table "
+        "div_per_paragraph sections unmarked_comments"
+    ).split(),
 )
 def test_the_article_is_found_whole_and_alone(html):
     assert main_text(html) == f"Title {ONE} Yes. one two {TWO}"
