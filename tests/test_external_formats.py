@@ -94,7 +94,7 @@ def test_generated_messages_reach_the_topic_unkeyed_and_unwrapped(spark, tmp_pat
     ticks.land_rows((at(), 0))
     corpus = frame(spark, [(1, " a line ")], "line_no bigint, line_text string")
     topic = sink("kafka", bootstrap_servers=str(tmp_path), topic="lines")
-    generate_messages(spark, corpus, topic, ticks=ticks.source("parquet"), checkpoint=checkpoint).drain()
+    generate_messages(spark, topic, corpus=corpus, ticks=ticks.source("parquet"), checkpoint=checkpoint).drain()
     assert noted(tmp_path, "row") == [{"value": "a line"}]
 
 
