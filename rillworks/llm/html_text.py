@@ -50,6 +50,7 @@ _FURNITURE = set(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、；：！？"
 
@@ -77,8 +78,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = _Page()
-    # Browsers read marked sections as comments, whereas some versions of the parser fail on unknown ones.
-    page.feed(html.replace("<![", "<!_["))
+    # The parser can fail on marked sections, which browsers read as comments, and on references of endless digits.
+    page.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
     page.close()
     # Parents come before their children in this list.
     paths = list(page.paths.values())

@@ -86,6 +86,7 @@ def test_the_article_is_found_whole_and_alone(html):
 def test_references_white_space_and_inline_markup():
     html = "<p> Fish &amp;\n chips,&nbsp;caf&eacute; &#x263A;<br>un<b>bro<i>ken</b> <a href=x>link</a>. &lt;p&gt;"
     assert main_text(html) == "Fish & chips, café ☺ unbroken link. <p>"
+    assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
 
 
 def test_odd_pages_and_empty_tables(spark):
