@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.llm.blocks import map_blocks
-from rillworks.llm.joins import salted_join, with_texts
+from rillworks.llm.joins import salted_join, split_by_keys, with_texts
 from rillworks.llm.tables import Steps, id_and_text
 from rillworks.llm.vocabularies import Vocabulary
 from rillworks.operators.small_tables import no_rows
@@ -45,19 +45,20 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache: CountCache
 
     Texts are normalised only in ways that no tokenizer can tell: null is empty, with no tokens, and invalid UTF-8 is
     U+FFFD. Of the texts whose SHA-256 the cache lacks, one copy each is fetched and encoded whole, however long, and
-    the counts are appended. With a warm cache no text is shuffled. Repeated rows each get their result, ids may be
-    null or shared, and an empty table gives no rows.
+    the counts are appended. Key filters keep most texts out of the shuffle, whether the cache is cold or warm.
+    Repeated rows each get their result, ids may be null or shared, and an empty table gives no rows.
     """
     texts = id_and_text(documents)
     with Steps(documents.sparkSession) as steps:
         n_bytes = F.octet_length("text").cast("bigint")
         keys = steps.keep(texts.select("doc_id", n_bytes.alias("n_bytes"), _digest().alias("digest")))
         # An id only has to lead to one copy of a text, so any number can stand for null.
-        distinct = keys.fillna({"doc_id": 0}).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        ids = keys.fillna({"doc_id": 0})
+        distinct = ids.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         misses = steps.store(distinct.join(cache.entries(vocabulary), "digest", "left_anti"))
         if not misses.isEmpty():
-            fetched = with_texts(misses, texts.fillna({"doc_id": 0})).where(F.col("digest") == _digest())
-            cache.append(vocabulary, _encoded(fetched.select("digest", "text"), vocabulary))
+            spared = steps.store(ids.select("doc_id").exceptAll(misses.select("doc_id")))
+            cache.append(vocabulary, _encoded(_texts_of(misses, spared, texts.fillna({"doc_id": 0})), vocabulary))
     counts = cache.entries(vocabulary).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return salted_join(keys, counts, ["digest"], "doc_id").select("doc_id", "n_bytes", "n_tokens")
 
@@ -66,6 +67,13 @@ def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
+def _texts_of(misses: DataFrame, spared: DataFrame, texts: DataFrame) -> DataFrame:
+    """(digest, text) of the misses. A row whose id is surely not among the ``spared`` is one, and needs no join."""
+    doubtful, missed = split_by_keys(texts, "doc_id", spared)
+    fetched = with_texts(misses, doubtful).where(F.col("digest") == _digest())
+    return fetched.select("digest", "text").union(missed.select(_digest(), "text"))
+
+
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count_block(block):
         distinct = dict(zip(block["digest"].to_pylist(), block["text"].to_pylist(), strict=True))
