@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.arguments import require_whole_number
 from rillworks.functions.times import utc_day
 from rillworks.operators.delivery import SIGHTING_TOTALS, event_sightings
 from rillworks.operators.groups import first_by_digest, first_sightings
@@ -17,13 +18,18 @@ from rillworks.sinks import FileSink, RollupSink, Sink
 from rillworks.streaming.job import StreamJob
 
 
-def fan_out(records: DataFrame, path: str, *, checkpoint: str) -> StreamJob:
+def fan_out(records: DataFrame, path: str, *, checkpoint: str, files_per_folder: int | None = None) -> StreamJob:
     """Appends every record to the Parquet folder of its ``topic`` and its UTC ``msg_day``.
 
-    Rows are not shuffled to their folders, so a topic that carries most of the load is written by many tasks.
+    Rows are not shuffled to their folders, so a topic that carries most of the load is written by many tasks. When
+    history is replayed out of order, every task would write to every folder; ``files_per_folder`` then gathers each
+    batch into that many files per folder at most.
     """
-    sink = FileSink(path, "parquet", partition_by=["topic", "msg_day"])
-    return StreamJob(records.withColumn("msg_day", utc_day("msg_ts")), sink, checkpoint)
+    dated = records.withColumn("msg_day", utc_day("msg_ts"))
+    if files_per_folder is not None:
+        require_whole_number("files_per_folder", files_per_folder, minimum=1)
+        dated = dated.repartition("topic", "msg_day", F.pmod(F.xxhash64(*RECORD_ID), files_per_folder))
+    return StreamJob(dated, FileSink(path, "parquet", partition_by=["topic", "msg_day"]), checkpoint)
 
 
 def drop_repeats(records: DataFrame, sink: Sink, *, checkpoint: str) -> StreamJob:

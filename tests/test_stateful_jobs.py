@@ -197,3 +197,10 @@ def test_records_fan_out_to_the_folder_of_their_own_day(spark, records, checkpoi
         "topic=chat/msg_day=2025-03-02",
         "topic=chat/msg_day=2025-03-03",
     }
+
+
+def test_unordered_history_fans_out_into_few_files(spark, records, checkpoint, output):
+    scattered = records.stream(spark, checkpoint).repartition(8)
+    records.land_rows(*(record("chat", n, ts=at(days=n % 3)) for n in range(300)))
+    assert topics.fan_out(scattered, output, checkpoint=checkpoint, files_per_folder=2).result().count() == 300
+    assert 3 <= len(list(Path(output).glob("topic=chat/*/*.parquet"))) <= 6
