@@ -44,7 +44,7 @@ _LEVEL_COUNTS = np.r_[0, np.sqrt(_LEVEL_STARTS[:-1] * (_LEVEL_STARTS[1:] - 1.0))
 # Seeds that keep the three kinds of events apart. Levels use the seeds below them.
 _WORD, _FOLLOWERS, _PAIR = 1000, 2000, 3000
 
-_BLOCK_BYTES = 4 * 2**20
+_MOST_TASKS = 2**17
 _PENDING = "context bigint, word bigint, context_level int, followers_level int, word_level int"
 
 
@@ -78,15 +78,16 @@ def train(documents: DataFrame, limits: Limits = Limits()) -> BigramModel:
     """Count all words and bigrams of all rows, repeated ones included. Without rows, every probability is one."""
     spark, texts = documents.sparkSession, id_and_text(documents).select("text")
     with Steps(spark) as steps:
-        in_blocks = map_blocks(texts, _count_words, "word bigint, count bigint", _BLOCK_BYTES)
+        in_blocks = map_blocks(texts, _count_words, "word bigint, count bigint")
         counts = steps.store(in_blocks.groupBy("word").agg(F.sum("count").alias("count")))
         n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         counts = counts.withColumn("level", _level(F.col("count")))
         frequent = spark.sparkContext.broadcast(_frequent_words(counts, limits.frequent_words))
 
-        route = partial(_route_pairs, frequent, n_tokens // limits.shard_tokens + 1, limits.shard_tokens // 8 + 1)
-        columns = "shard bigint, context array<bigint>, word array<bigint>, count array<int>"
-        routed = map_blocks(texts, route, columns, _BLOCK_BYTES)
+        n_shards = n_tokens // limits.shard_tokens + 1
+        route = partial(_route_pairs, frequent, n_shards, limits.shard_tokens // 8 + 1)
+        columns = "shard int, context array<bigint>, word array<bigint>, count array<int>"
+        routed = map_blocks(texts, route, columns).repartitionById(min(n_shards, _MOST_TASKS), "shard")
         pairs = steps.keep(map_groups(routed, ["shard"], _repeats, "context bigint, word bigint, repeats bigint"))
 
         repeats = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("repeats").alias("repeats"))
