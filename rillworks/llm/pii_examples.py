@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.llm.pii_patterns import Span
-from rillworks.llm.tables import whole_text
+from rillworks.llm.tables import sample_rows, whole_text
 
 Example = tuple[str, list[Span]]
 
@@ -46,7 +46,7 @@ def planted_examples(documents: DataFrame, n_examples: int) -> list[Example]:
     The passages keep only their short words of letters, so that real personal data is not taught as harmless.
     """
     passages = documents.select(F.left(whole_text(), F.lit(_PASSAGE_CHARS)).alias("passage"), "doc_id")
-    chosen = passages.orderBy(F.xxhash64("doc_id", "passage")).limit(n_examples).collect()
+    chosen = sample_rows(passages, n_examples, "doc_id", "passage").collect()
     words = ([word for word in row.passage.split() if not re.search(r"[\d@]|.{20}", word)] for row in chosen)
     backgrounds = [passage for passage in words if passage] or ["And so it went on, as it had before.".split()]
     draw = random.Random(0)

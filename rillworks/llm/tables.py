@@ -40,6 +40,15 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
 
 
+def sample_rows(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows: those with the least hashes of ``keys``.
+
+    A threshold thins them out first, or else every task would hand in ``size`` rows of its own.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(F.xxhash64(*keys) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(*keys)).limit(size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
