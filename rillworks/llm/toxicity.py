@@ -23,7 +23,7 @@ from rillworks.llm.arrays import as_lists, flat, owners_of
 from rillworks.llm.blocks import Columns, map_blocks
 from rillworks.llm.joins import split_documents, with_texts
 from rillworks.llm.label_model import LabelModel
-from rillworks.llm.tables import ROW_KEY, Steps, id_and_text, row_key
+from rillworks.llm.tables import ROW_KEY, Steps, id_and_text, row_key, sample_rows
 from rillworks.llm.voters import (
     COURTESY,
     PATTERNS,
@@ -125,10 +125,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 def _sample(texts: DataFrame, known: DataFrame, size: int) -> DataFrame:
     ids = texts.select("doc_id").join(known, "doc_id", "left")
-    labelled, others = (
-        ids.where(F.col("label").isNull() == hidden).orderBy(F.xxhash64("doc_id")).limit(size)
-        for hidden in (False, True)
-    )
+    labelled, others = (sample_rows(ids.where(f"label IS {state}"), size, "doc_id") for state in ("NOT NULL", "NULL"))
     return with_texts(labelled.union(others).distinct(), texts).groupBy("text").agg(F.max("label").alias("label"))
 
 
