@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rillworks.operators.key_filter import split_by_keys
 from rillworks.operators.versions import keyed_records, latest_versions, total_word_changes, word_changes
 from rillworks.sinks import Sink, TableSink
 from rillworks.sinks.base import RunOptions
@@ -43,10 +44,14 @@ def latest_by_bucket(records: DataFrame) -> DataFrame:
 
 
 def versions_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records in files of :func:`latest_by_bucket` that have one of the batch's keys."""
+    """The records in files of :func:`latest_by_bucket` that have one of the batch's keys.
+
+    A key filter thins them out within the scan, so a batch too large to broadcast shuffles few other texts.
+    """
     buckets = with_key_bucket(batch).agg(F.concat_ws(",", F.collect_set("bucket").cast("array<string>"))).first()[0]
     touched = stored.where(f"bucket IN ({buckets or 'NULL'})").drop("bucket")
-    return touched.join(batch.select("msg_key").distinct(), "msg_key", "left_semi")
+    likely, _ = split_by_keys(touched, "msg_key", batch.select("msg_key"))
+    return likely.join(batch.select("msg_key").distinct(), "msg_key", "left_semi")
 
 
 @dataclass(frozen=True)

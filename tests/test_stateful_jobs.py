@@ -14,6 +14,7 @@ from rillworks.plans.recordings import TABLES
 from rillworks.sinks import BatchFolderSink, FileSink, TableSink
 from rillworks.streaming import keyed_topics, topics, word_counts
 from rillworks.streaming.quarantine import ingest_log_lines
+from rillworks.streaming.settings import session_settings
 from tests.support import Inbox, at, count_words, forget_last_commit, frame, in_order, record, tuples
 
 
@@ -76,13 +77,25 @@ def test_what_is_remembered_of_a_message_does_not_grow_with_it(spark, records, c
     assert sum(file.stat().st_size for file in Path(checkpoint).rglob("*") if file.is_file()) < 200_000
 
 
-def test_a_batch_of_one_key_reads_few_of_the_stored_texts(spark, output):
-    def notes(count: int):
-        columns = "CAST(CAST(id AS STRING) AS BINARY) msg_key", "unhex(md5(msg_key)) msg_value", "id msg_offset"
-        return spark.range(count).selectExpr(*columns, "timestamp_seconds(0) msg_ts", "0 partition_no")
+def notes(spark, count: int):
+    columns = "CAST(CAST(id AS STRING) AS BINARY) msg_key", "unhex(md5(msg_key)) msg_value", "id msg_offset"
+    return spark.range(count).selectExpr(*columns, "timestamp_seconds(0) msg_ts", "0 partition_no")
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_other_texts(spark, output):
+    keyed_topics.latest_by_bucket(notes(spark, 300_000)).write.parquet(output)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = keyed_topics.versions_of(notes(spark, 20_000), spark.read.parquet(output))
+        assert sorted(row.msg_offset for row in found.collect()) == list(range(20_000))
+    step = found._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 20_000 <= step.metrics().apply("shuffleRecordsWritten").value() <= 21_000
 
-    keyed_topics.latest_by_bucket(notes(300_000)).write.parquet(output)
-    found = keyed_topics.versions_of(notes(1), spark.read.parquet(output))
+
+def test_a_batch_of_one_key_reads_few_of_the_stored_texts(spark, output):
+    keyed_topics.latest_by_bucket(notes(spark, 300_000)).write.parquet(output)
+    found = keyed_topics.versions_of(notes(spark, 1), spark.read.parquet(output))
     assert [row.msg_offset for row in found.collect()] == [0]
     scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
     assert "parquet" in scan.nodeName()
