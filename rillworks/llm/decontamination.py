@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from rillworks.arguments import require_whole_number
 from rillworks.functions.binding import let
-from rillworks.llm.joins import split_by_keys, split_documents
+from rillworks.llm.joins import split_documents
 from rillworks.llm.tables import Steps, ascii_lower, id_and_text, repeated, row_key, whole_text
+from rillworks.operators.key_filter import split_by_keys
 from rillworks.operators.small_tables import broadcast_if_small, measure
 
 WINDOW_WORDS = 10

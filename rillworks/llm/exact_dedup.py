@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm.joins import keep_one_per_group, split_by_keys, with_group_facts
+from rillworks.llm.joins import keep_one_per_group, with_group_facts
 from rillworks.llm.tables import Steps, id_and_text, row_key
+from rillworks.operators.key_filter import split_by_keys
 
 PREFIX_BYTES = 64
 
