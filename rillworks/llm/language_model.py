@@ -8,6 +8,10 @@ and is read by probing until a probe fails. The probability of word w after h is
 So a bigram seen once counts among the followers of h, but needs no entry of its own. Tokens are the words between
 ASCII white space, with A-Z lower-cased and told apart by 64-bit hashes, and one end per text. The end is also the
 context of the first word. A null or empty text is just that end.
+
+A corpus may have more events than a broadcast can hold. The filter then takes the most frequent ones, texts are scored
+as if the others were unseen, and joins add what each of those gains. The gains are independent: without its bigram,
+log P(w | h) is a term of h plus a term of w.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ from rillworks.llm.arrays import (
 from rillworks.llm.blocks import Columns, map_blocks, map_groups
 from rillworks.llm.bloom import BYTES_PER_KEY, MAX_FILTER_BYTES, BloomFilter
 from rillworks.llm.tables import Steps, id_and_text
+from rillworks.operators.small_tables import no_rows
 
 # The least count of each level, and the count for which the level stands: the geometric mean of its range.
 _LEVEL_STARTS = np.array([1, *(step << doubling for doubling in range(58) for step in (2, 3))])
@@ -45,7 +50,6 @@ _LEVEL_COUNTS = np.r_[0, np.sqrt(_LEVEL_STARTS[:-1] * (_LEVEL_STARTS[1:] - 1.0))
 _WORD, _FOLLOWERS, _PAIR = 1000, 2000, 3000
 
 _MOST_TASKS = 2**17
-_PENDING = "context bigint, word bigint, context_level int, followers_level int, word_level int"
 
 
 @dataclass(frozen=True)
@@ -59,10 +63,10 @@ class Limits:
 
 @dataclass(frozen=True)
 class BigramModel:
-    """All counts as tables, the events from ``least_level`` up as a filter, and the frequent words' exact counts."""
+    """The events from ``least_level`` up as a filter, the frequent words' exact counts, and tables for the rest."""
 
     words: DataFrame
-    pairs: DataFrame
+    pair_gains: DataFrame
     n_tokens: int
     n_words: int
     bloom: Broadcast
@@ -99,7 +103,8 @@ def train(documents: DataFrame, limits: Limits = Limits()) -> BigramModel:
     n_entries = F.col("level") + F.col("followers_level")
     least_level, n_keys = _least_level_within(events, n_entries, limits.filter_bytes // BYTES_PER_KEY)
     bloom = BloomFilter.build(events.where(F.col("level") >= least_level), _filter_entries, n_keys)
-    return BigramModel(words, pairs, n_tokens, n_words, spark.sparkContext.broadcast(bloom), least_level, frequent)
+    gains = _pair_gains(pairs, words, least_level, n_tokens + n_words + 1)
+    return BigramModel(words, gains, n_tokens, n_words, spark.sparkContext.broadcast(bloom), least_level, frequent)
 
 
 def score(documents: DataFrame, model: BigramModel) -> DataFrame:
@@ -109,33 +114,28 @@ def score(documents: DataFrame, model: BigramModel) -> DataFrame:
     alone, with exact counts, and ``n_known`` counts the tokens seen in training. Repeated rows each get their result,
     ids may be null or shared, and an empty table gives no rows.
     """
-    is_whole = model.least_level == 1
     columns = (
         "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-        f"rare array<bigint>, pending array<struct<{_PENDING}>>"
+        "rare_words array<bigint>, rare_pairs array<bigint>"
     )
-    probe = partial(_probe_block, model.bloom, model.frequent, model.unigram_total, is_whole)
+    probe = partial(_probe_block, model.bloom, model.least_level, model.frequent, model.unigram_total)
     probed = map_blocks(id_and_text(documents), probe, columns)
     with Steps(documents.sparkSession) as steps:
         scored = steps.keep(probed.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.words, "word")
+    def looked_up(events: str, gains: DataFrame) -> DataFrame:
+        # Both inputs are stored and the result is grouped by row, so adaptive execution splits any hot key.
+        return scored.select("row", F.explode(events).alias("key")).join(gains, "key").drop("key")
+
+    sums = "n_known", "base_score", "score"
+    gained = (
+        looked_up("rare_words", _word_gains(model))
+        .unionByName(looked_up("rare_pairs", model.pair_gains), allowMissingColumns=True)
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_score"))
-    )
-    result = scored.join(rare, "row", "left").fillna(0, ["rare_known", "rare_score"])
-    if not is_whole:
-        result = result.join(_score_by_joins(scored, model), "row", "left")
-        result = result.withColumn("score", F.col("score") + F.coalesce("pending_score", F.lit(0)))
-    return result.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-        (F.col("base_score") + F.col("rare_score")).alias("base_score"),
-        "score",
+        .agg(*(F.sum(name).alias(f"more_{name}") for name in sums))
     )
+    totals = ((F.col(name) + F.coalesce(f"more_{name}", F.lit(0))).alias(name) for name in sums)
+    return scored.join(gained, "row", "left").select("doc_id", "n_tokens", *totals)
 
 
 def _probability(repeats, context, followers, word, unigram_total: int):
@@ -148,6 +148,10 @@ def _level(count: Column) -> Column:
     return F.when(count == 1, 1).otherwise(2 * F.length(bits) - 2 + F.substring(bits, 2, 1).cast("int"))
 
 
+def _count_of(level: str) -> Column:
+    return F.lit(_LEVEL_COUNTS.tolist())[F.col(level)]
+
+
 def _least_level_within(rows: DataFrame, cost: Column, budget: int) -> tuple[int, int]:
     """The least ``level`` from which on all rows fit the budget, and what they cost."""
     spent = 0
@@ -217,66 +221,80 @@ def _filter_entries(events: pa.RecordBatch) -> np.ndarray:
     return mix(keys[owners], np.arange(len(owners)) - offsets_of(levels)[owners])
 
 
-def _probed_levels(bloom: BloomFilter, keys: np.ndarray, at_most: np.ndarray) -> np.ndarray:
-    """The number of probes that each key passes. Bounds from its parts keep most false positives out."""
-    levels, passing, level = np.zeros(len(keys), np.int32), np.flatnonzero(at_most > 0), 0
+def _probed_levels(bloom: BloomFilter, keys: np.ndarray, at_most: np.ndarray, at_least: int = 1) -> np.ndarray:
+    """The number of probes that each key passes, or 0 below ``at_least``. The bounds keep most false positives out."""
+    levels, passing, level = np.zeros(len(keys), np.int32), np.flatnonzero(at_most >= at_least), 0
     while len(passing):
         passing = passing[bloom.contains(mix(keys[passing], level))]
         level += 1
         levels[passing] = level
         passing = passing[at_most[passing] > level]
-    return levels
+    return np.where(levels >= at_least, levels, 0)
 
 
 def _probe_block(
-    bloom: Broadcast, frequent: Broadcast, unigram_total: int, is_whole: bool, block: pa.RecordBatch
+    bloom: Broadcast, least_level: int, frequent: Broadcast, unigram_total: int, block: pa.RecordBatch
 ) -> Columns:
-    """The sums that the broadcasts settle, and the ``rare`` words and ``pending`` tokens that are left to joins."""
+    """The sums that the broadcasts give, and the words and bigrams that only the tables can know."""
     hashes, tokens, lengths = _tokens(block["text"])
-    word_level = _probed_levels(bloom.value, mix(hashes, _WORD), np.full(len(hashes), len(_LEVEL_COUNTS) - 1))
+    top_level = np.full(len(hashes), len(_LEVEL_COUNTS) - 1)
+    word_level = _probed_levels(bloom.value, mix(hashes, _WORD), top_level, least_level)
     followers_level = _probed_levels(bloom.value, mix(hashes, _FOLLOWERS), word_level)
 
     distinct = pa.array(np.roll(tokens, 1) * len(hashes) + tokens).dictionary_encode()
     pair_no, (context, word) = distinct.indices.to_numpy(), np.divmod(distinct.dictionary.to_numpy(), len(hashes))
-    bound = np.minimum(word_level[context], word_level[word])
-    pair_level = _probed_levels(bloom.value, _pair_keys(hashes[context], hashes[word]), np.where(bound > 1, bound, 0))
-    known = word_level[context], followers_level[context], word_level[word]
-    probability = np.minimum(_probability(*(_LEVEL_COUNTS[part] for part in (pair_level, *known)), unigram_total), 1)
+    keys, bound = _pair_keys(hashes[context], hashes[word]), np.minimum(word_level[context], word_level[word])
+    pair_level = _probed_levels(bloom.value, keys, np.where(bound > 1, bound, 0), least_level)
+    levels = pair_level, word_level[context], followers_level[context], word_level[word]
+    probability = np.minimum(_probability(*(_LEVEL_COUNTS[level] for level in levels), unigram_total), 1)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(lengths)[:-1])
 
-    is_pending = (pair_level == 0)[pair_no] & (not is_whole)
-    pending = pa.StructArray.from_arrays(
-        [part[pair_no[is_pending]] for part in (hashes[context], hashes[word], *known)],
-        [field.split()[0] for field in _PENDING.split(", ")],
-    )
-    counts = _frequent_counts(frequent, hashes)
-    is_rare = (counts == 0)[tokens]
+    counts = np.where(word_level > 0, _frequent_counts(frequent, hashes), 0)
+    is_rare_word, is_rare_pair = (counts == 0)[tokens], (pair_level == 0)[pair_no] & (least_level > 1)
     return (
         block["doc_id"],
         lengths,
-        per_text(~is_rare),
+        per_text(~is_rare_word),
         per_text(np.log10((counts + 1) / unigram_total)[tokens]),
-        per_text(np.where(is_pending, 0, np.log10(probability)[pair_no])),
-        as_lists(hashes[tokens[is_rare]], per_text(is_rare)),
-        as_lists(pending, per_text(is_pending)),
+        per_text(np.log10(probability)[pair_no]),
+        as_lists(hashes[tokens[is_rare_word]], per_text(is_rare_word)),
+        as_lists(keys.view(np.int64)[pair_no[is_rare_pair]], per_text(is_rare_pair)),
     )
 
 
-def _score_by_joins(scored: DataFrame, model: BigramModel) -> DataFrame:
-    """The share of the tokens whose counts are too low for a full filter. Frequent words are never join keys."""
-    tokens = scored.select("row", F.inline("pending"))
-    is_rare = (F.col("context_level") == 0) | (F.col("word_level") == 0)
-    as_context = model.words.select("word", "level", "followers_level")
-    completed = (
-        tokens.where(is_rare)
-        .select("row", "context", "word")
-        .join(as_context.toDF("context", "context_level", "followers_level"), "context", "left")
-        .join(model.words.select("word", "level").toDF("word", "word_level"), "word", "left")
+def _word_gains(model: BigramModel) -> DataFrame:
+    """What one occurrence of a word adds to the sums of a text that took it for unseen.
+
+    Each occurrence is once a word and once a context, so its own count cancels out of ``score``.
+    """
+    return model.words.select(
+        F.col("word").alias("key"),
+        F.lit(1).alias("n_known"),
+        F.log10(F.col("count") + 1).alias("base_score"),
+        F.when(F.col("level") < model.least_level, F.log10(_count_of("followers_level") + 1)).alias("score"),
+    )
+
+
+def _pair_gains(pairs: DataFrame, words: DataFrame, least_level: int, unigram_total: int) -> DataFrame:
+    """By ``key``, what each bigram that the filter lacks adds to the ``score`` of a text that took it for unseen."""
+    columns = "key bigint, score double"
+    if least_level == 1:
+        return no_rows(pairs.sparkSession, columns)
+    counts = [_count_of(level) for level in ("context_level", "followers_level", "word_level")]
+    seen, unseen = (_probability(repeats, *counts, unigram_total) for repeats in (_count_of("level"), 0))
+    as_context = words.select("word", "level", "followers_level").toDF("context", "context_level", "followers_level")
+    # Both joins shuffle both their inputs, so adaptive execution splits the bigrams of a very common word.
+    gains = (
+        pairs.where(F.col("level") < least_level)
+        .join(as_context, "context")
+        .join(words.select("word", F.col("level").alias("word_level")), "word")
+        .select("context", "word", F.log10(F.least(seen, F.lit(1)) / F.least(unseen, F.lit(1))).alias("score"))
     )
-    rest = model.pairs.where(F.col("level") < model.least_level)
-    levels = tokens.where(~is_rare).unionByName(completed).join(rest, ["context", "word"], "left").fillna(0)
-    names = "level", "context_level", "followers_level", "word_level"
-    probability = _probability(*(F.lit(_LEVEL_COUNTS.tolist())[F.col(name)] for name in names), model.unigram_total)
-    return levels.groupBy("row").agg(F.sum(F.log10(F.least(probability, F.lit(1)))).alias("pending_score"))
+
+    def by_key(block: pa.RecordBatch) -> Columns:
+        return _pair_keys(block["context"].to_numpy(), block["word"].to_numpy()).view(np.int64), block["score"]
+
+    with Steps(pairs.sparkSession) as steps:
+        return steps.keep(map_blocks(gains, by_key, columns))

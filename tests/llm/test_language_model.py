@@ -59,7 +59,9 @@ def plain_scores():
 
 
 @pytest.mark.parametrize(
-    "limits", [Limits(), Limits(16_000, 100, 2000), Limits(0, 0, 500)], ids=["filter", "filter_and_joins", "joins"]
+    "limits",
+    [Limits(), Limits(16_000, 100, 2000), Limits(filter_bytes=4000), Limits(0, 0, 500)],
+    ids=["filter", "filter_and_joins", "frequent_words_beyond_the_filter", "joins"],
 )
 def test_scores_equal_the_plain_model_but_for_false_positives(spark, limits):
     model = language_model.train(documents(spark, TRAINING), limits)
