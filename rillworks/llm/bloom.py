@@ -27,9 +27,14 @@ class BloomFilter(NamedTuple):
 
     words: np.ndarray
 
+    @staticmethod
+    def capacity(n_bytes: int) -> int:
+        """The most keys for which a filter can be sized within ``n_bytes``."""
+        return max(n_bytes // 8 * 8 // BYTES_PER_KEY - 1, 0)
+
     @classmethod
     def build(cls, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], n_keys: int) -> BloomFilter:
-        """The filter of the keys of all blocks of ``rows``. The caller has checked that ``n_keys`` of them fit."""
+        """The filter of the keys of all blocks of ``rows``, sized for ``n_keys``. With more, more others pass it."""
         n_words = n_keys * BYTES_PER_KEY // 8 + 1
 
         def route(block: pa.RecordBatch) -> Columns:

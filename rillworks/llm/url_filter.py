@@ -4,6 +4,9 @@ The first filter holds the listed keys that occur in the corpus. The second hold
 pass the first, the third the listed keys that pass the second, and so on until no key passes wrongly. As the cascade
 has seen every key of the corpus, it is exact for them: a key is listed if it passes an odd number of filters. Pages
 are then judged within their scan, without a join, by little more than two bytes per listed key.
+
+A cascade that would outgrow its broadcast ends early. It is still exact for every key that fails one of its filters,
+and only the keys that pass them all are looked up in the list.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.arguments import one_of
-from rillworks.llm.arrays import string_hashes
+from rillworks.llm.arrays import as_lists, string_hashes
 from rillworks.llm.blocks import Columns, map_blocks
-from rillworks.llm.bloom import BYTES_PER_KEY, MAX_FILTER_BYTES, BloomFilter
+from rillworks.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from rillworks.llm.joins import salted_join
 from rillworks.llm.tables import Steps, ascii_lower, whole_text
 
 # Words in host names that mark gambling, pills, adult content, advertising and spam.
@@ -40,6 +44,22 @@ class Rule(NamedTuple):
     path: str
 
 
+class Cascade(NamedTuple):
+    """Broadcast filters, which tell all keys of their corpus apart if the cascade ``is_complete``."""
+
+    levels: Sequence[Broadcast]
+    is_complete: bool
+
+    def probe(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are surely listed, and which are left open."""
+        listed, passing = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+        for level, bloom in enumerate(self.levels):
+            passing[np.flatnonzero(passing)] = bloom.value.contains(string_hashes(keys.filter(passing), level))
+            listed ^= passing
+        is_open = passing & (not self.is_complete)
+        return listed & ~is_open, is_open
+
+
 def judge_urls(
     pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), max_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
@@ -51,7 +71,7 @@ def judge_urls(
 
     A null URL or one without ``://`` has an empty host and path, and is allowed. Null, empty and repeated entries of
     the list change nothing. URLs may have any length, repeated rows each get their result, ids may be null or shared,
-    and an empty table gives no rows. A cascade that would exceed ``max_bytes`` is refused.
+    and an empty table gives no rows. ``max_bytes`` bounds the cascade, and changes no result.
     """
     listed = block_list.select(_list_key(whole_text(block_list.columns[0])).alias("key")).where(F.col("key") != "")
     depth = listed.agg(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\.")))).first()[0] or 0
@@ -60,11 +80,16 @@ def judge_urls(
 
     def probe(block: pa.RecordBatch) -> Columns:
         keys = block["keys"].flatten().dictionary_encode()
-        found = is_listed(cascade, keys.dictionary)[keys.indices.to_numpy()]
-        rows = pc.list_parent_indices(block["keys"]).to_numpy()
-        return block["page_id"], block["host"], block["path"], np.bincount(rows[found], minlength=len(block)) > 0
-
-    probed = map_blocks(keyed, probe, "page_id bigint, host string, path string, listed boolean")
+        key_no, rows = keys.indices.to_numpy(), pc.list_parent_indices(block["keys"]).to_numpy()
+        found, is_open = (answers[key_no] for answers in cascade.probe(keys.dictionary))
+        n_found, n_open = (np.bincount(rows[chosen], minlength=len(block)) for chosen in (found, is_open))
+        open_keys = as_lists(keys.dictionary.take(key_no[is_open]), n_open)
+        return block["page_id"], block["host"], block["path"], n_found > 0, open_keys
+
+    columns = "page_id bigint, host string, path string, listed boolean, open_keys array<string>"
+    probed = map_blocks(keyed, probe, columns)
+    if not cascade.is_complete:
+        probed = _with_open_keys_settled(probed, listed)
     by_list = _decision(F.lit(None).cast("string"), F.when(F.col("listed"), "block").otherwise("allow"))
     by_rules = map(_decision_if_fits, sorted(rules, key=lambda rule: -len(rule.host + rule.path)))
     decided = probed.withColumn("decision", F.coalesce(*by_rules, by_list))
@@ -77,28 +102,28 @@ def hosts_named_with(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORD
     return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))).distinct()
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> list[Broadcast]:
-    """The filters that tell exactly which ``key`` of ``universe`` is one of ``listed``."""
-    spark, cascade, size = universe.sparkSession, [], 0
+def build_cascade(universe: DataFrame, listed: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Cascade:
+    """The filters that tell which ``key`` of ``universe`` is one of ``listed``, as far as ``max_bytes`` go."""
+    spark, levels, room = universe.sparkSession, [], max_bytes
     with Steps(spark) as steps:
         keys = steps.store(universe.distinct().join(listed.distinct().withColumn("listed", F.lit(True)), "key", "left"))
         held, others = keys.where("listed").select("key"), keys.where(F.col("listed").isNull()).select("key")
-        while n_keys := held.count():
-            size += n_keys * BYTES_PER_KEY
-            if size > max_bytes:
-                raise ValueError("too many listed keys occur for one cascade; raise max_bytes or split the list")
-            level = len(cascade)
-            cascade.append(spark.sparkContext.broadcast(BloomFilter.build(held, partial(_hashes, level), n_keys)))
-            held, others = steps.store(map_blocks(others, partial(_passing, level, cascade[level]), "key string")), held
-    return cascade
-
-
-def is_listed(cascade: Sequence[Broadcast], keys: pa.Array) -> np.ndarray:
-    listed, passing = np.zeros(len(keys), bool), np.arange(len(keys))
-    for level, bloom in enumerate(cascade):
-        passing = passing[bloom.value.contains(string_hashes(keys.take(passing), level))]
-        listed[passing] ^= True
-    return listed
+        while (n_keys := held.count()) and (capacity := BloomFilter.capacity(room)):
+            level = len(levels)
+            bloom = BloomFilter.build(held, partial(_hashes, level), min(n_keys, capacity))
+            room -= bloom.words.nbytes
+            levels.append(spark.sparkContext.broadcast(bloom))
+            held, others = steps.store(map_blocks(others, partial(_passing, level, levels[level]), "key string")), held
+    return Cascade(levels, n_keys == 0)
+
+
+def _with_open_keys_settled(probed: DataFrame, listed: DataFrame) -> DataFrame:
+    """The pages, now also ``listed`` where one of their ``open_keys`` is in the list."""
+    with Steps(probed.sparkSession) as steps:
+        numbered = steps.keep(probed.withColumn("row", F.monotonically_increasing_id()))
+    asked = numbered.select("row", F.explode("open_keys").alias("key"))
+    hits = salted_join(asked, listed.distinct(), ["key"], "row").select("row", F.lit(True).alias("hit")).distinct()
+    return numbered.join(hits, "row", "left").withColumn("listed", F.coalesce("hit", "listed"))
 
 
 def _hashes(level: int, block: pa.RecordBatch) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 
 from rillworks.llm.html_text import extract_main_text, main_text
 from rillworks.llm.plans import URL_RULES
-from rillworks.llm.url_filter import build_cascade, is_listed, judge_urls
+from rillworks.llm.url_filter import build_cascade, judge_urls
 from tests.llm.support import documents, prose
 from tests.support import frame, in_order, tuples
 
@@ -44,11 +44,27 @@ def test_the_cascade_is_exact_where_its_first_filter_is_not(spark):
     keys = [f"host{n}.test" for n in range(200_000)]
     universe, listed = (frame(spark, zip(part), "key string") for part in (keys, keys[::40]))
     cascade = build_cascade(universe, listed)
-    assert len(cascade) >= 3
-    assert is_listed(cascade[:1], pa.array(keys)).sum() > 5000
-    assert is_listed(cascade, pa.array(keys)).nonzero()[0].tolist() == list(range(0, 200_000, 40))
-    with pytest.raises(ValueError, match="max_bytes"):
-        build_cascade(universe, listed, max_bytes=1000)
+    assert cascade.is_complete and len(cascade.levels) >= 3
+    assert cascade._replace(levels=cascade.levels[:1]).probe(pa.array(keys))[0].sum() > 5000
+    found, is_open = cascade.probe(pa.array(keys))
+    assert found.nonzero()[0].tolist() == list(range(0, 200_000, 40))
+    assert not is_open.any()
+
+    cut_short = build_cascade(universe, listed, max_bytes=5000)
+    assert not cut_short.is_complete
+    assert sum(bloom.value.words.nbytes for bloom in cut_short.levels) <= 5000
+    found, is_open = cut_short.probe(pa.array(keys))
+    assert not found.any() and is_open[::40].all() and is_open.mean() < 0.1
+
+
+@pytest.mark.parametrize("max_bytes", [0, 200, 2016], ids=["no_filter", "crowded_filter", "two_filters"])
+def test_a_list_that_outgrows_the_cascade_is_still_exact(spark, max_bytes):
+    hosts = [*(f"www.host{n}.test" for n in range(30_000)), *["host0.test"] * 15_000]
+    rows = [*((n, f"http://{host}/{n}") for n, host in enumerate(hosts)), *[(None, "a://host30.test")] * 2, (7, None)]
+    listed = frame(spark, [(f"host{n}.test",) for n in range(0, 30_000, 30)], "entry string")
+    judged = judge_urls(documents(spark, rows, URLS), listed, max_bytes=max_bytes)
+    expected = ((n, n is None or n >= 30_000 or n % 30 == 0) for n, _ in rows)
+    assert tuples(judged.select("page_id", "listed")) == in_order(expected)
 
 
 ONE, TWO = f"{prose(1, 30)}, {prose(2, 20)}.", f"{prose(3, 25)}. {prose(4, 15)}!"
