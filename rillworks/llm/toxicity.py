@@ -16,10 +16,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rillworks.llm.arrays import as_lists, flat, owners_of
+from rillworks.llm.arrays import Words, as_lists, flat, owners_of
 from rillworks.llm.blocks import Columns, map_blocks
 from rillworks.llm.joins import split_documents, with_texts
 from rillworks.llm.label_model import LabelModel
@@ -39,12 +39,14 @@ from rillworks.operators.small_tables import no_rows
 
 _SEED_TERMS = sorted(chain(*SEED_LEXICONS.values()))
 _LEARNT_LEXICONS = 4
-_CANDIDATES_PER_TERM = 5
 _HITS_TO_COVER = 2
 _MOST_HITS_COUNTED = 5
 _RIDGE = 0.1
 _NEWTON_STEPS = 15
 
+# How many terms have their hits in memory at once. It has no effect on which terms are picked.
+_TERMS_PER_FETCH = 1000
+
 # Voters over all lexicons of abuse together. They need two hits, and this share of a text's words.
 _DENSITIES = {"repeated_abuse": 0, "frequent_abuse": 0.003, "dense_abuse": 0.01}
 
@@ -87,7 +89,7 @@ def train(documents: DataFrame, labels: DataFrame | None = None, training: Train
     with Steps(spark) as steps:
         known = steps.store(known.agg(F.max(F.col("toxic").cast("double")).alias("label")))
         sample = steps.store(_sample(texts, known, training.sample_size))
-        from_labels = _telling_terms(sample.dropna(subset=["label"]), training)
+        from_labels = _telling_terms(sample.dropna(subset=["label"]), training, steps)
         label_model = _fit_label_model(texts, known, from_labels)
 
         def posterior_labels(block: pa.RecordBatch) -> Columns:
@@ -96,7 +98,7 @@ def train(documents: DataFrame, labels: DataFrame | None = None, training: Train
             return block["text"], np.where(np.isnan(given), posterior, given)
 
         relabelled = steps.store(map_blocks(sample, posterior_labels, "text string, label double"))
-        learnt_terms = sorted({*from_labels, *_telling_terms(relabelled, training)})
+        learnt_terms = sorted({*from_labels, *_telling_terms(relabelled, training, steps)})
         features, targets = _collect_rows(relabelled, partial(_features, learnt_terms))
     return ToxicityModel(learnt_terms, _logistic_regression(features, targets), label_model)
 
@@ -129,53 +131,106 @@ def _sample(texts: DataFrame, known: DataFrame, size: int) -> DataFrame:
     return with_texts(labelled.union(others).distinct(), texts).groupBy("text").agg(F.max("label").alias("label"))
 
 
-def _telling_terms(sample: DataFrame, training: Training) -> list[str]:
+def _telling_terms(sample: DataFrame, training: Training, steps: Steps) -> list[str]:
     """Precise terms, picked greedily until each toxic text of (text, label) is hit twice.
 
-    The cover keeps out the many chance words that a group of near copies shares.
+    The cover keeps out the many chance words that a group of near copies shares. Every qualifying term competes for
+    every pick: the leading ones are fetched, and all are ranked anew as soon as one that was not fetched might win.
     """
-    candidates = (
+    qualifying = steps.store(
         map_blocks(sample, _term_statistics, "term string, toxic_texts double, toxic_hits double, hits double")
         .groupBy("term")
         .agg(*(F.round(F.sum(name), 1).alias(name) for name in ("toxic_texts", "toxic_hits", "hits")))
         .withColumn("precision", F.col("toxic_hits") / F.col("hits"))
         .where((F.col("toxic_texts") >= training.min_texts) & (F.col("precision") >= training.min_precision))
-        .orderBy(-F.col("toxic_texts") * F.col("precision"), -F.length(F.rtrim("term", F.lit("*"))), "term")
-        .limit(_CANDIDATES_PER_TERM * training.max_terms)
     )
-    terms = [row.term for row in candidates.collect()]
-    if not terms:
-        return []
-    toxic = sample.where(F.col("label") >= 0.5)
+    tie_break = F.struct(-F.col("toxic_texts") * F.col("precision"), -F.length(F.rtrim("term", F.lit("*"))), "term")
+    toxic, chosen = sample.where(F.col("label") >= 0.5), []
+    while len(chosen) < training.max_terms:
+        leaders = (
+            map_blocks(toxic, partial(_term_gains, chosen), "term string, gain bigint")
+            .join(qualifying.select("term", tie_break.alias("tie_break")), "term")
+            .groupBy("term", "tie_break")
+            .agg(F.sum("gain").alias("gain"))
+            .where(F.col("gain") >= training.min_texts)
+            .orderBy(F.desc("gain"), "tie_break")
+            .take(_TERMS_PER_FETCH + 1)
+        )
+        rival = leaders.pop() if len(leaders) > _TERMS_PER_FETCH else None
+        if leaders:
+            chosen = _extended_cover(toxic, chosen, leaders, rival, training)
+        if rival is None:
+            break
+    return chosen
+
+
+def _extended_cover(
+    toxic: DataFrame, chosen: Sequence[str], leaders: Sequence[Row], rival: Row | None, training: Training
+) -> list[str]:
+    """``chosen``, then picks from ``leaders`` for as long as they beat ``rival``, the best of all other terms.
+
+    Gains only fall as the cover grows, so such a pick is the best of all terms.
+    """
+    tie_breaks = {row.term: row.tie_break for row in leaders}
+    terms, chosen = [*chosen, *sorted(tie_breaks, key=tie_breaks.get)], list(chosen)
     hits, _ = _collect_rows(toxic, lambda texts: term_counts(bare_words(texts), terms))
-    stems = np.strings.rstrip(terms, "*")
-    covered, chosen = np.zeros(len(hits)), []
+    covered = sum((_take_hits(hits, terms, no) for no in range(len(chosen))), np.zeros(len(hits)))
     while len(chosen) < training.max_terms:
         gains = np.count_nonzero(hits[covered < _HITS_TO_COVER], axis=0)
         best = int(gains.argmax())
-        if gains[best] < training.min_texts:
+        if gains[best] < max(training.min_texts, 1):
+            break
+        if rival is not None and (-rival.gain, rival.tie_break) < (-gains[best], tie_breaks[terms[best]]):
             break
         chosen.append(terms[best])
-        covered += hits[:, best]
-        # A word and its stems are one piece of evidence, so they do not cover the same text again.
-        kin = np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems)
-        hits[np.ix_(hits[:, best] > 0, kin)] = 0
+        covered += _take_hits(hits, terms, best)
     return chosen
 
 
+def _take_hits(hits: np.ndarray, terms: Sequence[str], picked: int) -> np.ndarray:
+    """Take the column ``picked`` out of ``hits``, and clear the hits of its kin in the same texts."""
+    taken = hits[:, picked].copy()
+    hits[np.ix_(taken > 0, _are_kin(terms, terms[picked]))] = 0
+    return taken
+
+
+def _are_kin(terms: Sequence[str], picked: str) -> np.ndarray:
+    """A word and its stems are one piece of evidence, so they do not cover the same text again."""
+    stem = picked.rstrip("*")
+    return np.array([term.startswith(stem) or stem.startswith(term.rstrip("*")) for term in terms], bool)
+
+
 def _term_statistics(block: pa.RecordBatch) -> Columns:
     """For each term of a block, the toxic texts that hold it, its hits in those, and all its hits."""
-    words, labels, parts = bare_words(block["text"]), block["label"].to_numpy(), []
-    owners = owners_of(words.lengths)
+    terms, term, text, hits = _term_hits(bare_words(block["text"]))
+    labels, hits = block["label"].to_numpy()[text], np.minimum(hits, _MOST_HITS_COUNTED)
+    return terms, *(np.bincount(term, weights) for weights in (labels, labels * hits, hits))
+
+
+def _term_gains(chosen: Sequence[str], block: pa.RecordBatch) -> Columns:
+    """The terms that would add to the cover of a block by ``chosen``, and in how many of its texts."""
+    words = bare_words(block["text"])
+    terms, term, text, _ = _term_hits(words)
+    hits = term_counts(words, chosen)
+    taken = [_take_hits(hits, chosen, no) for no in range(len(chosen))]
+    adds = (sum(taken, np.zeros(len(block))) < _HITS_TO_COVER)[text]
+    for picked, own in zip(chosen, taken, strict=True):
+        beside = np.flatnonzero(adds & (own > 0)[text])
+        adds[beside] = ~_are_kin(terms.take(term[beside]).to_pylist(), picked)
+    adding, gains = np.unique(term[adds], return_counts=True)
+    return terms.take(adding), gains
+
+
+def _term_hits(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All terms of some texts, and for each term in each text that holds it: their two numbers, and the hits."""
+    owners, n_texts, terms, parts = owners_of(words.lengths), len(words.lengths), [], []
     for forms in term_forms(words.vocabulary):
-        terms = forms.dictionary_encode()
-        term_no = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.ids]
-        pairs, hits = np.unique((term_no * len(block) + owners)[term_no >= 0], return_counts=True)
-        (term, text), hits = np.divmod(pairs, len(block)), np.minimum(hits, _MOST_HITS_COUNTED)
-        sums = (np.bincount(term, weights) for weights in (labels[text], labels[text] * hits, hits))
-        parts.append((terms.dictionary, *sums))
-    terms, *sums = zip(*parts, strict=True)
-    return pa.concat_arrays(terms), *map(np.concatenate, sums)
+        encoded = forms.dictionary_encode()
+        term_no = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[words.ids]
+        pairs, hits = np.unique((term_no * n_texts + owners)[term_no >= 0], return_counts=True)
+        parts.append((pairs // n_texts + sum(map(len, terms)), pairs % n_texts, hits))
+        terms.append(encoded.dictionary)
+    return pa.concat_arrays(terms), *map(np.concatenate, zip(*parts, strict=True))
 
 
 def _votes(learnt_terms: Sequence[str], texts: pa.Array) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 
 from rillworks.llm import toxicity
 from rillworks.llm.label_model import LabelModel
+from rillworks.llm.tables import Steps
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import frame, in_order, tuples
 
@@ -51,6 +52,28 @@ def test_labels_teach_an_unknown_language_and_odd_rows_stay(spark):
     assert tuples(kept.select("doc_id", "text")) == in_order([*(row for row in rows if row[0] % 5), *odd_documents()])
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_another_language(spark):
+    long_text = prose(1000, 1000, 10**8).replace("w", "q")
+    copies = [(1000 + n, f"{long_text} idiot moron {prose(n, 3, 800)}") for n in range(300)]
+    rows = [*corpus([f"grubz{ending}" for ending in ("a", "ón", "heit", "ik", "ul", "em")]), *copies]
+    labels = frame(spark, [(n, int(n % 5 == 0 or n >= 1000)) for n, _ in rows], "doc_id bigint, toxic int")
+    model = toxicity.train(documents(spark, rows), labels)
+    assert "grubz*" in model.learnt_terms
+    assert len(model.learnt_terms) < 10
+    unseen = [(1, f"{prose(901, 60, 800)} grubza grubzik grubzul"), (2, prose(902, 60, 800)), copies[0]]
+    assert tuples(toxicity.drop_toxic(documents(spark, unseen), model).select("doc_id")) == [(2,)]
+
+
+@pytest.mark.parametrize("per_fetch", [1, 3, 1000])
+def test_the_cover_is_the_same_however_many_terms_are_fetched_at_once(spark, monkeypatch, per_fetch):
+    groups = {"grubza vex": 6, "grubzik": 4, "nax nax zog": 5, "zog pof": 3, "rare": 2}
+    rows = [(text + " " * n, 1.0) for text, size in groups.items() for n in range(size)]
+    sample = frame(spark, [*rows, ("", 1.0), ("pof", 0.0)], "text string, label double")
+    monkeypatch.setattr(toxicity, "_TERMS_PER_FETCH", per_fetch)
+    with Steps(spark) as steps:
+        assert toxicity._telling_terms(sample, toxicity.Training(), steps) == ["grubz*", "zog", "vex", "nax", "pof"]
+
+
 def test_a_model_of_no_documents_calls_everything_clean(spark):
     model = toxicity.train(documents(spark, []))
     assert toxicity.score(documents(spark, []), model).isEmpty()
