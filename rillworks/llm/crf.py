@@ -14,10 +14,14 @@ _RIDGE = 0.05
 
 
 class Graph(NamedTuple):
-    """``features`` has a row of feature numbers per node, ``edges`` the two arrays of end nodes per kind of edge."""
+    """``features`` has a row of feature numbers per node, ``edges`` the two arrays of end nodes per kind of edge.
+
+    Edges of the kinds in ``one_way`` leave the belief at their first end alone, and condition the second on it.
+    """
 
     features: np.ndarray
     edges: Sequence[tuple[np.ndarray, np.ndarray]]
+    one_way: Sequence[int] = ()
 
 
 class Crf(NamedTuple):
@@ -61,7 +65,8 @@ class Crf(NamedTuple):
                 )
             ]
             nodes = np.concatenate([end for ends in graph.edges for end in ends])
-            messages = np.hstack([message for both in received for message in both])
+            heeded = [(back * (kind not in graph.one_way), forth) for kind, (back, forth) in enumerate(received)]
+            messages = np.hstack([message for both in heeded for message in both])
             beliefs = local + np.array([np.bincount(nodes, row, local.shape[1]) for row in messages])
         return beliefs, received
 

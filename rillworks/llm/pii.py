@@ -1,14 +1,18 @@
 """Personal data in text: patterns, and a skip-chain conditional random field (Sutton and McCallum, 2004).
 
-The field's nodes are the tokens with a capital, a digit or an @; all others are context. Neighbouring nodes form a
-chain. Skip edges join the mentions of one form, regardless of case, punctuation and an address's domain, however far
-apart they are. They all go to one anchor, the first mention with a cue, so their number is linear in the text. A name
-that a title introduces once is thus labelled everywhere in its document.
+The field's nodes are the tokens with a capital, a digit or an @, those that a cue announces or a pattern matches, and
+all other mentions of the latter in the same text; the rest is context. Neighbouring nodes form a chain. Skip edges join
+the mentions of one form, regardless of case, punctuation and an address's domain, however far apart they are. They all
+go to one anchor, the first mention with the clearest cue, so their number is linear in the text. A name that a title
+introduces once is thus labelled everywhere in its document.
+
+A bare token, one without a capital, a digit or an @, looks like any word. Its skip edges therefore carry beliefs only
+away from the anchor, or else a word could become a name by being frequent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -16,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rillworks.llm.arrays import offsets_of
+from rillworks.llm.arrays import Words, offsets_of, split_words
 from rillworks.llm.blocks import Columns, map_blocks
 from rillworks.llm.crf import Crf, Graph
 from rillworks.llm.pii_examples import Example, planted_examples
@@ -36,18 +40,33 @@ _CUES = (
     "pin cvv",
 )
 _CUE_NO = {word: number for number, words in enumerate(_CUES, 1) for word in words.split()}
+_TITLE = _CUE_NO["dr"]
 _CUE_REACH = 3
 
+# Words that may lead from a cue to its value, and other words of grammar. In lower case they have a shape of their own.
+_COPULAS = frozenset("is was ist lautet est es".split())
+_FUNCTION_WORDS = _COPULAS | frozenset(
+    """a about after all also an and any are as at be because been before but by can could did do does for from had has
+    have he her here him his how i if in into it its may me must my no not now of on only or our out over s she should
+    so some than that the their them then there these they this those to too under until up us very we were what when
+    where which while who why will with would you your
+    aber als am auch auf aus bei das dem den der des die ein eine er für hat ich im mit nach nicht oder sich sie sind
+    und vom von war wie wir wird zu zum zur
+    à au aux avec ce d dans de du elle en et il je l la le les mais ne nous ou par pas pour que qui sont sur un une vous
+    al como con del el ella las lo los o para pero por se su sus una y""".split()
+)
+
 # What a character can be. A joiner counts as part of a token between two letters or digits.
-_LOWER, _UPPER, _DIGIT, _AT, _JOINER, _STOP = (1 << bit for bit in range(6))
+_LOWER, _UPPER, _DIGIT, _AT, _JOINER, _STOP, _SIGN, _COMMA = (1 << bit for bit in range(8))
+_IN_GAPS = np.uint8(_STOP | _SIGN | _COMMA)
 _JOINERS = "._-+@"
 _WITHOUT_JOINERS = str.maketrans("", "", _JOINERS)
 
 _LENGTH_CLASSES = (3, 7, 11, 22)
 _N_SHAPES = 8 * (len(_LENGTH_CLASSES) + 1)
 _SLOT_SIZE = _N_SHAPES * 2 * (len(_CUES) + 1)
-# The first two kinds of edges. The third are the skip edges whose anchor has a cue.
-_CHAIN, _PLAIN_SKIP = 0, 1
+# The kinds of edges. Those with a bare end have their own; the other skip edges differ in whether the anchor has a cue.
+_CHAIN, _PLAIN_SKIP, _CUED_SKIP, _BARE_SKIP, _BARE_CHAIN = range(5)
 
 
 def train(examples: Sequence[Example]) -> Crf:
@@ -88,7 +107,7 @@ def spans_of(texts: Sequence[str], model: Crf) -> list[list[Span]]:
     nodes = _nodes(texts, by_pattern)
     labels = model.marginals(nodes.graph).argmax(axis=0)
     labels[_covered(nodes.origins, nodes.starts, nodes.ends, by_pattern)] = 0
-    before, after = nodes.graph.edges[_CHAIN]
+    before, after = np.hstack([nodes.graph.edges[kind] for kind in (_CHAIN, _BARE_CHAIN)])
     continues = np.zeros(len(labels) + 1, bool)
     continues[after] = labels[before] == labels[after]
 
@@ -116,41 +135,59 @@ def _nodes(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> _Nodes
     filler = "\nx" * _CUE_REACH + "\n"
     joined = "".join(filler + text for text in texts) + filler
     origins = offsets_of([len(filler) + len(text) for text in texts]) + len(filler)
-    starts, ends, contents, shapes = _tokens(joined)
-    at = np.flatnonzero(contents & (_UPPER | _DIGIT | _AT))
-    owners = np.searchsorted(origins, starts[at], side="right") - 1
-
-    def lowered(tokens: np.ndarray) -> list[str]:
-        return [joined[a:b].lower() for a, b in zip(starts[tokens].tolist(), ends[tokens].tolist(), strict=True)]
-
-    cues = [np.array([_CUE_NO.get(word, 0) for word in lowered(at - back)], int) for back in range(1, _CUE_REACH + 1)]
-    matched = _covered(origins, starts[at], ends[at], by_pattern)
-    after_stop = (contents[at - 1] & _STOP) > 0
-    follows = np.r_[False, np.diff(at) == 1][: len(at)] & (starts[at] - ends[at - 1] == 1) & ~after_stop
-    contexts = 0, matched, *(2 * cue + (follows if back else after_stop) for back, cue in enumerate(cues))
-    coarse = shapes[at] % 8
-    slots = [_N_SHAPES * context + shape for context in contexts for shape in (shapes[at], coarse)]
+    starts, ends, contents, words = _tokens(joined)
+    spellings = words.vocabulary.to_pylist()
+
+    def per_token(of_word: Callable[[str], int]) -> np.ndarray:
+        return np.array([of_word(word) for word in spellings])[words.ids]
+
+    forms = [word if word.isalnum() else word.partition("@")[0].translate(_WITHOUT_JOINERS) for word in spellings]
+    owners = np.searchsorted(origins, starts, side="right") - 1
+    groups = owners * len(forms) + pa.array(forms, pa.large_string()).dictionary_encode().indices.to_numpy()[words.ids]
+    cue_no, is_bare = per_token(lambda word: _CUE_NO.get(word, 0)), (contents & (_UPPER | _DIGIT | _AT)) == 0
+    matched, after_stop = _covered(origins, starts, ends, by_pattern), (np.roll(contents, 1) & _STOP) > 0
+    adjoins = (starts - np.roll(ends, 1) == 1) & ~after_stop & (is_bare == np.roll(is_bare, 1))
+    in_text = (owners >= 0) & (ends <= np.roll(origins, -1)[owners] - len(filler))
+    is_cue = cue_no > 0
+    is_cued = in_text & (matched | np.roll(is_cue, 1) | np.roll(is_cue, 2) | (adjoins & np.roll(is_cue, 3)))
+    at = np.flatnonzero(in_text & (~is_bare | np.isin(groups, groups[is_cued])))
+    is_bare, is_cued, matched, after_stop = is_bare[at], is_cued[at], matched[at], after_stop[at]
+
+    cues = [cue_no[at - back] for back in range(1, _CUE_REACH + 1)]
+    follows = np.r_[False, np.diff(at) == 1][: len(at)] & adjoins[at]
+    contexts = [0, matched, *(2 * cue + (follows if back else after_stop) for back, cue in enumerate(cues))]
+    # Only what surrounds a bare token tells "password: swordfish" from "password manager".
+    after_sign, after_copula = (contents[at - 1] & _SIGN) > 0, per_token(_COPULAS.__contains__)[at - 1]
+    before_comma, is_grammar = (contents[at] & _COMMA) > 0, per_token(_FUNCTION_WORDS.__contains__)
+    surroundings = (0, after_sign), (0, before_comma), (1, after_copula), (2, is_grammar[at - 1])
+    contexts += [is_bare * (2 * cues[back] + is_so) for back, is_so in surroundings]
+    lengths = ends[at] - starts[at]
+    coarse = np.where(is_bare & is_grammar[at], 0, contents[at] % 8).astype(int)
+    shapes = coarse + 8 * np.searchsorted(_LENGTH_CLASSES, lengths, side="right")
+    slots = [_N_SHAPES * context + shape for context in contexts for shape in (shapes, coarse)]
     features = np.column_stack(slots) + _SLOT_SIZE * np.arange(len(slots))
 
-    forms = [word if word.isalnum() else word.partition("@")[0].translate(_WITHOUT_JOINERS) for word in lowered(at)]
-    is_cued = matched | (cues[0] > 0) | (cues[1] > 0) | (follows & (cues[2] > 0))
-    anchors = _anchors(owners, forms, is_cued)
-    skips = np.flatnonzero((anchors != np.arange(len(at))) & (ends[at] - starts[at] >= _LENGTH_CLASSES[0]))
-    chain, plain, cued = np.flatnonzero(follows), skips[~is_cued[anchors[skips]]], skips[is_cued[anchors[skips]]]
-    edges = (chain - 1, chain), (anchors[plain], plain), (anchors[cued], cued)
-    return _Nodes(Graph(features, edges), origins, owners, starts[at], ends[at])
+    is_clear = is_cued & (~is_bare | matched | after_sign | after_copula | (cues[0] == _TITLE))
+    anchors = _anchors(groups[at], is_cued, is_clear)
+    skips = np.flatnonzero((anchors != np.arange(len(at))) & (lengths >= _LENGTH_CLASSES[0]))
+    kinds = np.select([is_bare | is_bare[anchors], is_cued[anchors]], [_BARE_SKIP, _CUED_SKIP], _PLAIN_SKIP)[skips]
+    by_kind = (skips[kinds == kind] for kind in (_PLAIN_SKIP, _CUED_SKIP, _BARE_SKIP))
+    chain, bare_chain = np.flatnonzero(follows & ~is_bare), np.flatnonzero(follows & is_bare)
+    edges = (chain - 1, chain), *((anchors[mentions], mentions) for mentions in by_kind), (bare_chain - 1, bare_chain)
+    return _Nodes(Graph(features, edges, one_way=(_BARE_SKIP,)), origins, owners[at], starts[at], ends[at])
 
 
-def _tokens(text: str) -> tuple[np.ndarray, ...]:
-    """Each token's start, end, the kinds of characters in it and in the gap after it, and its shape."""
-    kinds = _character_kinds()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+def _tokens(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
+    """Each token's start, end, the kinds of characters in it and in the gap after it, and its lower-cased word."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds = _character_kinds()[codes]
     inside = (kinds & (_LOWER | _UPPER | _DIGIT)) > 0
     joiners = np.flatnonzero((kinds[1:-1] & _JOINER > 0) & inside[:-2] & inside[2:]) + 1
     inside[joiners] = True
-    kinds &= np.where(inside, ~np.uint8(_STOP), np.uint8(_STOP))
+    kinds &= np.where(inside, ~_IN_GAPS, _IN_GAPS)
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
-    contents = np.bitwise_or.reduceat(kinds, starts)
-    return starts, ends, contents, contents % 8 + 8 * np.searchsorted(_LENGTH_CLASSES, ends - starts, side="right")
+    spaced = np.where(inside, codes, np.uint32(ord(" "))).tobytes().decode("utf-32-le").lower()
+    return starts, ends, np.bitwise_or.reduceat(kinds, starts), split_words(pa.array([spaced], pa.large_string()))
 
 
 @cache
@@ -159,15 +196,14 @@ def _character_kinds() -> np.ndarray:
     kinds = np.zeros(len(characters), np.uint8)
     for kind, test in ((_LOWER, np.strings.isalpha), (_UPPER, np.strings.isupper), (_DIGIT, np.strings.isdigit)):
         kinds[test(characters)] = kind
-    for kind, members in ((_JOINER, _JOINERS), (_AT, "@"), (_STOP, ".!?\n")):
+    for kind, members in ((_JOINER, _JOINERS), (_AT, "@"), (_STOP, ".!?\n"), (_SIGN, ":="), (_COMMA, ",")):
         kinds[list(map(ord, members))] |= kind
     return kinds
 
 
-def _anchors(owners: np.ndarray, forms: list[str], is_cued: np.ndarray) -> np.ndarray:
-    """For each node, the first cued mention of its form in its text, or else the first mention."""
-    groups = owners * len(forms) + pa.array(forms, pa.large_string()).dictionary_encode().indices.to_numpy()
-    order = np.argsort(2 * groups + ~is_cued, kind="stable")
+def _anchors(groups: np.ndarray, is_cued: np.ndarray, is_clear: np.ndarray) -> np.ndarray:
+    """For each node, the first mention in its group with a clear cue, or else with any cue, or else the first."""
+    order = np.lexsort((~is_cued, ~is_clear, groups))
     return order[np.searchsorted(groups[order], groups)]
 
 

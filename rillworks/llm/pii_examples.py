@@ -15,20 +15,36 @@ from rillworks.llm.tables import sample_rows, whole_text
 Example = tuple[str, list[Span]]
 
 _PASSAGE_CHARS = 400
+_LOWER_CASED_SHARE = 0.25
 
 # The label of each placeholder. The others are look-alikes that are no personal data.
 _LABELS = {"first": "name", "last": "name", "handle": "contact", "local": "contact"}
 _LABELS |= {"password": "secret", "key": "secret", "number": "number", "pin": "number"}
 
-# Ways to introduce something, each with the ways in which it may come up again.
+# Ways to introduce something, each with the ways in which it may come up again. "!l" lower-cases a value.
 _STORIES = (
-    (("Mr {last}", "Dr. {last}", "Ms. {last},", "Frau {last}"), ("{last}", "{last},", ". {last}", "{LAST}")),
-    (("Dear {first},", "Regards,\n{first}", "my name is {first}"), ("{first}", ". {first}", "{first}.", "{FIRST}")),
     (
-        ("Mrs {first} {last}", "Prof. {first} {last}", "Name: {first} {last}", "name is {first} {last}"),
-        ("{last}", "{first}", ". {last}", "{first} {last}", "{LAST}"),
+        ("Mr {last}", "Dr. {last}", "Ms. {last},", "Frau {last}", "Dr. {last!l}"),
+        ("{last}", "{last},", ". {last}", ". Then {last}", "{LAST}", "{last!l}"),
+    ),
+    (
+        ("Dear {first},", "Regards,\n{first}", "my name is {first}", "my name is {first!l}"),
+        ("{first}", ". {first}", "{first}.", "{FIRST}", "{first!l}"),
+    ),
+    (
+        (
+            "Mrs {first} {last}",
+            "Prof. {first} {last}",
+            "Name: {first} {last}",
+            "name is {first} {last}",
+            "name is {first!l} {last!l}",
+        ),
+        ("{last}", "{first}", ". {last}", "{first} {last}", "{LAST}", "{first!l} {last!l}"),
+    ),
+    (
+        ("{handle}@example.org", "write to {handle}@mail.example.com", "{handle}@example.net {number}"),
+        ("{handle}", "({handle})"),
     ),
-    (("{handle}@example.org", "write to {handle}@mail.example.com"), ("{handle}", "({handle})")),
     (("+1 (555) {local}", "call +44 20 {local}"), ("{local}", "on {local}.")),
     (("password: {password}", "password is {password}", 'secret = "{password}"'), ("{password}", "{password}.")),
     (('token = "{key}"', "api key {key}", "Bearer {key}", "{key}"), ("{key}",)),
@@ -37,7 +53,12 @@ _STORIES = (
     (("in {place}", "the {place} {thing}", "key {thing}", "account of {place}"), ("{place}", ". {thing}", "{THING}")),
     (("{year}", "version {version}", "card {small}", "{code}"), ("{year}", "{version}", "{code}", "{small}")),
     (("{date}", "model {model}", "{THING} {PLACE}!!", "token of {thing}"), ("{date}", "{model}", "{thing} {place}")),
+    (("password {word}", "key {word},", "secret. {word}", "token of {word}", "card {word}"), ("{word}", "{WORD}")),
+    (("signed {word}", "name {word}", "name of the {word}", "miss the {word}", "key is in"), ("{word}", "{WORD}")),
+    (("{compound}", "{word}@{verb}", "{compound!l}@{word}"), ("{compound}", ". {compound}")),
+    (("KEY {THING}", "SECRET {PLACE}! {THING}", "TOKEN OF {THING}"), ("{THING}",)),
 )
+_NEXT_WORDS = ("and", "then", "so", "{verb}", "{verb} the")
 
 
 def planted_examples(documents: DataFrame, n_examples: int) -> list[Example]:
@@ -55,14 +76,16 @@ def planted_examples(documents: DataFrame, n_examples: int) -> list[Example]:
 
 def _example(draw: random.Random, background: list[str]) -> Example:
     parts = [word.replace("{", "(").replace("}", ")") for word in background]
-    for openings, sequels in [draw.choice(_STORIES[:3]), *draw.sample(_STORIES[3:], 3)]:
+    for openings, sequels in [draw.choice(_STORIES[:3]), *draw.sample(_STORIES[3:], len(_STORIES[3:]) // 3)]:
         for phrase in [draw.choice(openings), *draw.choices(sequels, k=draw.choice((0, 0, 1, 2, 3, 8)))]:
-            parts.insert(draw.randint(0, len(parts)), f"{phrase} {draw.choice(('and', 'then', 'so'))}")
+            parts.insert(draw.randint(0, len(parts)), f"{phrase} {draw.choice(_NEXT_WORDS)}")
     values, text, spans = _made_up_values(draw), "", []
-    for literal, placeholder, _, _ in string.Formatter().parse(" ".join(parts)):
-        text += literal
+    is_lower_cased = draw.random() < _LOWER_CASED_SHARE
+    for literal, placeholder, _, conversion in string.Formatter().parse(" ".join(parts)):
+        text += literal.lower() if is_lower_cased else literal
         if placeholder:
             value = values[placeholder] if placeholder.islower() else values[placeholder.lower()].upper()
+            value = value.lower() if is_lower_cased or conversion == "l" else value
             if label := _LABELS.get(placeholder.lower()):
                 spans.append(Span(label, len(text), len(text) + len(value)))
             text += value
@@ -74,13 +97,17 @@ def _made_up_values(draw: random.Random) -> dict[str, str]:
         return "".join(draw.choices(alphabet, k=draw.randint(least, most)))
 
     letters, digits = string.ascii_lowercase, string.digits
+    joiner = draw.choice((".", "_", ""))
     return {name: run(letters, 3, 9).title() for name in ("first", "last", "place", "thing")} | {
-        "handle": f"{run(letters, 3, 8)}{draw.choice(('.', '_', ''))}{run(digits, 2, 4)}",
+        "handle": run(letters, 3, 8) + draw.choice((joiner + run(digits, 2, 4), joiner + run(letters, 3, 8), "")),
         "local": f"{run(digits, 3, 3)}-{run(digits, 4, 4)}",
-        "password": run(string.ascii_letters, 4, 10) + run(digits, 1, 4),
+        "password": draw.choice((run(string.ascii_letters, 4, 10) + run(digits, 1, 4), run(letters, 5, 14))),
         "key": run(draw.choice(("abcdef", "ABCDEF", string.ascii_letters)) + digits, 24, 64),
         "number": draw.choice((run(digits, 11, 26), "-".join(run(digits, 4, 4) for _ in range(draw.randint(3, 4))))),
         "pin": run(digits, 4, 6),
+        "word": run(letters, 2, 12),
+        "verb": run(letters, 2, 12),
+        "compound": run(letters, 13, 30).title(),
         "year": str(draw.randint(1900, 2030)),
         "small": run(digits, 1, 2),
         "date": f"{draw.randint(1900, 2030)}-{run(digits, 2, 2)}-{run(digits, 2, 2)}",

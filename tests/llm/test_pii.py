@@ -93,6 +93,29 @@ def test_the_field_adds_similar_mentions_secrets_and_numbers(model):
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("We met Dr. Okafor today, and later okafor left.", [("name", "Okafor"), ("name", "okafor")]),
+        ("we met dr. okafor, and later okafor left.", [("name", "okafor")] * 2),
+        ("my name is ada okafor and people say Okafor.", [("name", "ada okafor"), ("name", "Okafor")]),
+        ("We met Dr. محمود, and later محمود left.", [("name", "محمود")] * 2),
+        ("Use password: swordfish and then type swordfish again.", [("secret", "swordfish")] * 2),
+        ("Ask john.smith@example.org or john.smith.", [("email", "john.smith@example.org"), ("contact", "john.smith")]),
+    ],
+)
+def test_mentions_without_capitals_or_digits_are_found(model, text, expected):
+    assert found_in(text, model) == expected
+
+
+@pytest.mark.parametrize("repeats", [1, 500])
+def test_lower_case_repeats_follow_their_cue_and_other_words_near_cues_stay_unlabelled(model, repeats):
+    rest = "The manager wrote that okafor had a point in the game. " * repeats
+    text = f"Dr. Okafor wrote about the name of the game, a key point and a password manager. {rest}"
+    assert found_in(text, model) == [("name", "Okafor"), *[("name", "okafor")] * repeats]
+    assert pii.spans_of([text, "password:", rest, "ask dr."], model)[1:] == [[], [], []]
+
+
 def test_accuracy_on_held_out_examples(spark, larger_recorded_tables, model):
     examples = planted_examples(read_table(spark, larger_recorded_tables, "documents"), 1000)[pii.TRAINING_EXAMPLES :]
     texts, planted = zip(*examples, strict=True)
