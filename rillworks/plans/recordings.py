word_pair_count: merge the upserted counts without a shuffle

Symptom: word_pair_count wrote and read 121 MB of shuffle for 15 MB of input.
Evidence: 60 MB took partial counts to the state. The other 61 MB sent the same pairs through a second shuffle, only to pick each one's latest count from the batch folders.
Fix: An upserted table can now be bucketed by its keys, two buckets per state partition, so one task finds all versions of a key. The pair count uses that. The write adds no sort, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 430 s, shuffle 1.02 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 1741 -> 1632 s, shuffle 4.91 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.81 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 444 -> 377 s, shuffle 1.02 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -96,16 +96,16 @@ class Replay(Workspace):
         """The lines of the landed text files, with their ``text``."""
         return self.stream(self.table("file_lines", batches)).withColumnRenamed("line_text", "text")
 
-    def result_table(self, *keys: str) -> TableSink:
-        return TableSink(self.output("table"), "parquet", keys=keys)
+    def result_table(self, *keys: str, bucketed: bool = False) -> TableSink:
+        return TableSink(self.output("table"), "parquet", keys=keys, bucketed=bucketed)
 
     def named_table(self, name: str, *keys: str) -> TableSink:
         """A result table that other readers find in the catalog."""
         return TableSink(self.table_name(name), "parquet", location=self.output("table"), keys=keys)
 
-    def final_result(self, aggregate: DataFrame, *keys: str) -> DataFrame:
+    def final_result(self, aggregate: DataFrame, *keys: str, bucketed: bool = False) -> DataFrame:
         """Run a streaming aggregate to the end, upserting each batch's changes into a table, and read that table."""
-        return StreamJob(aggregate, self.result_table(*keys), self.checkpoint(), "update").result()
+        return StreamJob(aggregate, self.result_table(*keys, bucketed=bucketed), self.checkpoint(), "update").result()
 
     def _path(self, name: str) -> str:
         return _table_path(self._data_dir, name)

@@ -239,4 +239,4 @@ def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pairs of adjacent non-empty words in landed lines, which takes far more state than single words."""
     with Replay(spark, data_dir) as replay:
         pairs = words.word_pairs(replay.stream_lines(SEVERAL_BATCHES), "text")
-        return replay.final_result(running_count(pairs, pairs.columns), *pairs.columns)
+        return replay.final_result(running_count(pairs, pairs.columns), *pairs.columns, bucketed=True)

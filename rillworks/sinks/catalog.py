@@ -45,3 +45,7 @@ class Catalog:
             spark.conf.set(key, value)
         # A first lookup loads the catalog, so that a missing implementation is reported here, by its name.
         spark.catalog.databaseExists(f"`{self.name}`.default")
+
+
+def quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

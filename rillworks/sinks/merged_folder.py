@@ -18,7 +18,7 @@ Merge = Callable[[DataFrame], DataFrame]
 BEFORE_FIRST_BATCH = -1
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """The merged rows of the batches from ``first`` to ``last``."""
 
     first: int
@@ -56,7 +56,7 @@ class MergedFolder:
         self._file_settings = {**(options or {}), "format": file_format}
         self._fan_in = fan_in
         self._kept_batches = kept_batches
-        self._own_parts: list[_Part] = []
+        self._own_parts: list[Part] = []
 
     def claim(self, run: RunOptions) -> MergedFolder:
         """Refuse to go on from the batches of another checkpoint."""
@@ -93,14 +93,18 @@ class MergedFolder:
 
     def current_paths(self) -> str | None:
         """A glob pattern for the folders behind :meth:`read`, if there are any."""
-        parts = [f"{part.files.parent.name}/{part.files.name}" for part in self._current_parts()]
-        return f"{self._root.path}/{{{','.join(parts)}}}" if parts else None
+        parts = self._current_parts()
+        return self._pattern(parts) if parts else None
 
-    def _current_parts(self, before: float = math.inf) -> list[_Part]:
+    def _pattern(self, parts: Sequence[Part]) -> str:
+        names = (f"{part.files.parent.name}/{part.files.name}" for part in parts)
+        return f"{self._root.path}/{{{','.join(names)}}}"
+
+    def _current_parts(self, before: float = math.inf) -> list[Part]:
         parts = []
         for name, files in self._root.finished("batches_*").items():
             _, first, _, last = name.split("_")
-            parts.append(_Part(int(first), int(last), files))
+            parts.append(Part(int(first), int(last), files))
         current = []
         for part in sorted(parts, key=lambda part: -part.last):
             if part.last < before:
@@ -108,20 +112,23 @@ class MergedFolder:
                 before = part.first
         return current
 
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
         spark = self._root.spark
         if not parts:
             return no_rows(spark, self._schema)
         return spark.read.schema(self._schema).load([part.files.path for part in parts], **self._file_settings)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, **self._file_settings)
+
     def _commit(self, rows: DataFrame, first: int, last: int) -> Folder:
         folder = self._root / f"batches_{first}_to_{last}"
         is_new = not folder.exists()
         if not is_new and self._root.finished(folder.name):
             consume(rows)
-        files = folder.write_once(lambda path: rows.write.save(path, **self._file_settings))
+        files = folder.write_once(lambda path: self._write(rows, path))
         if is_new:
-            self._own_parts.append(_Part(first, last, files))
+            self._own_parts.append(Part(first, last, files))
         self._remove_replaced_parts(last - self._kept_batches)
         return files
 

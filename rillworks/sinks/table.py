@@ -17,7 +17,8 @@ from rillworks.arguments import name_list, require
 from rillworks.operators.groups import latest_per_key
 from rillworks.operators.small_tables import no_rows
 from rillworks.sinks.base import RunOptions, Sink
-from rillworks.sinks.catalog import Catalog
+from rillworks.sinks.bucketed_folder import BucketedFolder
+from rillworks.sinks.catalog import Catalog, quoted
 from rillworks.sinks.files import claim_appended_folder, is_appended_folder, require_writable
 from rillworks.sinks.merged_folder import BEFORE_FIRST_BATCH, MergedFolder
 from rillworks.storage import Folder
@@ -43,6 +44,7 @@ class TableSink(Sink):
 
     Upserts into plain files write only each batch's changes. The catalog name is then a view that gives any Spark
     reader one current row per key. Plain files that are replaced or upserted by path are read with :meth:`read`.
+    ``bucketed`` spares that read its shuffle. It is for a large aggregate that is grouped by ``keys``, in their order.
     """
 
     table: str
@@ -52,17 +54,22 @@ class TableSink(Sink):
     keys: str | Sequence[str] = ()
     delete_when: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    bucketed: bool = False
 
     def __post_init__(self) -> None:
         require(table=self.table, format=self.format)
         if self._is_path and self.location:
             raise ValueError("location is for named tables; a path is its own location")
+        if self.bucketed and not (self._is_path and self._is_plain and self.keys):
+            raise ValueError("bucketed is for plain files that are addressed by path and upserted by keys")
 
     def start(self, rows: DataFrame, run: RunOptions) -> StreamingQuery:
         if self.catalog:
             self.catalog.register(rows.sparkSession)
         if run.output_mode == "update" and not self.keys:
             raise ValueError("update mode upserts into the table, so keys is required")
+        if self.bucketed and run.output_mode != "update":
+            raise ValueError("bucketed is for upserts, so it needs update mode")
         if self._is_plain and run.output_mode != "append":
             return run.writer(rows).foreachBatch(self._plain_file_writer(rows, run)).start()
         if run.output_mode == "update":
@@ -142,7 +149,10 @@ class TableSink(Sink):
     def _merged_folder(self, spark: SparkSession, schema: StructType) -> MergedFolder:
         stored = StructType([*schema, StructField(_DELETED, BooleanType()), StructField(_VERSION, LongType())])
         path = self.location or self.table
-        return MergedFolder(spark, path, stored, self._latest, file_format=self.format, options=self.options)
+        settings = {"file_format": self.format, "options": self.options}
+        if self.bucketed:
+            return BucketedFolder(spark, path, stored, self._latest, name_list(self.keys), **settings)
+        return MergedFolder(spark, path, stored, self._latest, **settings)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes.fillna({_VERSION: BEFORE_FIRST_BATCH}), name_list(self.keys), [_VERSION])
@@ -162,9 +172,9 @@ class TableSink(Sink):
     def _define_view(self, spark: SparkSession, schema: StructType, folder: MergedFolder) -> None:
         """Point the name at the current folders of changes, each of which holds a key once at most."""
         if paths := folder.current_paths():
-            keys, columns = (", ".join(map(_quoted, names)) for names in (name_list(self.keys), schema.names))
+            keys, columns = (", ".join(map(quoted, names)) for names in (name_list(self.keys), schema.names))
             place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {_VERSION} DESC) AS _place"
-            versions = f"SELECT *, {place} FROM {self.format}.{_quoted(paths)}"
+            versions = f"SELECT *, {place} FROM {self.format}.{quoted(paths)}"
             query = f"SELECT {columns} FROM ({versions}) WHERE _place = 1 AND NOT {_DELETED}"
         else:
             query = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toNullable().toDDL()}>>))"
@@ -181,10 +191,6 @@ def merge_into(table: str, batch: DataFrame, keys: Sequence[str], delete_when: s
     merge.whenMatched(deleted).delete().whenMatched().update(values).whenNotMatched(~deleted).insert(values).merge()
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
 def _mark_deletions(batch: DataFrame, delete_when: str | None) -> DataFrame:
     return batch.withColumn(_DELETED, F.expr(delete_when or "false").eqNullSafe(True))
 

@@ -46,6 +46,11 @@ class Folder:
     def uri(self) -> str:
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme. Unlike :attr:`uri`, it escapes no characters."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
