personal_data_spans: make strings only of tokens that can matter

Symptom: personal_data_spans took 264 CPU seconds per GB, 228 of them in the Python workers.
Evidence: In a profile, most time went into lower-casing and hashing every token, and into several Python passes over each block's whole vocabulary. Most tokens are plain words that never become nodes of the field.
Fix: Tokens stay positions. Only possible cues, possible nodes and the words before bare nodes become strings, and Arrow looks those up. The field gets the same graph, so the spans are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 240 -> 191 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1494 -> 762 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 180 -> 146 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,19 +12,20 @@ away from the anchor, or else a word could become a name by being frequent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rillworks.llm.arrays import Words, offsets_of, split_words
+from rillworks.llm.arrays import offsets_of, owners_of
 from rillworks.llm.blocks import Columns, map_blocks
 from rillworks.llm.crf import Crf, Graph
 from rillworks.llm.pii_examples import Example, planted_examples
 from rillworks.llm.pii_patterns import Span, pattern_spans
+from rillworks.llm.pii_tokens import AT, COMMA, DIGIT, N_LETTER_CLASSES, SIGN, STOP, UPPER, Tokens, find_tokens
 from rillworks.llm.tables import id_and_text
 
 LABELS = ("other", "contact", "name", "number", "secret")
@@ -55,12 +56,8 @@ _FUNCTION_WORDS = _COPULAS | frozenset(
     à au aux avec ce d dans de du elle en et il je l la le les mais ne nous ou par pas pour que qui sont sur un une vous
     al como con del el ella las lo los o para pero por se su sus una y""".split()
 )
-
-# What a character can be. A joiner counts as part of a token between two letters or digits.
-_LOWER, _UPPER, _DIGIT, _AT, _JOINER, _STOP, _SIGN, _COMMA = (1 << bit for bit in range(8))
-_IN_GAPS = np.uint8(_STOP | _SIGN | _COMMA)
-_JOINERS = "._-+@"
-_WITHOUT_JOINERS = str.maketrans("", "", _JOINERS)
+_FUNCTION_WORD, _COPULA = 1, 2
+_GRAMMAR = dict.fromkeys(_FUNCTION_WORDS, _FUNCTION_WORD) | dict.fromkeys(_COPULAS, _COPULA)
 
 _LENGTH_CLASSES = (3, 7, 11, 22)
 _N_SHAPES = 8 * (len(_LENGTH_CLASSES) + 1)
@@ -135,30 +132,30 @@ def _nodes(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> _Nodes
     filler = "\nx" * _CUE_REACH + "\n"
     joined = "".join(filler + text for text in texts) + filler
     origins = offsets_of([len(filler) + len(text) for text in texts]) + len(filler)
-    starts, ends, contents, words = _tokens(joined)
-    spellings = words.vocabulary.to_pylist()
-
-    def per_token(of_word: Callable[[str], int]) -> np.ndarray:
-        return np.array([of_word(word) for word in spellings])[words.ids]
-
-    forms = [word if word.isalnum() else word.partition("@")[0].translate(_WITHOUT_JOINERS) for word in spellings]
-    owners = np.searchsorted(origins, starts, side="right") - 1
-    groups = owners * len(forms) + pa.array(forms, pa.large_string()).dictionary_encode().indices.to_numpy()[words.ids]
-    cue_no, is_bare = per_token(lambda word: _CUE_NO.get(word, 0)), (contents & (_UPPER | _DIGIT | _AT)) == 0
-    matched, after_stop = _covered(origins, starts, ends, by_pattern), (np.roll(contents, 1) & _STOP) > 0
+    tokens = find_tokens(joined)
+    starts, ends, contents = tokens.starts, tokens.ends, tokens.contents
+    first_tokens = np.searchsorted(starts, origins)
+    owners = owners_of(np.diff(first_tokens, prepend=0)) - 1
+    in_text = np.ones(len(starts), bool)
+    in_text[first_tokens[:, None] - np.arange(1, _CUE_REACH + 1)] = False
+
+    cue_no = tokens.look_up(tokens.resembling(_CUE_NO), _CUE_NO)
+    is_cue, is_bare = cue_no > 0, (contents & (UPPER | DIGIT | AT)) == 0
+    matched, after_stop = _covered(origins, starts, ends, by_pattern), (np.roll(contents, 1) & STOP) > 0
     adjoins = (starts - np.roll(ends, 1) == 1) & ~after_stop & (is_bare == np.roll(is_bare, 1))
-    in_text = (owners >= 0) & (ends <= np.roll(origins, -1)[owners] - len(filler))
-    is_cue = cue_no > 0
     is_cued = in_text & (matched | np.roll(is_cue, 1) | np.roll(is_cue, 2) | (adjoins & np.roll(is_cue, 3)))
-    at = np.flatnonzero(in_text & (~is_bare | np.isin(groups, groups[is_cued])))
+    at, groups = _mentions(tokens, owners, in_text, is_bare, is_cued)
+    is_bare_node = np.zeros(len(starts), bool)
+    is_bare_node[at] = is_bare[at]
+    grammar = tokens.look_up(is_bare_node | np.roll(is_bare_node, -1), _GRAMMAR)
     is_bare, is_cued, matched, after_stop = is_bare[at], is_cued[at], matched[at], after_stop[at]
 
-    cues = [cue_no[at - back] for back in range(1, _CUE_REACH + 1)]
+    cues = [cue_no[at - back].astype(int) for back in range(1, _CUE_REACH + 1)]
     follows = np.r_[False, np.diff(at) == 1][: len(at)] & adjoins[at]
     contexts = [0, matched, *(2 * cue + (follows if back else after_stop) for back, cue in enumerate(cues))]
     # Only what surrounds a bare token tells "password: swordfish" from "password manager".
-    after_sign, after_copula = (contents[at - 1] & _SIGN) > 0, per_token(_COPULAS.__contains__)[at - 1]
-    before_comma, is_grammar = (contents[at] & _COMMA) > 0, per_token(_FUNCTION_WORDS.__contains__)
+    after_sign, after_copula = (contents[at - 1] & SIGN) > 0, grammar[at - 1] == _COPULA
+    before_comma, is_grammar = (contents[at] & COMMA) > 0, grammar > 0
     surroundings = (0, after_sign), (0, before_comma), (1, after_copula), (2, is_grammar[at - 1])
     contexts += [is_bare * (2 * cues[back] + is_so) for back, is_so in surroundings]
     lengths = ends[at] - starts[at]
@@ -168,7 +165,7 @@ def _nodes(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> _Nodes
     features = np.column_stack(slots) + _SLOT_SIZE * np.arange(len(slots))
 
     is_clear = is_cued & (~is_bare | matched | after_sign | after_copula | (cues[0] == _TITLE))
-    anchors = _anchors(groups[at], is_cued, is_clear)
+    anchors = _anchors(groups, is_cued, is_clear)
     skips = np.flatnonzero((anchors != np.arange(len(at))) & (lengths >= _LENGTH_CLASSES[0]))
     kinds = np.select([is_bare | is_bare[anchors], is_cued[anchors]], [_BARE_SKIP, _CUED_SKIP], _PLAIN_SKIP)[skips]
     by_kind = (skips[kinds == kind] for kind in (_PLAIN_SKIP, _CUED_SKIP, _BARE_SKIP))
@@ -177,28 +174,21 @@ def _nodes(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> _Nodes
     return _Nodes(Graph(features, edges, one_way=(_BARE_SKIP,)), origins, owners[at], starts[at], ends[at])
 
 
-def _tokens(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
-    """Each token's start, end, the kinds of characters in it and in the gap after it, and its lower-cased word."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    kinds = _character_kinds()[codes]
-    inside = (kinds & (_LOWER | _UPPER | _DIGIT)) > 0
-    joiners = np.flatnonzero((kinds[1:-1] & _JOINER > 0) & inside[:-2] & inside[2:]) + 1
-    inside[joiners] = True
-    kinds &= np.where(inside, ~_IN_GAPS, _IN_GAPS)
-    starts, ends = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
-    spaced = np.where(inside, codes, np.uint32(ord(" "))).tobytes().decode("utf-32-le").lower()
-    return starts, ends, np.bitwise_or.reduceat(kinds, starts), split_words(pa.array([spaced], pa.large_string()))
-
-
-@cache
-def _character_kinds() -> np.ndarray:
-    characters = np.arange(0x110000, dtype=np.uint32).view("U1")
-    kinds = np.zeros(len(characters), np.uint8)
-    for kind, test in ((_LOWER, np.strings.isalpha), (_UPPER, np.strings.isupper), (_DIGIT, np.strings.isdigit)):
-        kinds[test(characters)] = kind
-    for kind, members in ((_JOINER, _JOINERS), (_AT, "@"), (_STOP, ".!?\n"), (_SIGN, ":="), (_COMMA, ",")):
-        kinds[list(map(ord, members))] |= kind
-    return kinds
+def _mentions(
+    tokens: Tokens, owners: np.ndarray, in_text: np.ndarray, is_bare: np.ndarray, is_cued: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that are nodes, and for each a number that it shares with those of its form in its text."""
+    # A bare token is a node only if it has the form of a cued one, so its first letter often rules it out.
+    may_be_node = in_text & (~is_bare | _equals_any(owners * N_LETTER_CLASSES + tokens.initials, is_cued))
+    forms, at = tokens.forms(may_be_node), np.flatnonzero(may_be_node)
+    groups = owners[at] * len(forms.vocabulary) + forms.ids
+    is_node = ~is_bare[at] | _equals_any(groups, is_cued[at])
+    return at[is_node], groups[is_node]
+
+
+def _equals_any(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which keys equal one of the chosen keys."""
+    return pc.is_in(keys, pa.array(keys[chosen])).to_numpy(zero_copy_only=False)
 
 
 def _anchors(groups: np.ndarray, is_cued: np.ndarray, is_clear: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rillworks.llm import pii
+from rillworks.llm import pii, pii_tokens
+from rillworks.llm.arrays import split_words
 from rillworks.llm.crf import Crf, Graph
 from rillworks.llm.pii_examples import planted_examples
 from rillworks.llm.pii_patterns import pattern_spans
@@ -116,6 +117,47 @@ def test_lower_case_repeats_follow_their_cue_and_other_words_near_cues_stay_unla
     assert pii.spans_of([text, "password:", rest, "ask dr."], model)[1:] == [[], [], []]
 
 
+def test_only_tokens_that_can_matter_are_made_into_words(model, monkeypatch):
+    made = []
+
+    def recording(texts):
+        words = split_words(texts)
+        made.extend(words.vocabulary.to_pylist())
+        return words
+
+    monkeypatch.setattr(pii_tokens, "split_words", recording)
+    text = "We met Dr. Okafor today. " + "quiet jungle lizards " * 1000 + "and later okafor left."
+    assert found_in(text, model) == [("name", "Okafor"), ("name", "okafor")]
+    assert "okafor" in made and {"quiet", "jungle", "lizards"}.isdisjoint(made)
+
+
+def test_every_character_has_the_class_of_its_lower_case():
+    changing = [chr(code) for code in range(0x110000) if chr(code).lower() != chr(code)]
+    classes = pii_tokens._letter_classes()
+    assert all(classes[ord(character)] == classes[ord(character.lower()[0])] for character in changing)
+
+
+# Letters that grow or change their script in lower case, or whose lower case depends on their place in the word.
+ODD_LETTERS = ["İ", "\N{KELVIN SIGN}", "Σ", "ǅ", "ẞ"]
+WORD_PIECES = [*ODD_LETTERS, "ey", "KEY", "Señor", "api", "x", "7", "名", *"._-+@", " ", " ", ", ", "\n", "😀"]
+
+
+@settings(max_examples=500, database=None, deadline=None)
+@given(st.lists(st.sampled_from(WORD_PIECES), max_size=15).map("".join))
+def test_cues_and_forms_are_those_of_each_token_alone(text):
+    tokens, cues = pii_tokens.find_tokens(text), {"key": 1, "api_key": 1, "señor": 2}
+    words = [text[start:end].lower() for start, end in zip(tokens.starts, tokens.ends, strict=True)]
+    assert tokens.look_up(tokens.resembling(cues), cues).tolist() == [cues.get(word, 0) for word in words]
+    forms = tokens.forms(np.ones(len(words), bool))
+    assert forms.vocabulary.take(forms.ids).to_pylist() == [re.sub("@.*|[._+-]", "", word) for word in words]
+
+
+def test_texts_without_tokens_leave_their_neighbours_alone(model):
+    texts = ["", "Dr. Okafor and okafor", " ", "...", "okafor", "password:", "", "swordfish", "x\nx\nx", "a@b.c", ""]
+    assert pii.spans_of(texts * 2, model) == [pii.spans_of([text], model)[0] for text in texts] * 2
+    assert pii.spans_of([], model) == []
+
+
 def test_accuracy_on_held_out_examples(spark, larger_recorded_tables, model):
     examples = planted_examples(read_table(spark, larger_recorded_tables, "documents"), 1000)[pii.TRAINING_EXAMPLES :]
     texts, planted = zip(*examples, strict=True)
