@@ -13,6 +13,7 @@ away from the anchor, or else a word could become a name by being frequent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -161,8 +162,10 @@ def _nodes(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> _Nodes
     lengths = ends[at] - starts[at]
     coarse = np.where(is_bare & is_grammar[at], 0, contents[at] % 8).astype(int)
     shapes = coarse + 8 * np.searchsorted(_LENGTH_CLASSES, lengths, side="right")
-    slots = [_N_SHAPES * context + shape for context in contexts for shape in (shapes, coarse)]
-    features = np.column_stack(slots) + _SLOT_SIZE * np.arange(len(slots))
+    # The field reads the features one slot at a time, so they are stored by column.
+    features = np.empty((len(at), 2 * len(contexts)), int, order="F")
+    for slot, (context, shape) in enumerate(product(contexts, (shapes, coarse))):
+        features[:, slot] = _SLOT_SIZE * slot + _N_SHAPES * context + shape
 
     is_clear = is_cued & (~is_bare | matched | after_sign | after_copula | (cues[0] == _TITLE))
     anchors = _anchors(groups, is_cued, is_clear)

@@ -1,6 +1,7 @@
 """Personal data. All names, addresses, numbers and secrets here are made up for the tests."""
 
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -72,6 +73,22 @@ def test_beliefs_are_the_exact_marginals_on_a_tree_and_close_to_them_on_a_loop()
         assert field.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
+def test_beliefs_take_no_room_for_every_label_of_every_feature():
+    draw, no_edges = np.random.default_rng(2), [(np.zeros(0, int), np.zeros(0, int))]
+    field = Crf(draw.normal(size=(5, 100)), draw.normal(size=(1, 5, 5)))
+    features = draw.integers(100, size=(5000, 60))
+    tracemalloc.start()
+    try:
+        beliefs = field.marginals(Graph(features, no_edges))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    odds = np.exp(field.unary[:, features].sum(axis=2))
+    assert np.allclose(beliefs, odds / odds.sum(axis=0))
+    assert peak_bytes < features.nbytes
+    assert field.marginals(Graph(features[:0], no_edges)).shape == (5, 0)
+
+
 @pytest.mark.parametrize("repeats", [1, 200])
 def test_one_cue_labels_all_mentions_of_a_name_in_its_own_document(model, repeats):
     bare = f"Okafor wrote. {prose(1, 3000)} and " + "then OKAFOR left for Lisbon, and " * repeats
