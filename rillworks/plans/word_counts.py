word_pair_count: count each pair under one key column

Symptom: word_pair_count still wrote and read 60 MB of shuffle for 15 MB of input.
Evidence: All of it was 2.3 million partial counts on their way to the state. Words are short, so the offset and padding of a second string column were a large part of each row.
Fix: The two words are joined by a space, which no word can hold, counted under that one key, and split again in the result. The rows returned are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 430 s, shuffle 1.02 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 1741 -> 1632 s, shuffle 4.91 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.81 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 444 -> 377 s, shuffle 1.02 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -239,4 +239,10 @@ def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pairs of adjacent non-empty words in landed lines, which takes far more state than single words."""
     with Replay(spark, data_dir) as replay:
         pairs = words.word_pairs(replay.stream_lines(SEVERAL_BATCHES), "text")
-        return replay.final_result(running_count(pairs, pairs.columns), *pairs.columns, bucketed=True)
+        # No word holds a space, so one string stands for both, in narrower rows for the shuffle and the state.
+        phrases = pairs.select(F.concat_ws(" ", "first_word", "second_word").alias("pair"))
+        return replay.final_result(running_count(phrases, ["pair"]), "pair", bucketed=True).select(
+            F.substring_index("pair", " ", 1).alias("first_word"),
+            F.substring_index("pair", " ", -1).alias("second_word"),
+            "count",
+        )

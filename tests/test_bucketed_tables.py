@@ -1,5 +1,6 @@
 """Upserted tables that keep the partitioning of their aggregate."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillworks.operators.groups import Totals, running_count
+from rillworks.operators.words import word_pairs
 from rillworks.plans.recordings import TABLES
 from rillworks.plans.word_counts import word_pair_count
 from rillworks.sinks import TableSink, bucketed_folder
@@ -41,10 +43,23 @@ def test_pair_counts_of_several_batches_are_merged_without_a_shuffle(spark, tmp_
     assert tuples(counts) == in_order((*pair, count) for pair, count in expected.items())
 
 
+def test_pairs_are_stored_under_one_key_that_tells_all_of_them_apart(spark, tmp_path, capsys):
+    texts = [text.encode() for text in ("ab c", "a bc", "a\tb c", "a b\tc", "a\u00a0 b", "a \u00a0b", "\0 \0", "A bc")]
+    # These bytes are not valid UTF-8. They are made up for the test.
+    texts += [b"a\xf0 b", b"\xc3 \xa9"]
+    raw = frame(spark, [(text,) for text in [*texts, None] * 3], "bytes binary")
+    lines = raw.select(F.col("bytes").cast("string").alias("line_text"))
+    lines.repartition(3).write.parquet(str(tmp_path / "file_lines.parquet"))
+    counts = word_pair_count(spark, str(tmp_path))
+    assert re.search(r"keys=\[pair#\d+\]", physical_plan(counts, capsys))
+    assert tuples(counts) == tuples(running_count(word_pairs(lines, "line_text"), ["first_word", "second_word"]))
+    assert counts.count() == len(texts)
+
+
 def test_a_bucketed_table_is_current_after_every_run_and_replay(spark, tmp_path, checkpoint, capsys):
     inbox, keys = Inbox(tmp_path, "id int, `the word` string"), ["id", "the word"]
     output, names = tmp_path / "it's 100% output", spark.catalog.listTables()
-    counts = running_count(inbox.source("parquet").read(spark, checkpoint), keys)
+    counts = running_count(inbox.stream(spark, checkpoint), keys)
     table = TableSink(str(output), "parquet", keys=keys, bucketed=True)
     job = StreamJob(counts, table, checkpoint, "update", state_partitions=2)
     assert tuples(job.result()) == []
